@@ -19,17 +19,16 @@ def ratio(numerator: str, denominator: str) -> Column:
 def unit_index(score: str, low: Decimal | int, high: Decimal | int) -> Column:
     """Rescale a score from [low, high] to [0.00, 1.00], clamped and rounded half up.
 
-    Null and NaN give null, and equal bounds give 0.00. The hundredths come from an integer
-    division, so a quotient such as 29/200 is rounded once and from its exact value.
+    Null and NaN give null, and equal bounds give 0.00. Scores are read to four places and divided
+    as integers, so a quotient such as 29/200 is rounded once and from its exact value.
     """
     if high < low:
         raise ValueError(f"the scale's upper bound {high} lies below its lower bound {low}")
-    if high == low:
-        scaled = "0"
-    else:
-        lo, hi, span = (f"({Decimal(str(value)):f})" for value in (low, high, high - low))
-        hundredths = f"(200 * (CAST({score} AS DECIMAL(24,8)) - {lo}) + {span}) div (2 * {span})"
-        scaled = f"""CASE WHEN {score} <= {lo} THEN 0 WHEN {score} >= {hi} THEN 1
-                          ELSE CAST({hundredths} AS DECIMAL(3,0)) * 0.01 END"""
-    known = f"{score} IS NOT NULL AND NOT isnan({score})"
-    return F.expr(f"CAST(CASE WHEN {known} THEN {scaled} END AS DECIMAL(3,2))")
+    span = int((high - low) * 10_000)
+    above = f"CAST(CAST({score} AS DECIMAL(16,4)) * 10000 AS BIGINT) - ({int(low * 10_000)}L)"
+    hundredths = f"(200 * ({above}) + {span}L) div {2 * span or 1}L"
+    index = f"""CASE WHEN {score} IS NULL OR isnan({score}) THEN NULL
+                     WHEN {score} <= {low} OR {span} = 0 THEN 0
+                     WHEN {score} >= {high} THEN 1
+                     ELSE CAST({hundredths} AS DECIMAL(3,0)) * 0.01 END"""
+    return F.expr(f"CAST({index} AS DECIMAL(3,2))")

@@ -31,7 +31,7 @@ def curation_backlog(spark: SparkSession, source: str) -> DataFrame:
         exact_total("exact_amount").alias("held_amount"),
         F.expr("min(arrived_at) AS waiting_since"),
     )
-    return rank_descending(backlog, "held_amount", "priority", spread_by="ref_id")
+    return rank_descending(backlog, "held_amount", "priority", tie_break="ref_id")
 
 
 def unmapped_codes(spark: SparkSession, source: str) -> DataFrame:

@@ -142,8 +142,9 @@ def _propose(entries: DataFrame, people: DataFrame) -> DataFrame:
     )
     asked = entries.selectExpr("entry_id", exploded).where("key IS NOT NULL")
     counts = (f"max(if(key_no = {n}, holders, NULL)) AS {f}_holders" for n, f in enumerate(FIELDS))
+    # Size estimates don't see that exploding multiplies the rows, so a broadcast is ruled out.
     return (
-        lookup(asked, holders, "key", "inner", spread_by="entry_id")
+        lookup(asked, holders.hint("merge"), "key", "inner", spread_by="entry_id")
         .groupBy("entry_id")
         .agg(F.expr("collect_set(first) AS candidates"), *map(F.expr, counts))
     )

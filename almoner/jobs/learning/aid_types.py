@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almoner.functions.parsing import parse_amount
-from almoner.functions.text import match_key, words
+from almoner.functions.text import match_key
 from almoner.operators.cleaning import homologate
 from almoner.operators.skew import HotKeys
 from almoner.operators.versions import latest
@@ -73,4 +73,5 @@ def _terms() -> Column:
         F.concat_ws(":", F.lit("channel"), match_key("channel"), F.lit("")),
         F.concat_ws(":", F.lit("amount"), band, F.lit("")),
     )
-    return F.concat(F.coalesce(words("note"), F.array()), others).alias("terms")
+    words = F.split(F.lower("note"), r"\P{L}+")
+    return F.concat(F.coalesce(words, F.array()), others).alias("terms")

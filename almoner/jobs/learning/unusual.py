@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from almoner.functions.text import match_key
 from almoner.operators.cleaning import homologate
 from almoner.operators.joins import lookup
-from almoner.operators.ordering import running_total
+from almoner.operators.ordering import with_positions
 from almoner.operators.skew import HotKeys
 from almoner.operators.surprise import with_surprise
 from almoner.plans.extract import extract
@@ -24,15 +24,16 @@ def _magnitude(value: str, base: int) -> str:
 _AGE_BAND = "least(greatest(year(granted_on) - year(birth_date), -20), 120) div 20"
 _MINUTES_LATE = "CAST(arrived_at - updated_at AS BIGINT) div 60"
 
-# What is judged about a record: each facet's value, and the context in which it is usual or not.
+# What is judged about a record: each facet's value, then the context in which it is usual or not.
 FACETS = {
     "amount": ("floor(log2(1 + exact_amount))", "aid_type"),
     "season": ("month(granted_on)", "aid_type"),
     "channel": ("channel", "aid_type"),
     "entry_delay": (_magnitude("datediff(to_date(arrived_at), granted_on)", 4), "revision > 1"),
-    "commit_delay": (_magnitude(_MINUTES_LATE, 30), "true"),
-    "type_for_recipient": ("aid_type", f"{_AGE_BAND}, floor(vulnerability * 3)"),
-    "recipient": ("standing, floor(log(4, grants_received))", "true"),
+    "commit_delay": (_magnitude(_MINUTES_LATE, 30),),
+    "type_for_recipient": ("aid_type", _AGE_BAND, "floor(vulnerability * 3)"),
+    "recipient": ("standing",),
+    "frequency": ("floor(log(4, grants_received))", "standing"),
 }
 
 
@@ -48,7 +49,7 @@ def score_unusual_records(
     records = _describe_records(open_store(spark, source), policy)
     shown = ["aid_id", "beneficiary_id", "aid_type", "exact_amount AS amount", "granted_on"]
     scored = with_surprise(records, FACETS, keep=shown)
-    ranked = running_total(scored, [F.desc("score"), "aid_id"])
+    ranked = with_positions(scored, [F.desc("score"), "aid_id"])
     return ranked.withColumnRenamed("position", "rank_no").drop("group_size")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from almoner.functions.numbers import exact_total
 from almoner.operators.joins import join_groups, lookup
-from almoner.operators.ordering import exact_quantiles
+from almoner.operators.quantiles import exact_quantile
 from almoner.operators.skew import HotKeys
 from almoner.plans.audit import read_cursor, successful_batches
 from almoner.plans.extract import CURSOR, extract
@@ -17,7 +17,7 @@ from almoner.plans.policy import DEFAULT_POLICY, Policy
 from almoner.plans.registry import Registry
 from almoner.plans.star import PERSON, PLACE, facts_with_natural_keys
 from almoner.plans.transform import ACCEPTED, route
-from almoner.scratch import materialize, materialize_and_measure
+from almoner.scratch import materialize_and_measure
 from almoner.sources import Span, open_store
 from almoner.tables import FACTS
 
@@ -125,13 +125,8 @@ def amount_outliers(spark: SparkSession, mart: str, deviations: int = 10) -> Dat
     facts = facts.where("amount IS NOT NULL AND granted_on IS NOT NULL").selectExpr(
         "aid_id", "aid_type", "year(granted_on) AS grant_year", "amount"
     )
-    amounts = materialize(facts.groupBy(*group, "amount").count())
-    medians = exact_quantiles(amounts, group, "amount", "count", {"median_amount": _MEDIAN})
-    gaps = join_groups(amounts, medians, group).selectExpr("*", "abs(amount - median_amount) gap")
-    norms = exact_quantiles(
-        gaps, [*group, "median_amount"], "gap", "count", {"median_deviation": _MEDIAN}
-    )
-    # Stored, the few norms have a known size, so the facts are not shuffled to meet them.
-    norms = materialize(norms.where("median_deviation > 0"))
-    is_far = f"abs(amount - median_amount) > {deviations} * median_deviation"
-    return join_groups(facts, norms, group).where(is_far)
+    medians = exact_quantile(facts, group, "amount", _MEDIAN, "median_amount")
+    facts, gap = join_groups(facts, medians, group), "abs(amount - median_amount)"
+    spreads = exact_quantile(facts, group, gap, _MEDIAN, "median_deviation")
+    facts = join_groups(facts, spreads.where("median_deviation > 0"), group)
+    return facts.where(f"{gap} > {deviations} * median_deviation")

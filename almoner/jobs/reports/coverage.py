@@ -10,7 +10,7 @@ from almoner.functions.dates import month_number, month_start
 from almoner.functions.numbers import exact_total, ratio
 from almoner.jobs.reports.spending import GRANT_MONTH, GRANT_YEAR
 from almoner.operators.joins import lookup
-from almoner.operators.ordering import running_total
+from almoner.operators.ordering import with_positions
 from almoner.operators.versions import latest
 from almoner.plans.policy import DEFAULT_POLICY, Policy
 from almoner.plans.registry import Registry, current_beneficiaries
@@ -70,7 +70,7 @@ def targeting_by_decile(spark: SparkSession, mart: str) -> DataFrame:
     decile = F.expr("CAST(10 * (position - 1) div group_size + 1 AS INT) AS decile")
     yearly_total = "sum(total_amount) OVER (PARTITION BY grant_year)"
     return (
-        running_total(people, ["score", "beneficiary_id"], group_by=["grant_year"])
+        with_positions(people, ["score", "beneficiary_id"], group_by=["grant_year"])
         .groupBy("grant_year", decile)
         .agg(
             F.expr("count(*) AS people"),

@@ -9,7 +9,7 @@ from pyspark.sql.types import BinaryType
 from almoner.jobs.reports.spending import GRANT_YEAR
 from almoner.jobs.targets import open_target
 from almoner.operators.joins import join_groups
-from almoner.operators.ordering import exact_quantiles
+from almoner.operators.quantiles import exact_quantile
 from almoner.schema import Table
 from almoner.scratch import materialize_and_measure
 from almoner.sources import open_store
@@ -85,6 +85,8 @@ def approx_amount_quantiles(spark: SparkSession, mart: str) -> DataFrame:
     safe = estimates.where("NOT too_long").drop("too_long")
     if not found["too_long"]:
         return safe
-    unsafe = join_groups(facts, estimates.where("too_long").select(*group, "grants"), group)
-    amounts = unsafe.groupBy(*group, "grants", "amount").count()
-    return safe.union(exact_quantiles(amounts, [*group, "grants"], "amount", "count", QUANTILES))
+    exact = estimates.where("too_long").select(*group, "grants")
+    unsafe = join_groups(facts, exact, group, "semi")
+    for name, quantile in QUANTILES.items():
+        exact = join_groups(exact, exact_quantile(unsafe, group, "amount", quantile, name), group)
+    return safe.unionByName(exact)

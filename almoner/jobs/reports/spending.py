@@ -1,12 +1,13 @@
 """How much aid was granted, where, when and to whom."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almoner.functions.dates import month_number
 from almoner.functions.numbers import exact_total, ratio
 from almoner.operators.joins import join_groups, lookup
 from almoner.operators.skew import HotKeys
+from almoner.operators.subtotals import cube, rollup, subtotals
 from almoner.plans.extract import extract
 from almoner.plans.policy import DEFAULT_POLICY, Policy
 from almoner.plans.registry import Registry
@@ -26,6 +27,11 @@ AGE_BAND = """CASE WHEN grant_year - year(birth_date) BETWEEN 0 AND 29 THEN 'you
                    WHEN grant_year - year(birth_date) BETWEEN 30 AND 59 THEN 'adult'
                    WHEN grant_year - year(birth_date) BETWEEN 60 AND 110 THEN 'senior'
                    ELSE 'unknown' END"""
+_REACH_AND_SPENDING = (
+    "grants",
+    "distinct_ids AS people",
+    "CAST(coalesce(amount, 0) AS DECIMAL(38,4)) AS total_amount",
+)
 
 
 def aid_by_locality_year(
@@ -77,12 +83,10 @@ def star_aggregate(spark: SparkSession, mart: str) -> DataFrame:
         measures=["sum(vulnerability) AS index_sum", "count(vulnerability) AS indexed"],
     )
     levels = ["grant_year", "department", "locality_id"]
-    totals = cells.rollup(*levels).agg(
-        F.expr(f"{len(levels)} - bit_count(grouping_id()) AS depth"),
-        *_reach_and_spending(),
-        ratio("sum(index_sum)", "sum(indexed)").alias("mean_vulnerability"),
-    )
-    return totals.select("depth", *totals.drop("depth").columns)
+    sums = ["grants", "amount", "index_sum", "indexed"]
+    totals = subtotals(cells, rollup(levels), sums, "beneficiary_id")
+    totals = totals.withColumn("mean_vulnerability", ratio("index_sum", "indexed"))
+    return totals.selectExpr("depth", *levels, *_REACH_AND_SPENDING, "mean_vulnerability")
 
 
 def recipient_profile_cube(spark: SparkSession, mart: str) -> DataFrame:
@@ -97,15 +101,8 @@ def recipient_profile_cube(spark: SparkSession, mart: str) -> DataFrame:
     sex = "if(sex IN ('F', 'M', 'X'), sex, 'unknown')"
     cells = cells.withColumns({"age_band": F.expr(AGE_BAND), "sex": F.expr(sex)})
     bands = ["vulnerability_band", "age_band", "sex"]
-    return cells.cube(*bands).agg(*_reach_and_spending()).fillna("all", bands)
-
-
-def _reach_and_spending() -> list[Column]:
-    return [
-        F.expr("sum(grants) AS grants"),
-        F.expr("count(DISTINCT beneficiary_id) AS people"),
-        exact_total("amount").alias("total_amount"),
-    ]
+    totals = subtotals(cells, cube(bands), ["grants", "amount"], "beneficiary_id")
+    return totals.fillna("all", bands).selectExpr(*bands, *_REACH_AND_SPENDING)
 
 
 def monthly_spending_trend(spark: SparkSession, mart: str) -> DataFrame:

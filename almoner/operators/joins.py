@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from almoner.operators.skew import SALT, HotKeys, add_salt, fits_broadcast
+from almoner.operators.skew import SALT, HotKeys, add_salt
+from almoner.sizes import fits_broadcast
 
 
 def lookup(

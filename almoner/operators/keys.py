@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almoner.operators.joins import lookup
-from almoner.operators.ordering import running_total
+from almoner.operators.ordering import with_positions
 from almoner.operators.skew import HotKeys
 
 UNKNOWN_MEMBER = -1
@@ -23,7 +23,7 @@ def consecutive_keys(
     new = incoming.select(natural_key).distinct()
     new = new.join(dimension.select(natural_key).distinct(), natural_key, "anti")
     key = F.col("position") + last_key(dimension, surrogate_key)
-    return running_total(new, [natural_key]).select(natural_key, key.alias(surrogate_key))
+    return with_positions(new, [natural_key]).select(natural_key, key.alias(surrogate_key))
 
 
 def fill_keys(members: DataFrame, natural_key: str, surrogate_key: str, above: Column) -> DataFrame:

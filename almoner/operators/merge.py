@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from almoner.operators.keys import fill_keys, last_key
-from almoner.operators.skew import fits_broadcast
 from almoner.operators.versions import first_per_key
+from almoner.sizes import fits_broadcast
 
 
 def match_members(

@@ -1,11 +1,10 @@
-"""Ranks, running totals, predecessors and exact quantiles over groups too large for one task.
+"""Positions, ranks and predecessors within groups too large for one task.
 
 A window function sorts each group in a single task. These operators let Spark cut the sort order
 into ranges of even size, work within each range, and pass one summary row per range to the next.
 """
 
-from collections.abc import Mapping, Sequence
-from fractions import Fraction
+from collections.abc import Sequence
 from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,73 +15,46 @@ from almoner.operators.skew import HotKeys
 from almoner.scratch import materialize
 
 _RANGE = "_range"
+_INDEX = "_index"
 
 
-def running_total(
-    rows: DataFrame,
-    order_by: Sequence[Column | str],
-    *,
-    group_by: Sequence[str] = (),
-    weight: str = "1L",
+def with_positions(
+    rows: DataFrame, order_by: Sequence[Column | str], group_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Add ``position``, the sum of `weight` up to and including the row, and ``group_size``.
+    """Add each row's ``position`` in its group, from 1, and the ``group_size``.
 
-    With the default weight, ``position`` numbers each group's rows from 1. `order_by` should tell
-    the rows of a group apart; that makes the result independent of partitioning.
+    Rows that tie in `order_by` get neighbouring positions in no particular order.
     """
     ranges = _in_ranges(rows, [*group_by, *order_by])
-    sizes = ranges.groupBy(*group_by, _RANGE).agg(F.expr(f"sum({weight}) AS _size"))
     if group_by:
         group = f"PARTITION BY {', '.join(group_by)}"
-        offsets = sizes.selectExpr(
-            *group_by,
-            _RANGE,
-            f"sum(_size) OVER ({group} ORDER BY {_RANGE}) - _size AS _offset",
-            f"sum(_size) OVER ({group}) AS group_size",
+        offsets = (
+            ranges.groupBy(*group_by, _RANGE)
+            .agg(F.expr("count(*) AS _size"), F.expr(f"min({_INDEX}) AS _first"))
+            .selectExpr(
+                *group_by,
+                _RANGE,
+                f"sum(_size) OVER ({group} ORDER BY {_RANGE}) - _size - _first AS _offset",
+                f"sum(_size) OVER ({group}) AS group_size",
+            )
         )
         placed = join_groups(ranges, offsets, [*group_by, _RANGE])
     else:
-        size_of = dict(sizes.collect())
-        every_range = range(max(size_of, default=0) + 1)
-        starts = list(accumulate((size_of.get(n, 0) for n in every_range), initial=0))
-        placed = ranges.selectExpr(
-            "*", f"{_by_range(starts)} AS _offset", f"{starts[-1]}L AS group_size"
-        )
-    so_far = (
-        Window.partitionBy(*group_by, _RANGE)
-        .orderBy(*order_by)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    position = F.col("_offset") + F.sum(F.expr(weight)).over(so_far)
-    return placed.withColumn("position", position).drop(_RANGE, "_offset")
+        sizes = dict(ranges.groupBy(_RANGE).count().collect())
+        every_range = range(max(sizes, default=0) + 1)
+        starts = list(accumulate((sizes.get(n, 0) for n in every_range), initial=0))
+        placed = ranges.selectExpr("*", f"{_by_range(starts)} _offset", f"{starts[-1]}L group_size")
+    return placed.selectExpr(*rows.columns, f"_offset + {_INDEX} + 1 AS position", "group_size")
 
 
-def rank_descending(rows: DataFrame, value: str, name: str, *, spread_by: str) -> DataFrame:
-    """Add column `name`: one plus the number of rows with a greater `value`. Ties share it."""
-    rows = materialize(rows)
-    ties = rows.groupBy(value).agg(F.expr("count(*) AS _ties"))
-    ranks = running_total(ties, [F.desc(value)], weight="_ties")
-    ranks = ranks.selectExpr(value, f"position - _ties + 1 AS {name}")
-    return lookup(rows, ranks, value, spread_by=spread_by).selectExpr(*rows.columns, name)
-
-
-def exact_quantiles(
-    counts: DataFrame,
-    group_by: Sequence[str],
-    value: str,
-    weight: str,
-    quantiles: Mapping[str, Fraction],
-) -> DataFrame:
-    """Per group, the `value` at ascending position ``ceil(q * n)`` for each named quantile q.
+def rank_descending(rows: DataFrame, value: str, name: str, *, tie_break: str) -> DataFrame:
+    """Add column `name`: one plus the number of rows with a greater non-null `value`.
 
-    `counts` is a histogram: each row stands for `weight` occurrences of its value.
+    Ties share their rank. The column `tie_break` only serves to spread a huge tie over many tasks.
     """
-    placed = running_total(counts, [value], group_by=group_by, weight=weight)
-    picks = []
-    for name, q in quantiles.items():
-        reached = f"position * {q.denominator} >= group_size * {q.numerator}"
-        picks.append(F.expr(f"min({value}) FILTER (WHERE {reached}) AS {name}"))
-    return placed.groupBy(*group_by).agg(*picks)
+    placed = with_positions(rows, [F.desc(value), tie_break])
+    ranks = placed.groupBy(value).agg(F.min("position").alias(name))
+    return lookup(placed, ranks, value, spread_by=tie_break).selectExpr(*rows.columns, name)
 
 
 def with_previous(
@@ -118,17 +90,19 @@ def with_previous(
     lent = ends.selectExpr("_last.*", f"{_by_range(lend_to)} AS {_RANGE}", "true AS _lent")
     split = lagged(ranges.unionByName(lent, allowMissingColumns=True), _RANGE)
     return lagged(rows.where(~group_hash.isin(hot))).unionByName(
-        split.where("_lent IS NULL").drop(_RANGE, "_lent")
+        split.where("_lent IS NULL").drop(_RANGE, _INDEX, "_lent")
     )
 
 
 def _in_ranges(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
-    """Number the rows by range of the sort order.
+    """Give each row the number of its range of the sort order, and its index within that range.
 
     Spark samples the ranges' bounds anew for every action, so the numbered rows are stored.
     """
-    ranged = rows.repartitionByRange(*order_by).withColumn(_RANGE, F.spark_partition_id())
-    return materialize(ranged)
+    ranged = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    # The low 33 bits of this id count the rows of a partition.
+    index = f"monotonically_increasing_id() & {2**33 - 1}L AS {_INDEX}"
+    return materialize(ranged.selectExpr("*", f"spark_partition_id() AS {_RANGE}", index))
 
 
 def _by_range(values: Sequence[int]) -> str:

@@ -10,19 +10,19 @@ from almoner.scratch import materialize
 
 
 def with_surprise(
-    rows: DataFrame, facets: Mapping[str, tuple[str, str]], keep: Sequence[str]
+    rows: DataFrame, facets: Mapping[str, Sequence[str]], keep: Sequence[str]
 ) -> DataFrame:
     """The columns `keep`, the first being an id, with a ``score`` and its ``main_reason``.
 
-    A facet is a pair of SQL expression lists with few distinct values: a value and its context. Its
+    A facet is a list of SQL expressions with few distinct values: a value, then its context. Its
     surprise is ``-log2 P(value | context)`` less the context's entropy, so that a facet with many
     equally likely values adds nothing. The score is the sum over the facets.
     """
     cells = materialize(
         rows.selectExpr(
             *keep,
-            *(f"{_digest(name, context)} AS _context_{name}" for name, (_, context) in facets.items()),
-            *(f"{_digest(name, *facet)} AS _cell_{name}" for name, facet in facets.items()),
+            *(f"{_digest(name, facet[1:])} _context_{name}" for name, facet in facets.items()),
+            *(f"{_digest(name, facet)} _cell_{name}" for name, facet in facets.items()),
         )
     )
     pairs = ", ".join(f"_context_{name}, _cell_{name}" for name in facets)
@@ -48,6 +48,7 @@ def with_surprise(
     )
 
 
-def _digest(facet: str, *expressions: str) -> str:
-    """SQL for a hash of values. Their text is hashed, because a plain hash would skip nulls."""
-    return f"xxhash64('{facet}', CAST(struct({', '.join(expressions)}) AS STRING))"
+def _digest(facet: str, expressions: Sequence[str]) -> str:
+    """SQL for a hash of values. The hash skips nulls, so it is also told which ones are null."""
+    parts = [f"'{facet}'", *(f"isnull({value}), {value}" for value in expressions)]
+    return f"xxhash64({', '.join(parts)})"

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almoner.functions.parsing import parse_money
-from almoner.operators.skew import broadcast_limit, fits_broadcast
 from almoner.schema import Table
+from almoner.sizes import broadcast_limit, input_bytes
 from almoner.sources import Span, Store
 from almoner.tables import AID_RECORDS, MONEY
 
@@ -17,6 +17,7 @@ RECORDS = AID_RECORDS.without("note")
 # The text of the amount travels beside its value, because curators need to see what was typed.
 EXTRACTED = Table("extracted records", {**RECORDS.types, "exact_amount": MONEY}, RECORDS.key)
 _BYTES_PER_ID = 8
+_WORTH_FILTERING_BYTES = 2**21
 
 
 def next_window(
@@ -59,7 +60,7 @@ class Extent:
         stored = mart.read(table, self.id_span)
         # The ids of a batch that is counted as small filter the table where it lies, unshuffled.
         is_small = self.rows * _BYTES_PER_ID <= broadcast_limit(mart.spark)
-        if is_small and not fits_broadcast(stored):
+        if is_small and input_bytes(stored) > _WORTH_FILTERING_BYTES:
             return stored.join(F.broadcast(self.ids), "aid_id", "semi")
         return stored
 

@@ -40,6 +40,8 @@ TRANSFORMED = Table(
     },
     key=("aid_id",),
 )
+# Raw values that only a curator will look at. Blanking them elsewhere halves what is handed on.
+_FOR_CURATORS = ("aid_label", "channel", "amount", "updated_at", "arrived_at")
 
 
 def control_totals(counted: str = "true") -> dict[str, str]:
@@ -99,7 +101,11 @@ def transform(extracted: DataFrame, registry: Registry, per: Sequence[str] = ())
         hot=HotKeys(extracted, match_key("aid_label")),
     )
     TRANSFORMED.check(typed.schema)
-    return typed.selectExpr(*TRANSFORMED.columns, *per)
+    columns = (
+        f"if({CURATED}, {name}, NULL) AS {name}" if name in _FOR_CURATORS else name
+        for name in TRANSFORMED.columns
+    )
+    return typed.selectExpr(*columns, *per)
 
 
 def facts_of(records: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from almoner.errors import ConcurrentWrite
 from almoner.files import Folder, TemporaryFolder, file_name, input_files, write_parquet
-from almoner.operators.skew import estimated_bytes
+from almoner.sizes import input_bytes
 from almoner.schema import Table
 from almoner.sources.span import Span
 from almoner.sources.store import Store, Throttle, Transaction
@@ -30,6 +30,9 @@ from almoner.sources.store import Store, Throttle, Transaction
 SMALL_TABLE_BYTES = 8 * 2**20
 # A small table that has grown to this many files is written anew.
 MOST_SMALL_FILES = 24
+# Sorting by key costs a shuffle, which only pays once a write fills many files.
+CLUSTER_FROM_BYTES = 2**30
+LEAST_BYTES_PER_FILE = 2**20
 
 
 class FolderStore(Store):
@@ -177,7 +180,7 @@ class _FolderTransaction(Transaction):
             return [], None
         stored = self._store.scan(table)
         files = input_files(stored)
-        is_small = estimated_bytes(stored) <= SMALL_TABLE_BYTES
+        is_small = input_bytes(stored) <= SMALL_TABLE_BYTES
         # A column that lives in folder names would be lost if its files were listed one by one.
         is_partitioned = any(f"/{name}=" in path for path in files[:1] for name in stored.columns)
         if is_partitioned or is_small and (replacing is not None or len(files) >= MOST_SMALL_FILES):
@@ -192,16 +195,21 @@ class _FolderTransaction(Transaction):
         return kept, self._store.scan(table, touched) if touched else None
 
     def _write_files(self, table: Table, rows: DataFrame) -> list[str]:
-        """Write files of even size that each hold one range of keys.
+        """Write the rows; if there may be many, as files that each hold one range of keys.
 
-        Corrections mostly concern recent ids, so later batches skip and keep most of these files.
-        In a divided table, a dominant value is spread over as many tasks as its keys fill.
+        Corrections mostly concern recent ids, so later batches skip and keep most such files. In a
+        divided table, a dominant value is spread over as many tasks as its size calls for.
         """
         folder = f"{self._staging.uri}/{table.name}"
-        order = [table.divided_by, *table.key] if table.divided_by else table.key
-        clustered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        written = write_parquet(clustered, folder, table.divided_by)
-        return [folder] if table.divided_by else input_files(written)
+        if table.divided_by:
+            write_parquet(rows.hint("rebalance", table.divided_by), folder, table.divided_by)
+            return [folder]
+        size = input_bytes(rows)
+        if size > CLUSTER_FROM_BYTES:
+            rows = rows.repartitionByRange(*table.key).sortWithinPartitions(*table.key)
+        else:
+            rows = rows.coalesce(1 + size // LEAST_BYTES_PER_FILE)
+        return input_files(write_parquet(rows, folder))
 
     def _enter(self, table: Table, files: list[str]) -> None:
         """List the table's files, under its stored schema so that undeclared columns stay."""
