@@ -16,4 +16,4 @@ def distance_km(lat: str, lon: str, other_lat: str, other_lon: str) -> Column:
     haversine = f"""pow(sin(radians({other_lat} - {lat}) / 2), 2)
         + cos(radians({lat})) * cos(radians({other_lat}))
           * pow(sin(radians({other_lon} - {lon}) / 2), 2)"""
-    return F.expr(f"2 * {EARTH_RADIUS_KM}D * asin(sqrt(least({haversine}, 1D)))")
+    return F.expr(f"2 * {EARTH_RADIUS_KM}D * asin(sqrt({haversine}))")

@@ -8,6 +8,7 @@ manner of Fellegi and Sunter (1969), with agreement on a rare value counting for
 """
 
 import math
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,31 @@ from almoner.scratch import materialize, materialize_and_measure
 from almoner.sources import open_store
 from almoner.tables import TOWN_ROLLS
 
-FIELDS = ("document", "name", "born", "place")
+
+class Comparison(NamedTuple):
+    """How a field is weighed. Evidence is in bits, and the SQL may refer to the ``other`` person."""
+
+    # How many different people are expected to share a value that the registry holds just once.
+    chance_holders: float
+    alike: str
+    if_alike: float
+    if_different: float
+    if_unknown: str = "0"
+
+
+_SIMILAR_NAME = """
+    levenshtein(array_join(name_words, ''), array_join(other.name_words, ''), 3) >= 0
+    OR size(array_intersect(name_words, other.name_words))
+       >= greatest(2, least(size(name_words), size(other.name_words)))"""
+_SAME_YEAR = "CASE birth_year = other.birth_year WHEN true THEN 5 WHEN false THEN -4 ELSE 0 END"
+
+FIELDS = {
+    "document": Comparison(0.05, "levenshtein(document, other.document, 2) >= 0", 1, -6),
+    "name": Comparison(0.25, _SIMILAR_NAME, 10, -6),
+    "born": Comparison(1, "levenshtein(string(born), string(other.born), 1) >= 0", 1, -5, _SAME_YEAR),
+    # People move house, so another place says little against a match.
+    "place": Comparison(1, "levenshtein(place, other.place, 2) >= 0", 3, -2),
+}
 MATCH_KEYS = (
     *((field,) for field in FIELDS),
     ("document", "name"),
@@ -35,21 +60,6 @@ MATCH_KEYS = (
 )
 # Each word of a name also forms a key with each of these fields, which finds misspelt names.
 WORD_KEY_FIELDS = ("born", "place")
-
-# Per field: when two unequal values are still alike, and the evidence in bits if they are alike
-# and if they are not. People move house, so another place says little against a match.
-UNEQUAL_EVIDENCE = {
-    "document": ("levenshtein(document, other.document, 2) >= 0", 1.0, -6.0),
-    "name": (
-        """levenshtein(array_join(name_words, ''), array_join(other.name_words, ''), 3) >= 0
-           OR size(array_intersect(name_words, other.name_words))
-              >= greatest(2, least(size(name_words), size(other.name_words)))""",
-        10.0,
-        -6.0,
-    ),
-    "born": ("levenshtein(string(born), string(other.born), 1) >= 0", 1.0, -5.0),
-    "place": ("levenshtein(place, other.place, 2) >= 0", 3.0, -2.0),
-}
 # How often a field is written the same in two records of one person.
 AGREEMENT_RATE = 0.8
 LINK_FROM, REVIEW_FROM = 0.9, 0.3
@@ -63,16 +73,16 @@ def link_town_rolls(spark: SparkSession, source: str) -> DataFrame:
     """
     store = open_store(spark, source)
     rolls = store.read(TOWN_ROLLS.only("document_no", "full_name", "born", "place"))
-    entries = _profiles(without_copies(rolls, TOWN_ROLLS.key), parse_date(squeeze("born")))
     people = current_beneficiaries(
         store, "document_no", "full_name", "birth_date", "address.place", "merged_into"
+    ).selectExpr("*", "string(birth_date) AS born")
+    return _link(
+        _profiles(without_copies(rolls, TOWN_ROLLS.key)),
+        _profiles(people, F.expr("merged_into IS NOT NULL AS merged")),
     )
-    people = _profiles(people, F.col("birth_date"), F.isnotnull("merged_into").alias("merged"))
-    return link_people(entries, people)
 
 
-def link_people(entries: DataFrame, people: DataFrame) -> DataFrame:
-    """Link the profiles of `entries` to those of `people`."""
+def _link(entries: DataFrame, people: DataFrame) -> DataFrame:
     entries, (people, found) = run_together(
         entries.sparkSession,
         lambda: materialize(entries),
@@ -108,16 +118,19 @@ def link_people(entries: DataFrame, people: DataFrame) -> DataFrame:
     )
 
 
-def _profiles(rows: DataFrame, born: Column, *others: Column) -> DataFrame:
+def _profiles(rows: DataFrame, *others: Column) -> DataFrame:
     """The `FIELDS` in comparable form, null where unknown. ``name`` ignores the order of words."""
     name = F.regexp_replace(clean("full_name", NO_DATA_MARKERS), r"\A([^,]*),(.*)\z", "$2 $1")
-    described = rows.select(
+    place = F.array_join(words(clean("place", NO_DATA_MARKERS)), "")
+    # The first day of 1900 is what the source holds for an unknown birth date.
+    born = clean("born", ("1900-01-01", "01/01/1900"))
+    described = rows.withColumn("born", born).select(
         rows.columns[0],
         document_key("document_no").alias("document"),
         words(name).alias("name_words"),
-        # The first day of 1900 is what the source holds for an unknown birth date.
-        F.nullif(born, F.expr("DATE '1900-01-01'")).alias("born"),
-        F.nullif(F.array_join(words(clean("place", NO_DATA_MARKERS)), ""), F.lit("")).alias("place"),
+        parse_date("born").alias("born"),
+        F.expr("int(regexp_substr(born, '[0-9]{4}')) AS birth_year"),
+        F.nullif(place, F.lit("")).alias("place"),
         *others,
     )
     return described.selectExpr("*", "nullif(array_join(sort_array(name_words), ' '), '') AS name")
@@ -156,9 +169,9 @@ def _key(number: int, fields: tuple[str, ...]) -> str:
 
 
 def _evidence(field: str, people: int) -> str:
-    """SQL for the bits by which a field speaks for a match. An unknown value says nothing."""
-    alike, if_alike, if_different = UNEQUAL_EVIDENCE[field]
-    return f"""CASE WHEN {field} IS NULL OR other.{field} IS NULL THEN 0
-                    WHEN {field} = other.{field}
-                         THEN log2({AGREEMENT_RATE * people!r}D / {field}_holders)
-                    WHEN {alike} THEN {if_alike} ELSE {if_different} END"""
+    """SQL for the bits by which a field speaks for a match."""
+    rule = FIELDS[field]
+    by_chance = f"({field}_holders - 1 + {rule.chance_holders}D) / {people}"
+    return f"""CASE WHEN {field} IS NULL OR other.{field} IS NULL THEN {rule.if_unknown}
+                    WHEN {field} = other.{field} THEN log2({AGREEMENT_RATE} / ({by_chance}))
+                    WHEN {rule.alike} THEN {rule.if_alike} ELSE {rule.if_different} END"""

@@ -1,7 +1,7 @@
 """The extract stage: choosing a cursor window and reading its records with exact money."""
 
 from dataclasses import dataclass, replace
-from datetime import datetime, timedelta
+from datetime import datetime, time, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +37,17 @@ def next_window(
     return replace(window, until=max(filter(None, (cursor, until)), default=None))
 
 
+def quarterly_cuts(source: Store) -> list[datetime | None]:
+    """Upper ends for one batch per calendar quarter in which a record changed, oldest first.
+
+    The last is left open. That quarter may not be over, and a cursor at its end would skip the rest.
+    """
+    last_day = f"last_day(add_months(trunc(to_date({CURSOR}), 'quarter'), 2))"
+    days = source.read(RECORDS.only(CURSOR)).selectExpr(last_day).distinct().collect()
+    ends = sorted(datetime.combine(day, time.max) for (day,) in days if day)
+    return [*ends[:-1], None] if ends else []
+
+
 def extract(source: Store, window: Span | None = None) -> DataFrame:
     """The rows in the window, or all rows, with every revision and repeated delivery."""
     return with_exact_money(source.read(RECORDS, window))

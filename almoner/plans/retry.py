@@ -1,10 +1,10 @@
 """Trying a whole batch again after a temporary failure. Spark itself retries single tasks."""
 
 import logging
-import time
 from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import count
+from time import sleep
 from typing import TypeVar
 
 from almoner.errors import TemporaryFailure
@@ -53,4 +53,4 @@ class Backoff:
                     raise
                 wait = min(self.first_wait * self.factor ** (attempt - 1), self.longest_wait)
                 logger.warning("attempt %d failed; retrying in %.2f s: %s", attempt, wait, error)
-                time.sleep(wait)
+                sleep(wait)
