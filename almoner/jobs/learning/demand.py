@@ -9,8 +9,6 @@ from almoner.tables import FACTS
 
 # A type's own growth counts as much as that of all aid once it has this many grants in a year.
 GROWTH_PRIOR_GRANTS = 500
-# The share of the past year's overall growth that is expected to happen again.
-GROWTH_DAMPING = 0.5
 
 
 def forecast_monthly_demand(spark: SparkSession, mart: str, year: int = 2023) -> DataFrame:
@@ -32,20 +30,26 @@ def forecast_monthly_demand(spark: SparkSession, mart: str, year: int = 2023) ->
         history, growth="(sum(recent) + 1) / (sum(grants - recent) + 1)"
     )
     growth = min(max(overall["growth"] or 1.0, 0.5), 2.0)
-    pairs = history.groupBy("place_sk", "aid_type").agg(F.expr("sum(grants) / 24 AS baseline"))
-    return pairs.join(_monthly_factors(history, growth), "aid_type").selectExpr(
+    pairs = history.groupBy("place_sk", "aid_type").agg(F.expr("sum(grants) AS grants"))
+    # Some grants will go to places that have had none of their type. By Good and Turing's rule,
+    # their share is about that of the places that have had exactly one.
+    known_share = F.expr("1 - count_if(grants = 1) / (sum(grants) + 1) AS known_share")
+    factors = _monthly_factors(history, growth)
+    factors = factors.join(pairs.groupBy("aid_type").agg(known_share), "aid_type")
+    return pairs.join(factors, "aid_type").selectExpr(
         "place_sk",
         "aid_type",
         f"make_date({year}, month, 1) AS forecast_month",
-        "baseline",
-        "baseline * factor AS forecast",
+        "grants / 24 AS baseline",
+        "grants / 24 * known_share * factor AS forecast",
     )
 
 
 def _monthly_factors(history: DataFrame, overall_growth: float) -> DataFrame:
     """Per aid type and calendar month, the expected grants relative to the type's past mean.
 
-    A type's season is trusted only as far as it varies more than chance would make it.
+    Two years are too few to tell a trend from a step, so the level stays that of the second. A
+    season is trusted only as far as it varies more than chance would make it.
     """
     of_type = "OVER (PARTITION BY aid_type)"
     prior = GROWTH_PRIOR_GRANTS
@@ -69,7 +73,7 @@ def _monthly_factors(history: DataFrame, overall_growth: float) -> DataFrame:
             "*",
             f"seen / avg(seen) {of_type} - 1 AS swing",
             f"greatest(0, 1 - try_divide(1 / mean, var_samp(seen) {of_type})) AS trust",
-            f"2 * growth / (1 + growth) * {overall_growth**GROWTH_DAMPING!r}D AS level",
+            "2 * growth / (1 + growth) AS level",
         )
         .selectExpr("aid_type", "month", "level * (1 + trust * swing) AS factor")
     )
