@@ -20,7 +20,8 @@ from almoner.plans import Backoff, Coordinator, Policy
 from almoner.plans.audit import Run
 from almoner.plans.extract import RECORDS, quarterly_cuts
 from almoner.session import build_session
-from almoner.sources import Throttle, open_store
+from almoner.sources import FolderStore, Throttle, open_store
+from almoner.tables import MART_TABLES
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -59,7 +60,7 @@ def _parser() -> argparse.ArgumentParser:
 
     load = command("load", _load, loading)
     load.add_argument("--until", type=_local_time, help="the last change time to take")
-    load.add_argument("--lookback-hours", type=float, default=0, help="read again behind the cursor")
+    load.add_argument("--lookback-hours", type=float, default=0, help="reread behind the cursor")
     load.add_argument("--batch-id", help="a batch id that has succeeded is not run again")
     command("backfill", _backfill, loading)
     command("replay", _replay, loading).add_argument("--batch-id", help="replay only this batch")
@@ -68,6 +69,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--progress", required=True, help="shared folder for the stream's progress")
     stream.add_argument("--every", help="such as '1 minute'; without it, catch up and stop")
 
+    compact = command("compact", _compact, session)
+    compact.add_argument("mart", metavar="MART", help="a folder")
+
     job = command("run", _run_job, session)
     job.add_argument("job", choices=JOBS, metavar="JOB", help="see the command 'jobs'")
     job.add_argument("location", metavar="LOCATION", help="the source or mart that the job reads")
@@ -121,6 +125,14 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     streaming.load_mart(records, setup.source, sink, setup.policy).awaitTermination()
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the small files of a mart, and report the space that old versions take up."""
+    mart = FolderStore(spark, args.mart)
+    mart.compact(MART_TABLES)
+    unused = "count(*) AS unused_files", "coalesce(sum(length), 0) AS unused_bytes"
+    print(json.dumps(mart.unused_files().selectExpr(*unused).first().asDict()))
+
+
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one job."""
     job = JOBS[args.job]

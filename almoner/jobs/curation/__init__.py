@@ -1,8 +1,9 @@
 """Helping curators to repair records, and releasing the repaired ones."""
 
-from almoner.jobs.curation.release import reprocess_curated_records
+from almoner.jobs.curation.release import load_released_records, reprocess_curated_records
 from almoner.jobs.curation.worklists import (
     curation_backlog,
+    suggest_code_mappings,
     suggest_locality_by_name,
     suggest_locality_by_position,
     unmapped_codes,
@@ -10,7 +11,9 @@ from almoner.jobs.curation.worklists import (
 
 __all__ = [
     "curation_backlog",
+    "load_released_records",
     "reprocess_curated_records",
+    "suggest_code_mappings",
     "suggest_locality_by_name",
     "suggest_locality_by_position",
     "unmapped_codes",

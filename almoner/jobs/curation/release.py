@@ -10,11 +10,14 @@ from almoner.operators.joins import lookup
 from almoner.operators.rules import first_broken_rule
 from almoner.operators.skew import HotKeys
 from almoner.operators.versions import first_per_key
-from almoner.plans.audit import Run, audited
-from almoner.plans.extract import extract
+from almoner.plans import Coordinator
+from almoner.plans.audit import Run, audited, read_position
+from almoner.plans.extract import Extent, extract, with_exact_money
+from almoner.plans.load import Loader
 from almoner.plans.policy import DEFAULT_POLICY, Policy
 from almoner.plans.registry import Registry
-from almoner.plans.transform import curated_of, route
+from almoner.plans.star import NATURAL_FACT_COLUMNS, facts_with_natural_keys
+from almoner.plans.transform import curated_of, route, transform
 from almoner.schema import Table
 from almoner.scratch import materialize
 from almoner.sources import Store, open_store
@@ -50,6 +53,22 @@ def reprocess_curated_records(
     return decided.selectExpr("aid_id", "beneficiary_id", "fix_id", "locality_id", "outcome")
 
 
+def load_released_records(
+    spark: SparkSession, source: str, target: str | None = None, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Bring the target up to date, then turn what the curators' decisions release into facts.
+
+    Returns those facts, which lie in the locality that the curators chose.
+    """
+    records, mart = open_store(spark, source), open_target(spark, target)
+    registry = Registry(records, policy)
+    Coordinator(records, mart, policy).run_batch()
+    apply_fixes(mart, records.read(GEO_FIXES), registry)
+    run = load_released(mart, registry)
+    facts = facts_with_natural_keys(mart).where(f"batch_id = '{run.batch_id}'")
+    return facts.selectExpr(*NATURAL_FACT_COLUMNS)
+
+
 def apply_fixes(mart: Store, fixes: DataFrame, registry: Registry) -> DataFrame:
     """Judge the records that wait for a locality by their beneficiary's latest fix.
 
@@ -81,3 +100,17 @@ def apply_fixes(mart: Store, fixes: DataFrame, registry: Registry) -> DataFrame:
             lambda: transaction.remove(CURATION, settled),
         )
     return decided
+
+
+def load_released(mart: Store, registry: Registry) -> Run:
+    """Load the `RELEASED` records as one batch, which also empties their table."""
+    released = mart.read(RELEASED)
+    homes = first_per_key(released, ["beneficiary_id"], "arrived_at DESC, aid_id")
+    relocated = registry.relocated(homes.select("beneficiary_id", "locality_id"))
+    run = Run("load released")
+    with audited(mart, run) as transaction:
+        transformed = stamp(transform(with_exact_money(released), relocated), run.batch_id)
+        loader = Loader(mart, transaction, read_position(mart), relocated)
+        run.note(**loader.load(transformed, Extent(released)).figures)
+        transaction.overwrite(RELEASED, RELEASED.empty(mart.spark))
+    return run

@@ -1,5 +1,7 @@
 """Work lists and suggestions for the people who repair the source."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from almoner.operators.nearest import nearest_site, nearest_spelling
 from almoner.operators.ordering import rank_descending
 from almoner.operators.versions import latest
 from almoner.plans.extract import extract
-from almoner.plans.registry import Registry, current_beneficiaries
+from almoner.plans.registry import CODED_COLUMNS, Registry, crosswalk, current_beneficiaries
 from almoner.plans.transform import route
 from almoner.scratch import materialize
 from almoner.sources import open_store
@@ -38,7 +40,8 @@ def unmapped_codes(spark: SparkSession, source: str) -> DataFrame:
     """The spellings of aid type and channel that the crosswalk lacks, with how much they occur."""
     store = open_store(spark, source)
     records = latest(store.read(AID_RECORDS.only("aid_label", "channel", "arrived_at")), "aid_id")
-    codes = "stack(2, 'aid_type', aid_label, 'channel', channel) AS (code_set, typed)"
+    labelled = ", ".join(f"'{code_set}', {column}" for code_set, column in CODED_COLUMNS.items())
+    codes = f"stack({len(CODED_COLUMNS)}, {labelled}) AS (code_set, typed)"
     # Counting raw spellings first means that each is normalised once, not once per record.
     spellings = (
         records.selectExpr(codes, "arrived_at")
@@ -59,6 +62,23 @@ def unmapped_codes(spark: SparkSession, source: str) -> DataFrame:
     return keys.where("match_key <> ''").join(mapped, ["code_set", "match_key"], "anti")
 
 
+def suggest_code_mappings(spark: SparkSession, source: str, max_edits: int = 2) -> DataFrame:
+    """New rows for the crosswalk: unmapped spellings that look like typos of a listed variant.
+
+    ``candidates`` counts the variants that are equally close. One of them gives the ``standard``.
+    """
+    unmapped = materialize(unmapped_codes(spark, source))
+    store, suggestions = open_store(spark, source), []
+    for code_set in CODED_COLUMNS:
+        typed = unmapped.where(f"code_set = '{code_set}'")
+        variants = crosswalk(store, code_set).withColumnRenamed("variant", "match_key")
+        nearest = nearest_spelling(typed, variants, "match_key", "standard", max_edits)
+        suggestions.append(typed.join(nearest, "match_key"))
+    return reduce(DataFrame.unionByName, suggestions).selectExpr(
+        "code_set", "match_key AS variant", "standard", "distance", "candidates", "records"
+    )
+
+
 def suggest_locality_by_name(spark: SparkSession, source: str, max_edits: int = 2) -> DataFrame:
     """For each beneficiary without a listed locality, the one spelt most like their address.
 

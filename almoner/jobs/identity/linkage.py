@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from almoner.concurrency import run_together
 from almoner.functions.parsing import parse_date
-from almoner.functions.text import NO_DATA_MARKERS, clean, document_key, squeeze, words
+from almoner.functions.text import NO_DATA_MARKERS, clean, document_key, words
 from almoner.operators.joins import lookup
 from almoner.operators.skew import HotKeys
 from almoner.operators.versions import first_per_key, without_copies
@@ -26,7 +26,7 @@ from almoner.tables import TOWN_ROLLS
 
 
 class Comparison(NamedTuple):
-    """How a field is weighed. Evidence is in bits, and the SQL may refer to the ``other`` person."""
+    """How a field is weighed. Evidence is in bits, and the SQL calls the candidate ``other``."""
 
     # How many different people are expected to share a value that the registry holds just once.
     chance_holders: float
@@ -40,12 +40,13 @@ _SIMILAR_NAME = """
     levenshtein(array_join(name_words, ''), array_join(other.name_words, ''), 3) >= 0
     OR size(array_intersect(name_words, other.name_words))
        >= greatest(2, least(size(name_words), size(other.name_words)))"""
+_SIMILAR_DATE = "levenshtein(string(born), string(other.born), 1) >= 0"
 _SAME_YEAR = "CASE birth_year = other.birth_year WHEN true THEN 5 WHEN false THEN -4 ELSE 0 END"
 
 FIELDS = {
     "document": Comparison(0.05, "levenshtein(document, other.document, 2) >= 0", 1, -6),
     "name": Comparison(0.25, _SIMILAR_NAME, 10, -6),
-    "born": Comparison(1, "levenshtein(string(born), string(other.born), 1) >= 0", 1, -5, _SAME_YEAR),
+    "born": Comparison(1, _SIMILAR_DATE, 1, -5, _SAME_YEAR),
     # People move house, so another place says little against a match.
     "place": Comparison(1, "levenshtein(place, other.place, 2) >= 0", 3, -2),
 }

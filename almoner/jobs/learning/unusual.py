@@ -3,15 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almoner.functions.text import match_key
-from almoner.operators.cleaning import homologate
 from almoner.operators.joins import lookup
 from almoner.operators.ordering import with_positions
 from almoner.operators.skew import HotKeys
 from almoner.operators.surprise import with_surprise
 from almoner.plans.extract import extract
 from almoner.plans.policy import DEFAULT_POLICY, Policy
-from almoner.plans.registry import crosswalk, current_beneficiaries
+from almoner.plans.registry import current_beneficiaries, with_standard_codes
 from almoner.plans.transform import current_records
 from almoner.sources import Store, open_store
 
@@ -55,10 +53,7 @@ def score_unusual_records(
 
 def _describe_records(source: Store, policy: Policy) -> DataFrame:
     extracted = extract(source)
-    records = current_records(extracted)
-    for typed, code_set in (("aid_label", "aid_type"), ("channel", "channel")):
-        codes, hot = crosswalk(source, code_set), HotKeys(extracted, match_key(typed))
-        records = homologate(records, typed, codes, code_set, spread_by="aid_id", hot=hot)
+    records = with_standard_codes(current_records(extracted), source, extracted)
 
     # Only the order of magnitude is judged, so counting rows rather than records will do.
     received = extracted.groupBy("beneficiary_id").agg(F.expr("count(*) AS grants_received"))

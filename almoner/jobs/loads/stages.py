@@ -12,7 +12,7 @@ from almoner.jobs.targets import copy_of_mart, open_target
 from almoner.operators.cleaning import stamp
 from almoner.operators.versions import without_copies
 from almoner.plans.audit import Run, audited, new_batch_id, read_cursor, read_position
-from almoner.plans.extract import EXTRACTED, extract, measure, next_window
+from almoner.plans.extract import EXTRACTED, Extent, extract, next_window
 from almoner.plans.load import Loader
 from almoner.plans.policy import DEFAULT_POLICY, Policy
 from almoner.plans.registry import PERSON_ATTRIBUTES, PLACE_ATTRIBUTES, Registry
@@ -50,7 +50,10 @@ CONFORMED_PLACES = Table(
 )
 ACCEPTED_RECORDS = Table("accepted_records", {**EXTRACTED.types, "locality_id": LONG}, ("aid_id",))
 FACTS_BY_YEAR = replace(
-    FACTS, name="mart_aid_by_year", types={**FACTS.types, "grant_year": INT}, divided_by="grant_year"
+    FACTS,
+    name="mart_aid_by_year",
+    types={**FACTS.types, "grant_year": INT},
+    divided_by="grant_year",
 )
 
 
@@ -160,7 +163,7 @@ def load_stage(
     records, copy = open_store(spark, source), copy_of_mart(spark, mart or source, target)
     registry, batch_id, reports = Registry(records, policy), new_batch_id(), []
     batch = materialize(stamp(transform(extract(records), registry).where(ACCEPTED), batch_id))
-    extent = measure(batch)
+    extent = Extent(batch)
     for run_no in (1, 2):
         run = Run("load stage", batch_id, attempt=run_no)
         with audited(copy, run) as transaction:

@@ -67,14 +67,14 @@ def resolve_surrogate_keys(spark: SparkSession, source: str, mart: str | None =
     store, star = open_store(spark, source), open_store(spark, mart or source)
     rows = store.read(AID_RECORDS.only("beneficiary_id", "granted_on"))
     homes = current_beneficiaries(store, "locality_id").drop("revision")
-    hot = {
-        "beneficiary_id": HotKeys(rows, "beneficiary_id"),
-        "locality_id": HotKeys(homes, "locality_id"),
-    }
+    hot_people, hot_places = HotKeys(rows, "beneficiary_id"), HotKeys(homes, "locality_id")
     records = latest(rows, "aid_id")
-    records = lookup(records, homes, "beneficiary_id", spread_by="aid_id", hot=hot["beneficiary_id"])
-    for table, key in ((PEOPLE, "beneficiary_id"), (PLACES, "locality_id")):
+    records = lookup(records, homes, "beneficiary_id", spread_by="aid_id", hot=hot_people)
+    for table, key, hot in (
+        (PEOPLE, "beneficiary_id", hot_people),
+        (PLACES, "locality_id", hot_places),
+    ):
         members = star.read(table.only(key))
-        records = resolve_keys(records, members, key, *table.key, spread_by="aid_id", hot=hot[key])
+        records = resolve_keys(records, members, key, *table.key, spread_by="aid_id", hot=hot)
     date_sk = F.coalesce(date_key("granted_on"), F.lit(UNKNOWN_MEMBER))
     return records.select("aid_id", "person_sk", "place_sk", date_sk.alias("date_sk"))

@@ -26,7 +26,10 @@ def facts_as_of_grant(
     store = open_store(spark, source)
     rows = store.read(AID_RECORDS.only("beneficiary_id", "granted_on"))
     revisions = store.read(BENEFICIARIES.only(*TRACKED, "updated_at")).selectExpr(
-        "beneficiary_id", "revision beneficiary_revision", "to_date(updated_at) changed_on", *TRACKED
+        "beneficiary_id",
+        "revision AS beneficiary_revision",
+        "to_date(updated_at) AS changed_on",
+        *TRACKED,
     )
     grants = as_of(
         latest(rows, "aid_id").drop("revision"),

@@ -2,6 +2,7 @@
 
 from almoner.jobs.quality.lineage import (
     batch_lineage,
+    lookback_coverage,
     mart_scan,
     rows_missed_by_cursor,
     stamp_batch,
@@ -27,6 +28,7 @@ __all__ = [
     "check_mart_consistency",
     "double_entered_grants",
     "find_orphans",
+    "lookback_coverage",
     "mart_scan",
     "profile_source",
     "reconcile_source_and_mart",

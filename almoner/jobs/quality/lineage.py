@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from almoner.functions.numbers import exact_total
 from almoner.operators.intervals import meet_windows
 from almoner.operators.joins import lookup
+from almoner.operators.versions import without_copies
 from almoner.plans.audit import SUCCEEDED, read_runs, successful_batches
 from almoner.plans.extract import CURSOR
-from almoner.sources import open_store
+from almoner.sources import Span, open_store
 from almoner.tables import AID_RECORDS, FACTS, PEOPLE
 
 
@@ -50,6 +51,29 @@ def rows_missed_by_cursor(spark: SparkSession, source: str, mart: str | None = N
     )
 
 
+def lookback_coverage(spark: SparkSession, source: str) -> DataFrame:
+    """How far behind the cursor a load must read again to catch the rows that commit late.
+
+    One row per ``lookback_hours``, doubling from 1: the revisions that need that much, and the
+    share of all dated revisions that it is sure to catch.
+    """
+    rows = open_store(spark, source).read(AID_RECORDS.only(CURSOR, "arrived_at"), Span(CURSOR))
+    delay = f"arrived_at - {CURSOR}"
+    hours_begun = f"greatest(({delay} - INTERVAL 1 MICROSECOND) div INTERVAL 1 HOUR, 0)"
+    needed = f"if({hours_begun} = 0, 1, shiftleft(1L, length(bin({hours_begun}))))"
+    # The counts make one short array, because a delay can only double some thirty times.
+    return (
+        without_copies(rows, AID_RECORDS.key)
+        .groupBy(F.expr(f"{needed} AS lookback_hours"))
+        .agg(F.expr("count(*) AS revisions"))
+        .selectExpr("sort_array(collect_list(struct(*))) AS steps", "sum(revisions) AS total")
+        .selectExpr("steps.revisions AS counts", "total", "posexplode(steps) AS (n, step)")
+        .selectExpr(
+            "step.*", "reduce(slice(counts, 1, n + 1), 0L, (a, b) -> a + b) / total AS share_caught"
+        )
+    )
+
+
 def _meet_runs(rows: DataFrame, runs: DataFrame, fold: Column) -> DataFrame:
     return meet_windows(
         rows, CURSOR, runs, "cursor_lo", "cursor_hi", spread_by="aid_id", fold=[fold]

@@ -77,10 +77,12 @@ def double_entered_grants(spark: SparkSession, source: str, within_days: int = 3
 
     The two have different ids, so no upsert would notice that they may be one grant.
     """
-    rows = open_store(spark, source).read(AID_RECORDS.only("beneficiary_id", "amount", "granted_on"))
-    rows = rows.withColumn("amount", parse_amount("amount"))
+    table = AID_RECORDS.only("beneficiary_id", "amount", "granted_on")
+    rows = open_store(spark, source).read(table).withColumn("amount", parse_amount("amount"))
     grants = latest(rows, "aid_id").drop("revision").dropna().where("amount > 0")
-    paired = with_previous(grants, ["beneficiary_id", "amount"], ["granted_on", "aid_id"], probe=rows)
+    paired = with_previous(
+        grants, group_by=["beneficiary_id", "amount"], order_by=["granted_on", "aid_id"], probe=rows
+    )
     return paired.selectExpr(
         "aid_id",
         "previous.aid_id AS previous_aid_id",

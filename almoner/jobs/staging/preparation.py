@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from almoner.functions.numbers import unit_index
 from almoner.functions.parsing import parse_amount, parse_count, parse_date, parse_money
-from almoner.functions.text import NO_DATA_MARKERS, match_key
-from almoner.operators.cleaning import clean_columns, convert_columns, homologate
+from almoner.functions.text import NO_DATA_MARKERS
+from almoner.operators.cleaning import clean_columns, convert_columns
 from almoner.operators.rules import broken_rules
-from almoner.operators.skew import HotKeys
 from almoner.operators.versions import without_copies
 from almoner.plans.extract import extract
 from almoner.plans.policy import DEFAULT_POLICY, Policy
-from almoner.plans.registry import Registry, crosswalk, current_beneficiaries
+from almoner.plans.registry import Registry, current_beneficiaries, with_standard_codes
 from almoner.plans.transform import route
 from almoner.scratch import materialize_and_measure
 from almoner.sources import open_store
@@ -46,10 +45,7 @@ def homologate_values(spark: SparkSession, source: str) -> DataFrame:
     """Each revision's standard aid type and channel, ``UNKNOWN`` where the crosswalk has none."""
     store = open_store(spark, source)
     rows = store.read(AID_RECORDS.only("aid_label", "channel"))
-    revisions = without_copies(rows, AID_RECORDS.key)
-    for typed, code_set in (("aid_label", "aid_type"), ("channel", "channel")):
-        codes, hot = crosswalk(store, code_set), HotKeys(rows, match_key(typed))
-        revisions = homologate(revisions, typed, codes, code_set, spread_by="aid_id", hot=hot)
+    revisions = with_standard_codes(without_copies(rows, AID_RECORDS.key), store, rows)
     return revisions.selectExpr(*AID_RECORDS.key, "aid_type", "channel")
 
 

@@ -4,9 +4,7 @@ from pyspark.sql import SparkSession
 
 from almoner.scratch import temporary_folder
 from almoner.sources import FolderStore, Store, open_store
-from almoner.tables import AUDIT, CURATION, FACTS, PEOPLE, PLACES, RUN_LOG, WITHHELD
-
-MART_TABLES = (FACTS, PEOPLE, PLACES, CURATION, WITHHELD, RUN_LOG, AUDIT)
+from almoner.tables import MART_TABLES
 
 
 def target_location(spark: SparkSession, target: str | None) -> str:

@@ -43,11 +43,12 @@ def flag_current(rows: DataFrame, key: str, version: str = "revision") -> DataFr
 def latest_with_counts(rows: DataFrame, key: str, version: str = "revision") -> DataFrame:
     """`latest`, with the key's number of distinct ``versions`` and of ``deliveries`` (all rows).
 
-    Versions are counted as bits in words of 64. A key seldom needs a second word, so the first
-    aggregation does nearly all the reducing.
+    Versions are counted as bits in words of 64. As a rule one word holds them all, and then the
+    second aggregation needs no shuffle.
     """
     values = ", ".join(column for column in rows.columns if column != key)
-    words = rows.groupBy(key, F.shiftright(version, 6)).agg(
+    word = [F.shiftright(version, 6)] if _spread(rows, version) >= 64 else []
+    words = rows.groupBy(key, *word).agg(
         F.expr(f"max_by(struct({values}), {version}) AS _row"),
         F.expr(f"bit_count(bit_or(shiftleft(1L, {version} & 63))) AS versions"),
         F.expr("count(*) AS deliveries"),
@@ -72,7 +73,7 @@ def validity_periods(
     ``is_current``. A period starts at the greatest `changed_at` seen so far, so time never runs
     backwards even where the source's clock did.
     """
-    chunked = _may_be_long(rows, version)
+    chunked = _spread(rows, version) >= 2**CHUNK_BITS
     state = f"struct({', '.join(tracked)})"
     versions = without_copies(rows.select(key, version, changed_at, *tracked), [key, version])
 
@@ -89,10 +90,9 @@ def validity_periods(
     )
 
 
-def _may_be_long(rows: DataFrame, version: str) -> bool:
-    """Whether the range of version numbers leaves room for a key with more than a chunk of them."""
-    spread = rows.selectExpr(f"CAST(max({version}) AS BIGINT) - min({version})").first()[0]
-    return (spread or 0) >= 2**CHUNK_BITS
+def _spread(rows: DataFrame, version: str) -> int:
+    """The range of all version numbers, which bounds how many versions any key can have."""
+    return rows.selectExpr(f"CAST(max({version}) AS BIGINT) - min({version})").first()[0] or 0
 
 
 def _greatest_before(

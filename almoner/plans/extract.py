@@ -1,14 +1,15 @@
 """The extract stage: choosing a cursor window and reading its records with exact money."""
 
-from dataclasses import dataclass, replace
+from dataclasses import replace
 from datetime import datetime, time, timedelta
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from almoner.functions.parsing import parse_money
 from almoner.schema import Table
-from almoner.sizes import broadcast_limit, input_bytes
+from almoner.sizes import broadcast_limit
 from almoner.sources import Span, Store
 from almoner.tables import AID_RECORDS, MONEY
 
@@ -17,7 +18,6 @@ RECORDS = AID_RECORDS.without("note")
 # The text of the amount travels beside its value, because curators need to see what was typed.
 EXTRACTED = Table("extracted records", {**RECORDS.types, "exact_amount": MONEY}, RECORDS.key)
 _BYTES_PER_ID = 8
-_WORTH_FILTERING_BYTES = 2**21
 
 
 def next_window(
@@ -40,7 +40,7 @@ def next_window(
 def quarterly_cuts(source: Store) -> list[datetime | None]:
     """Upper ends for one batch per calendar quarter in which a record changed, oldest first.
 
-    The last is left open. That quarter may not be over, and a cursor at its end would skip the rest.
+    The last is left open: that quarter may not be over, and a cursor at its end would skip rows.
     """
     last_day = f"last_day(add_months(trunc(to_date({CURSOR}), 'quarter'), 2))"
     days = source.read(RECORDS.only(CURSOR)).selectExpr(last_day).distinct().collect()
@@ -58,25 +58,27 @@ def with_exact_money(records: DataFrame) -> DataFrame:
     return EXTRACTED.conform(records.withColumn("exact_amount", parse_money("amount")))
 
 
-@dataclass(frozen=True)
 class Extent:
-    """How many rows a batch has and which ids, so that only that part of the mart is consulted."""
+    """How many rows a batch has and which ids, so that only that part of a mart is consulted."""
 
-    rows: int
-    ids: DataFrame
-    id_span: Span
+    def __init__(self, batch: DataFrame):
+        self._ids = batch.select("aid_id")
+
+    @cached_property
+    def _measured(self) -> Row:
+        return self._ids.selectExpr("count(*) rows", "min(aid_id) low", "max(aid_id) high").first()
+
+    @property
+    def rows(self) -> int:
+        return self._measured.rows
 
     def stored_in(self, mart: Store, table: Table) -> DataFrame:
         """The table's rows for the batch's records, among as few others as is cheap."""
-        stored = mart.read(table, self.id_span)
+        if mart.is_small(table):
+            return mart.read(table)
+        rows, low, high = self._measured
+        stored = mart.read(table, Span.between("aid_id", low or 0, high or 0))
         # The ids of a batch that is counted as small filter the table where it lies, unshuffled.
-        is_small = self.rows * _BYTES_PER_ID <= broadcast_limit(mart.spark)
-        if is_small and input_bytes(stored) > _WORTH_FILTERING_BYTES:
-            return stored.join(F.broadcast(self.ids), "aid_id", "semi")
+        if rows * _BYTES_PER_ID <= broadcast_limit(mart.spark):
+            return stored.join(F.broadcast(self._ids), "aid_id", "semi")
         return stored
-
-
-def measure(extracted: DataFrame) -> Extent:
-    ids = extracted.select("aid_id")
-    rows, first, last = ids.selectExpr("count(*)", "min(aid_id)", "max(aid_id)").first()
-    return Extent(rows, ids, Span.between("aid_id", first or 0, last or 0))

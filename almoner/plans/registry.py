@@ -7,7 +7,9 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from almoner.functions.text import clean
+from almoner.functions.text import clean, match_key
+from almoner.operators.cleaning import homologate
+from almoner.operators.skew import HotKeys
 from almoner.operators.versions import latest
 from almoner.plans.policy import DEFAULT_POLICY, Policy
 from almoner.scratch import materialize
@@ -18,6 +20,8 @@ PERSON_ATTRIBUTES = ("full_name", "sex", "birth_date", "locality_id")
 PLACE_ATTRIBUTES = ("locality", "department")
 REGISTRATIONS = BENEFICIARIES.only(*PERSON_ATTRIBUTES, "raw_score")
 GAZETTEER = LOCALITIES.only(*PLACE_ATTRIBUTES, "province")
+# Each set of codes in the crosswalk, with the column of the records in which it is typed.
+CODED_COLUMNS = {"aid_type": "aid_label", "channel": "channel"}
 
 
 def current_beneficiaries(source: Store, *columns: str) -> DataFrame:
@@ -37,6 +41,14 @@ def crosswalk(source: Store, code_set: str) -> DataFrame:
     return source.read(CODE_MAP).where(F.col("code_set") == code_set).drop("code_set")
 
 
+def with_standard_codes(records: DataFrame, source: Store, raw: DataFrame) -> DataFrame:
+    """Give the records, which are drawn from the rows `raw`, their standard type and channel."""
+    for code_set, typed in CODED_COLUMNS.items():
+        codes, hot = crosswalk(source, code_set), HotKeys(raw, match_key(typed))
+        records = homologate(records, typed, codes, code_set, spread_by="aid_id", hot=hot)
+    return records
+
+
 class Registry:
     """The source's lookup tables in the form that routing needs. Each is read on first use."""
 
@@ -60,7 +72,13 @@ class Registry:
 
     def pinned(self) -> Registry:
         """A copy that is read now and stays as it is, for a series of batches to share."""
+        return self._with_people(materialize(self.people))
+
+    def relocated(self, homes: DataFrame) -> Registry:
+        """A copy with just the beneficiaries of `homes`, living in its ``locality_id``."""
+        return self._with_people(self.people.drop("locality_id").join(homes, "beneficiary_id"))
+
+    def _with_people(self, people: DataFrame) -> Registry:
         copy = Registry(self._source, self._policy)
-        copy.people = materialize(self.people)
-        copy.localities, copy.aid_types = self.localities, self.aid_types
+        copy.people, copy.localities, copy.aid_types = people, self.localities, self.aid_types
         return copy

@@ -79,6 +79,18 @@ class Dimension:
 PERSON = Dimension(PEOPLE, "beneficiary_id", PERSON_ATTRIBUTES)
 PLACE = Dimension(PLACES, "locality_id", PLACE_ATTRIBUTES)
 
+# A fact as it reads through its dimensions.
+NATURAL_FACT_COLUMNS = (
+    "aid_id",
+    "revision",
+    "beneficiary_id",
+    "locality_id",
+    "granted_on",
+    "aid_type",
+    "amount",
+    "vulnerability",
+)
+
 
 def facts_with_natural_keys(mart: Store) -> DataFrame:
     """Every fact with its ``beneficiary_id`` and ``locality_id``, null where a key dangles."""

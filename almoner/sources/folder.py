@@ -21,18 +21,19 @@ from pyspark.sql.types import StructType
 
 from almoner.errors import ConcurrentWrite
 from almoner.files import Folder, TemporaryFolder, file_name, input_files, write_parquet
-from almoner.sizes import input_bytes
 from almoner.schema import Table
+from almoner.sizes import input_bytes
 from almoner.sources.span import Span
 from almoner.sources.store import Store, Throttle, Transaction
 
 # Up to this size, rewriting a table is quicker than finding the files that a change touches.
-SMALL_TABLE_BYTES = 8 * 2**20
+SMALL_TABLE_BYTES = 4 * 2**20
 # A small table that has grown to this many files is written anew.
 MOST_SMALL_FILES = 24
 # Sorting by key costs a shuffle, which only pays once a write fills many files.
 CLUSTER_FROM_BYTES = 2**30
 LEAST_BYTES_PER_FILE = 2**20
+COMPACTED_FILE_BYTES = 128 * 2**20
 
 
 class FolderStore(Store):
@@ -66,6 +67,9 @@ class FolderStore(Store):
     def has(self, table: Table) -> bool:
         return table.name in self._listing or self.folder.exists(f"{table.name}.parquet")
 
+    def is_small(self, table: Table) -> bool:
+        return not self.has(table) or input_bytes(self.scan(table)) <= SMALL_TABLE_BYTES
+
     def greatest(self, table: Table, within: Span) -> Any:
         rows = self.read(table.only(within.column), within)
         return rows.selectExpr(f"max({within.column})").first()[0]
@@ -78,6 +82,24 @@ class FolderStore(Store):
         }
         self.publish(entries, after=self.version)
 
+    def compact(self, tables: Iterable[Table]) -> None:
+        """Merge the small files that frequent batches leave. No row changes."""
+        with self.transaction() as transaction:
+            for table in filter(self.has, tables):
+                transaction.compact(table)
+
+    def unused_files(self) -> DataFrame:
+        """The ``path``, ``length`` and ``modificationTime`` of each file that is no longer listed.
+
+        Older readers, copies of the mart and running batches may still need them, so deleting them
+        is left to the mart's owner.
+        """
+        listed = [file_name(path) for entry in self._listing.values() for path in entry["paths"]]
+        used = self.spark.createDataFrame(pa.table({"name": pa.array(listed, pa.string())}))
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+        files = reader.load(f"{self.folder.uri}/data").selectExpr("*", "_metadata.file_name name")
+        return files.join(used, "name", "anti").select("path", "length", "modificationTime")
+
     def scan(self, table: Table, files: list[str] | None = None) -> DataFrame:
         """All stored columns of the table, or of some of its files, once its schema is checked."""
         schema = self.stored_schema(table)
@@ -156,6 +178,17 @@ class _FolderTransaction(Transaction):
         self._staging.write(name, content.getvalue().to_pybytes())
         self._enter(table, [*kept, f"{self._staging.uri}/{name}"])
 
+    def compact(self, table: Table) -> None:
+        stored = self._store.scan(table)
+        small = stored.where(f"_metadata.file_size < {COMPACTED_FILE_BYTES // 4}")
+        kept, merged = _split_files(stored, small.select("_metadata.file_name"))
+        if len(merged) > 1 and not _has_folder_columns(stored):
+            self._claim(table)
+            rows = self._store.scan(table, merged)
+            files = 1 + input_bytes(rows) // COMPACTED_FILE_BYTES
+            rows = rows.repartitionByRange(files, *table.key).sortWithinPartitions(*table.key)
+            self._enter(table, kept + input_files(write_parquet(rows, self._folder_for(table))))
+
     def commit(self) -> None:
         if not self._entries:
             return
@@ -181,17 +214,14 @@ class _FolderTransaction(Transaction):
         stored = self._store.scan(table)
         files = input_files(stored)
         is_small = input_bytes(stored) <= SMALL_TABLE_BYTES
-        # A column that lives in folder names would be lost if its files were listed one by one.
-        is_partitioned = any(f"/{name}=" in path for path in files[:1] for name in stored.columns)
-        if is_partitioned or is_small and (replacing is not None or len(files) >= MOST_SMALL_FILES):
+        is_due = replacing is not None or len(files) >= MOST_SMALL_FILES
+        if (is_small and is_due) or _has_folder_columns(stored):
             return [], stored
         if replacing is None:
             return files, None
         located = stored.select(*table.key, "_metadata.file_name")
         hits = located.join(replacing.select(*table.key), list(table.key), "semi")
-        names = {unquote(row.file_name) for row in hits.select("file_name").distinct().collect()}
-        touched = [path for path in files if file_name(path) in names]
-        kept = [path for path in files if file_name(path) not in names]
+        kept, touched = _split_files(stored, hits.select("file_name"))
         return kept, self._store.scan(table, touched) if touched else None
 
     def _write_files(self, table: Table, rows: DataFrame) -> list[str]:
@@ -200,7 +230,7 @@ class _FolderTransaction(Transaction):
         Corrections mostly concern recent ids, so later batches skip and keep most such files. In a
         divided table, a dominant value is spread over as many tasks as its size calls for.
         """
-        folder = f"{self._staging.uri}/{table.name}"
+        folder = self._folder_for(table)
         if table.divided_by:
             write_parquet(rows.hint("rebalance", table.divided_by), folder, table.divided_by)
             return [folder]
@@ -211,6 +241,9 @@ class _FolderTransaction(Transaction):
             rows = rows.coalesce(1 + size // LEAST_BYTES_PER_FILE)
         return input_files(write_parquet(rows, folder))
 
+    def _folder_for(self, table: Table) -> str:
+        return f"{self._staging.uri}/{table.name}"
+
     def _enter(self, table: Table, files: list[str]) -> None:
         """List the table's files, under its stored schema so that undeclared columns stay."""
         schema = self._store.stored_schema(table) if self._store.has(table) else table.schema
@@ -221,5 +254,20 @@ class _FolderTransaction(Transaction):
         return {"schema": schema.jsonValue(), "paths": paths}
 
 
+def _split_files(stored: DataFrame, names: DataFrame) -> tuple[list[str], list[str]]:
+    """The files of a scan whose name is not among `names`, and those whose name is."""
+    chosen = {unquote(name) for (name,) in names.distinct().collect()}
+    files = input_files(stored)
+    return (
+        [path for path in files if file_name(path) not in chosen],
+        [path for path in files if file_name(path) in chosen],
+    )
+
+
+def _has_folder_columns(stored: DataFrame) -> bool:
+    """Whether a column lives in folder names, and would be lost by listing files one by one."""
+    return any(f"/{name}=" in path for path in input_files(stored)[:1] for name in stored.columns)
+
+
 def _listing_name(version: int) -> str:
     return f"_published/{version:010d}.json"

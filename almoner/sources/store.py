@@ -79,6 +79,10 @@ class Store(ABC):
     def has(self, table: Table) -> bool:
         """Whether the table exists."""
 
+    def is_small(self, table: Table) -> bool:
+        """Whether the table is known to be so small that skipping parts of it isn't worth a job."""
+        return not self.has(table)
+
     @abstractmethod
     def _read(self, table: Table, within: Span | None) -> DataFrame:
         """Read a table that exists."""

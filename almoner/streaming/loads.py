@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from almoner.operators.cleaning import stamp
-from almoner.plans.extract import RECORDS, measure, with_exact_money
+from almoner.plans.extract import RECORDS, Extent, with_exact_money
 from almoner.plans.load import Loader
 from almoner.plans.policy import DEFAULT_POLICY, Policy
 from almoner.plans.registry import PERSON_ATTRIBUTES, REGISTRATIONS, Registry, current_people
@@ -45,7 +45,7 @@ def load_mart(
         loader = Loader(
             sink.mart, increment.transaction, increment.position, registry, reapply=False
         )
-        increment.run.note(**loader.load(transformed, measure(extracted)).figures)
+        increment.run.note(**loader.load(transformed, Extent(extracted)).figures)
 
     return sink.start(RECORDS.conform(records), "stream load", apply)
 

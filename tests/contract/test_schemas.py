@@ -10,7 +10,7 @@ from almoner.errors import SchemaError
 from almoner.jobs.quality import validate_contract
 from almoner.plans import Coordinator
 from almoner.plans.audit import Position
-from almoner.plans.extract import extract, measure
+from almoner.plans.extract import Extent, extract
 from almoner.plans.load import Loader
 from almoner.plans.registry import Registry
 from almoner.plans.transform import TRANSFORMED, transform
@@ -37,7 +37,7 @@ def test_the_stages_check_what_they_are_handed(spark, source):
     with pytest.raises(SchemaError, match="exact_amount is missing"):
         transform(extracted.drop("exact_amount"), registry)
     with pytest.raises(SchemaError, match="outcome is missing"):
-        Loader(source, None, Position(), registry).load(extracted, measure(extracted))
+        Loader(source, None, Position(), registry).load(extracted, Extent(extracted))
 
 
 def test_inexact_money_is_never_written(spark, tmp_path):
@@ -59,7 +59,8 @@ def test_a_mart_database_of_another_shape_is_refused(spark, source, new_database
 def test_a_databases_money_column_can_be_read_as_exact_text(spark, new_database):
     source = DatabaseStore(spark, new_database(), options={"customSchema": "amount STRING"})
     with source.connect() as connection:
-        connection.execute("CREATE TABLE aid_records (aid_id BIGINT, revision INT, amount DEC(19,4))")
+        columns = "aid_id BIGINT, revision INTEGER, amount DECIMAL(19, 4)"
+        connection.execute(f"CREATE TABLE aid_records ({columns})")
         connection.execute("INSERT INTO aid_records VALUES (1, 1, 922337203685477.5807)")
     assert rows_of(source.read(AID_RECORDS.only("amount"))) == [(1, 1, "922337203685477.5807")]
 

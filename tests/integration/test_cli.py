@@ -18,9 +18,11 @@ def test_a_backfill_then_a_load_then_a_report(spark, tmp_path, capsys):
     first, second, replays = map(json.loads, capsys.readouterr().out.splitlines())
     assert (first["facts_after"], second["facts_after"], replays) == (1, 2, {"replayed": 0})
 
+    main(["compact", mart])
+    assert json.loads(capsys.readouterr().out)["unused_files"] > 0
     main(["run", "batch_lineage", mart, "--output", str(tmp_path / "report")])
-    lineage = {row["batch_id"]: row["facts"] for row in pq.read_table(tmp_path / "report").to_pylist()}
-    assert lineage == {first["batch_id"]: 1, "nightly": 1}
+    report = pq.read_table(tmp_path / "report").to_pylist()
+    assert {row["batch_id"]: row["facts"] for row in report} == {first["batch_id"]: 1, "nightly": 1}
 
 
 def test_every_job_is_listed(capsys):

@@ -39,7 +39,7 @@ def test_no_estimate_depends_on_the_persons_own_score(spark, tmp_path):
 
 def test_aid_types_of_later_records_are_predicted(spark, sample):
     predictions = learning.classify_aid_type(spark, sample).toPandas()
-    has_note = "SELECT aid_id FROM aid_records GROUP BY 1 HAVING arg_max(note IS NOT NULL, revision)"
+    has_note = "SELECT aid_id FROM aid_records GROUP BY 1 HAVING arg_max(note NOTNULL, revision)"
     judged = predictions.merge(duckdb_over(sample).sql(has_note).df()).dropna()
     assert predictions.confidence.between(0, 1).all() and len(judged) > 500
     assert (judged.predicted_type == judged.known_type).mean() > 0.85
@@ -126,7 +126,7 @@ def test_a_common_name_or_a_placeholder_document_links_nobody(spark, tmp_path):
         {"entry_id": 3},
     ]
     source = write_tables(tmp_path, beneficiaries=people, town_rolls=entries * 2)
-    links = rows_of(identity.link_town_rolls(spark, source), "entry_id", "beneficiary_id", "decision")
+    links = [link[:3] for link in rows_of(identity.link_town_rolls(spark, source))]
     assert links == [(1, None, "new"), (2, 500, "linked"), (3, None, "new")]
 
 

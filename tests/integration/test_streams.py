@@ -94,7 +94,8 @@ def test_curators_see_each_bad_revision_once(rig):
 def test_totals_count_a_copy_once_and_a_late_row_on_its_own_day(rig):
     rig.deliver(record(1), record(2, changed=20), record(3, changed=None, amount=None))
     rig.run(streaming.keep_control_totals, rig.records)
-    rig.deliver(record(1), record(4, arrived_at=day(30), amount="0.5"), record(5, arrived_at=day(2)))
+    late, just_in_time = record(4, arrived_at=day(30), amount="0.5"), record(5, arrived_at=day(2))
+    rig.deliver(record(1), late, just_in_time)
     rig.run(streaming.keep_control_totals, rig.records)
     assert rows_of(rig.mart.read(CONTROL_TOTALS)) == [
         (None, 1, 0, 1, 0),
@@ -114,7 +115,8 @@ def test_records_wait_across_a_stop_until_they_are_released_or_expire(rig):
 
     too_late = day(15) + timedelta(microseconds=1)
     times = {1: day(1), 2: day(15), 3: too_late}
-    rig.deliver(*(person(n, updated_at=at) for n, at in times.items()), person(4, 2, updated_at=day(1)))
+    registrations = [person(n, updated_at=time) for n, time in times.items()]
+    rig.deliver(*registrations, person(4, revision=2, updated_at=day(1)))
     rig.deliver(*records)
     rig.deliver(*records)
     rig.run(streaming.hold_for_parents, rig.records, rig.registry)

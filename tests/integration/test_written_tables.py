@@ -81,8 +81,8 @@ def test_corrections_move_the_summary_once(spark, source, target):
 
 def test_restated_facts_are_moved_dropped_or_curated(spark, source, target):
     moves = modelling.restate_moved_beneficiaries(spark, source, target=target)
-    mart = open_store(spark, target)
-    places = dict(rows_of(facts_with_natural_keys(open_store(spark, source)), "aid_id", "locality_id"))
+    original, mart = open_store(spark, source), open_store(spark, target)
+    places = dict(rows_of(facts_with_natural_keys(original), "aid_id", "locality_id"))
     for aid_id, action, locality_id in rows_of(moves, "aid_id", "action", "new_locality_id"):
         places[aid_id] = locality_id
         if action != "move":

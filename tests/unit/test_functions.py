@@ -22,8 +22,8 @@ def assert_maps(spark, kind, expression, cases: dict):
 
 def test_money_keeps_every_digit(spark):
     exact = ["922337203685477.5807", "-0.0001", "007"]
-    refused = ["1.234,56", "$ 80", "1.2e+04", "0.00005", "1" * 16, "5\n", " 5", "+5", "5.", "", None]
-    cases = {text: Decimal(text) for text in exact} | dict.fromkeys(refused)
+    refused = ["1.234,56", "$ 80", "1.2e+04", "0.00005", "1" * 16, "5\n", " 5", "+5", "5.", ""]
+    cases = {text: Decimal(text) for text in exact} | dict.fromkeys([*refused, None])
     assert_maps(spark, "string", parse_money("x"), cases)
 
 
@@ -37,7 +37,11 @@ def test_counts_are_plain_ascii_digits(spark):
 
 
 def test_dates_must_exist_and_be_written_in_full(spark):
-    real = {"29/02/2000": date(2000, 2, 29), "0001-01-01": date.min, "1582-10-10": date(1582, 10, 10)}
+    real = {
+        "29/02/2000": date(2000, 2, 29),
+        "0001-01-01": date.min,
+        "1582-10-10": date(1582, 10, 10),
+    }
     refused = ["29/02/1900", "0000-01-01", "1980-2-3", "1980", " 1980-02-03", "1980-02-03T00"]
     assert_maps(spark, "string", parse_date("x"), real | dict.fromkeys(refused))
 
@@ -94,8 +98,8 @@ def test_totals_are_exact_and_zero_when_empty(spark):
 
 def test_calendar_arithmetic(spark):
     days = frame(spark, "x date", [(date(2023, 12, 31),), (date(2024, 1, 2),)])
-    numbered = days.withColumn("n", month_number("x"))
-    (key, first, start), (_, second, _) = numbered.select(date_key("x"), "n", month_start("n")).take(2)
+    numbered = days.withColumn("n", month_number("x")).select(date_key("x"), "n", month_start("n"))
+    (key, first, start), (_, second, _) = numbered.collect()
     assert (key, second - first, start) == (20231231, 1, date(2023, 12, 1))
 
 

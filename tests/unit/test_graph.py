@@ -42,5 +42,6 @@ def test_components_equal_those_of_a_plain_search(spark, as_if_large):
 
 
 def test_a_token_of_many_holders_gives_a_star_not_all_pairs(spark):
-    holdings = frame(spark, "id long, token string", [(500, "own"), *((n, "hot") for n in range(99))])
+    shared = [(n, "shared") for n in range(99)]
+    holdings = frame(spark, "id long, token string", [(500, "own"), *shared])
     assert rows_of(links_through_tokens(holdings, "id", "token")) == [(n, 0) for n in range(1, 99)]

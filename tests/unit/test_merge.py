@@ -21,7 +21,8 @@ def test_new_keys_are_unique_above_the_floor_and_free_of_partitioning(spark, dim
     def keyed(partitions: int):
         incoming = spark.range(1000, 201_000, numPartitions=partitions).selectExpr("id", "'' name")
         matched = match_members(dimension, incoming, "id", "sk", ["name"], key_floor=50)
-        return matched.selectExpr("min(sk)", "count(DISTINCT sk)", "bit_xor(xxhash64(id, sk))").first()
+        fingerprint = "bit_xor(xxhash64(id, sk))"
+        return matched.selectExpr("min(sk)", "count(DISTINCT sk)", fingerprint).first()
 
     lowest, different, _ = keyed(1)
     assert lowest > 50 and different == 200_000
@@ -37,7 +38,8 @@ def test_an_older_version_leaves_the_member_alone(spark):
 
 def test_consecutive_keys_follow_the_greatest_one(spark, as_if_large, dimension):
     incoming = frame(spark, "id long", [(n,) for n in (300, 50, -7, 50, 999)])
-    assert rows_of(consecutive_keys(incoming, dimension, "id", "sk")) == [(-7, 10), (50, 11), (999, 12)]
+    keyed = consecutive_keys(incoming, dimension, "id", "sk")
+    assert rows_of(keyed) == [(-7, 10), (50, 11), (999, 12)]
     unknown_only = frame(spark, "sk long, id long", [(-1, 50)])
     assert rows_of(consecutive_keys(incoming, unknown_only, "id", "sk"), "sk") == [(1,), (2,), (3,)]
 

@@ -55,7 +55,8 @@ def test_nearest_site_also_at_the_pole_and_the_date_line(spark):
     def position() -> tuple[float, float]:
         near_pole = rng.uniform(89.3, 90), rng.uniform(-180, 180)
         near_date_line = rng.uniform(-0.6, 0.6), rng.choice([-1, 1]) * rng.uniform(179.4, 180)
-        return rng.choice([near_pole, near_date_line, (rng.uniform(-25, -24), rng.uniform(-66, -64))])
+        inland = rng.uniform(-25, -24), rng.uniform(-66, -64)
+        return rng.choice([near_pole, near_date_line, inland])
 
     points = list(enumerate(position() for _ in range(400)))
     sites = list(enumerate([position() for _ in range(30)] * 2))

@@ -25,13 +25,15 @@ def rows(spark, as_if_large):
 
 def test_positions_overall(rows):
     window = rows_of(rows, "id", "row_number() OVER (ORDER BY v DESC, id)", "count(*) OVER ()")
-    assert rows_of(with_positions(rows, [F.desc("v"), "id"]), "id", "position", "group_size") == window
+    placed = with_positions(rows, [F.desc("v"), "id"])
+    assert rows_of(placed, "id", "position", "group_size") == window
 
 
 def test_positions_within_groups(rows):
     number = "row_number() OVER (PARTITION BY g ORDER BY v, id)"
     window = rows_of(rows, "id", number, "count(*) OVER (PARTITION BY g)")
-    assert rows_of(with_positions(rows, ["v", "id"], ["g"]), "id", "position", "group_size") == window
+    placed = with_positions(rows, ["v", "id"], group_by=["g"])
+    assert rows_of(placed, "id", "position", "group_size") == window
 
 
 def test_ties_share_a_rank(rows):

@@ -19,8 +19,9 @@ def always(error: Exception):
 
 
 def test_pauses_grow_to_their_limit_and_attempts_run_out(pauses):
+    backoff = Backoff(attempts=5, first_wait=1, factor=3, longest_wait=10)
     with pytest.raises(TemporaryFailure):
-        Backoff(attempts=5, first_wait=1, factor=3, longest_wait=10).retry(always(TemporaryFailure()))
+        backoff.retry(always(TemporaryFailure()))
     assert pauses == [1, 3, 9, 10]
 
 

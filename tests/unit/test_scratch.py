@@ -14,7 +14,8 @@ def stored_at(rows) -> Path:
 
 
 def test_tables_go_to_the_sessions_checkpoint_folder(spark):
-    assert stored_at(materialize(spark.range(3))).is_relative_to(spark.conf.get("spark.checkpoint.dir"))
+    path = stored_at(materialize(spark.range(3)))
+    assert path.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
 
 
 def test_a_scope_removes_its_own_tables_only(spark):

@@ -128,6 +128,16 @@ def test_a_long_log_stays_in_few_files_and_survives_a_move(spark, tmp_path):
     assert len(moved.read(ITEMS).inputFiles()) < 10
 
 
+def test_compacting_merges_files_and_deletes_none(spark, tmp_path, as_if_large):
+    store = filled(FolderStore(spark, str(tmp_path)), dict.fromkeys(range(80), "x"))
+    before = store.read(ITEMS)
+    assert store.unused_files().isEmpty()
+    store.compact([ITEMS, EVENTS])
+    assert len(store.read(ITEMS).inputFiles()) == 1
+    assert rows_of(store.read(ITEMS)) == rows_of(before)
+    assert store.unused_files().count() == len(before.inputFiles())
+
+
 def test_a_throttled_folder_is_scanned_by_few_tasks(spark, tmp_path, as_if_large):
     filled(FolderStore(spark, str(tmp_path)), dict.fromkeys(range(80), ""))
     rows = FolderStore(spark, str(tmp_path), Throttle(connections=2)).read(ITEMS)

@@ -17,7 +17,8 @@ def test_the_latest_row_is_taken_whole(revisions):
 
 
 def test_versions_and_deliveries_are_counted_apart(revisions):
-    assert rows_of(latest_with_counts(revisions, "k")) == [(1, 64, None, 3, 4), (2, 1, "only", 1, 1)]
+    counted = latest_with_counts(revisions, "k")
+    assert rows_of(counted) == [(1, 64, None, 3, 4), (2, 1, "only", 1, 1)]
 
 
 def test_each_version_is_flagged_once(revisions):
