@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# One task merges all summaries, so their number must not grow with the table.
+MOST_SUMMARIES = 10_000
+
 
 def profile(rows: DataFrame) -> DataFrame:
     """Per column, exactly: rows, nulls, distinct values, the top value's rows and the longest text.
@@ -43,7 +46,8 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
     labelled = ", ".join(f"'{name}', {name}" for name in columns)
     stacked = f"stack({len(columns)}, {labelled}) AS (column_name, value_text)"
     candidates = (
-        texts.freqItems(list(columns), share / 2)
+        texts.coalesce(MOST_SUMMARIES)
+        .freqItems(list(columns), share / 2)
         .toDF(*columns)
         .selectExpr(stacked)
         .withColumn("value_text", F.explode("value_text"))

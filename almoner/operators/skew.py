@@ -7,6 +7,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from almoner.sizes import shuffle_partitions
+
 SALT = "_salt"
 SAMPLE_FRACTION = 0.01
 # A key with fewer rows than this never troubles a task.
@@ -41,7 +43,8 @@ def add_salt(
     The rows of a hot key are dealt out by a hash of the `spread_by` column, which a retried task
     repeats exactly. Only the hot keys' rows of `table` are replicated.
     """
-    salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Several salts per task even out the chance that two of them hash to the same one.
+    salts = 4 * shuffle_partitions(rows.sparkSession)
     is_hot = F.col(key).isin([value for value in hot if value is not None])
     dealt = F.expr(f"CAST(pmod(xxhash64({spread_by}), {salts}) AS INT)")
     last_salt = F.when(is_hot, salts - 1).otherwise(0)

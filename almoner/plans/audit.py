@@ -2,7 +2,7 @@
 
 import logging
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
@@ -117,6 +117,12 @@ def read_position(mart: Store, batch_id: str | None = None) -> Position:
 @contextmanager
 def audited(mart: Store, run: Run) -> Iterator[Transaction]:
     """A transaction that is published together with its audit row. A failure is logged alone."""
+
+    def log_unless_published(transaction: Transaction) -> None:
+        # The commit itself may have gone through, with only its answer lost.
+        if read_position(mart, run.batch_id).attempts < run.attempt:
+            transaction.log(AUDIT, asdict(run))
+
     try:
         with mart.transaction() as transaction:
             yield transaction
@@ -125,7 +131,7 @@ def audited(mart: Store, run: Run) -> Iterator[Transaction]:
     except Exception as error:
         run.status, run.ended_at, run.message = "FAILED", now(), describe(error)
         run.facts_after = None
-        _log_failure(mart, run)
+        log_failure(mart, log_unless_published)
         raise
     logger.info("published %s", run)
 
@@ -134,13 +140,11 @@ def describe(error: Exception) -> str:
     return f"{type(error).__name__}: {error}"
 
 
-def _log_failure(mart: Store, run: Run) -> None:
-    """Log a failed attempt if the mart can be reached, without hiding the error behind it."""
+def log_failure(mart: Store, write: Callable[[Transaction], None]) -> None:
+    """Have `write` log a failure if the mart can be reached, without hiding the error behind it."""
     try:
         mart.refresh()
-        # The commit itself may have gone through, with only its answer lost.
-        if not read_position(mart, run.batch_id).succeeded:
-            with mart.transaction() as transaction:
-                transaction.log(AUDIT, asdict(run))
+        with mart.transaction() as transaction:
+            write(transaction)
     except Exception:
-        logger.exception("could not log the failure of batch %s", run.batch_id)
+        logger.exception("could not log a failed attempt")

@@ -17,7 +17,7 @@ CURSOR = "updated_at"
 RECORDS = AID_RECORDS.without("note")
 # The text of the amount travels beside its value, because curators need to see what was typed.
 EXTRACTED = Table("extracted records", {**RECORDS.types, "exact_amount": MONEY}, RECORDS.key)
-_BYTES_PER_ID = 8
+_BYTES_PER_KEY = 8
 
 
 def next_window(
@@ -59,26 +59,29 @@ def with_exact_money(records: DataFrame) -> DataFrame:
 
 
 class Extent:
-    """How many rows a batch has and which ids, so that only that part of a mart is consulted."""
+    """How many rows a batch has and which keys, so that a small one shuffles no large table."""
 
     def __init__(self, batch: DataFrame):
-        self._ids = batch.select("aid_id")
+        self._batch = batch
 
     @cached_property
     def _measured(self) -> Row:
-        return self._ids.selectExpr("count(*) rows", "min(aid_id) low", "max(aid_id) high").first()
+        return self._batch.selectExpr("count(*) AS rows", "min(aid_id)", "max(aid_id)").first()
 
     @property
     def rows(self) -> int:
         return self._measured.rows
 
+    def narrow(self, table: DataFrame, key: str) -> DataFrame:
+        """If the batch is counted as small, filter `table` where it lies to the batch's `key`s."""
+        if self.rows * _BYTES_PER_KEY > broadcast_limit(table.sparkSession):
+            return table
+        return table.join(F.broadcast(self._batch.select(key)), key, "semi")
+
     def stored_in(self, mart: Store, table: Table) -> DataFrame:
         """The table's rows for the batch's records, among as few others as is cheap."""
         if mart.is_small(table):
             return mart.read(table)
-        rows, low, high = self._measured
-        stored = mart.read(table, Span.between("aid_id", low or 0, high or 0))
-        # The ids of a batch that is counted as small filter the table where it lies, unshuffled.
-        if rows * _BYTES_PER_ID <= broadcast_limit(mart.spark):
-            return stored.join(F.broadcast(self._ids), "aid_id", "semi")
-        return stored
+        _, first_id, last_id = self._measured
+        stored = mart.read(table, Span.between("aid_id", first_id or 0, last_id or 0))
+        return self.narrow(stored, "aid_id")

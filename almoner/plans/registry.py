@@ -11,8 +11,10 @@ from almoner.functions.text import clean, match_key
 from almoner.operators.cleaning import homologate
 from almoner.operators.skew import HotKeys
 from almoner.operators.versions import latest
+from almoner.plans.extract import Extent
 from almoner.plans.policy import DEFAULT_POLICY, Policy
 from almoner.scratch import materialize
+from almoner.sizes import fits_broadcast
 from almoner.sources import Store
 from almoner.tables import BENEFICIARIES, CODE_MAP, LOCALITIES
 
@@ -50,15 +52,22 @@ def with_standard_codes(records: DataFrame, source: Store, raw: DataFrame) -> Da
 
 
 class Registry:
-    """The source's lookup tables in the form that routing needs. Each is read on first use."""
+    """The source's lookup tables in the form that routing needs. Each is read on first use.
 
-    def __init__(self, source: Store, policy: Policy = DEFAULT_POLICY):
+    A registry that serves just one `batch` may leave out the people whom that doesn't mention.
+    """
+
+    def __init__(self, source: Store, policy: Policy = DEFAULT_POLICY, batch: Extent | None = None):
         self._source = source
         self._policy = policy
+        self._batch = batch
 
     @cached_property
     def people(self) -> DataFrame:
-        return current_people(self._source.read(REGISTRATIONS), self._policy)
+        registrations = self._source.read(REGISTRATIONS)
+        if self._batch and not fits_broadcast(registrations):
+            registrations = self._batch.narrow(registrations, "beneficiary_id")
+        return current_people(registrations, self._policy)
 
     @cached_property
     def localities(self) -> DataFrame:

@@ -17,6 +17,7 @@ from urllib.parse import unquote
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from almoner.errors import ConcurrentWrite
@@ -94,11 +95,13 @@ class FolderStore(Store):
         Older readers, copies of the mart and running batches may still need them, so deleting them
         is left to the mart's owner.
         """
-        listed = [file_name(path) for entry in self._listing.values() for path in entry["paths"]]
-        used = self.spark.createDataFrame(pa.table({"name": pa.array(listed, pa.string())}))
+        listed = [path for entry in self._listing.values() for path in entry["paths"]]
+        used = self.spark.createDataFrame(pa.table({"listed": pa.array(listed, pa.string())}))
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-        files = reader.load(f"{self.folder.uri}/data").selectExpr("*", "_metadata.file_name name")
-        return files.join(used, "name", "anti").select("path", "length", "modificationTime")
+        files = reader.load(f"{self.folder.uri}/data").drop("content")
+        # A file is listed by its own path or, in a divided table, by the table's folder.
+        as_listed = F.regexp_extract("path", ".*/(data/[0-9a-f]{32}/[^/]+(/[^/]+$)?)", 1)
+        return files.join(used, as_listed == F.col("listed"), "anti")
 
     def scan(self, table: Table, files: list[str] | None = None) -> DataFrame:
         """All stored columns of the table, or of some of its files, once its schema is checked."""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from almoner.plans.audit import Position, Run, audited, read_position
+from almoner.plans.extract import Extent
 from almoner.plans.retry import Backoff
 from almoner.schema import Table
 from almoner.scratch import scratch_scope
@@ -28,6 +29,7 @@ class Increment:
     """The rows of one micro-batch, with the audited transaction that is to hold their effect."""
 
     rows: DataFrame
+    extent: Extent
     run: Run
     transaction: Transaction
     position: Position
@@ -62,7 +64,7 @@ class Sink:
                 if not position.succeeded:
                     run = Run(job, batch_id, position.attempts + 1, waited)
                     with audited(self.mart, run) as transaction:
-                        apply(Increment(rows, run, transaction, position))
+                        apply(Increment(rows, Extent(rows), run, transaction, position))
 
         def on_increment(rows: DataFrame, number: int) -> None:
             stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from almoner.operators.cleaning import stamp
-from almoner.plans.extract import RECORDS, Extent, with_exact_money
+from almoner.plans.extract import RECORDS, with_exact_money
 from almoner.plans.load import Loader
 from almoner.plans.policy import DEFAULT_POLICY, Policy
 from almoner.plans.registry import PERSON_ATTRIBUTES, REGISTRATIONS, Registry, current_people
@@ -40,12 +40,13 @@ def load_mart(
 
     def apply(increment: Increment) -> None:
         source.refresh()
-        extracted, registry = with_exact_money(increment.rows), Registry(source, policy)
+        extracted, extent = with_exact_money(increment.rows), increment.extent
+        registry = Registry(source, policy, extent)
         transformed = stamp(transform(extracted, registry), increment.run.batch_id)
         loader = Loader(
             sink.mart, increment.transaction, increment.position, registry, reapply=False
         )
-        increment.run.note(**loader.load(transformed, Extent(extracted)).figures)
+        increment.run.note(**loader.load(transformed, extent).figures)
 
     return sink.start(RECORDS.conform(records), "stream load", apply)
 

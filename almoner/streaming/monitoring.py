@@ -11,7 +11,7 @@ from almoner.functions.numbers import exact_total
 from almoner.functions.parsing import parse_amount
 from almoner.operators.cleaning import stamp
 from almoner.operators.versions import without_copies
-from almoner.plans.extract import RECORDS, Extent, with_exact_money
+from almoner.plans.extract import RECORDS, with_exact_money
 from almoner.plans.policy import DEFAULT_POLICY, Policy
 from almoner.plans.registry import Registry
 from almoner.plans.transform import curated_of, route
@@ -45,7 +45,7 @@ def feed_curation(
     def apply(increment: Increment) -> None:
         source.refresh()
         extracted = with_exact_money(increment.rows)
-        routed = route(extracted, Registry(source, policy), per=["revision"])
+        routed = route(extracted, Registry(source, policy, increment.extent), per=["revision"])
         curated = curated_of(stamp(routed, increment.run.batch_id))
         unseen = _unseen(curated, increment, sink.mart, CURATION_FEED)
         increment.transaction.write(CURATION_FEED, unseen)
@@ -86,5 +86,5 @@ def keep_control_totals(records: DataFrame, sink: Sink, late_hours: int = 24) ->
 
 def _unseen(revisions: DataFrame, increment: Increment, mart: Store, seen: Table) -> DataFrame:
     """The revisions that the table `seen` does not hold yet."""
-    known = Extent(increment.rows).stored_in(mart, seen.only())
+    known = increment.extent.stored_in(mart, seen.only())
     return materialize(revisions.join(known, list(seen.key), "anti"))

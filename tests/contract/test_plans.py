@@ -5,8 +5,11 @@ import re
 import pytest
 
 from almoner.jobs import curation, modelling, quality, reports, staging
+from almoner.plans.extract import Extent, extract
+from almoner.plans.registry import Registry
+from almoner.sources import open_store
 from tests.odd_tables import odd_tables
-from tests.support import write_tables
+from tests.support import record, rows_of, small_source, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -40,6 +43,17 @@ def test_copies_and_losers_are_dropped_before_the_shuffle(plan_of, job):
     assert re.search(map_side_limit, plan_of(job, "simple"))
 
 
+def test_a_small_batch_filters_a_large_registry_before_the_shuffle(
+    spark, tmp_path, settings, capsys
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "100"})
+    store = open_store(spark, small_source(tmp_path, [record(1, beneficiary_id=2)]))
+    people = Registry(store, batch=Extent(extract(store))).people
+    people.explain()
+    assert re.search("Exchange hashpartitioning.*LeftSemi", capsys.readouterr().out, re.DOTALL)
+    assert rows_of(people, "beneficiary_id") == [(2,)]
+
+
 @pytest.mark.parametrize(
     "job",
     [

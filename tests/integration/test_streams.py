@@ -32,8 +32,8 @@ class Rig:
         inbox = self._inbox(table)
         pq.write_table(table.arrow(rows), inbox / f"{len(list(inbox.iterdir()))}.parquet")
 
-    def run(self, stream, *arguments) -> None:
-        sink = streaming.Sink(self.mart, str(self.folder / "progress"))
+    def run(self, stream, *arguments, progress: str = "progress") -> None:
+        sink = streaming.Sink(self.mart, str(self.folder / progress))
         stream(*arguments, sink).awaitTermination()
 
     def _inbox(self, table):
@@ -68,6 +68,15 @@ def test_an_increment_that_spark_repeats_is_published_once(rig):
     assert rows_of(rig.mart.read(AUDIT), "facts_after") == [(1,), (2,)]
 
 
+def test_a_stream_that_lost_its_progress_starts_over_without_harm(rig):
+    rig.deliver(record(1))
+    rig.run(streaming.keep_control_totals, rig.records)
+    rig.deliver(record(2))
+    whole_feed = streaming.read_feed(rig.mart.spark, str(rig.folder / "aid_records"), AID_RECORDS)
+    rig.run(streaming.keep_control_totals, whole_feed, progress="elsewhere")
+    assert rows_of(rig.mart.read(CONTROL_TOTALS), "revisions") == [(2,)]
+
+
 def test_a_persons_key_outlasts_updates_and_restarts(rig):
     people = REGISTERED_PEOPLE.table
     rig.deliver(person(5, 2), person(6, 2))

@@ -138,6 +138,14 @@ def test_compacting_merges_files_and_deletes_none(spark, tmp_path, as_if_large):
     assert store.unused_files().count() == len(before.inputFiles())
 
 
+def test_the_files_of_a_divided_table_count_as_used(spark, tmp_path):
+    store, divided = FolderStore(spark, str(tmp_path)), replace(ITEMS, divided_by="name")
+    for names in ({1: "old"}, {1: "new", 2: None}):
+        with store.transaction() as transaction:
+            transaction.overwrite(divided, items(spark, names))
+    assert rows_of(store.unused_files(), "contains(path, 'name=old')") == [(True,)]
+
+
 def test_a_throttled_folder_is_scanned_by_few_tasks(spark, tmp_path, as_if_large):
     filled(FolderStore(spark, str(tmp_path)), dict.fromkeys(range(80), ""))
     rows = FolderStore(spark, str(tmp_path), Throttle(connections=2)).read(ITEMS)
