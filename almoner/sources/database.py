@@ -29,8 +29,9 @@ logger = logging.getLogger(__name__)
 DEFAULT_OPTIONS = {"preferTimestampNTZ": "true", "fetchsize": "10000", "batchsize": "10000"}
 # Holds one row per published transaction. Its primary key lets only one of two rivals commit.
 VERSIONS = "published_versions"
-STAGING_TRIES = 3
 DEFAULT_CONNECTIONS = 8
+STAGING_TRIES = 20
+_PART = "staged_part"
 
 
 class DatabaseStore(Store):
@@ -142,7 +143,8 @@ class _DatabaseTransaction(Transaction):
     def write(self, table: Table, rows: DataFrame, replacing: DataFrame | None = None) -> None:
         names = self._open(table)
         if replacing is not None:
-            keys = self._stage(replacing.select(*table.key).distinct(), index=table.key)
+            keys = self._stage(replacing.select(*table.key).distinct())
+            self._create_index(keys, table.key)
             same_key = " AND ".join(
                 f"k.{self._store.quote(name)} = {table.name}.{names[name]}" for name in table.key
             )
@@ -198,25 +200,34 @@ class _DatabaseTransaction(Transaction):
             f"INSERT INTO {table.name} ({', '.join(names.values())}) SELECT {columns} FROM {staged}"
         )
 
-    def _stage(self, rows: DataFrame, index: tuple[str, ...] = ()) -> str:
-        """Copy the rows to a new table, exactly once.
-
-        An executor that is lost just after committing has its partition written again. The counts
-        then differ, and the copy starts over in another table.
-        """
-        rows, expected = materialize_and_measure(rows, total="count(*)")
+    def _stage(self, rows: DataFrame) -> str:
+        """Copy the rows to a new table, each exactly once, and return its name."""
+        name = f"staging_{uuid.uuid4().hex[:16]}"
+        self._staging_tables.append(name)
+        numbered = rows.selectExpr("*", f"spark_partition_id() AS {_PART}")
+        rows, expected = materialize_and_measure(numbered, total="count(*)")
+        pending = rows
         for _ in range(STAGING_TRIES):
-            name = f"staging_{uuid.uuid4().hex[:16]}"
-            self._staging_tables.append(name)
-            self._store.insert(name, rows)
+            self._store.insert(name, pending)
             with self._store.connect() as connection:
                 [(written,)] = connection.integers(f"SELECT COUNT(*) FROM {name}")
             if written == expected["total"]:
-                if index:
-                    self._create_index(name, index)
                 return name
+            pending = self._take_back_doubled(name, rows)
         raise TemporaryFailure("retried tasks kept doubling rows in the staging table")
 
+    def _take_back_doubled(self, name: str, rows: DataFrame) -> DataFrame:
+        """Delete the staged parts that have too many rows, and return their rows to write again.
+
+        A task that is lost just after committing is run again, which doubles what it wrote.
+        """
+        part, sizes = self._store.quote(_PART), dict(rows.groupBy(_PART).count().collect())
+        with self._store.connect() as connection:
+            staged = connection.integers(f"SELECT {part}, COUNT(*) FROM {name} GROUP BY {part}")
+            doubled = ", ".join(str(number) for number, size in staged if size != sizes[number])
+            connection.execute(f"DELETE FROM {name} WHERE {part} IN ({doubled})")
+        return rows.where(f"{_PART} IN ({doubled})")
+
     def _create_index(self, name: str, key: tuple[str, ...]) -> None:
         columns = ", ".join(self._store.quote(column) for column in key)
         with self._store.connect() as connection:

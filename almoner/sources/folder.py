@@ -184,8 +184,8 @@ class _FolderTransaction(Transaction):
     def compact(self, table: Table) -> None:
         stored = self._store.scan(table)
         small = stored.where(f"_metadata.file_size < {COMPACTED_FILE_BYTES // 4}")
-        kept, merged = _split_files(stored, small.select("_metadata.file_name"))
-        if len(merged) > 1 and not _has_folder_columns(stored):
+        kept, merged = _split_files(input_files(stored), small.select("_metadata.file_name"))
+        if len(merged) > 1 and not _has_folder_columns(stored, merged):
             self._claim(table)
             rows = self._store.scan(table, merged)
             files = 1 + input_bytes(rows) // COMPACTED_FILE_BYTES
@@ -218,13 +218,13 @@ class _FolderTransaction(Transaction):
         files = input_files(stored)
         is_small = input_bytes(stored) <= SMALL_TABLE_BYTES
         is_due = replacing is not None or len(files) >= MOST_SMALL_FILES
-        if (is_small and is_due) or _has_folder_columns(stored):
+        if (is_small and is_due) or _has_folder_columns(stored, files):
             return [], stored
         if replacing is None:
             return files, None
         located = stored.select(*table.key, "_metadata.file_name")
         hits = located.join(replacing.select(*table.key), list(table.key), "semi")
-        kept, touched = _split_files(stored, hits.select("file_name"))
+        kept, touched = _split_files(files, hits.select("file_name"))
         return kept, self._store.scan(table, touched) if touched else None
 
     def _write_files(self, table: Table, rows: DataFrame) -> list[str]:
@@ -257,19 +257,18 @@ class _FolderTransaction(Transaction):
         return {"schema": schema.jsonValue(), "paths": paths}
 
 
-def _split_files(stored: DataFrame, names: DataFrame) -> tuple[list[str], list[str]]:
-    """The files of a scan whose name is not among `names`, and those whose name is."""
+def _split_files(files: list[str], names: DataFrame) -> tuple[list[str], list[str]]:
+    """The files whose name is not among `names`, and those whose name is."""
     chosen = {unquote(name) for (name,) in names.distinct().collect()}
-    files = input_files(stored)
     return (
         [path for path in files if file_name(path) not in chosen],
         [path for path in files if file_name(path) in chosen],
     )
 
 
-def _has_folder_columns(stored: DataFrame) -> bool:
+def _has_folder_columns(stored: DataFrame, files: list[str]) -> bool:
     """Whether a column lives in folder names, and would be lost by listing files one by one."""
-    return any(f"/{name}=" in path for path in input_files(stored)[:1] for name in stored.columns)
+    return any(f"/{name}=" in path for path in files[:1] for name in stored.columns)
 
 
 def _listing_name(version: int) -> str:

@@ -178,15 +178,21 @@ def test_a_database_table_made_by_hand_is_read_and_written(spark, new_database):
         assert connection.integers(leftovers) == [(0,)]
 
 
-def test_rows_that_a_retried_task_doubled_never_reach_the_table(spark, new_database, monkeypatch):
-    store, doubled = DatabaseStore(spark, new_database()), []
+def test_only_the_part_that_a_retried_task_doubled_is_written_again(
+    spark, new_database, monkeypatch
+):
+    store, staged = DatabaseStore(spark, new_database()), []
     insert = store.insert
 
-    def insert_twice_once(name, rows):
+    def insert_and_retry_a_task_once(name, rows):
         insert(name, rows)
-        if name.startswith("staging") and not doubled:
-            doubled.append(name)
-            insert(name, rows)
+        if name.startswith("staging"):
+            staged.append(rows.count())
+            if len(staged) == 1:
+                insert(name, rows.where("id < 10"))
 
-    monkeypatch.setattr(store, "insert", insert_twice_once)
-    assert rows_of(filled(store, {1: "a"}).read(ITEMS)) == [(1, "a")] and doubled
+    monkeypatch.setattr(store, "insert", insert_and_retry_a_task_once)
+    with store.transaction() as transaction:
+        transaction.write(ITEMS, spark.range(40, numPartitions=4).selectExpr("id", "'' AS name"))
+    assert rows_of(store.read(ITEMS), "id") == [(n,) for n in range(40)]
+    assert staged == [40, 10]
