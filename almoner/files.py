@@ -1,8 +1,12 @@
 """Small-file access to any location that Spark can reach: local, HDFS or an object store."""
 
+from contextlib import suppress
 from urllib.parse import unquote
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 class Folder:
@@ -70,6 +74,20 @@ def file_name(path: str) -> str:
     return path.rsplit("/", 1)[-1]
 
 
+def parquet_schema(spark: SparkSession, path: str) -> StructType:
+    """The schema of a Parquet file or folder.
+
+    Spark starts a job to find it. That is spared for a local file whose types all map one to one.
+    """
+    if path.startswith("file:"):
+        with suppress(OSError, TypeError, ValueError):
+            stored = pq.read_schema(path.removeprefix("file:"))
+            schema = from_arrow_schema(stored, prefer_timestamp_ntz=True)
+            if to_arrow_schema(schema).equals(stored):
+                return schema
+    return spark.read.parquet(path).schema
+
+
 def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write rows to a new folder and return a scan of it."""
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")

@@ -21,7 +21,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from almoner.errors import ConcurrentWrite
-from almoner.files import Folder, TemporaryFolder, file_name, input_files, write_parquet
+from almoner.files import (
+    Folder,
+    TemporaryFolder,
+    file_name,
+    input_files,
+    parquet_schema,
+    write_parquet,
+)
 from almoner.schema import Table
 from almoner.sizes import input_bytes
 from almoner.sources.span import Span
@@ -114,7 +121,7 @@ class FolderStore(Store):
         if "schema" in self._listing.get(table.name, {}):
             return StructType.fromJson(self._listing[table.name]["schema"])
         if table.name not in self._found_schemas:
-            self._found_schemas[table.name] = self.spark.read.parquet(*self._paths(table)).schema
+            self._found_schemas[table.name] = parquet_schema(self.spark, self._paths(table)[0])
         return self._found_schemas[table.name]
 
     def publish(self, entries: Mapping[str, dict[str, Any]], after: int) -> None:

@@ -2,11 +2,13 @@
 
 from dataclasses import replace
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from almoner import streaming
 from almoner.errors import SchemaError
+from almoner.files import parquet_schema
 from almoner.jobs.quality import validate_contract
 from almoner.plans import Coordinator
 from almoner.plans.audit import Position
@@ -31,6 +33,17 @@ def test_every_faulty_column_of_a_file_is_named(spark, tmp_path):
         validate_contract(spark, str(tmp_path))
 
 
+@pytest.mark.parametrize(
+    "kind", [pa.timestamp("us"), pa.timestamp("us", "UTC"), pa.uint32(), pa.list_(pa.string())]
+)
+@pytest.mark.parametrize("legacy", [False, True])
+def test_a_files_schema_is_the_one_that_spark_finds(spark, tmp_path, kind, legacy):
+    path = tmp_path / "table.parquet"
+    rows = pa.table({"x": pa.array([], kind)})
+    pq.write_table(rows, path, use_deprecated_int96_timestamps=legacy)
+    assert parquet_schema(spark, f"file:{path}") == spark.read.parquet(str(path)).schema
+
+
 def test_the_stages_check_what_they_are_handed(spark, source):
     extracted, registry = extract(source), Registry(source)
     assert transform(extracted, registry).dtypes == TRANSFORMED.empty(spark).dtypes
