@@ -20,7 +20,7 @@ from almoner.jobs.targets import target_location
 from almoner.operators.joins import lookup
 from almoner.plans import Backoff, Coordinator
 from almoner.plans.audit import SUCCEEDED, Run
-from almoner.plans.load import StepListener
+from almoner.plans.load import StepListener, ignore_step
 from almoner.plans.policy import DEFAULT_POLICY, Policy
 from almoner.sources import open_store
 from almoner.tables import AUDIT, CURATION, FACTS, PEOPLE, PLACES
@@ -95,7 +95,7 @@ def restart_after_stop(
     """
     location = target_location(spark, target)
 
-    def start(on_step: StepListener | None = None) -> None:
+    def start(on_step: StepListener = ignore_step) -> None:
         stores = open_store(spark, source), open_store(spark, location)
         Coordinator(*stores, policy, on_step=on_step).run_batches([*cuts, None])
 
