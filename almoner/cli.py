@@ -9,7 +9,8 @@ import json
 import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
+from decimal import Decimal
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +24,18 @@ from almoner.session import build_session
 from almoner.sources import FolderStore, Throttle, open_store
 from almoner.tables import MART_TABLES
 
+# How the text of a job's option is read, by the type that the job declares for it.
+OPTION_PARSERS = {
+    str: str,
+    str | None: str,
+    int: int,
+    float: float,
+    Decimal: Decimal,
+    date: date.fromisoformat,
+    datetime: datetime.fromisoformat,
+    timedelta: lambda days: timedelta(days=float(days)),
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
@@ -77,6 +90,7 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("location", metavar="LOCATION", help="the source or mart that the job reads")
     job.add_argument("--mart", help="the mart, for a job that reads both")
     job.add_argument("--target", help="where the job writes its tables")
+    job.add_argument("--set", type=_setting, action="append", default=[], metavar="OPTION=VALUE")
     job.add_argument("--output", help="new Parquet folder for the result; else the top is shown")
     commands.add_parser("jobs", help="List the jobs.")
     return parser
@@ -136,13 +150,14 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one job."""
     job = JOBS[args.job]
-    accepted = inspect.signature(job).parameters
+    signature = inspect.signature(job)
     options = {name: vars(args)[name] for name in ("mart", "target") if vars(args)[name]}
-    if "policy" in accepted:
+    if "policy" in signature.parameters:
         options["policy"] = Policy(args.province)
     try:
-        inspect.signature(job).bind(spark, args.location, **options)
-    except TypeError as error:
+        options |= {name: _parse_option(signature, name, text) for name, text in args.set}
+        signature.bind(spark, args.location, **options)
+    except (TypeError, ValueError, ArithmeticError) as error:
         raise SystemExit(f"almoner: {args.job}: {error}") from None
     result = job(spark, args.location, **options)
     if args.output:
@@ -151,6 +166,17 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show(truncate=40)
 
 
+def _parse_option(job: inspect.Signature, name: str, text: str) -> object:
+    parsers = {
+        option.name: OPTION_PARSERS[option.annotation]
+        for option in job.parameters.values()
+        if option.annotation in OPTION_PARSERS and option.default is not option.empty
+    }
+    if name not in parsers:
+        raise ValueError(f"no option {name}; there are: {', '.join(parsers) or 'none'}")
+    return parsers[name](text)
+
+
 def _list_jobs() -> None:
     for family in FAMILIES:
         print(family.__doc__)

@@ -20,15 +20,16 @@ def _magnitude(value: str, base: int) -> str:
 
 
 _AGE_BAND = "least(greatest(year(granted_on) - year(birth_date), -20), 120) div 20"
-_MINUTES_LATE = "CAST(arrived_at - updated_at AS BIGINT) div 60"
+_DAYS_TO_ENTRY = "datediff(to_date(coalesce(updated_at, arrived_at)), granted_on)"
+_HOURS_LATE = "(arrived_at - updated_at) div INTERVAL 1 HOUR"
 
 # What is judged about a record: each facet's value, then the context in which it is usual or not.
 FACETS = {
     "amount": ("floor(log2(1 + exact_amount))", "aid_type"),
     "season": ("month(granted_on)", "aid_type"),
     "channel": ("channel", "aid_type"),
-    "entry_delay": (_magnitude("datediff(to_date(arrived_at), granted_on)", 4), "revision > 1"),
-    "commit_delay": (_magnitude(_MINUTES_LATE, 30),),
+    "entry_delay": (_magnitude(_DAYS_TO_ENTRY, 8), "revision > 1"),
+    "commit_delay": (f"signum({_HOURS_LATE})",),
     "type_for_recipient": ("aid_type", _AGE_BAND, "floor(vulnerability * 3)"),
     "recipient": ("standing",),
     "frequency": ("floor(log(4, grants_received))", "standing"),

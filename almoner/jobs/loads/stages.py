@@ -58,13 +58,15 @@ FACTS_BY_YEAR = replace(
 
 
 def extract_stage(
-    spark: SparkSession, source: str, mart: str | None = None, throttle: Throttle | None = None
+    spark: SparkSession, source: str, mart: str | None = None, throttle: Throttle = Throttle()
 ) -> DataFrame:
     """Read the revisions that changed since the last successful run, with exact money.
 
     ``amount_error`` marks text that is not money, and ``next_cursor`` is where the next run starts.
+    A database is read in pages of keys and a folder in file splits, so many at a time as the
+    `throttle` allows.
     """
-    records = open_store(spark, source, throttle or Throttle())
+    records = open_store(spark, source, throttle)
     window = next_window(records, read_cursor(open_store(spark, mart or source)))
     revisions = extract(records, window).selectExpr(
         "aid_id",

@@ -85,7 +85,8 @@ def targeting_by_decile(spark: SparkSession, mart: str) -> DataFrame:
 def unserved_vulnerable_people(
     spark: SparkSession,
     source: str,
-    period: tuple[date, date] = (date(2025, 7, 1), date(2025, 12, 31)),
+    first_day: date = date(2025, 7, 1),
+    last_day: date = date(2025, 12, 31),
     threshold: Decimal = Decimal("0.75"),
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
@@ -103,7 +104,6 @@ def unserved_vulnerable_people(
         "semi",
         spread_by="beneficiary_id",
     )
-    first_day, last_day = period
     last_grants = (
         latest(store.read(AID_RECORDS.only("beneficiary_id", "granted_on")), "aid_id")
         .where(f"granted_on <= DATE '{last_day}'")

@@ -40,7 +40,7 @@ TRANSFORMED = Table(
     },
     key=("aid_id",),
 )
-# Raw values that only a curator will look at. Blanking them elsewhere halves what is handed on.
+# Raw values that only a curator will look at. They are blanked in all other records.
 _FOR_CURATORS = ("aid_label", "channel", "amount", "updated_at", "arrived_at")
 
 

@@ -25,6 +25,15 @@ def test_a_backfill_then_a_load_then_a_report(spark, tmp_path, capsys):
     assert {row["batch_id"]: row["facts"] for row in report} == {first["batch_id"]: 1, "nightly": 1}
 
 
+def test_a_jobs_options_can_be_set(spark, tmp_path):
+    source = small_source(tmp_path, [record(1), record(2, changed=20)])
+    output = str(tmp_path / "result")
+    main(["run", "extract_history", source, "--set", "until=2024-01-10", "--output", output])
+    assert pq.read_table(output)["aid_id"].to_pylist() == [1]
+    with pytest.raises(SystemExit, match="there are: until"):
+        main(["run", "extract_history", source, "--set", "since=2024-01-10"])
+
+
 def test_every_job_is_listed(capsys):
     main(["jobs"])
     assert set(JOBS) <= set(capsys.readouterr().out.split())

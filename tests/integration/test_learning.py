@@ -118,6 +118,7 @@ def test_entries_are_linked_without_their_documents(spark, sample, tmp_path):
 
 
 def test_a_common_name_or_a_placeholder_document_links_nobody(spark, tmp_path):
+    # The people, their documents and the typos are made up.
     people = [person(n, document_no="99", birth_date=date(1900 + n, 1, 2)) for n in range(120)]
     people += [person(500, full_name="Íñigo Rarísimo", birth_date=date(1980, 5, 6))]
     entries = [

@@ -1,3 +1,5 @@
+"""The names, documents and malformed values here are made up for these tests."""
+
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
 
