@@ -70,10 +70,6 @@ def input_files(rows: DataFrame) -> list[str]:
     return sorted(unquote(uri).replace(":///", ":/", 1) for uri in rows.inputFiles())
 
 
-def file_name(path: str) -> str:
-    return path.rsplit("/", 1)[-1]
-
-
 def parquet_schema(spark: SparkSession, path: str) -> StructType:
     """The schema of a Parquet file or folder.
 

@@ -11,8 +11,8 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Iterable, Mapping
+from datetime import datetime
 from typing import Any
-from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -21,16 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from almoner.errors import ConcurrentWrite
-from almoner.files import (
-    Folder,
-    TemporaryFolder,
-    file_name,
-    input_files,
-    parquet_schema,
-    write_parquet,
-)
+from almoner.files import Folder, TemporaryFolder, input_files, parquet_schema, write_parquet
 from almoner.schema import Table
 from almoner.sizes import input_bytes
+from almoner.sources.skipping import files_where, files_with_keys, has_folder_columns
 from almoner.sources.span import Span
 from almoner.sources.store import Store, Throttle, Transaction
 
@@ -38,8 +32,8 @@ from almoner.sources.store import Store, Throttle, Transaction
 SMALL_TABLE_BYTES = 4 * 2**20
 # A small table that has grown to this many files is written anew.
 MOST_SMALL_FILES = 24
-# Sorting by key costs a shuffle, which only pays once a write fills many files.
-CLUSTER_FROM_BYTES = 2**30
+# From this size on, a further pass or shuffle pays if it lets whole files be skipped.
+LARGE_BYTES = 2**30
 LEAST_BYTES_PER_FILE = 2**20
 COMPACTED_FILE_BYTES = 128 * 2**20
 
@@ -79,7 +73,7 @@ class FolderStore(Store):
         return not self.has(table) or input_bytes(self.scan(table)) <= SMALL_TABLE_BYTES
 
     def greatest(self, table: Table, within: Span) -> Any:
-        rows = self.read(table.only(within.column), within)
+        rows = self.read(table.only(within.column)).where(within.spark_sql())
         return rows.selectExpr(f"max({within.column})").first()[0]
 
     def share(self, original: FolderStore, tables: Iterable[Table]) -> None:
@@ -135,9 +129,18 @@ class FolderStore(Store):
 
     def _read(self, table: Table, within: Span | None) -> DataFrame:
         rows = self.scan(table)
+        # Spark skips no Parquet row group on a timestamp without a zone. Looking at that column
+        # first spares an increment from reading all the others for the whole history.
+        if within and isinstance(within.after, datetime) and input_bytes(rows) > LARGE_BYTES:
+            files = input_files(rows)
+            if not has_folder_columns(rows, files):
+                wanted = files_where(self._throttled(rows), files, within.spark_sql())
+                rows = self.scan(table, wanted or files[:1])
         if within:
             rows = rows.where(within.spark_sql())
-        rows = rows.selectExpr(*table.columns)
+        return self._throttled(rows.selectExpr(*table.columns))
+
+    def _throttled(self, rows: DataFrame) -> DataFrame:
         if self.throttle:
             cores = self.spark.sparkContext.defaultParallelism
             rows = rows.coalesce(self.throttle.connections or cores)
@@ -190,14 +193,15 @@ class _FolderTransaction(Transaction):
 
     def compact(self, table: Table) -> None:
         stored = self._store.scan(table)
-        small = stored.where(f"_metadata.file_size < {COMPACTED_FILE_BYTES // 4}")
-        kept, merged = _split_files(input_files(stored), small.select("_metadata.file_name"))
-        if len(merged) > 1 and not _has_folder_columns(stored, merged):
+        files = input_files(stored)
+        small = files_where(stored, files, f"_metadata.file_size < {COMPACTED_FILE_BYTES // 4}")
+        if len(small) > 1 and not has_folder_columns(stored, files):
             self._claim(table)
-            rows = self._store.scan(table, merged)
-            files = 1 + input_bytes(rows) // COMPACTED_FILE_BYTES
-            rows = rows.repartitionByRange(files, *table.key).sortWithinPartitions(*table.key)
-            self._enter(table, kept + input_files(write_parquet(rows, self._folder_for(table))))
+            rows = self._store.scan(table, small)
+            parts = 1 + input_bytes(rows) // COMPACTED_FILE_BYTES
+            rows = rows.repartitionByRange(parts, *table.key).sortWithinPartitions(*table.key)
+            merged = input_files(write_parquet(rows, self._folder_for(table)))
+            self._enter(table, sorted(set(files) - set(small)) + merged)
 
     def commit(self) -> None:
         if not self._entries:
@@ -225,13 +229,12 @@ class _FolderTransaction(Transaction):
         files = input_files(stored)
         is_small = input_bytes(stored) <= SMALL_TABLE_BYTES
         is_due = replacing is not None or len(files) >= MOST_SMALL_FILES
-        if (is_small and is_due) or _has_folder_columns(stored, files):
+        if (is_small and is_due) or has_folder_columns(stored, files):
             return [], stored
         if replacing is None:
             return files, None
-        located = stored.select(*table.key, "_metadata.file_name")
-        hits = located.join(replacing.select(*table.key), list(table.key), "semi")
-        kept, touched = _split_files(files, hits.select("file_name"))
+        touched = files_with_keys(stored, files, replacing, table.key)
+        kept = sorted(set(files) - set(touched))
         return kept, self._store.scan(table, touched) if touched else None
 
     def _write_files(self, table: Table, rows: DataFrame) -> list[str]:
@@ -245,7 +248,7 @@ class _FolderTransaction(Transaction):
             write_parquet(rows.hint("rebalance", table.divided_by), folder, table.divided_by)
             return [folder]
         size = input_bytes(rows)
-        if size > CLUSTER_FROM_BYTES:
+        if size > LARGE_BYTES:
             rows = rows.repartitionByRange(*table.key).sortWithinPartitions(*table.key)
         else:
             rows = rows.coalesce(1 + size // LEAST_BYTES_PER_FILE)
@@ -264,19 +267,5 @@ class _FolderTransaction(Transaction):
         return {"schema": schema.jsonValue(), "paths": paths}
 
 
-def _split_files(files: list[str], names: DataFrame) -> tuple[list[str], list[str]]:
-    """The files whose name is not among `names`, and those whose name is."""
-    chosen = {unquote(name) for (name,) in names.distinct().collect()}
-    return (
-        [path for path in files if file_name(path) not in chosen],
-        [path for path in files if file_name(path) in chosen],
-    )
-
-
-def _has_folder_columns(stored: DataFrame, files: list[str]) -> bool:
-    """Whether a column lives in folder names, and would be lost by listing files one by one."""
-    return any(f"/{name}=" in path for path in files[:1] for name in stored.columns)
-
-
 def _listing_name(version: int) -> str:
     return f"_published/{version:010d}.json"

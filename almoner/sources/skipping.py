@@ -1,0 +1,38 @@
+"""Finding, from a narrow scan, the files of a Parquet table that a read or a change concerns."""
+
+from collections.abc import Sequence
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame
+from pyspark.sql.types import IntegralType
+
+_FILE_NAME = "_metadata.file_name AS _file"
+
+
+def files_where(scan: DataFrame, files: list[str], condition: str) -> list[str]:
+    """Those of the scan's `files` that hold a row which meets the SQL condition."""
+    return _named(files, scan.where(condition).selectExpr(_FILE_NAME))
+
+
+def files_with_keys(
+    scan: DataFrame, files: list[str], keys: DataFrame, key: Sequence[str]
+) -> list[str]:
+    """Those of the scan's `files` that hold one of the `keys`."""
+    if isinstance(keys.schema[key[0]].dataType, IntegralType):
+        # Parquet's statistics rule out the files outside this range without reading them.
+        first, last = keys.selectExpr(f"min({key[0]})", f"max({key[0]})").first()
+        if first is None:
+            return []
+        scan = scan.where(f"{key[0]} BETWEEN {first} AND {last}")
+    hits = scan.selectExpr(*key, _FILE_NAME).join(keys.select(*key), list(key), "semi")
+    return _named(files, hits.select("_file"))
+
+
+def has_folder_columns(scan: DataFrame, files: list[str]) -> bool:
+    """Whether a column lives in folder names, and would be lost by reading files one by one."""
+    return any(f"/{name}=" in path for path in files[:1] for name in scan.columns)
+
+
+def _named(files: list[str], names: DataFrame) -> list[str]:
+    chosen = {unquote(name) for (name,) in names.distinct().collect()}
+    return [path for path in files if path.rpartition("/")[2] in chosen]

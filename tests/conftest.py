@@ -65,4 +65,4 @@ def as_if_large(settings, monkeypatch):
     monkeypatch.setattr("almoner.operators.skew.SAMPLE_FRACTION", 1.0)
     monkeypatch.setattr("almoner.operators.skew.HOT_ROWS", 10)
     monkeypatch.setattr("almoner.sources.folder.SMALL_TABLE_BYTES", 0)
-    monkeypatch.setattr("almoner.sources.folder.CLUSTER_FROM_BYTES", 0)
+    monkeypatch.setattr("almoner.sources.folder.LARGE_BYTES", 0)

@@ -106,6 +106,17 @@ def test_a_change_rewrites_only_the_files_that_hold_its_keys(spark, tmp_path, as
     assert rows_of(store.read(ITEMS), "id") == [(n,) for n in range(78)]
 
 
+@pytest.mark.parametrize("throttle", [None, Throttle(connections=2)])
+def test_a_window_is_read_from_its_own_files_only(spark, tmp_path, as_if_large, throttle):
+    store = FolderStore(spark, str(tmp_path), throttle)
+    rows = [(n, datetime(2024, 1, 1 + n // 10), None) for n in range(80)]
+    with store.transaction() as transaction:
+        transaction.write(EVENTS, frame(spark, EVENTS.schema.toDDL(), rows))
+    last_day = store.read(EVENTS, Span("seen_at", after=datetime(2024, 1, 7)))
+    assert rows_of(last_day) == rows[70:] and len(last_day.inputFiles()) == 1
+    assert store.read(EVENTS, Span("seen_at", after=datetime(2025, 1, 1))).isEmpty()
+
+
 def test_a_copy_keeps_undeclared_and_folder_columns_and_spares_the_original(
     spark, tmp_path, as_if_large
 ):
