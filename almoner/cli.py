@@ -110,8 +110,10 @@ def _local_time(text: str) -> datetime:
 
 def _coordinator(spark: SparkSession, args: argparse.Namespace, **options) -> Coordinator:
     throttle = None if args.connections is None else Throttle(args.connections)
-    stores = open_store(spark, args.source, throttle), open_store(spark, args.mart)
-    return Coordinator(*stores, Policy(args.province), Backoff(args.attempts), **options)
+    backoff = Backoff(args.attempts)
+    source = backoff.retry(lambda _: open_store(spark, args.source, throttle))
+    mart = backoff.retry(lambda _: open_store(spark, args.mart))
+    return Coordinator(source, mart, Policy(args.province), backoff, **options)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:

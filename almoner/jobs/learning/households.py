@@ -103,11 +103,10 @@ def segment_households(spark: SparkSession, source: str, segments: int = 5) -> D
     names = points.columns[1:]
     points, moments = materialize_and_measure(
         points.dropna(),
-        visits="count(*)",
         **{f"mean_{name}": f"avg({name})" for name in names},
         **{f"spread_{name}": f"stddev_pop({name})" for name in names},
     )
-    if not moments["visits"]:
+    if not any(moments[f"spread_{name}"] for name in names):
         return points.selectExpr("visit_id", "need_count", "0 AS segment")
 
     def standardised(name: str) -> str:

@@ -15,6 +15,7 @@ from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from almoner.errors import ConcurrentWrite, TemporaryFailure
 from almoner.schema import Table
@@ -72,6 +73,9 @@ class DatabaseStore(Store):
         with self.connect() as connection:
             return connection.has_table(table.name)
 
+    def stored_schema(self, table: Table) -> StructType:
+        return self._scan(table.name).schema
+
     def greatest(self, table: Table, within: Span) -> Any:
         column = self.column_names(table.only(within.column))[within.column]
         query = f"SELECT MAX({column}) AS top_value FROM {table.name}"
@@ -79,7 +83,7 @@ class DatabaseStore(Store):
 
     def column_names(self, table: Table) -> dict[str, str]:
         """Check the table's schema, and map its declared columns to their quoted stored names."""
-        found = self._scan(table.name).schema
+        found = self.stored_schema(table)
         table.check(found)
         stored = {name.lower(): name for name in found.names}
         return {name: self.quote(stored[name]) for name in table.columns}
@@ -111,9 +115,7 @@ class DatabaseStore(Store):
     def insert(self, name: str, rows: DataFrame) -> None:
         """Add rows in parallel and outside any transaction. A missing table is created."""
         with self._turn:
-            rows.coalesce(self.connections).write.jdbc(
-                self._url, name, "append", self._options
-            )
+            rows.coalesce(self.connections).write.jdbc(self._url, name, "append", self._options)
 
     def _read(self, table: Table, within: Span | None) -> DataFrame:
         """Fetch the pages and store them, so that all later steps see the same rows."""

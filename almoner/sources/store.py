@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from almoner.errors import SchemaError
 from almoner.schema import Table
@@ -79,6 +80,10 @@ class Store(ABC):
     def has(self, table: Table) -> bool:
         """Whether the table exists."""
 
+    @abstractmethod
+    def stored_schema(self, table: Table) -> StructType:
+        """All columns of a table that exists."""
+
     def is_small(self, table: Table) -> bool:
         """Whether the table is known to be so small that skipping parts of it isn't worth a job."""
         return not self.has(table)
@@ -103,9 +108,16 @@ class Store(ABC):
         """The table's declared columns; `SchemaError` if one is missing or of another type."""
         if self.has(table):
             return self._read(table, within)
-        if table.optional:
-            return table.empty(self.spark)
-        raise SchemaError(f"table {table.name} does not exist")
+        self.check(table)
+        return table.empty(self.spark)
+
+    def check(self, *tables: Table) -> None:
+        """Raise `SchemaError` unless each of the tables can be read as it is declared."""
+        for table in tables:
+            if self.has(table):
+                table.check(self.stored_schema(table))
+            elif not table.optional:
+                raise SchemaError(f"table {table.name} does not exist")
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:

@@ -131,6 +131,20 @@ def test_a_common_name_or_a_placeholder_document_links_nobody(spark, tmp_path):
     assert links == [(1, None, "new"), (2, 500, "linked"), (3, None, "new")]
 
 
+@pytest.mark.parametrize("copies", [1, 6])
+def test_models_cope_when_all_examples_are_the_same(spark, tmp_path, copies):
+    visit = {"members": 2, "rooms": 1, "income": Decimal("0.1")}
+    source = small_source(
+        tmp_path,
+        [*(record(n) for n in range(copies)), record(99, aid_label=None)],
+        beneficiaries=[person(n) for n in range(copies)],
+        home_visits=[{"visit_id": n, "beneficiary_id": n, **visit} for n in range(copies)],
+    )
+    assert rows_of(learning.classify_aid_type(spark, source)) == [(99, None, "RENT", 1.0)]
+    assert rows_of(learning.segment_households(spark, source), "segment") == [(0,)] * copies
+    assert rows_of(learning.impute_vulnerability(spark, source), "estimate") == [(0.5,)] * copies
+
+
 @pytest.mark.parametrize(
     "job, is_sound",
     [
