@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from almoner.operators.joins import join_groups, lookup
 from almoner.operators.skew import HotKeys
 from almoner.scratch import materialize
+from almoner.sizes import shuffle_partitions
 
 _RANGE = "_range"
 _INDEX = "_index"
@@ -88,7 +89,10 @@ def with_previous(
     following = dict(pairwise(filled))
     lend_to = [following.get(n, -1) for n in range(max(filled, default=0) + 1)]
     lent = ends.selectExpr("_last.*", f"{_by_range(lend_to)} AS {_RANGE}", "true AS _lent")
-    split = lagged(ranges.unionByName(lent, allowMissingColumns=True), _RANGE)
+    # A hot group compresses so well that Spark, going by bytes, would merge its ranges again.
+    tasks = shuffle_partitions(rows.sparkSession)
+    ranges = ranges.unionByName(lent, allowMissingColumns=True).repartition(tasks, _RANGE)
+    split = lagged(ranges, _RANGE)
     return lagged(rows.where(~group_hash.isin(hot))).unionByName(
         split.where("_lent IS NULL").drop(_RANGE, _INDEX, "_lent")
     )

@@ -5,8 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# A window never sorts more than 2**16 versions of one key.
-CHUNK_BITS = 16
+# A window never sorts more than 2**13 versions of one key.
+CHUNK_BITS = 13
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order_by: str) -> DataFrame:

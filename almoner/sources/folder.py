@@ -36,6 +36,8 @@ MOST_SMALL_FILES = 24
 LARGE_BYTES = 2**30
 LEAST_BYTES_PER_FILE = 2**20
 COMPACTED_FILE_BYTES = 128 * 2**20
+# So many tasks share each folder of a divided table. Spark adds more for one that outgrows them.
+LANES_PER_FOLDER = 16
 
 
 class FolderStore(Store):
@@ -240,12 +242,13 @@ class _FolderTransaction(Transaction):
     def _write_files(self, table: Table, rows: DataFrame) -> list[str]:
         """Write the rows; if there may be many, as files that each hold one range of keys.
 
-        Corrections mostly concern recent ids, so later batches skip and keep most such files. In a
-        divided table, a dominant value is spread over as many tasks as its size calls for.
+        Corrections mostly concern recent ids, so later batches skip and keep most such files.
         """
         folder = self._folder_for(table)
         if table.divided_by:
-            write_parquet(rows.hint("rebalance", table.divided_by), folder, table.divided_by)
+            lane = f"pmod(xxhash64({', '.join(table.key)}), {LANES_PER_FOLDER}) AS _lane"
+            spread = rows.selectExpr("*", lane).hint("rebalance", table.divided_by, "_lane")
+            write_parquet(spread.drop("_lane"), folder, table.divided_by)
             return [folder]
         size = input_bytes(rows)
         if size > LARGE_BYTES:
