@@ -5,7 +5,9 @@ import pytest
 
 from almoner.cli import main
 from almoner.jobs.catalogue import JOBS
-from tests.support import record, small_source
+from almoner.sources import open_store
+from almoner.tables import AID_RECORDS, FACTS
+from tests.support import record, rows_of, small_source
 
 
 def test_a_backfill_then_a_load_then_a_report(spark, tmp_path, capsys):
@@ -25,6 +27,14 @@ def test_a_backfill_then_a_load_then_a_report(spark, tmp_path, capsys):
     assert {row["batch_id"]: row["facts"] for row in report} == {first["batch_id"]: 1, "nightly": 1}
 
 
+def test_a_feed_is_streamed_into_the_mart(spark, tmp_path):
+    source, mart, inbox = small_source(tmp_path, []), str(tmp_path / "mart"), tmp_path / "inbox"
+    inbox.mkdir()
+    pq.write_table(AID_RECORDS.arrow([record(1), record(2, amount="")]), inbox / "first.parquet")
+    main(["stream", source, mart, "--feed", str(inbox), "--progress", str(tmp_path / "progress")])
+    assert rows_of(open_store(spark, mart).read(FACTS), "aid_id") == [(1,)]
+
+
 def test_a_jobs_options_can_be_set(spark, tmp_path):
     source = small_source(tmp_path, [record(1), record(2, changed=20)])
     output = str(tmp_path / "result")
