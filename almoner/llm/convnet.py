@@ -30,7 +30,7 @@ class NetSettings:
     epochs: int = 3
     min_steps: int = 300
     rate: float = 0.01
-    embedding_rate: float = 0.1
+    embedding_rate: float = 0.01
     seed: int = 0
 
 
