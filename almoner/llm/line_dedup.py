@@ -42,7 +42,8 @@ def remove_repeated_runs(docs: DataFrame, length: RunLength = RunLength()) -> Da
 
     Earlier means in a document with a smaller ``doc_id``, nulls last, or further up in the same
     one, so the first occurrence of every line stays. Lines are equal if their words are. Lines
-    without a word neither count nor break a run, and go only from the inside of a repeated run.
+    without a word neither count nor break a run, and go only from the inside of a repeated run of
+    up to `length.lines` lines.
 
     Every row is returned, with the shortened ``text``, ``n_lines`` before, ``n_removed_lines``
     and the ``removed_runs`` as first and last line numbers from 0. A null text stays null and has
@@ -159,10 +160,11 @@ def _without(docs: DataFrame, repeated_lines: DataFrame) -> DataFrame:
     firsts = F.filter(gone, lambda number, at: ~F.get(gone, at - 1).eqNullSafe(number - 1))
     lasts = F.filter(gone, lambda number, at: ~F.get(gone, at + 1).eqNullSafe(number + 1))
     runs = F.zip_with(firsts, lasts, lambda a, b: F.struct(a.alias("first"), b.alias("last")))
-    return marked.select(
-        "others.*",
+    cleaned = marked.select(
+        "others",
         F.array_join(F.transform(staying, lambda number: lines[number]), "\n").alias("text"),
         F.coalesce(F.array_size(lines), F.lit(0)).cast("long").alias("n_lines"),
         F.size(gone).cast("long").alias("n_removed_lines"),
         runs.alias("removed_runs"),
     )
+    return cleaned.select("others.*", *outputs)
