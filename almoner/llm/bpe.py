@@ -5,7 +5,8 @@ A batch of texts is split into pieces, and each distinct piece is merged once, b
 
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -21,7 +22,7 @@ from almoner.llm.workers import CHUNK_BYTES, batch_function, bounds_of, chunks,
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 # How the byte-level pre-tokenizer splits a text. Merges never cross from one piece to the next.
-PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+_PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?{letter}+| ?{number}+| ?[^\s{letter}{number}]+|\s+(?!\S)|\s+"
 # Shorter pieces are merged side by side, in blocks of so many symbols.
 _LONG_PIECE = 128
 _SYMBOLS_AT_ONCE = 2**16
@@ -72,9 +73,9 @@ class BytePairTokenizer:
         return pa.array([text.decode(errors="replace") for text in joined], pa.string())
 
     def _pieces(self, text: str) -> list[str]:
-        pieces = []
+        pieces, split = [], _splitter()
         for part in self._added_pattern.split(text):
-            pieces += [part] if part in self._added else PIECE.findall(part)
+            pieces += [part] if part in self._added else split(part)
         return pieces
 
     def _merged(self, pieces: pa.BinaryArray) -> pa.ListArray:
@@ -156,6 +157,27 @@ def _encode_and_decode(tokenizer: BytePairTokenizer, texts: pa.Array) -> Iterato
         yield pa.StructArray.from_arrays([ids, tokenizer.decode(ids)], ["token_ids", "decoded"])
 
 
+@cache
+def _splitter() -> Callable[[str], list[str]]:
+    """Splits a text into pieces, by the letters and numbers that the tokenizers library knows.
+
+    Arrow has the same version of Unicode. The regex module may have a later one, whose additions
+    are then taken out of its classes. That is slower, and so done only for texts that may hold one.
+    """
+    everything = np.arange(0x110000, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    known = pa.array(regex.findall(r"[\p{L}\p{N}]", everything))
+    later = [ord(added) for added in known.filter(pc.invert(pc.utf8_is_alnum(known))).to_pylist()]
+    plain = regex.compile(_PIECE.format(letter=r"\p{L}", number=r"\p{N}"))
+    if not later:
+        return plain.findall
+    runs = np.split(later, np.flatnonzero(np.diff(later) > 1) + 1)
+    added = "".join(f"{chr(run[0])}-{chr(run[-1])}" for run in runs)
+    letter, number = (rf"[\p{{{kind}}}--[{added}]]" for kind in "LN")
+    careful = regex.compile(_PIECE.format(letter=letter, number=number), regex.VERSION1)
+    may_be_later = regex.compile(f"[{chr(later[0])}-{chr(later[-1])}]")
+    return lambda text: (careful if may_be_later.search(text) else plain).findall(text)
+
+
 def _byte_alphabet() -> list[str]:
     """The character for each byte: itself if visible in Latin-1, else the next from U+0100 on."""
     spare = iter(range(0x100, 0x200))
