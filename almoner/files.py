@@ -1,10 +1,11 @@
 """Small-file access to any location that Spark can reach: local, HDFS or an object store."""
 
-from contextlib import suppress
-from urllib.parse import unquote
+import os
+import uuid
+from contextlib import closing, suppress
 
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -45,6 +46,30 @@ class Folder:
             return False
         return self._system.rename(self._path(self._root, name), target)
 
+    def write_once(self, name: str, content: bytes) -> bool:
+        """Make a whole file appear in one step, unless it exists. Of two rivals, one succeeds."""
+        draft = f"{name}.draft-{uuid.uuid4().hex}"
+        self.write(draft, content)
+        try:
+            if not self.uri.startswith("file:"):
+                return self.rename(draft, name)
+            # On a local disk a rename would overwrite the rival's file, which a link never does.
+            os.link(*(f"{self.uri.removeprefix('file:')}/{file}" for file in (draft, name)))
+            return True
+        except FileExistsError:
+            return False
+        finally:
+            self._system.delete(self._path(self._root, draft), False)
+
+    def partitions(self) -> list[str]:
+        """The innermost ``column=value`` folders, as paths within this one."""
+        found, depth = [], 1
+        while deeper := self._system.globStatus(self._path(self._root, "/".join(["*=*"] * depth))):
+            paths = (status.getPath().toString() for status in deeper if status.isDirectory())
+            found = ["/".join(path.split("/")[-depth:]) for path in paths] or found
+            depth += 1
+        return found
+
 
 class TemporaryFolder(Folder):
     """A folder that this process creates, and that goes when it ends at the latest."""
@@ -65,9 +90,18 @@ class TemporaryFolder(Folder):
         self._system.delete(self._root, True)
 
 
-def input_files(rows: DataFrame) -> list[str]:
-    """The files behind a scan, spelt like `Folder.uri` so that they can be read again."""
-    return sorted(unquote(uri).replace(":///", ":/", 1) for uri in rows.inputFiles())
+def first_row_group(scan: DataFrame) -> tuple[int, int]:
+    """The rows and bytes of the first row group behind a Parquet scan; zeros if there is none."""
+    context = scan.sparkSession.sparkContext
+    apache, hadoop = context._jvm.org.apache, context._jsc.hadoopConfiguration()
+    for uri in scan._jdf.inputFiles():
+        path = apache.hadoop.fs.Path(context._jvm.java.net.URI(uri))
+        file = apache.parquet.hadoop.util.HadoopInputFile.fromPath(path, hadoop)
+        with closing(apache.parquet.hadoop.ParquetFileReader.open(file)) as reader:
+            for group in reader.getRowGroups():
+                if group.getRowCount():
+                    return group.getRowCount(), group.getCompressedSize()
+    return 0, 0
 
 
 def parquet_schema(spark: SparkSession, path: str) -> StructType:
@@ -84,8 +118,11 @@ def parquet_schema(spark: SparkSession, path: str) -> StructType:
     return spark.read.parquet(path).schema
 
 
-def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+
+
+def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Write rows to a new folder and return a scan of it."""
-    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    writer.parquet(path, partitionBy=partition_by)
+    parquet_writer(rows).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

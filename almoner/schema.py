@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import DataType, DecimalType, StructField, StructType
 
 from almoner.errors import SchemaError
 
+MONEY_PLACES = 4
+
 
 @dataclass(frozen=True)
 class Table:
@@ -21,6 +23,10 @@ class Table:
     An ``optional`` table that does not exist reads as empty, as mart tables do before their first
     load. For any other table, absence is an error. A table that is ``divided_by`` a column keeps
     each of its values in a folder of its own, so that one value can be read alone.
+
+    The text columns listed as ``money`` may also be stored as exact decimals of up to four places,
+    and are then read as their digits. ``day_folders`` names, for a timestamp column, the partition
+    column that holds its date; where a table is stored that way, windows skip the other days.
     """
 
     name: str
@@ -28,6 +34,8 @@ class Table:
     key: tuple[str, ...]
     optional: bool = False
     divided_by: str | None = None
+    money: tuple[str, ...] = ()
+    day_folders: dict[str, str] = field(default_factory=dict)
 
     @property
     def columns(self) -> list[str]:
@@ -47,12 +55,12 @@ class Table:
 
     def check(self, found: StructType) -> None:
         """Raise `SchemaError`, naming every declared column that is absent or of another type."""
-        actual = {field.name.lower(): field.dataType.simpleString() for field in found}
-        faults = []
+        actual = {column.name.lower(): column.dataType.simpleString() for column in found}
+        exact, faults = self._exact_money(found), []
         for name, kind in self.types.items():
             if name not in actual:
                 faults.append(f"column {name} is missing")
-            elif actual[name] != kind.simpleString():
+            elif actual[name] != kind.simpleString() and name not in exact:
                 faults.append(f"column {name} is {actual[name]}, not {kind.simpleString()}")
         if faults:
             raise SchemaError(f"{self.name} breaks its declared schema: {'; '.join(faults)}")
@@ -60,6 +68,8 @@ class Table:
     def conform(self, rows: DataFrame) -> DataFrame:
         """Check `rows` against the declaration and keep the declared columns, in their order."""
         self.check(rows.schema)
+        for name in self._exact_money(rows.schema):
+            rows = rows.withColumn(name, rows[name].cast("string"))
         return rows if rows.columns == self.columns else rows.selectExpr(*self.columns)
 
     def arrow(self, rows: Iterable[Mapping[str, Any]]) -> pa.Table:
@@ -70,3 +80,8 @@ class Table:
         """No rows, with the declared columns and types."""
         nulls = [f"CAST(NULL AS {kind.simpleString()}) {name}" for name, kind in self.types.items()]
         return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+
+    def _exact_money(self, found: StructType) -> list[str]:
+        decimals = (column for column in found if isinstance(column.dataType, DecimalType))
+        exact = {column.name.lower() for column in decimals if column.dataType.scale <= MONEY_PLACES}
+        return [name for name in self.money if name in exact and name in self.types]

@@ -6,7 +6,7 @@ its true size.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -14,7 +14,7 @@ from typing import Any
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from almoner.files import TemporaryFolder, write_parquet
+from almoner.files import TemporaryFolder, parquet_writer, write_parquet
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
@@ -50,8 +50,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, store them, and return a scan of what was stored."""
-    parent = _scope.get() or temporary_folder(rows.sparkSession, "scratch").uri
-    return write_parquet(rows, f"{parent}/{uuid.uuid4().hex}")
+    return write_parquet(rows, _new_location(rows.sparkSession))
+
+
+def materialize_in_turns(spark: SparkSession, parts: Iterable[DataFrame]) -> DataFrame:
+    """Store one or more frames with the same columns as one table, each after the one before."""
+    location = _new_location(spark)
+    for part in parts:
+        parquet_writer(part).parquet(location, "append")
+    return spark.read.schema(part.schema).parquet(location)
 
 
 def materialize_and_measure(
@@ -65,3 +72,7 @@ def materialize_and_measure(
     metrics = [F.expr(f"{aggregate} AS {name}") for name, aggregate in aggregates.items()]
     stored = materialize(rows.observe(observation, *metrics).where(keep))
     return stored, observation.get
+
+
+def _new_location(spark: SparkSession) -> str:
+    return f"{_scope.get() or temporary_folder(spark, 'scratch').uri}/{uuid.uuid4().hex}"

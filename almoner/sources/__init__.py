@@ -1,5 +1,7 @@
 """Reading and writing tables in Parquet folders and relational databases."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
 from almoner.sources.database import DatabaseStore
@@ -10,7 +12,15 @@ from almoner.sources.store import Store, Throttle, Transaction
 __all__ = ["DatabaseStore", "FolderStore", "Span", "Store", "Throttle", "Transaction", "open_store"]
 
 
-def open_store(spark: SparkSession, location: str, throttle: Throttle | None = None) -> Store:
-    """The source or mart at a ``jdbc:`` URL or in a folder."""
-    kind = DatabaseStore if str(location).startswith("jdbc:") else FolderStore
-    return kind(spark, str(location), throttle)
+def open_store(
+    spark: SparkSession,
+    location: str,
+    throttle: Throttle | None = None,
+    options: Mapping[str, str] | None = None,
+) -> Store:
+    """The source or mart in a folder, or at a ``jdbc:`` URL with `options` of Spark's JDBC source."""
+    if str(location).startswith("jdbc:"):
+        return DatabaseStore(spark, location, throttle, options)
+    if options:
+        raise ValueError(f"JDBC options were given for the folder {location}")
+    return FolderStore(spark, str(location), throttle)

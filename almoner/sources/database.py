@@ -9,7 +9,7 @@ from __future__ import annotations
 import logging
 import threading
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from contextlib import AbstractContextManager
 from typing import Any
 
@@ -32,6 +32,9 @@ DEFAULT_OPTIONS = {"preferTimestampNTZ": "true", "fetchsize": "10000", "batchsiz
 VERSIONS = "published_versions"
 DEFAULT_CONNECTIONS = 8
 STAGING_TRIES = 20
+# Up to so many keys are asked for by value, in lists of a length that all databases take.
+MOST_ASKED_KEYS = 100_000
+KEYS_PER_PAGE = 1000
 _PART = "staged_part"
 
 
@@ -42,6 +45,8 @@ class DatabaseStore(Store):
     Transfers take turns, so the throttle holds even for jobs that run side by side.
     """
 
+    fetches_rows = True
+
     def __init__(
         self,
         spark: SparkSession,
@@ -117,12 +122,31 @@ class DatabaseStore(Store):
         with self._turn:
             rows.coalesce(self.connections).write.jdbc(self._url, name, "append", self._options)
 
+    def read_for(self, table: Table, keys: DataFrame) -> DataFrame:
+        """Fetch just the rows of a few keys; or all, where the keys are a good part of the table."""
+        if not self.has(table):
+            return self.read(table)
+        with self.connect() as connection:
+            [(stored,)] = connection.integers(f"SELECT COUNT(*) FROM {table.name}")
+        most = min(MOST_ASKED_KEYS, max(stored // 4, KEYS_PER_PAGE))
+        asked = sorted(key for (key,) in keys.dropna().distinct().take(most + 1))
+        if len(asked) > most:
+            return self.read(table)
+        column = self.column_names(table)[keys.columns[0]]
+        lists = (asked[at : at + KEYS_PER_PAGE] for at in range(0, len(asked), KEYS_PER_PAGE))
+        pages = [f"{column} IN ({', '.join(f'{key:d}' for key in some)})" for some in lists]
+        with self._turn:
+            return self._fetch(table, pages or ["1 = 0"])
+
     def _read(self, table: Table, within: Span | None) -> DataFrame:
-        """Fetch the pages and store them, so that all later steps see the same rows."""
         with self._turn:
-            pages = self._scan(table.name, self.pages(table, within))
-            declared = pages.selectExpr(*(f"{name} AS {name}" for name in table.columns))
-            return materialize(declared.coalesce(self.connections))
+            return self._fetch(table, self.pages(table, within))
+
+    def _fetch(self, table: Table, pages: Sequence[str]) -> DataFrame:
+        """Fetch the pages and store them, so that all later steps see the same rows."""
+        rows = self._scan(table.name, list(pages))
+        declared = rows.selectExpr(*(f"{name} AS {name}" for name in table.columns))
+        return materialize(table.conform(declared).coalesce(self.connections))
 
     def _scan(self, relation: str, pages: list[str] | None = None) -> DataFrame:
         return self.spark.read.jdbc(self._url, relation, predicates=pages, properties=self._options)

@@ -1,50 +1,95 @@
 """Tables as Parquet files in a folder.
 
-A folder that this library never wrote to holds each table as ``<name>.parquet``. Files are never
-changed. A transaction writes new ones under ``data/<attempt>/`` and then renames one small file
-into ``_published/``, which lists the files that make up each table from then on. So publishing is
-a single step, and reading is a plain Parquet scan.
+A folder that this library never wrote to holds each table as ``<name>.parquet``, partitioned or
+not. Files are never changed. A transaction has Spark write new partition folders under ``data/``,
+and then renames one small file into ``_published/``, which lists the partitions that make up each
+table from then on. So publishing is a single step, and reading is a plain Parquet scan.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping
-from datetime import datetime
+from collections.abc import Iterable, Iterator, Mapping
+from dataclasses import dataclass, replace
+from functools import reduce
 from typing import Any
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from almoner.errors import ConcurrentWrite
-from almoner.files import Folder, TemporaryFolder, input_files, parquet_schema, write_parquet
+from almoner.files import Folder, TemporaryFolder, parquet_schema, parquet_writer
 from almoner.schema import Table
-from almoner.sizes import input_bytes
-from almoner.sources.skipping import files_where, files_with_keys, has_folder_columns
+from almoner.sizes import input_bytes, shuffle_partitions
 from almoner.sources.span import Span
+from almoner.sources.splits import read_in_pages
 from almoner.sources.store import Store, Throttle, Transaction
 
-# Up to this size, rewriting a table is quicker than finding the files that a change touches.
+# Each write is partitioned by its transaction, the table's own columns and a range of keys.
+WRITE, KEY_RANGE = "written_by", "key_range"
+LEAST_FILE_BYTES, MOST_FILE_BYTES = 16 * 2**20, 128 * 2**20
+MOST_FILE_ROWS = 10_000_000
+# A correction rewrites the partition that holds its key, so at most about this many files.
+FILES_PER_RANGE = 8
+# Up to this size, reading a table whole is quicker than finding the part that is needed.
 SMALL_TABLE_BYTES = 4 * 2**20
-# A small table that has grown to this many files is written anew.
-MOST_SMALL_FILES = 24
-# From this size on, a further pass or shuffle pays if it lets whole files be skipped.
-LARGE_BYTES = 2**30
-LEAST_BYTES_PER_FILE = 2**20
-COMPACTED_FILE_BYTES = 128 * 2**20
-# So many tasks share each folder of a divided table. Spark adds more for one that outgrows them.
-LANES_PER_FOLDER = 16
+# A small table, such as a log, is written anew once so many writes have added to it.
+MOST_SMALL_WRITES = 24
+# Spark takes an input of unknown size to be larger than this.
+_UNKNOWN_BYTES = 2**62
+
+
+@dataclass(frozen=True)
+class _Layout:
+    """A stored table: its columns, and its partitions as a table's root and a path within it."""
+
+    schema: StructType
+    partitioned_by: tuple[str, ...] = ()
+    partitions: frozenset[tuple[str, str]] = frozenset()
+
+    def scans(self, spark: SparkSession) -> Iterator[tuple[str, int, DataFrame]]:
+        """For each root, how deep its partitions lie, and a scan of them."""
+        for root in sorted({root for root, _ in self.partitions}):
+            paths = sorted(path for other, path in self.partitions if other == root)
+            reader, depth = spark.read.schema(self.schema), paths[0].count("=")
+            if depth:
+                reader = reader.option("basePath", root)
+            yield root, depth, reader.parquet(*(f"{root}/{path}".rstrip("/") for path in paths))
+
+    def rows(self, spark: SparkSession) -> DataFrame:
+        if not self.partitions:
+            return Table("", {field.name: field.dataType for field in self.schema}, ()).empty(spark)
+        scans = (scan.drop(WRITE, KEY_RANGE) for _, _, scan in self.scans(spark))
+        return reduce(DataFrame.unionByName, scans)
+
+    def holding(self, keys: DataFrame) -> _Layout:
+        """The partitions in which one of the `keys` is stored. A lone small one isn't searched."""
+        spark, first, in_range = keys.sparkSession, keys.columns[0], F.lit(True)
+        is_large = input_bytes(self.rows(spark)) > SMALL_TABLE_BYTES
+        if len(self.partitions) == 1 and not is_large:
+            return self
+        if is_large and isinstance(keys.schema[first].dataType, IntegralType):
+            # Parquet's statistics rule out the row groups outside this range without reading them.
+            in_range = F.col(first).between(*keys.agg(F.min(first), F.max(first)).first())
+        found = set()
+        for root, depth, scan in self.scans(spark):
+            path = F.regexp_extract("_metadata.file_path", f"((?:/[^/]+){{{depth}}})/[^/]+$", 1)
+            stored = scan.where(in_range).select(*keys.columns, path.alias(WRITE))
+            paths = stored.join(keys, keys.columns, "semi").select(WRITE).distinct().collect()
+            found |= {(root, unquote(path).removeprefix("/")) for (path,) in paths}
+        return replace(self, partitions=frozenset(found))
 
 
 class FolderStore(Store):
     """The folder's tables as they were when it was opened or refreshed, with its own changes.
 
     Later batches of other writers don't show, so tables read one after another fit together.
-    With a `throttle`, only that many tasks scan a table at a time, one file split after another.
+    With a `throttle`, a table is read in pages of bounded size, only so many of them at a time.
     """
 
     def __init__(self, spark: SparkSession, location: str, throttle: Throttle | None = None):
@@ -52,8 +97,8 @@ class FolderStore(Store):
         self.folder = Folder(spark, location)
         self.throttle = throttle
         self.version = 0
-        self._listing: dict[str, dict[str, Any]] = {}
-        self._found_schemas: dict[str, StructType] = {}
+        self._published: dict[str, _Layout] = {}
+        self._inherited: dict[str, StructType] = {}
         self.refresh()
 
     def refresh(self) -> None:
@@ -65,95 +110,93 @@ class FolderStore(Store):
             if self.folder.exists(_listing_name(version + step)):
                 version += step
         if version != self.version:
-            self._listing = json.loads(self.folder.read(_listing_name(version)))
+            listing = json.loads(self.folder.read(_listing_name(version)))
+            self._published = {name: self._from_entry(entry) for name, entry in listing.items()}
             self.version = version
 
     def has(self, table: Table) -> bool:
-        return table.name in self._listing or self.folder.exists(f"{table.name}.parquet")
+        return table.name in self._published or self.folder.exists(f"{table.name}.parquet")
 
     def is_small(self, table: Table) -> bool:
         return not self.has(table) or input_bytes(self.scan(table)) <= SMALL_TABLE_BYTES
 
     def greatest(self, table: Table, within: Span) -> Any:
-        rows = self.read(table.only(within.column)).where(within.spark_sql())
+        rows = self.read(replace(table, key=()).only(within.column), within)
         return rows.selectExpr(f"max({within.column})").first()[0]
 
     def share(self, original: FolderStore, tables: Iterable[Table]) -> None:
-        """Copy tables of another store by listing its files, which neither store ever changes."""
-        entries = {
-            table.name: {**original._listing.get(table.name, {}), "paths": original._paths(table)}
-            for table in tables
-        }
-        self.publish(entries, after=self.version)
+        """Copy tables of another store by listing its partitions, which neither store changes."""
+        self.publish({table.name: original.layout(table) for table in tables}, after=self.version)
 
     def compact(self, tables: Iterable[Table]) -> None:
-        """Merge the small files that frequent batches leave. No row changes."""
+        """Write the tables anew, to merge the small files of frequent batches. No row changes."""
         with self.transaction() as transaction:
             for table in filter(self.has, tables):
-                transaction.compact(table)
-
-    def unused_files(self) -> DataFrame:
-        """The ``path``, ``length`` and ``modificationTime`` of each file that is no longer listed.
+                transaction.rewrite(table)
 
-        Older readers, copies of the mart and running batches may still need them, so deleting them
-        is left to the mart's owner.
-        """
-        listed = [path for entry in self._listing.values() for path in entry["paths"]]
-        used = self.spark.createDataFrame(pa.table({"listed": pa.array(listed, pa.string())}))
-        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-        files = reader.load(f"{self.folder.uri}/data").drop("content")
-        # A file is listed by its own path or, in a divided table, by the table's folder.
-        as_listed = F.regexp_extract("path", ".*/(data/[0-9a-f]{32}/[^/]+(/[^/]+$)?)", 1)
-        return files.join(used, as_listed == F.col("listed"), "anti")
-
-    def scan(self, table: Table, files: list[str] | None = None) -> DataFrame:
-        """All stored columns of the table, or of some of its files, once its schema is checked."""
-        schema = self.stored_schema(table)
-        table.check(schema)
-        return self.spark.read.schema(schema).parquet(*(files or self._paths(table)))
+    def scan(self, table: Table) -> DataFrame:
+        """All stored columns of the table, once its schema is checked."""
+        return self.layout(table).rows(self.spark)
 
     def stored_schema(self, table: Table) -> StructType:
         """The schema that was published with the table, or else the one found in its files."""
-        if "schema" in self._listing.get(table.name, {}):
-            return StructType.fromJson(self._listing[table.name]["schema"])
-        if table.name not in self._found_schemas:
-            self._found_schemas[table.name] = parquet_schema(self.spark, self._paths(table)[0])
-        return self._found_schemas[table.name]
-
-    def publish(self, entries: Mapping[str, dict[str, Any]], after: int) -> None:
+        if table.name in self._published:
+            return self._published[table.name].schema
+        if table.name not in self._inherited:
+            path = f"{self.folder.uri}/{table.name}.parquet"
+            self._inherited[table.name] = parquet_schema(self.spark, path)
+        return self._inherited[table.name]
+
+    def layout(self, table: Table) -> _Layout:
+        """How a table that exists is stored, once its schema is checked."""
+        table.check(schema := self.stored_schema(table))
+        if table.name in self._published:
+            return self._published[table.name]
+        root = Folder(self.spark, f"{self.folder.uri}/{table.name}.parquet")
+        paths = root.partitions() or [""]
+        columns = (unquote(level.partition("=")[0]) for level in paths[0].split("/") if level)
+        return _Layout(schema, tuple(columns), frozenset((root.uri, path) for path in paths))
+
+    def publish(self, layouts: Mapping[str, _Layout], after: int) -> None:
         """Publish the version that follows `after`, unless another writer has done so."""
-        listing = {**self._listing, **entries}
-        draft = f"_published/draft-{uuid.uuid4().hex}"
-        self.folder.write(draft, json.dumps(listing).encode())
-        if not self.folder.rename(draft, _listing_name(after + 1)):
+        published = {**self._published, **layouts}
+        listing = {name: self._to_entry(layout) for name, layout in published.items()}
+        if not self.folder.write_once(_listing_name(after + 1), json.dumps(listing).encode()):
             raise ConcurrentWrite(f"another writer has published to {self.folder.uri}")
-        self.version, self._listing = after + 1, listing
+        self.version, self._published = after + 1, published
 
     def _read(self, table: Table, within: Span | None) -> DataFrame:
-        rows = self.scan(table)
-        # Spark skips no Parquet row group on a timestamp without a zone. Looking at that column
-        # first spares an increment from reading all the others for the whole history.
-        if within and isinstance(within.after, datetime) and input_bytes(rows) > LARGE_BYTES:
-            files = input_files(rows)
-            if not has_folder_columns(rows, files):
-                wanted = files_where(self._throttled(rows), files, within.spark_sql())
-                rows = self.scan(table, wanted or files[:1])
-        if within:
-            rows = rows.where(within.spark_sql())
-        return self._throttled(rows.selectExpr(*table.columns))
-
-    def _throttled(self, rows: DataFrame) -> DataFrame:
-        if self.throttle:
-            cores = self.spark.sparkContext.defaultParallelism
-            rows = rows.coalesce(self.throttle.connections or cores)
-        return rows
+        layout = self.layout(table)
+
+        def scan(spark: SparkSession) -> DataFrame:
+            rows = layout.rows(spark)
+            if within:
+                rows = rows.where(within.spark_sql())
+                if (day := table.day_folders.get(within.column)) in layout.partitioned_by:
+                    rows = rows.where(within.days_sql(day))
+            return table.conform(rows)
+
+        return read_in_pages(self.spark, scan, self.throttle) if self.throttle else scan(self.spark)
 
     def _begin(self) -> Transaction:
         return _FolderTransaction(self)
 
-    def _paths(self, table: Table) -> list[str]:
-        entry = self._listing.get(table.name, {"paths": [f"{table.name}.parquet"]})
-        return [path if ":/" in path else f"{self.folder.uri}/{path}" for path in entry["paths"]]
+    def _to_entry(self, layout: _Layout) -> dict[str, Any]:
+        """The store's own roots are listed relative to it, so that it can be moved."""
+        own = f"{self.folder.uri}/"
+        return {
+            "schema": layout.schema.jsonValue(),
+            "partitioned_by": layout.partitioned_by,
+            "partitions": sorted((root.removeprefix(own), path) for root, path in layout.partitions),
+        }
+
+    def _from_entry(self, entry: Mapping[str, Any]) -> _Layout:
+        partitions = frozenset(
+            (root if ":/" in root else f"{self.folder.uri}/{root}", path)
+            for root, path in entry["partitions"]
+        )
+        schema = StructType.fromJson(entry["schema"])
+        return _Layout(schema, tuple(entry["partitioned_by"]), partitions)
 
 
 class _FolderTransaction(Transaction):
@@ -161,113 +204,109 @@ class _FolderTransaction(Transaction):
         super().__init__()
         self._store = store
         self._version = store.version
-        self._staging = TemporaryFolder(store.spark, f"{store.folder.uri}/data/{uuid.uuid4().hex}")
-        self._entries: dict[str, dict[str, Any]] = {}
+        self._name = f"{WRITE}=w{uuid.uuid4().hex}"
+        self._staging: list[TemporaryFolder] = []
+        self._layouts: dict[str, _Layout] = {}
         self._may_be_published = False
 
     def write(self, table: Table, rows: DataFrame, replacing: DataFrame | None = None) -> None:
-        self._claim(table)
-        rows = table.conform(rows)
-        kept, rewritten = self._divide(table, replacing)
-        if rewritten is not None:
-            if replacing is not None:
-                rewritten = rewritten.join(replacing.select(*table.key), list(table.key), "anti")
-            rows = rows.unionByName(rewritten, allowMissingColumns=True)
-        self._enter(table, kept + self._write_files(table, rows))
+        """Only the partitions that hold a replaced key are written again; adding rewrites none."""
+        rows, stored = table.conform(rows), self._stored(table)
+        keys = None if replacing is None else replacing.select(*table.key)
+        if self._is_scattered(stored):
+            outdated = stored
+        else:
+            outdated = _Layout(stored.schema) if keys is None else stored.holding(keys)
+        staying = outdated.rows(rows.sparkSession)
+        if keys is not None and outdated.partitions:
+            staying = staying.join(keys, keys.columns, "anti")
+        kept = replace(stored, partitions=stored.partitions - outdated.partitions)
+        self._add(table, kept, rows.unionByName(staying, allowMissingColumns=True))
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
-        self._claim(table)
-        files = self._write_files(table, table.conform(rows))
-        self._entries[table.name] = self._entry(table.schema, files)
+        columns = self._stored(table.only()).partitioned_by
+        layout = _Layout(table.schema, tuple(name for name in columns if name in table.types))
+        self._add(table, layout, table.conform(rows))
+
+    def rewrite(self, table: Table) -> None:
+        stored = self._stored(table)
+        self._add(table, replace(stored, partitions=frozenset()), stored.rows(self._store.spark))
 
     def log(self, table: Table, row: Mapping[str, Any]) -> None:
-        rows = table.arrow([row])
-        kept, rewritten = self._divide(table, None)
-        if rewritten is not None:
+        rows, stored = table.arrow([row]), self._stored(table)
+        if stored.partitioned_by or self._is_scattered(stored):
             self.write(table, self._store.spark.createDataFrame(rows, table.schema))
             return
-        self._claim(table)
         content = pa.BufferOutputStream()
         pq.write_table(rows, content)
-        name = f"{table.name}/row-{uuid.uuid4().hex}.parquet"
-        self._staging.write(name, content.getvalue().to_pybytes())
-        self._enter(table, [*kept, f"{self._staging.uri}/{name}"])
-
-    def compact(self, table: Table) -> None:
-        stored = self._store.scan(table)
-        files = input_files(stored)
-        small = files_where(stored, files, f"_metadata.file_size < {COMPACTED_FILE_BYTES // 4}")
-        if len(small) > 1 and not has_folder_columns(stored, files):
-            self._claim(table)
-            rows = self._store.scan(table, small)
-            parts = 1 + input_bytes(rows) // COMPACTED_FILE_BYTES
-            rows = rows.repartitionByRange(parts, *table.key).sortWithinPartitions(*table.key)
-            merged = input_files(write_parquet(rows, self._folder_for(table)))
-            self._enter(table, sorted(set(files) - set(small)) + merged)
+        folder = self._new_folder(table)
+        folder.write(f"{KEY_RANGE}=0/row.parquet", content.getvalue().to_pybytes())
+        self._enter(table, stored, folder)
 
     def commit(self) -> None:
-        if not self._entries:
+        if not self._layouts:
             return
         # If the rename's answer is lost, the files may be in use. Only a refusal is certain.
         self._may_be_published = True
-        self._staging.keep()
+        for folder in self._staging:
+            folder.keep()
         try:
-            self._store.publish(self._entries, after=self._version)
+            self._store.publish(self._layouts, after=self._version)
         except ConcurrentWrite:
             self._may_be_published = False
             raise
 
     def close(self) -> None:
         if not self._may_be_published:
-            self._staging.remove()
-
-    def _divide(
-        self, table: Table, replacing: DataFrame | None
-    ) -> tuple[list[str], DataFrame | None]:
-        """The table's files that stay as they are, and the rows of the others."""
-        if not self._store.has(table):
-            return [], None
-        stored = self._store.scan(table)
-        files = input_files(stored)
-        is_small = input_bytes(stored) <= SMALL_TABLE_BYTES
-        is_due = replacing is not None or len(files) >= MOST_SMALL_FILES
-        if (is_small and is_due) or has_folder_columns(stored, files):
-            return [], stored
-        if replacing is None:
-            return files, None
-        touched = files_with_keys(stored, files, replacing, table.key)
-        kept = sorted(set(files) - set(touched))
-        return kept, self._store.scan(table, touched) if touched else None
-
-    def _write_files(self, table: Table, rows: DataFrame) -> list[str]:
-        """Write the rows; if there may be many, as files that each hold one range of keys.
-
-        Corrections mostly concern recent ids, so later batches skip and keep most such files.
+            for folder in self._staging:
+                folder.remove()
+
+    def _stored(self, table: Table) -> _Layout:
+        if self._store.has(table):
+            return self._store.layout(table)
+        return _Layout(table.schema, (table.divided_by,) if table.divided_by else ())
+
+    def _is_scattered(self, stored: _Layout) -> bool:
+        writes = {path.partition("/")[0] for _, path in stored.partitions if path.startswith(WRITE)}
+        if len(writes) < MOST_SMALL_WRITES:
+            return False
+        return input_bytes(stored.rows(self._store.spark)) <= SMALL_TABLE_BYTES
+
+    def _add(self, table: Table, kept: _Layout, rows: DataFrame) -> None:
+        """Write rows beside the `kept` partitions, in files that each hold one range of keys.
+
+        Corrections mostly concern recent ids, so later batches keep most such ranges as they are.
         """
-        folder = self._folder_for(table)
-        if table.divided_by:
-            lane = f"pmod(xxhash64({', '.join(table.key)}), {LANES_PER_FOLDER}) AS _lane"
-            spread = rows.selectExpr("*", lane).hint("rebalance", table.divided_by, "_lane")
-            write_parquet(spread.drop("_lane"), folder, table.divided_by)
-            return [folder]
-        size = input_bytes(rows)
-        if size > LARGE_BYTES:
-            rows = rows.repartitionByRange(*table.key).sortWithinPartitions(*table.key)
-        else:
-            rows = rows.coalesce(1 + size // LEAST_BYTES_PER_FILE)
-        return input_files(write_parquet(rows, folder))
+        folder, folders = self._new_folder(table), [*kept.partitioned_by, KEY_RANGE]
+        ranged = (
+            rows.repartitionByRange(_file_count(rows), *kept.partitioned_by, *table.key)
+            .withColumn(KEY_RANGE, F.expr(f"spark_partition_id() div {FILES_PER_RANGE}"))
+            .sortWithinPartitions(*folders, *table.key)
+        )
+        writer = parquet_writer(ranged).option("maxRecordsPerFile", MOST_FILE_ROWS)
+        writer.parquet(folder.uri, "append", folders)
+        self._enter(table, kept, folder)
+
+    def _new_folder(self, table: Table) -> TemporaryFolder:
+        self._claim(table)
+        folder = TemporaryFolder(self._store.spark, f"{self._root(table)}/{self._name}")
+        self._staging.append(folder)
+        return folder
+
+    def _enter(self, table: Table, kept: _Layout, written: Folder) -> None:
+        added = {(self._root(table), f"{self._name}/{path}") for path in written.partitions()}
+        self._layouts[table.name] = replace(kept, partitions=kept.partitions | added)
 
-    def _folder_for(self, table: Table) -> str:
-        return f"{self._staging.uri}/{table.name}"
+    def _root(self, table: Table) -> str:
+        return f"{self._store.folder.uri}/data/{table.name}"
 
-    def _enter(self, table: Table, files: list[str]) -> None:
-        """List the table's files, under its stored schema so that undeclared columns stay."""
-        schema = self._store.stored_schema(table) if self._store.has(table) else table.schema
-        self._entries[table.name] = self._entry(schema, files)
 
-    def _entry(self, schema: StructType, files: list[str]) -> dict[str, Any]:
-        paths = [path.removeprefix(f"{self._store.folder.uri}/") for path in files]
-        return {"schema": schema.jsonValue(), "paths": paths}
+def _file_count(rows: DataFrame) -> int:
+    """Enough files that none is too large, and to busy all tasks unless they'd be too small."""
+    size, tasks = input_bytes(rows), shuffle_partitions(rows.sparkSession)
+    if size >= _UNKNOWN_BYTES:
+        return tasks
+    return max(1 + size // MOST_FILE_BYTES, min(tasks, 1 + size // LEAST_FILE_BYTES))
 
 
 def _listing_name(version: int) -> str:

@@ -18,9 +18,9 @@ from almoner.sources.span import Span
 
 @dataclass(frozen=True)
 class Throttle:
-    """How hard a store may be worked: tasks that use it at once, and rows per database page.
+    """How hard a store may be worked: tasks that use it at once, and rows per page.
 
-    Without a number of `connections`, a database gets 8 and a folder one for each executor core.
+    Without a number of `connections`, a database gets 8 and a folder half of the executors' cores.
     """
 
     connections: int | None = None
@@ -75,6 +75,8 @@ class Store(ABC):
     """A set of tables that are read by their declaration and written in transactions."""
 
     spark: SparkSession
+    # Whether reading copies the rows out of the store, so that later filters save nothing.
+    fetches_rows = False
 
     @abstractmethod
     def has(self, table: Table) -> bool:
@@ -111,6 +113,10 @@ class Store(ABC):
         self.check(table)
         return table.empty(self.spark)
 
+    def read_for(self, table: Table, keys: DataFrame) -> DataFrame:
+        """At least the table's rows with a value of the one integer column of `keys`."""
+        return self.read(table)
+
     def check(self, *tables: Table) -> None:
         """Raise `SchemaError` unless each of the tables can be read as it is declared."""
         for table in tables:

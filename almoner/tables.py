@@ -45,6 +45,14 @@ AID_RECORDS = Table(
         "note": TEXT,
     },
     key=("aid_id", "revision"),
+    money=("amount",),
+    day_folders={"updated_at": "updated_on"},
+)
+
+AID_DELETIONS = Table(
+    "aid_deletions",
+    {"log_id": LONG, "aid_id": LONG, "action": TEXT, "reason": TEXT, "logged_at": TIME},
+    key=("log_id",),
 )
 
 ADDRESS = StructType().add("street", TEXT).add("place", TEXT).add("lat", DOUBLE).add("lon", DOUBLE)
@@ -169,6 +177,44 @@ PLACES = Table(
     optional=True,
 )
 
+# A complete star also has a date dimension, whose key every fact then holds.
+DATES = Table(
+    "mart_dates",
+    {
+        "date_sk": INT,
+        "calendar_date": DATE,
+        "calendar_year": INT,
+        "calendar_quarter": INT,
+        "calendar_month": INT,
+        "day_of_month": INT,
+        "iso_weekday": INT,
+    },
+    key=("date_sk",),
+    optional=True,
+)
+DATED_FACTS = Table(FACTS.name, {**FACTS.types, "date_sk": INT}, FACTS.key, optional=True)
+
+# A second fact table on the same people and places: one fact per home visit.
+VISIT_FACTS = Table(
+    "mart_visits",
+    {
+        "visit_id": LONG,
+        "person_sk": LONG,
+        "place_sk": LONG,
+        "visited_on": DATE,
+        "members": INT,
+        "rooms": INT,
+        "income": MONEY,
+        "flooring": TEXT,
+        "piped_water": FLAG,
+        "electricity": FLAG,
+        "needs": ArrayType(TEXT),
+        "batch_id": TEXT,
+    },
+    key=("visit_id",),
+    optional=True,
+)
+
 # What the mart keeps beside the star.
 
 # Orphan and anomalous records as they were typed. Their long notes stay in the source.
@@ -179,6 +225,22 @@ CURATION = Table(
     optional=True,
 )
 
+VISIT_CURATION = Table(
+    "curation_visits",
+    {**HOME_VISITS.types, "locality_id": LONG, "reason": TEXT, "batch_id": TEXT},
+    key=("visit_id",),
+    optional=True,
+)
+
+# Each beneficiary's deciding fix as of the last release. Loads use it wherever the source's
+# locality is unusable, so that a released record stays released.
+APPLIED_FIXES = Table(
+    "applied_fixes", {**GEO_FIXES.types, "batch_id": TEXT}, key=("beneficiary_id",), optional=True
+)
+
+# Records that may now be loaded: their raw values, with the locality that the curators chose.
+RELEASED = Table("released_records", CURATION.without("reason").types, CURATION.key, optional=True)
+
 # Revisions that were judged and gave no fact. They keep an older revision that turns up later
 # from bringing the fact back.
 WITHHELD = Table(
@@ -226,4 +288,17 @@ AUDIT = Table(
     optional=True,
 )
 
-MART_TABLES = (FACTS, PEOPLE, PLACES, CURATION, WITHHELD, RUN_LOG, AUDIT)
+MART_TABLES = (
+    FACTS,
+    PEOPLE,
+    PLACES,
+    DATES,
+    VISIT_FACTS,
+    CURATION,
+    VISIT_CURATION,
+    APPLIED_FIXES,
+    RELEASED,
+    WITHHELD,
+    RUN_LOG,
+    AUDIT,
+)

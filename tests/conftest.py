@@ -27,6 +27,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
     """The folder that holds the sample tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder of the sample tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -65,4 +67,5 @@ def as_if_large(settings, monkeypatch):
     monkeypatch.setattr("almoner.operators.skew.SAMPLE_FRACTION", 1.0)
     monkeypatch.setattr("almoner.operators.skew.HOT_ROWS", 10)
     monkeypatch.setattr("almoner.sources.folder.SMALL_TABLE_BYTES", 0)
-    monkeypatch.setattr("almoner.sources.folder.LARGE_BYTES", 0)
+    monkeypatch.setattr("almoner.sources.folder.LEAST_FILE_BYTES", 1)
+    monkeypatch.setattr("almoner.sources.folder.FILES_PER_RANGE", 1)

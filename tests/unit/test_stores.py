@@ -4,11 +4,13 @@ from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 
 from almoner.errors import ConcurrentWrite, SchemaError
 from almoner.schema import Table
+from almoner.scratch import materialize
 from almoner.sources import DatabaseStore, FolderStore, Span, Throttle, open_store
 from almoner.tables import LONG, MONEY, TEXT, TIME
 from tests.support import frame, rows_of
@@ -106,15 +108,41 @@ def test_a_change_rewrites_only_the_files_that_hold_its_keys(spark, tmp_path, as
     assert rows_of(store.read(ITEMS), "id") == [(n,) for n in range(78)]
 
 
-@pytest.mark.parametrize("throttle", [None, Throttle(connections=2)])
-def test_a_window_is_read_from_its_own_files_only(spark, tmp_path, as_if_large, throttle):
-    store = FolderStore(spark, str(tmp_path), throttle)
+def test_a_window_is_read_from_the_folders_of_its_days_only(spark, tmp_path):
     rows = [(n, datetime(2024, 1, 1 + n // 10), None) for n in range(80)]
+    events = frame(spark, EVENTS.schema.toDDL(), rows).selectExpr("*", "date(seen_at) AS seen_on")
+    events.write.partitionBy("seen_on").parquet(str(tmp_path / "events.parquet"))
+    # This file is corrupted on purpose, so that reading its day would fail.
+    (tmp_path / "events.parquet" / "seen_on=2024-01-03" / "spoilt.parquet").write_text("spoilt")
+    store, by_day = FolderStore(spark, str(tmp_path)), replace(EVENTS, day_folders={"seen_at": "seen_on"})
+    last_day = Span("seen_at", after=datetime(2024, 1, 7))
+    assert rows_of(store.read(by_day, last_day)) == rows[70:]
+    assert store.greatest(by_day, last_day) == datetime(2024, 1, 8)
+    assert store.read(by_day, Span("seen_at", after=datetime(2025, 1, 1))).isEmpty()
+
+
+def test_a_partitioned_table_keeps_its_layout_and_its_untouched_files(spark, tmp_path):
+    inherited = items(spark, {1: "a: 5%", 2: "b", 3: None})
+    inherited.write.partitionBy("name").parquet(str(tmp_path / "items.parquet"))
+    store = FolderStore(spark, str(tmp_path))
+    found = set(store.read(ITEMS).inputFiles())
+    [added] = set(filled(store, {4: "b"}).read(ITEMS).inputFiles()) ^ found
+    assert "/name=b/" in added
     with store.transaction() as transaction:
-        transaction.write(EVENTS, frame(spark, EVENTS.schema.toDDL(), rows))
-    last_day = store.read(EVENTS, Span("seen_at", after=datetime(2024, 1, 7)))
-    assert rows_of(last_day) == rows[70:] and len(last_day.inputFiles()) == 1
-    assert store.read(EVENTS, Span("seen_at", after=datetime(2025, 1, 1))).isEmpty()
+        transaction.write(ITEMS, items(spark, {1: None}), replacing=items(spark, {1: ""}))
+    [replaced] = (found | {added}) - set(store.read(ITEMS).inputFiles())
+    assert "/name=a" in replaced
+    assert rows_of(store.read(ITEMS)) == [(1, None), (2, "b"), (3, None), (4, "b")]
+
+
+def test_files_are_sized_by_bytes_and_not_by_the_number_of_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("almoner.sources.folder.MOST_FILE_BYTES", 40_000)
+    store = FolderStore(spark, str(tmp_path))
+    with store.transaction() as transaction:
+        rows = spark.range(20_000).selectExpr("id", "md5(string(id)) AS name")
+        transaction.write(ITEMS, materialize(rows))
+    sizes = [file.stat().st_size for file in tmp_path.rglob("*.parquet")]
+    assert len(sizes) > 8 and max(sizes) < 60_000 and store.read(ITEMS).count() == 20_000
 
 
 def test_a_copy_keeps_undeclared_and_folder_columns_and_spares_the_original(
@@ -139,28 +167,36 @@ def test_a_long_log_stays_in_few_files_and_survives_a_move(spark, tmp_path):
     assert len(moved.read(ITEMS).inputFiles()) < 10
 
 
-def test_compacting_merges_files_and_deletes_none(spark, tmp_path, as_if_large):
-    store = filled(FolderStore(spark, str(tmp_path)), dict.fromkeys(range(80), "x"))
+def test_compacting_merges_files_and_deletes_none(spark, tmp_path):
+    store = filled(filled(FolderStore(spark, str(tmp_path)), {1: "a"}), {2: "b"})
     before = store.read(ITEMS)
-    assert store.unused_files().isEmpty()
     store.compact([ITEMS, EVENTS])
     assert len(store.read(ITEMS).inputFiles()) == 1
     assert rows_of(store.read(ITEMS)) == rows_of(before)
-    assert store.unused_files().count() == len(before.inputFiles())
-
-
-def test_the_files_of_a_divided_table_count_as_used(spark, tmp_path):
-    store, divided = FolderStore(spark, str(tmp_path)), replace(ITEMS, divided_by="name")
-    for names in ({1: "old"}, {1: "new", 2: None}):
-        with store.transaction() as transaction:
-            transaction.overwrite(divided, items(spark, names))
-    assert rows_of(store.unused_files(), "contains(path, 'name=old')") == [(True,)]
 
 
-def test_a_throttled_folder_is_scanned_by_few_tasks(spark, tmp_path, as_if_large):
-    filled(FolderStore(spark, str(tmp_path)), dict.fromkeys(range(80), ""))
-    rows = FolderStore(spark, str(tmp_path), Throttle(connections=2)).read(ITEMS)
-    assert rows.rdd.getNumPartitions() == 2 and rows.count() == 80
+def test_a_throttled_folder_is_read_in_bounded_pages_a_few_at_a_time(spark, tmp_path):
+    rows = ITEMS.arrow({"id": n, "name": "x"} for n in range(1000))
+    pq.write_table(rows, tmp_path / "items.parquet", row_group_size=50, compression="none")
+    context = spark.sparkContext
+    context.setJobGroup("paging", "")
+    paged = FolderStore(spark, str(tmp_path), Throttle(connections=2, page_rows=100)).read(ITEMS)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("paging"))
+    tasks = [tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds]
+    pages = rows_of(paged.groupBy("_metadata.file_path").count(), "count")
+    assert max(tasks) == 2 and pages == [(100,)] * 10
+    assert rows_of(paged, "id") == [(n,) for n in range(1000)]
+
+
+def test_a_database_hands_over_only_the_rows_that_are_asked_for(spark, new_database, monkeypatch):
+    monkeypatch.setattr("almoner.sources.database.KEYS_PER_PAGE", 2)
+    store = filled(DatabaseStore(spark, new_database()), dict.fromkeys(range(40), ""))
+    asked = frame(spark, "id long", zip([3, 3, None, 17, 39, -(2**63)]))
+    assert rows_of(store.read_for(ITEMS, asked), "id") == [(3,), (17,), (39,)]
+    assert store.read_for(ITEMS, asked.limit(0)).isEmpty()
+    assert store.read_for(ITEMS, spark.range(30)).count() == 40
 
 
 def test_a_database_is_read_in_bounded_pages_despite_gaps(spark, new_database):
