@@ -1,36 +1,75 @@
 """Trying a whole batch again after a temporary failure. Spark itself retries single tasks."""
 
 import logging
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import count
 from time import sleep
 from typing import TypeVar
 
-from almoner.errors import TemporaryFailure
+from py4j.java_gateway import JavaObject, is_instance_of
+from pyspark import SparkContext
+
+from almoner.errors import SchemaError, TemporaryFailure
 
 logger = logging.getLogger(__name__)
 Result = TypeVar("Result")
 
-# Names that mark an error from the JVM as a lost connection, a timeout, a deadlock or a lost node.
-TEMPORARY_CAUSES = (
-    "SQLTransient",
-    "SQLRecoverableException",
-    "SQLTimeoutException",
-    "SQLTransactionRollbackException",
-    "ConnectException",
-    "SocketException",
-    "SocketTimeoutException",
-    "ExecutorLostFailure",
-    "FetchFailedException",
+# SQL states that waiting may cure: lost connections, transactions rolled back other than for a
+# broken constraint, timeouts, PostgreSQL's restarts and lock waits, and Oracle's deadlocks.
+TEMPORARY_STATE = re.compile("08...|40(?!002)...|HYT0[01]|55P03|57P0[123]|61000")
+# How an error that has no SQL state names a lost connection or node, a timeout or a deadlock.
+TEMPORARY_WORDING = re.compile(
+    "SQL(Transient|Recoverable|Timeout|TransactionRollback)"
+    "|(Connect|Socket|SocketTimeout|FetchFailed)Exception|ExecutorLostFailure"
+    "|(?i:deadlock|connection (reset|refused))"
 )
+_QUOTED_STATE = re.compile(r"(?i:sql ?state)\W{1,3}([0-9A-Z]{5})\b")
+_MOST_CAUSES = 100
 
 
 def is_temporary(error: Exception) -> bool:
-    """Whether waiting may help. It can't with a broken schema or a bug."""
-    if isinstance(error, TemporaryFailure | ConnectionError | TimeoutError):
+    """Whether waiting may help. It can't with a broken schema or a bug.
+
+    If a database's error lies anywhere among the causes, its SQL state decides, not its wording.
+    """
+    if isinstance(error, SchemaError):
+        return False
+    causes = list(_causes(error))
+    if any(isinstance(cause, TemporaryFailure | ConnectionError | TimeoutError) for cause in causes):
         return True
-    return any(cause in str(error) for cause in TEMPORARY_CAUSES)
+    if states := [state for state in map(_sql_state, causes) if state]:
+        return any(map(TEMPORARY_STATE.fullmatch, states))
+    wording = "\n".join(map(str, causes))
+    quoted = map(TEMPORARY_STATE.fullmatch, _QUOTED_STATE.findall(wording))
+    return any(quoted) or bool(TEMPORARY_WORDING.search(wording))
+
+
+def _causes(error: Exception) -> Iterator[BaseException | JavaObject]:
+    """The error and all that it wraps, in Python and in the JVM."""
+    waiting = [error]
+    for _ in range(_MOST_CAUSES):
+        if not waiting:
+            return
+        yield (cause := waiting.pop())
+        if isinstance(cause, JavaObject):
+            inner = [cause.getCause(), cause.getNextException() if _is_jdbc(cause) else None]
+        else:
+            # Py4J and PySpark each keep the JVM's error under a name of their own.
+            inner = [getattr(cause, name, None) for name in ("java_exception", "_origin")]
+            inner.append(cause.__cause__ if cause.__suppress_context__ else cause.__context__)
+        waiting += [found for found in inner if found is not None]
+
+
+def _sql_state(cause: BaseException | JavaObject) -> str | None:
+    if isinstance(cause, JavaObject):
+        return cause.getSQLState() if _is_jdbc(cause) else None
+    return getattr(cause, "sqlstate", None)
+
+
+def _is_jdbc(cause: JavaObject) -> bool:
+    return is_instance_of(SparkContext._gateway, cause, "java.sql.SQLException")
 
 
 @dataclass(frozen=True)

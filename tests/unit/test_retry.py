@@ -34,3 +34,24 @@ def test_a_lasting_error_is_not_retried(pauses):
 def test_errors_from_the_jvm_are_told_apart_by_their_cause():
     assert is_temporary(RuntimeError("Job aborted. Caused by: java.net.ConnectException: refused"))
     assert not is_temporary(RuntimeError("java.sql.SQLSyntaxErrorException: no such column"))
+
+
+@pytest.mark.parametrize(
+    "state, retried",
+    [("40001", True), ("40P01", True), ("08S01", True), ("40002", False), ("42X05", False)],
+)
+def test_a_databases_error_is_judged_by_its_state_however_it_is_wrapped(spark, state, retried):
+    java = spark.sparkContext._jvm.java
+    wording = "transacción cancelada" if retried else "no table named deadlock"
+    wrapped = java.lang.RuntimeException("job aborted", java.sql.SQLException(wording, state))
+    with pytest.raises(Exception) as from_jvm:
+        java.util.concurrent.CompletableFuture.failedFuture(wrapped).join()
+    with pytest.raises(RuntimeError) as from_python:
+        raise RuntimeError("the load failed") from from_jvm.value
+    assert is_temporary(from_jvm.value) == is_temporary(from_python.value) == retried
+
+
+def test_an_error_that_is_only_quoted_is_judged_by_its_wording():
+    assert is_temporary(RuntimeError("org.postgresql.util.PSQLException: ERROR: deadlock detected"))
+    assert is_temporary(RuntimeError("could not serialize access (SQLState: 40001)"))
+    assert not is_temporary(RuntimeError("division by zero. SQLSTATE: 22012"))
