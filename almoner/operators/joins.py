@@ -17,6 +17,7 @@ def lookup(
     *,
     spread_by: str,
     hot: HotKeys | None = None,
+    where: str | None = None,
 ) -> DataFrame:
     """Join `rows` to a table that has one row, or a few, for each key.
 
@@ -24,14 +25,18 @@ def lookup(
     limit is left for Spark to broadcast. A larger one is joined by shuffle, with the rows of `hot`
     keys spread over all tasks by the column `spread_by`. Adaptive execution can't do that here: it
     splits no join whose table arrives already partitioned, as a freshly deduplicated one does.
+    Rows match only `where` that SQL condition holds, if one is given.
     """
-    if fits_broadcast(table):
-        return rows.join(table, key, how)
-    hot = hot or HotKeys(rows, key)
-    if not hot.values:
-        return rows.join(table, key, how)
-    rows, table = add_salt(rows, table, key, hot.values, spread_by)
-    return rows.join(table, [key, SALT], how).drop(SALT)
+    keys = [key]
+    if not fits_broadcast(table) and (values := (hot or HotKeys(rows, key)).values):
+        rows, table = add_salt(rows, table, key, values, spread_by)
+        keys.append(SALT)
+    if where is None:
+        return rows.join(table, keys, how).drop(SALT)
+    renamed = {name: f"_table_{name}" for name in keys}
+    matches = " AND ".join([*(f"{name} = {other}" for name, other in renamed.items()), f"({where})"])
+    joined = rows.join(table.withColumnsRenamed(renamed), F.expr(matches), how)
+    return joined.drop(SALT, *renamed.values())
 
 
 def join_groups(

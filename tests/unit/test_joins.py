@@ -100,3 +100,14 @@ def test_instants_meet_exactly_the_windows_that_cover_them(spark):
     ]
     assert rows_of(met.where("covered"), "id", "w") == covering
     assert met.select("id").distinct().count() == len(instants)
+
+
+def test_a_window_without_an_end_in_sight_is_not_broadcast(spark, settings, capsys):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "100k"})
+    instants = frame(spark, "id int, t timestamp_ntz", [(1, datetime(2024, 1, 1, 6))])
+    bounds = [(datetime(2024, 1, 1, 12), datetime(9999, 1, 1)), (None, datetime(2024, 1, 1, 3))]
+    windows = frame(spark, "lo timestamp_ntz, hi timestamp_ntz", bounds)
+    met = meet_windows(instants, "t", windows, "lo", "hi", spread_by="id")
+    met.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert rows_of(met, "id", "covered") == [(1, False)]
