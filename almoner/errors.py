@@ -11,3 +11,7 @@ class TemporaryFailure(RuntimeError):
 
 class ConcurrentWrite(TemporaryFailure):
     """Another writer published to the mart while this batch was being prepared."""
+
+
+class Discrepancy(RuntimeError):
+    """The mart disagrees with the source where it was expected to agree."""

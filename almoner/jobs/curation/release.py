@@ -7,6 +7,7 @@ from almoner.functions.parsing import parse_amount
 from almoner.jobs.targets import open_target
 from almoner.operators.cleaning import stamp
 from almoner.operators.joins import lookup
+from almoner.operators.merge import differences
 from almoner.operators.rules import first_broken_rule
 from almoner.operators.skew import HotKeys
 from almoner.operators.versions import first_per_key
@@ -18,13 +19,11 @@ from almoner.plans.policy import DEFAULT_POLICY, Policy
 from almoner.plans.registry import Registry
 from almoner.plans.star import NATURAL_FACT_COLUMNS, facts_with_natural_keys
 from almoner.plans.transform import curated_of, route, transform
-from almoner.schema import Table
-from almoner.scratch import materialize
-from almoner.sources import Store, open_store
-from almoner.tables import CURATION, GEO_FIXES
+from almoner.scratch import materialize, scratch_scope
+from almoner.sources import Store, Transaction, open_store
+from almoner.tables import APPLIED_FIXES, CURATION, GEO_FIXES, RELEASED
 
-# Records that may now be loaded: their raw values, with the locality that the curators chose.
-RELEASED = Table("released_records", CURATION.without("reason").types, CURATION.key, optional=True)
+_WAITS_FOR_LOCALITY = "reason IN ('missing_locality', 'orphan_locality')"
 
 # A waiting record's outcome is the first of these rules that it breaks, or else "released".
 RELEASE_RULES = {
@@ -61,10 +60,8 @@ def load_released_records(
     Returns those facts, which lie in the locality that the curators chose.
     """
     records, mart = open_store(spark, source), open_target(spark, target)
-    registry = Registry(records, policy)
     Coordinator(records, mart, policy).run_batch()
-    apply_fixes(mart, records.read(GEO_FIXES), registry)
-    run = load_released(mart, registry)
+    run = release_and_load(records, mart, policy)
     facts = facts_with_natural_keys(mart).where(f"batch_id = '{run.batch_id}'")
     return facts.selectExpr(*NATURAL_FACT_COLUMNS)
 
@@ -73,10 +70,11 @@ def apply_fixes(mart: Store, fixes: DataFrame, registry: Registry) -> DataFrame:
     """Judge the records that wait for a locality by their beneficiary's latest fix.
 
     Released and out-of-scope records leave curation in the step that publishes the released ones,
-    so none is ever released twice.
+    so none is ever released twice. `release_and_load` later turns them into facts.
     """
-    waiting = mart.read(CURATION).where("reason IN ('missing_locality', 'orphan_locality')")
-    deciding = first_per_key(fixes, ["beneficiary_id"], "decided_on DESC NULLS LAST, fix_id DESC")
+    run = Run("release")
+    waiting = mart.read(CURATION).where(_WAITS_FOR_LOCALITY)
+    deciding = _deciding_fixes(mart, fixes)
     fixed = lookup(waiting.drop("locality_id"), deciding, "beneficiary_id", spread_by="aid_id")
     fixed = lookup(
         fixed,
@@ -85,7 +83,6 @@ def apply_fixes(mart: Store, fixes: DataFrame, registry: Registry) -> DataFrame:
         spread_by="aid_id",
         hot=HotKeys(fixes, "locality_id"),
     )
-    run = Run("release")
     decided = materialize(
         stamp(fixed, run.batch_id)
         .withColumn("exact_amount", parse_amount("amount"))
@@ -98,19 +95,40 @@ def apply_fixes(mart: Store, fixes: DataFrame, registry: Registry) -> DataFrame:
             mart.spark,
             lambda: transaction.write(RELEASED, released, replacing=released),
             lambda: transaction.remove(CURATION, settled),
+            lambda: _remember(mart, transaction, stamp(deciding, run.batch_id)),
         )
     return decided
 
 
-def load_released(mart: Store, registry: Registry) -> Run:
-    """Load the `RELEASED` records as one batch, which also empties their table."""
-    released = mart.read(RELEASED)
-    homes = first_per_key(released, ["beneficiary_id"], "arrived_at DESC, aid_id")
-    relocated = registry.relocated(homes.select("beneficiary_id", "locality_id"))
+def release_and_load(source: Store, mart: Store, policy: Policy = DEFAULT_POLICY) -> Run:
+    """Take the curators' decisions into the mart, in place, and load what they release.
+
+    The decisions are published with the facts, and every later load, restatement and
+    reconciliation goes by them. Records that `apply_fixes` released earlier are loaded too.
+    """
     run = Run("load released")
-    with audited(mart, run) as transaction:
-        transformed = stamp(transform(with_exact_money(released), relocated), run.batch_id)
-        loader = Loader(mart, transaction, read_position(mart), relocated)
-        run.note(**loader.load(transformed, Extent(released)).figures)
-        transaction.overwrite(RELEASED, RELEASED.empty(mart.spark))
+    with scratch_scope(mart.spark), audited(mart, run) as transaction:
+        fixes = _deciding_fixes(mart, source.read(GEO_FIXES))
+        _remember(mart, transaction, stamp(fixes, run.batch_id))
+        waiting = mart.read(CURATION).where(_WAITS_FOR_LOCALITY).drop("reason")
+        decided = lookup(waiting, fixes, "beneficiary_id", "semi", spread_by="aid_id")
+        extent = Extent.stored(with_exact_money(decided.unionByName(mart.read(RELEASED))))
+        registry = Registry(source, policy, extent, fixes)
+        transformed = stamp(transform(extent.batch, registry), run.batch_id)
+        loader = Loader(mart, transaction, read_position(mart), registry, reread="true")
+        run.note(**loader.load(transformed, extent).figures)
+        if mart.has(RELEASED):
+            transaction.overwrite(RELEASED, RELEASED.empty(mart.spark))
     return run
+
+
+def _deciding_fixes(mart: Store, fixes: DataFrame) -> DataFrame:
+    """Each beneficiary's latest fix. One that the source no longer lists stays in force."""
+    earlier = mart.read(APPLIED_FIXES).drop("batch_id").join(fixes, "fix_id", "anti")
+    latest_first = "decided_on DESC NULLS LAST, fix_id DESC"
+    return materialize(first_per_key(fixes.unionByName(earlier), ["beneficiary_id"], latest_first))
+
+
+def _remember(mart: Store, transaction: Transaction, fixes: DataFrame) -> None:
+    if changes := differences(mart.read(APPLIED_FIXES), fixes, fixes, "beneficiary_id"):
+        transaction.write(APPLIED_FIXES, *changes)

@@ -1,6 +1,10 @@
-"""Putting right what incremental loads can't see. Each repair works on a copy of the mart."""
+"""Putting right what incremental loads can't see.
+
+Each job tries its repair on a copy of the mart. The function beside it makes it in place.
+"""
 
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,14 +15,23 @@ from almoner.jobs.targets import copy_of_mart
 from almoner.operators.cleaning import stamp
 from almoner.operators.joins import lookup
 from almoner.operators.keys import key_map
+from almoner.operators.merge import Changes
 from almoner.operators.skew import HotKeys
 from almoner.plans.audit import Run, audited, read_position
 from almoner.plans.policy import DEFAULT_POLICY, Policy
-from almoner.plans.registry import Registry
-from almoner.plans.star import PERSON, PLACE, Dimension, facts_with_natural_keys
-from almoner.scratch import materialize
+from almoner.plans.registry import Registry, applied_fixes
+from almoner.plans.star import PERSON, PLACE, Dimension, write_facts
+from almoner.schema import Table
+from almoner.scratch import materialize, materialize_and_measure
 from almoner.sources import Store, open_store
-from almoner.tables import CURATION, FACTS, WITHHELD
+from almoner.tables import CURATION, FACTS, PEOPLE, VISIT_FACTS, WITHHELD
+
+
+class Restated(NamedTuple):
+    """A restatement's audit row, and the ``action`` that it took on each misplaced fact."""
+
+    run: Run
+    moves: DataFrame
 
 
 def restate_moved_beneficiaries(
@@ -34,44 +47,50 @@ def restate_moved_beneficiaries(
     the province, ``drop`` out on leaving it, and go to ``curate`` if the new locality is unusable.
     """
     copy = copy_of_mart(spark, mart or source, target)
-    registry, run = Registry(open_store(spark, source), policy), Run("restate")
-    moves, position = run_together(
-        spark,
-        lambda: materialize(stamp(_misplaced_facts(copy, registry), run.batch_id)),
-        lambda: read_position(copy),
+    return restate_moves(open_store(spark, source), copy, policy).moves
+
+
+def restate_moves(source: Store, mart: Store, policy: Policy = DEFAULT_POLICY) -> Restated:
+    """`restate_moved_beneficiaries` in place. Facts that a curator's fix has placed stay there."""
+    registry, run = Registry(source, policy, fixes=applied_fixes(mart)), Run("restate")
+    misplaced = stamp(_misplaced_facts(mart, registry), run.batch_id)
+    (moves, found), position = run_together(
+        mart.spark,
+        lambda: materialize_and_measure(misplaced, moves="count(*)", leaving="count_if(action <> 'move')"),
+        lambda: read_position(mart),
     )
     staying, leaving = moves.where("action = 'move'"), moves.where("action <> 'move'")
 
     def write_star() -> None:
         needed = staying.select("locality_id").distinct()
         places = registry.localities.drop("in_scope").join(needed, "locality_id", "semi")
-        keys = PLACE.upsert(copy, transaction, places, position.place_sk_floor).rows
+        keys = PLACE.upsert(mart, transaction, places, position.place_sk_floor).rows
         keys = keys.select("locality_id", "place_sk")
         facts = lookup(staying.drop("place_sk"), keys, "locality_id", spread_by="aid_id")
-        transaction.write(FACTS, facts, replacing=moves)
+        write_facts(mart, transaction, Changes(facts, moves))
 
     curated = _as_curated(moves.where("action = 'curate'"))
-    with audited(copy, run) as transaction:
-        run_together(
-            spark,
-            write_star,
-            lambda: transaction.write(CURATION, curated, replacing=curated),
-            lambda: transaction.write(WITHHELD, leaving),
-        )
-    return moves.selectExpr(
-        "aid_id",
-        "beneficiary_id",
-        "old_locality_id",
-        "locality_id AS new_locality_id",
-        "action",
-        "amount",
-    )
+    with audited(mart, run) as transaction:
+        if found["moves"]:
+            run_together(
+                mart.spark,
+                write_star,
+                lambda: transaction.write(CURATION, curated, replacing=curated),
+                lambda: transaction.write(WITHHELD, leaving),
+            )
+        run.note(facts_after=position.facts - found["leaving"])
+    shown = "old_locality_id", "locality_id AS new_locality_id", "action", "amount"
+    return Restated(run, moves.selectExpr("aid_id", "beneficiary_id", *shown))
 
 
 def _misplaced_facts(mart: Store, registry: Registry) -> DataFrame:
-    facts = facts_with_natural_keys(mart).withColumnRenamed("locality_id", "old_locality_id")
     homes = registry.people.select("beneficiary_id", "locality_id")
-    facts = lookup(facts, homes, "beneficiary_id", "inner", spread_by="aid_id")
+    members = mart.read(PEOPLE.only("beneficiary_id")).join(homes, "beneficiary_id")
+    stored = mart.read(FACTS)
+    facts = PLACE.describe(mart, stored, "locality_id")
+    facts = facts.withColumnRenamed("locality_id", "old_locality_id")
+    hot = HotKeys(stored, "person_sk")
+    facts = lookup(facts, members, "person_sk", "inner", spread_by="aid_id", hot=hot)
     facts = lookup(
         facts.where("NOT locality_id <=> old_locality_id"),
         registry.localities.select("locality_id", "in_scope"),
@@ -106,27 +125,36 @@ def repair_duplicate_members(
 
     Returns each retired key with the facts and the money that moved to the key kept.
     """
-    copy, dimensions = copy_of_mart(spark, mart, target), (PERSON, PLACE)
-    retired = run_together(
-        spark, *(partial(_retired_keys, copy, dimension) for dimension in dimensions)
-    )
+    return collapse_duplicate_members(copy_of_mart(spark, mart, target))
 
-    facts = affected = copy.read(FACTS)
-    for dimension, keys in zip(dimensions, retired):
-        key = dimension.surrogate_key
-        kept = keys.selectExpr(key, f"kept_sk AS kept_{key}")
-        affected = lookup(affected, kept, key, spread_by="aid_id", hot=HotKeys(facts, key))
-    affected = materialize(affected.where("coalesce(kept_person_sk, kept_place_sk) IS NOT NULL"))
-    repointed = affected.withColumns(
-        {key: F.coalesce(f"kept_{key}", key) for key in ("person_sk", "place_sk")}
+
+def collapse_duplicate_members(mart: Store) -> DataFrame:
+    """`repair_duplicate_members` in place, for the visit facts too if there are any."""
+    spark, dimensions = mart.spark, (PERSON, PLACE)
+    retired = run_together(
+        spark, *(partial(_retired_keys, mart, dimension) for dimension in dimensions)
     )
 
-    with audited(copy, Run("repair members")) as transaction:
+    def repointed(table: Table) -> Changes:
+        facts = affected = mart.read(table)
+        for dimension, keys in zip(dimensions, retired):
+            key = dimension.surrogate_key
+            kept = keys.selectExpr(key, f"kept_sk AS kept_{key}")
+            affected = lookup(affected, kept, key, spread_by=table.key[0], hot=HotKeys(facts, key))
+        affected = materialize(affected.where("coalesce(kept_person_sk, kept_place_sk) IS NOT NULL"))
+        kept = {key: F.coalesce(f"kept_{key}", key) for key in ("person_sk", "place_sk")}
+        return Changes(affected.withColumns(kept), affected)
+
+    changes = repointed(FACTS)
+    with audited(mart, Run("repair members")) as transaction:
         run_together(
             spark,
-            partial(transaction.write, FACTS, repointed, affected),
+            partial(write_facts, mart, transaction, changes),
             *(partial(transaction.remove, d.table, keys) for d, keys in zip(dimensions, retired)),
         )
+        if mart.has(VISIT_FACTS):
+            transaction.write(VISIT_FACTS, *repointed(VISIT_FACTS))
+    affected = changes.outdated
     reports = (_moved(affected, dimension, keys) for dimension, keys in zip(dimensions, retired))
     return reduce(DataFrame.unionByName, reports)
 

@@ -7,17 +7,19 @@ from almoner.concurrency import run_together
 from almoner.functions.numbers import exact_total
 from almoner.functions.parsing import parse_amount
 from almoner.jobs.targets import copy_of_mart
-from almoner.operators.cleaning import stamp
-from almoner.operators.joins import join_groups
-from almoner.operators.merge import fact_changes
-from almoner.operators.versions import latest
+from almoner.operators.cleaning import UNKNOWN, stamp
+from almoner.operators.joins import join_groups, lookup
+from almoner.operators.keys import key_map
+from almoner.operators.merge import Changes, fact_changes
+from almoner.operators.skew import HotKeys
+from almoner.operators.versions import first_per_key, latest
 from almoner.plans.audit import Run, audited
 from almoner.plans.registry import PERSON_ATTRIBUTES, current_beneficiaries
-from almoner.plans.star import PERSON
+from almoner.plans.star import PERSON, PLACE, UnknownMember, write_facts
 from almoner.schema import Table
 from almoner.scratch import materialize
 from almoner.sources import Store, Transaction, open_store
-from almoner.tables import AID_RECORDS, DATE, FACTS, LONG, PEOPLE, TOTAL
+from almoner.tables import AID_RECORDS, DATE, FACTS, LONG, PEOPLE, PLACES, TOTAL
 
 MONTHLY_SUMMARY = Table(
     "monthly_summary",
@@ -61,12 +63,24 @@ def upsert_fact(
     """Merge each record's revision, date and amount into the facts; return them with each action.
 
     A stale revision is ignored, and one whose amount is invalid retracts the fact. A fact's other
-    columns stay as they are, and are null in a new one.
+    columns stay as they are. A new one gets the keys of its beneficiary's member and of that
+    member's locality, or else of the unknown members, and an unknown type of aid.
     """
     copy = copy_of_mart(spark, mart or source, target)
-    changes = materialize(_corrections(open_store(spark, source), copy))
+    changes, nobody, nowhere = run_together(
+        spark,
+        lambda: materialize(_corrections(open_store(spark, source), copy)),
+        lambda: PERSON.unknown_member(copy),
+        lambda: PLACE.unknown_member(copy),
+    )
     with audited(copy, Run("merge facts", batch_id)) as transaction:
-        _write_corrections(transaction, changes, batch_id)
+        for dimension, unknown in ((PERSON, nobody), (PLACE, nowhere)):
+            if not unknown.is_stored:
+                transaction.log(dimension.table, {dimension.surrogate_key: unknown.key})
+        corrected = _corrected(changes, batch_id)
+        new = stamp(_new_facts(copy, changes, nobody, nowhere), batch_id)
+        facts = corrected.rows.unionByName(new, allowMissingColumns=True)
+        write_facts(copy, transaction, corrected._replace(rows=facts))
     facts = copy.read(FACTS.only("revision", "granted_on", "amount", "batch_id"))
     facts = facts.join(changes.select("aid_id", "action"), "aid_id", "left")
     return facts.fillna({"action": "unchanged"})
@@ -109,21 +123,40 @@ def correct_facts_and_summary(source: Store, mart: Store) -> None:
     with audited(mart, run) as transaction:
         run_together(
             mart.spark,
-            lambda: _write_corrections(transaction, changes, run.batch_id),
+            lambda: write_facts(mart, transaction, _corrected(changes, run.batch_id)),
             lambda: transaction.overwrite(MONTHLY_SUMMARY, summary),
         )
 
 
 def _corrections(source: Store, mart: Store) -> DataFrame:
-    records = latest(source.read(AID_RECORDS.only("granted_on", "amount")), "aid_id")
-    records = records.withColumn("amount", parse_amount("amount"))
+    columns = AID_RECORDS.only("beneficiary_id", "granted_on", "amount")
+    records = latest(source.read(columns), "aid_id").withColumn("amount", parse_amount("amount"))
     return fact_changes(mart.read(FACTS), records, "aid_id", "revision", "amount IS NOT NULL")
 
 
-def _write_corrections(transaction: Transaction, changes: DataFrame, batch_id: str) -> None:
-    kept = stamp(changes.where("action <> 'removed'"), batch_id)
-    columns = (name if name in kept.columns else f"old.{name}" for name in FACTS.columns)
-    transaction.write(FACTS, kept.selectExpr(*columns), changes.where("action <> 'inserted'"))
+def _corrected(changes: DataFrame, batch_id: str) -> Changes:
+    updated = stamp(changes.where("action = 'updated'"), batch_id)
+    columns = (name if name in updated.columns else f"old.{name}" for name in FACTS.columns)
+    return Changes(updated.selectExpr(*columns), changes.where("action <> 'inserted'"))
+
+
+def _new_facts(
+    mart: Store, changes: DataFrame, nobody: UnknownMember, nowhere: UnknownMember
+) -> DataFrame:
+    members = mart.read(PEOPLE.only("beneficiary_id", "locality_id"))
+    members = first_per_key(members, ["beneficiary_id"], "person_sk")
+    places = key_map(mart.read(PLACES.only("locality_id")), "locality_id", "place_sk")
+    new = lookup(changes.where("action = 'inserted'"), members, "beneficiary_id", spread_by="aid_id")
+    hot = HotKeys(members, "locality_id")
+    return lookup(new, places, "locality_id", spread_by="aid_id", hot=hot).selectExpr(
+        "aid_id",
+        "revision",
+        f"coalesce(person_sk, {nobody.key}L) AS person_sk",
+        f"coalesce(place_sk, {nowhere.key}L) AS place_sk",
+        "granted_on",
+        f"'{UNKNOWN}' AS aid_type",
+        "amount",
+    )
 
 
 def _summarise(entries: DataFrame) -> DataFrame:

@@ -14,19 +14,19 @@ from almoner.operators.skew import HotKeys
 from almoner.plans.audit import read_cursor, successful_batches
 from almoner.plans.extract import CURSOR, extract
 from almoner.plans.policy import DEFAULT_POLICY, Policy
-from almoner.plans.registry import Registry
-from almoner.plans.star import PERSON, PLACE, facts_with_natural_keys
+from almoner.plans.registry import Registry, applied_fixes
+from almoner.plans.star import PERSON, PLACE
 from almoner.plans.transform import ACCEPTED, route
 from almoner.scratch import materialize_and_measure
-from almoner.sources import Span, open_store
+from almoner.sources import Span, Store, open_store
 from almoner.tables import FACTS
 
 logger = logging.getLogger(__name__)
 
 # Each check with the condition under which a fact fails it.
 FACT_FAULTS = {
-    "dangling_person": "beneficiary_id IS NULL",
-    "dangling_place": "locality_id IS NULL",
+    "dangling_person": "has_person_sk IS NULL",
+    "dangling_place": "has_place_sk IS NULL",
     "bad_amount": "amount IS NULL OR amount < 0",
     "bad_index": "vulnerability NOT BETWEEN 0 AND 1",
     "outside_province": "locality_id IS NOT NULL AND in_scope IS NOT TRUE",
@@ -52,9 +52,13 @@ def check_mart_consistency(
     star = open_store(spark, mart or source)
     scope = Registry(open_store(spark, source), policy).localities.select("locality_id", "in_scope")
     logged = successful_batches(star).selectExpr("batch_id", "true AS is_logged")
-    hot = HotKeys(star.read(FACTS.only("batch_id")), "batch_id")
-    facts = lookup(facts_with_natural_keys(star), scope, "locality_id", spread_by="aid_id")
-    facts = lookup(facts, logged, "batch_id", spread_by="aid_id", hot=hot)
+    facts = stored = star.read(FACTS)
+    for dimension in (PERSON, PLACE):
+        key, members = dimension.surrogate_key, dimension.table.only(dimension.natural_key)
+        listed = star.read(members).selectExpr("*", f"true AS has_{key}")
+        facts = lookup(facts, listed, key, spread_by="aid_id", hot=HotKeys(stored, key))
+    facts = lookup(facts, scope, "locality_id", spread_by="aid_id")
+    facts = lookup(facts, logged, "batch_id", spread_by="aid_id", hot=HotKeys(stored, "batch_id"))
 
     findings = (
         F.struct(
@@ -65,9 +69,9 @@ def check_mart_consistency(
         for name, fault in FACT_FAULTS.items()
     )
     repeats = (
-        star.read(dimension.table.only(dimension.natural_key)).selectExpr(
-            f"'{name}'", f"count(*) - count(DISTINCT {dimension.natural_key})", "NULL"
-        )
+        star.read(dimension.table.only(dimension.natural_key))
+        .dropna()
+        .selectExpr(f"'{name}'", f"count(*) - count(DISTINCT {dimension.natural_key})", "NULL")
         for name, dimension in (("repeated_people", PERSON), ("repeated_places", PLACE))
     )
     return reduce(DataFrame.union, repeats, facts.select(F.inline(F.array(*findings))))
@@ -96,14 +100,18 @@ def reconciliation_totals(
 
 
 def _compare(spark: SparkSession, source: str, mart: str | None, policy: Policy) -> DataFrame:
-    store, star = open_store(spark, source), open_store(spark, mart or source)
-    cursor = read_cursor(star)
+    return compare_with_source(open_store(spark, source), open_store(spark, mart or source), policy)
+
+
+def compare_with_source(store: Store, star: Store, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Each record up to the mart's cursor beside its fact; ``finding`` is null if they agree."""
+    registry, cursor = Registry(store, policy, fixes=applied_fixes(star)), read_cursor(star)
     extracted = extract(store, Span(CURSOR, until=cursor, nulls=True))
     if cursor is None:
         extracted = extracted.where(f"{CURSOR} IS NULL")
     facts = star.read(FACTS.only("revision", "amount"))
     facts = facts.toDF("aid_id", "mart_revision", "mart_amount")
-    compared = route(extracted, Registry(store, policy)).join(facts, "aid_id", "left")
+    compared = route(extracted, registry).join(facts, "aid_id", "left")
     return compared.selectExpr(
         "aid_id",
         f"{_FINDING} AS finding",

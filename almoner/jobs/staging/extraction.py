@@ -58,7 +58,7 @@ def extract_paged(
     """Read all records under a throttle, and account for them by range of ids.
 
     The manifest's row counts add up to the table's, which shows that each row was read once. A
-    database is fetched by key ranges of bounded size. A folder is read by file splits instead,
+    database is fetched by key ranges of bounded size. A folder is read by splits of that size,
     because a key range would mean scanning the same files again for each page.
     """
     rows = open_store(spark, source, throttle).read(AID_RECORDS.only(CURSOR))

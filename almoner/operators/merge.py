@@ -1,14 +1,47 @@
 """Working out what an upsert has to change. Applying the same rows twice changes nothing."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from almoner.operators.keys import fill_keys, last_key
 from almoner.operators.versions import first_per_key
+from almoner.scratch import materialize_and_measure
 from almoner.sizes import fits_broadcast
 
 
+class Changes(NamedTuple):
+    """The rows to add to a table, and the keys of those to take out of it, if there are any."""
+
+    rows: DataFrame
+    outdated: DataFrame | None
+
+
+def differences(
+    stored: DataFrame, rows: DataFrame, judged: DataFrame, key: str, forced: str = "false"
+) -> Changes | None:
+    """What it takes for `stored` to hold just `rows` for the keys of `judged`; None if nothing.
+
+    A stored row that differs in nothing but its ``batch_id`` stays, unless its row of `judged`
+    meets the SQL condition `forced`.
+    """
+    values = f"struct({', '.join(name for name in stored.columns if name != 'batch_id')})"
+    changed, found = materialize_and_measure(
+        judged.selectExpr(key, f"{forced} AS forced")
+        .join(rows.selectExpr(key, f"{values} AS new", "batch_id"), key, "left")
+        .join(stored.selectExpr(key, f"{values} AS old"), key, "left")
+        .where("NOT new <=> old OR (forced AND new IS NOT NULL)")
+        .selectExpr(key, "new", "batch_id", "old IS NOT NULL AS is_stored"),
+        changes="count(*)",
+        outdated="count_if(is_stored)",
+    )
+    if not found["changes"]:
+        return None
+    outdated = changed.where("is_stored") if found["outdated"] else None
+    return Changes(changed.where("new IS NOT NULL").select("new.*", "batch_id"), outdated)
+
+
 def match_members(
     dimension: DataFrame,
     incoming: DataFrame,
@@ -52,7 +85,8 @@ def fact_changes(
     meets the SQL condition `valid` is ``inserted``, or ``updated`` if a value differs, and any
     other row has its fact ``removed``.
     """
-    same = " AND ".join(f"{name} <=> old.{name}" for name in incoming.columns if name != key)
+    compared = (name for name in incoming.columns if name != key and name in facts.columns)
+    same = " AND ".join(f"{name} <=> old.{name}" for name in compared)
     action = f"""CASE WHEN old.{version} > {version} THEN NULL
                       WHEN ({valid}) IS NOT TRUE THEN if(old IS NULL, NULL, 'removed')
                       WHEN old IS NULL THEN 'inserted'

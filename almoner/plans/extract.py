@@ -4,11 +4,12 @@ from dataclasses import replace
 from datetime import datetime, time, timedelta
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almoner.functions.parsing import parse_money
 from almoner.schema import Table
+from almoner.scratch import materialize_and_measure
 from almoner.sizes import broadcast_limit
 from almoner.sources import Span, Store
 from almoner.tables import AID_RECORDS, MONEY
@@ -18,6 +19,7 @@ RECORDS = AID_RECORDS.without("note")
 # The text of the amount travels beside its value, because curators need to see what was typed.
 EXTRACTED = Table("extracted records", {**RECORDS.types, "exact_amount": MONEY}, RECORDS.key)
 _BYTES_PER_KEY = 8
+_EXTENT = {"rows": "count(*)", "first_id": "min(aid_id)", "last_id": "max(aid_id)"}
 
 
 def next_window(
@@ -62,26 +64,33 @@ class Extent:
     """How many rows a batch has and which keys, so that a small one shuffles no large table."""
 
     def __init__(self, batch: DataFrame):
-        self._batch = batch
+        self.batch = batch
+
+    @classmethod
+    def stored(cls, batch: DataFrame) -> "Extent":
+        """Store the batch and measure it on the way, so that its source is read just once."""
+        rows, measured = materialize_and_measure(batch, **_EXTENT)
+        extent = cls(rows)
+        extent._measured = measured
+        return extent
 
     @cached_property
-    def _measured(self) -> Row:
-        return self._batch.selectExpr("count(*) AS rows", "min(aid_id)", "max(aid_id)").first()
+    def _measured(self) -> dict[str, int | None]:
+        return dict(zip(_EXTENT, self.batch.selectExpr(*_EXTENT.values()).first()))
 
     @property
     def rows(self) -> int:
-        return self._measured.rows
+        return self._measured["rows"]
 
     def narrow(self, table: DataFrame, key: str) -> DataFrame:
         """If the batch is counted as small, filter `table` where it lies to the batch's `key`s."""
         if self.rows * _BYTES_PER_KEY > broadcast_limit(table.sparkSession):
             return table
-        return table.join(F.broadcast(self._batch.select(key)), key, "semi")
+        return table.join(F.broadcast(self.batch.select(key)), key, "semi")
 
     def stored_in(self, mart: Store, table: Table) -> DataFrame:
         """The table's rows for the batch's records, among as few others as is cheap."""
-        if mart.is_small(table):
-            return mart.read(table)
-        _, first_id, last_id = self._measured
-        stored = mart.read(table, Span.between("aid_id", first_id or 0, last_id or 0))
-        return self.narrow(stored, "aid_id")
+        if mart.fetches_rows or mart.is_small(table):
+            return mart.read_for(table, self.batch.select("aid_id"))
+        ids = Span.between("aid_id", self._measured["first_id"] or 0, self._measured["last_id"] or 0)
+        return self.narrow(mart.read(table, ids), "aid_id")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from almoner.functions.text import clean, match_key
 from almoner.operators.cleaning import homologate
+from almoner.operators.joins import lookup
 from almoner.operators.skew import HotKeys
 from almoner.operators.versions import latest
 from almoner.plans.extract import Extent
@@ -16,7 +17,7 @@ from almoner.plans.policy import DEFAULT_POLICY, Policy
 from almoner.scratch import materialize
 from almoner.sizes import fits_broadcast
 from almoner.sources import Store
-from almoner.tables import BENEFICIARIES, CODE_MAP, LOCALITIES
+from almoner.tables import APPLIED_FIXES, BENEFICIARIES, CODE_MAP, LOCALITIES
 
 PERSON_ATTRIBUTES = ("full_name", "sex", "birth_date", "locality_id")
 PLACE_ATTRIBUTES = ("locality", "department")
@@ -51,23 +52,53 @@ def with_standard_codes(records: DataFrame, source: Store, raw: DataFrame) -> Da
     return records
 
 
+def applied_fixes(mart: Store) -> DataFrame | None:
+    """The curators' decisions that the mart goes by, if it has taken any."""
+    return mart.read(APPLIED_FIXES) if mart.has(APPLIED_FIXES) else None
+
+
 class Registry:
     """The source's lookup tables in the form that routing needs. Each is read on first use.
 
     A registry that serves just one `batch` may leave out the people whom that doesn't mention.
+    A beneficiary whose locality is missing, unlisted or of no province takes that of its row in
+    `fixes`. So the source wins again as soon as it is repaired.
     """
 
-    def __init__(self, source: Store, policy: Policy = DEFAULT_POLICY, batch: Extent | None = None):
+    def __init__(
+        self,
+        source: Store,
+        policy: Policy = DEFAULT_POLICY,
+        batch: Extent | None = None,
+        fixes: DataFrame | None = None,
+    ):
         self._source = source
         self._policy = policy
         self._batch = batch
+        self._fixes = fixes
 
     @cached_property
     def people(self) -> DataFrame:
-        registrations = self._source.read(REGISTRATIONS)
-        if self._batch and not fits_broadcast(registrations):
-            registrations = self._batch.narrow(registrations, "beneficiary_id")
-        return current_people(registrations, self._policy)
+        """One row per beneficiary. ``is_fixed`` tells that its locality is a curator's."""
+        if self._batch:
+            mentioned = self._batch.batch.select("beneficiary_id")
+            registrations = self._source.read_for(REGISTRATIONS, mentioned)
+            if not fits_broadcast(registrations):
+                registrations = self._batch.narrow(registrations, "beneficiary_id")
+        else:
+            registrations = self._source.read(REGISTRATIONS)
+        people = current_people(registrations, self._policy)
+        if self._fixes is None:
+            return people.withColumn("is_fixed", F.lit(False))
+        scope = self.localities.select("locality_id", "in_scope")
+        fixes = self._fixes.selectExpr("beneficiary_id", "fix_id", "locality_id AS chosen_id")
+        return (
+            lookup(people, scope, "locality_id", spread_by="beneficiary_id")
+            .join(fixes, "beneficiary_id", "left")
+            .withColumn("is_fixed", F.expr("in_scope IS NULL AND fix_id IS NOT NULL"))
+            .withColumn("locality_id", F.expr("if(is_fixed, chosen_id, locality_id)"))
+            .select(*people.columns, "is_fixed")
+        )
 
     @cached_property
     def localities(self) -> DataFrame:
@@ -81,13 +112,7 @@ class Registry:
 
     def pinned(self) -> Registry:
         """A copy that is read now and stays as it is, for a series of batches to share."""
-        return self._with_people(materialize(self.people))
-
-    def relocated(self, homes: DataFrame) -> Registry:
-        """A copy with just the beneficiaries of `homes`, living in its ``locality_id``."""
-        return self._with_people(self.people.drop("locality_id").join(homes, "beneficiary_id"))
-
-    def _with_people(self, people: DataFrame) -> Registry:
         copy = Registry(self._source, self._policy)
-        copy.people, copy.localities, copy.aid_types = people, self.localities, self.aid_types
+        copy.people = materialize(self.people)
+        copy.localities, copy.aid_types = self.localities, self.aid_types
         return copy

@@ -6,14 +6,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from almoner.functions.dates import date_key
+from almoner.operators.dimensions import calendar
 from almoner.operators.joins import lookup
-from almoner.operators.merge import match_members
+from almoner.operators.keys import UNKNOWN_MEMBER
+from almoner.operators.merge import Changes, match_members
 from almoner.operators.skew import HotKeys
 from almoner.plans.registry import PERSON_ATTRIBUTES, PLACE_ATTRIBUTES
 from almoner.schema import Table
-from almoner.scratch import materialize_and_measure
-from almoner.sources import Store, Transaction
-from almoner.tables import FACTS, PEOPLE, PLACES
+from almoner.scratch import materialize, materialize_and_measure
+from almoner.sources import Span, Store, Transaction
+from almoner.tables import DATED_FACTS, DATES, FACTS, PEOPLE, PLACES
 
 
 @dataclass(frozen=True)
@@ -25,6 +28,14 @@ class Upserted:
     matched: int
 
 
+@dataclass(frozen=True)
+class UnknownMember:
+    """The member without a natural key, which takes the facts that belong to no other."""
+
+    key: int
+    is_stored: bool
+
+
 @dataclass(frozen=True)
 class Dimension:
     """A dimension whose members are overwritten in place and keep their keys for good."""
@@ -38,12 +49,41 @@ class Dimension:
     def surrogate_key(self) -> str:
         return self.table.key[0]
 
+    def unknown_member(self, mart: Store) -> UnknownMember:
+        """Its key is -1, or one below all others if an inherited member holds that."""
+        key = self.surrogate_key
+        stored, is_taken, lowest = (
+            mart.read(self.table.only(self.natural_key))
+            .selectExpr(
+                f"min({key}) FILTER (WHERE {self.natural_key} IS NULL)",
+                f"bool_or({key} = {UNKNOWN_MEMBER})",
+                f"min({key})",
+            )
+            .first()
+        )
+        if stored is not None:
+            return UnknownMember(stored, is_stored=True)
+        return UnknownMember(lowest - 1 if is_taken else UNKNOWN_MEMBER, is_stored=False)
+
     def upsert(
-        self, mart: Store, transaction: Transaction, incoming: DataFrame, key_floor: int = 0
+        self,
+        mart: Store,
+        transaction: Transaction,
+        incoming: DataFrame,
+        key_floor: int = 0,
+        *,
+        overwrite: bool = True,
+        unknown: UnknownMember | None = None,
     ) -> Upserted:
-        """Stage the new and changed members. All come back with their key and ``action``."""
+        """Stage the new members, the changed ones if they may `overwrite`, and any `unknown` one.
+
+        All incoming members come back with their key and ``action``.
+        """
+        stored = self.table.only(self.natural_key, *self.attributes)
+        if mart.fetches_rows and mart.has(stored):
+            key_floor = max(key_floor, mart.greatest(stored, Span(self.surrogate_key)) or 0)
         matched = match_members(
-            mart.read(self.table.only(self.natural_key, *self.attributes)),
+            mart.read_for(stored, incoming.select(self.natural_key)),
             incoming,
             self.natural_key,
             self.surrogate_key,
@@ -52,14 +92,17 @@ class Dimension:
             key_floor=key_floor,
         )
         members, found = materialize_and_measure(
-            matched,
+            matched if overwrite else matched.replace("updated", "unchanged", "action"),
             members="count(*)",
             inserted="count_if(action = 'inserted')",
             updated="count_if(action = 'updated')",
         )
-        if found["inserted"] or found["updated"]:
+        staged = members.where("action <> 'unchanged'")
+        if adds_unknown := unknown and not unknown.is_stored:
+            staged = _with_unknown(staged, f"{unknown.key}L AS {self.surrogate_key}")
+        if found["inserted"] or found["updated"] or adds_unknown:
             outdated = members.where("action = 'updated'") if found["updated"] else None
-            transaction.write(self.table, members.where("action <> 'unchanged'"), outdated)
+            transaction.write(self.table, staged, outdated)
         return Upserted(members, found["inserted"], found["members"] - found["inserted"])
 
     def describe(
@@ -92,6 +135,60 @@ NATURAL_FACT_COLUMNS = (
 )
 
 
+def with_surrogate_keys(
+    facts: DataFrame, members: Sequence[Upserted], spread_by: str, probe: DataFrame
+) -> DataFrame:
+    """Add the keys of the upserted people and places. Hot ones are looked for in `probe`."""
+    for dimension, upserted in zip((PERSON, PLACE), members):
+        key = dimension.natural_key
+        keys = upserted.rows.selectExpr(key, dimension.surrogate_key)
+        facts = lookup(facts, keys, key, spread_by=spread_by, hot=HotKeys(probe, key))
+    return facts
+
+
+def write_facts(mart: Store, transaction: Transaction, changes: Changes) -> None:
+    """Stage changes to the facts. In a complete star they get date keys, and the calendar grows."""
+    if not mart.has(DATES):
+        transaction.write(FACTS, *changes)
+        return
+    facts, stored = materialize(_dated(changes.rows)), mart.read(DATES)
+    days = calendar(facts.select("granted_on").union(stored.select("calendar_date")), "granted_on")
+    transaction.write(DATES, days.join(stored, "date_sk", "anti"))
+    transaction.write(DATED_FACTS, facts, changes.outdated)
+
+
+def complete_star(
+    mart: Store, transaction: Transaction, changes: Changes | None, unknown: Sequence[UnknownMember]
+) -> None:
+    """Stage all facts, changes included, with three keys that each join one member.
+
+    A key that is null or dangling gives way to the `unknown` person or place. This rewrites the
+    fact table, once: from then on `write_facts` keeps the star complete.
+    """
+    stored = facts = mart.read(FACTS)
+    if changes and changes.outdated is not None:
+        facts = facts.join(changes.outdated.select("aid_id"), "aid_id", "anti")
+    for dimension, member in zip((PERSON, PLACE), unknown):
+        key, natural_key = dimension.surrogate_key, dimension.natural_key
+        facts = dimension.describe(mart, facts, natural_key, hot=HotKeys(stored, key))
+        facts = facts.withColumn(key, F.expr(f"if({natural_key} IS NULL, {member.key}L, {key})"))
+    facts = _dated(facts)
+    facts = materialize(facts.union(_dated(changes.rows)) if changes else facts)
+    days = _with_unknown(calendar(facts, "granted_on"), f"{UNKNOWN_MEMBER} AS date_sk")
+    transaction.overwrite(DATES, days)
+    transaction.overwrite(DATED_FACTS, facts)
+
+
+def _dated(facts: DataFrame) -> DataFrame:
+    date_sk = F.coalesce(date_key("granted_on"), F.lit(UNKNOWN_MEMBER))
+    return DATED_FACTS.conform(facts.withColumn("date_sk", date_sk))
+
+
+def _with_unknown(members: DataFrame, key: str) -> DataFrame:
+    unknown = members.sparkSession.range(0, 1, numPartitions=1).selectExpr(key)
+    return members.unionByName(unknown, allowMissingColumns=True)
+
+
 def facts_with_natural_keys(mart: Store) -> DataFrame:
     """Every fact with its ``beneficiary_id`` and ``locality_id``, null where a key dangles."""
     facts = mart.read(FACTS)

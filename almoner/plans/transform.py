@@ -18,13 +18,13 @@ from almoner.tables import CURATION, INDEX, PEOPLE, TEXT
 
 # A record's outcome is the first of these rules that it breaks, or else "accepted". The province
 # is tested after the references: an orphan has no province, and must reach curation, not vanish.
-ROUTING_RULES = {
+PLACING_RULES = {
     "orphan_beneficiary": "is_listed",
     "missing_locality": "locality_id IS NOT NULL",
     "orphan_locality": "in_scope IS NOT NULL",
     "out_of_scope": "in_scope",
-    "invalid_amount": "exact_amount IS NOT NULL",
 }
+ROUTING_RULES = {**PLACING_RULES, "invalid_amount": "exact_amount IS NOT NULL"}
 ACCEPTED = "outcome = 'accepted'"
 OUT_OF_SCOPE = "outcome = 'out_of_scope'"
 CURATED = "outcome NOT IN ('accepted', 'out_of_scope')"
@@ -41,7 +41,7 @@ TRANSFORMED = Table(
     key=("aid_id",),
 )
 # Raw values that only a curator will look at. They are blanked in all other records.
-_FOR_CURATORS = ("aid_label", "channel", "amount", "updated_at", "arrived_at")
+_FOR_CURATORS = ("aid_label", "channel", "amount", "arrived_at")
 
 
 def control_totals(counted: str = "true") -> dict[str, str]:
@@ -69,25 +69,22 @@ def route(
 
     They also gain their beneficiary's locality and `carry` columns, and that locality's names.
     """
-    people = registry.people.selectExpr("beneficiary_id", "locality_id", *carry, "true is_listed")
-    records = lookup(
-        current_records(extracted, per),
-        people,
-        "beneficiary_id",
-        spread_by="aid_id",
-        hot=HotKeys(extracted, "beneficiary_id"),
-    )
-    records = lookup(
-        records,
-        registry.localities,
-        "locality_id",
-        spread_by="aid_id",
-        hot=HotKeys(people, "locality_id"),
-    )
+    hot = HotKeys(extracted, "beneficiary_id")
+    records = locate(current_records(extracted, per), registry, carry, "aid_id", hot)
     outcome = first_broken_rule(ROUTING_RULES, otherwise="accepted")
     return records.withColumn("outcome", outcome).drop("is_listed")
 
 
+def locate(
+    rows: DataFrame, registry: Registry, carry: Sequence[str], key: str, hot: HotKeys | None = None
+) -> DataFrame:
+    """Add all that the `PLACING_RULES` ask about each row's beneficiary, and its `carry` columns."""
+    people = registry.people.selectExpr("beneficiary_id", "locality_id", *carry, "true is_listed")
+    rows = lookup(rows, people, "beneficiary_id", spread_by=key, hot=hot)
+    crowded = HotKeys(people, "locality_id")
+    return lookup(rows, registry.localities, "locality_id", spread_by=key, hot=crowded)
+
+
 def transform(extracted: DataFrame, registry: Registry, per: Sequence[str] = ()) -> DataFrame:
     """Route the records, and add all that the loader needs to make facts and members of them."""
     EXTRACTED.check(extracted.schema)
