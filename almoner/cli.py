@@ -12,11 +12,15 @@ from dataclasses import asdict
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from almoner import streaming
 from almoner.errors import SchemaError
 from almoner.jobs.catalogue import FAMILIES, JOBS
+from almoner.jobs.curation.release import release_and_load
+from almoner.jobs.loads.deletions import retract_deleted
+from almoner.jobs.loads.visits import load_visits
+from almoner.jobs.modelling.repairs import collapse_duplicate_members, restate_moves
 from almoner.plans import Backoff, Coordinator, Policy
 from almoner.plans.audit import Run
 from almoner.plans.extract import RECORDS, quarterly_cuts
@@ -61,6 +65,16 @@ def _parser() -> argparse.ArgumentParser:
     loading.add_argument("source", metavar="SOURCE")
     loading.add_argument("mart", metavar="MART")
     loading.add_argument("--connections", type=int, help="most reads of the source at a time")
+    loading.add_argument("--page-rows", type=int, help="most rows that one such read takes")
+    for side in ("source", "mart"):
+        loading.add_argument(
+            f"--{side}-option",
+            type=_setting,
+            action="append",
+            default=[],
+            metavar="KEY=VALUE",
+            help=f"an option of Spark's JDBC source for the {side}",
+        )
     loading.add_argument("--attempts", type=int, default=Backoff.attempts, help="tries per batch")
 
     parser = argparse.ArgumentParser(prog="almoner", description=__doc__)
@@ -75,6 +89,8 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--until", type=_local_time, help="the last change time to take")
     load.add_argument("--lookback-hours", type=float, default=0, help="reread behind the cursor")
     load.add_argument("--batch-id", help="a batch id that has succeeded is not run again")
+    load.add_argument("--reload", action="store_true", help="read the whole history again")
+    load.add_argument("--complete", action="store_true", help="add dates and unknown members")
     command("backfill", _backfill, loading)
     command("replay", _replay, loading).add_argument("--batch-id", help="replay only this batch")
     stream = command("stream", _stream, loading)
@@ -82,6 +98,12 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--progress", required=True, help="shared folder for the stream's progress")
     stream.add_argument("--every", help="such as '1 minute'; without it, catch up and stop")
 
+    command("release", _release, loading)
+    command("load-visits", _load_visits, loading)
+    command("retract-deleted", _retract_deleted, loading)
+    command("restate", _restate, loading)
+    command("repair-members", _repair_members, loading)
+
     compact = command("compact", _compact, session)
     compact.add_argument("mart", metavar="MART", help="a folder")
 
@@ -109,16 +131,19 @@ def _local_time(text: str) -> datetime:
 
 
 def _coordinator(spark: SparkSession, args: argparse.Namespace, **options) -> Coordinator:
-    throttle = None if args.connections is None else Throttle(args.connections)
-    backoff = Backoff(args.attempts)
-    source = backoff.retry(lambda _: open_store(spark, args.source, throttle))
-    mart = backoff.retry(lambda _: open_store(spark, args.mart))
+    limits = {name: vars(args)[name] for name in ("connections", "page_rows")}
+    limits = {name: limit for name, limit in limits.items() if limit is not None}
+    throttle, backoff = Throttle(**limits) if limits else None, Backoff(args.attempts)
+    source_options, mart_options = dict(args.source_option), dict(args.mart_option)
+    source = backoff.retry(lambda _: open_store(spark, args.source, throttle, source_options))
+    mart = backoff.retry(lambda _: open_store(spark, args.mart, options=mart_options))
     return Coordinator(source, mart, Policy(args.province), backoff, **options)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load what changed since the last successful run; the first run loads everything."""
-    coordinator = _coordinator(spark, args, lookback=timedelta(hours=args.lookback_hours))
+    options = {"reload": args.reload, "complete": args.complete}
+    coordinator = _coordinator(spark, args, lookback=timedelta(hours=args.lookback_hours), **options)
     _print_runs(filter(None, [coordinator.run_batch(args.until, args.batch_id)]))
 
 
@@ -141,12 +166,38 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     streaming.load_mart(records, setup.source, sink, setup.policy).awaitTermination()
 
 
+def _release(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take the curators' decisions into the mart, and load the records that they release."""
+    setup = _coordinator(spark, args)
+    _print_runs([release_and_load(setup.source, setup.mart, setup.policy)])
+
+
+def _load_visits(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring the fact table of home visits up to date."""
+    setup = _coordinator(spark, args)
+    _print_runs([load_visits(setup.source, setup.mart, setup.policy)])
+
+
+def _retract_deleted(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Retract the facts of records that were deleted from the source."""
+    setup = _coordinator(spark, args)
+    _print_counts(retract_deleted(setup.source, setup.mart), "finding")
+
+
+def _restate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Restate the facts of beneficiaries who have moved."""
+    setup = _coordinator(spark, args)
+    _print_counts(restate_moves(setup.source, setup.mart, setup.policy).moves, "action")
+
+
+def _repair_members(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Collapse the members that were loaded twice."""
+    _print_counts(collapse_duplicate_members(_coordinator(spark, args).mart), "table_name")
+
+
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge the small files of a mart, and report the space that old versions take up."""
-    mart = FolderStore(spark, args.mart)
-    mart.compact(MART_TABLES)
-    unused = "count(*) AS unused_files", "coalesce(sum(length), 0) AS unused_bytes"
-    print(json.dumps(mart.unused_files().selectExpr(*unused).first().asDict()))
+    """Write a mart's tables anew, to merge their small files."""
+    FolderStore(spark, args.mart).compact(MART_TABLES)
 
 
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -189,3 +240,7 @@ def _list_jobs() -> None:
 def _print_runs(runs: Iterable[Run]) -> None:
     for run in runs:
         print(json.dumps(asdict(run), default=str))
+
+
+def _print_counts(rows: DataFrame, kind: str) -> None:
+    print(json.dumps(dict(rows.groupBy(kind).count().collect()), sort_keys=True))

@@ -1,5 +1,6 @@
 """Helping curators to repair records, and releasing the repaired ones."""
 
+from almoner.jobs.curation.cycle import curated_load_cycle
 from almoner.jobs.curation.release import load_released_records, reprocess_curated_records
 from almoner.jobs.curation.worklists import (
     curation_backlog,
@@ -10,6 +11,7 @@ from almoner.jobs.curation.worklists import (
 )
 
 __all__ = [
+    "curated_load_cycle",
     "curation_backlog",
     "load_released_records",
     "reprocess_curated_records",

@@ -2,13 +2,16 @@
 
 from almoner.jobs.loads.batches import (
     backfill_in_batches,
+    complete_star_load,
     incremental_mart_load,
     initial_mart_load,
+    load_and_trace_records,
     load_between_databases,
     replay_batch,
     replay_failed_batches,
     run_batch,
 )
+from almoner.jobs.loads.deletions import detect_source_deletes
 from almoner.jobs.loads.drills import publish_atomic, restart_after_stop, retry_after_failure
 from almoner.jobs.loads.stages import (
     audit_run,
@@ -18,14 +21,18 @@ from almoner.jobs.loads.stages import (
     route_curation,
     transform_stage,
 )
+from almoner.jobs.loads.visits import visit_fact_load
 
 __all__ = [
     "audit_run",
     "backfill_in_batches",
     "bulk_load",
+    "complete_star_load",
+    "detect_source_deletes",
     "extract_stage",
     "incremental_mart_load",
     "initial_mart_load",
+    "load_and_trace_records",
     "load_between_databases",
     "load_stage",
     "publish_atomic",
@@ -36,4 +43,5 @@ __all__ = [
     "route_curation",
     "run_batch",
     "transform_stage",
+    "visit_fact_load",
 ]

@@ -11,11 +11,11 @@ from almoner.jobs.loads.batches import FIGURES
 from almoner.jobs.targets import copy_of_mart, open_target
 from almoner.operators.cleaning import stamp
 from almoner.operators.versions import without_copies
-from almoner.plans.audit import Run, audited, new_batch_id, read_cursor, read_position
+from almoner.plans.audit import Run, audited, read_cursor, read_position
 from almoner.plans.extract import EXTRACTED, Extent, extract, next_window
 from almoner.plans.load import Loader
 from almoner.plans.policy import DEFAULT_POLICY, Policy
-from almoner.plans.registry import PERSON_ATTRIBUTES, PLACE_ATTRIBUTES, Registry
+from almoner.plans.registry import PERSON_ATTRIBUTES, PLACE_ATTRIBUTES, Registry, applied_fixes
 from almoner.plans.transform import (
     ACCEPTED,
     OUT_OF_SCOPE,
@@ -28,7 +28,7 @@ from almoner.plans.transform import (
     transform,
 )
 from almoner.schema import Table
-from almoner.scratch import materialize, materialize_and_measure
+from almoner.scratch import materialize_and_measure
 from almoner.sources import Throttle, open_store
 from almoner.tables import AUDIT, CURATION, FACTS, INT, LONG, PEOPLE, PLACES
 
@@ -63,8 +63,7 @@ def extract_stage(
     """Read the revisions that changed since the last successful run, with exact money.
 
     ``amount_error`` marks text that is not money, and ``next_cursor`` is where the next run starts.
-    A database is read in pages of keys and a folder in file splits, so many at a time as the
-    `throttle` allows.
+    The source is read in pages of the `throttle`'s size, so many at a time as it allows.
     """
     records = open_store(spark, source, throttle)
     window = next_window(records, read_cursor(open_store(spark, mart or source)))
@@ -163,14 +162,13 @@ def load_stage(
     The second run inserts nothing and leaves the tables as they are, which makes retries safe.
     """
     records, copy = open_store(spark, source), copy_of_mart(spark, mart or source, target)
-    registry, batch_id, reports = Registry(records, policy), new_batch_id(), []
-    batch = materialize(stamp(transform(extract(records), registry).where(ACCEPTED), batch_id))
-    extent = Extent(batch)
+    registry, reports = Registry(records, policy, fixes=applied_fixes(copy)), []
+    extent = Extent.stored(transform(extract(records), registry).where(ACCEPTED))
     for run_no in (1, 2):
-        run = Run("load stage", batch_id, attempt=run_no)
+        run = Run("load stage")
         with audited(copy, run) as transaction:
-            loader = Loader(copy, transaction, read_position(copy), registry)
-            loaded = loader.load(batch, extent)
+            loader = Loader(copy, transaction, read_position(copy), registry, reread="true")
+            loaded = loader.load(stamp(extent.batch, run.batch_id), extent)
             run.note(**loaded.figures)
         for table, done in zip((FACTS, PEOPLE, PLACES), loaded.upserts):
             total = "sum(CAST(amount AS DECIMAL(38,4)))" if table is FACTS else "NULL"

@@ -7,6 +7,8 @@ from almoner.jobs.reports.coverage import (
     unserved_vulnerable_people,
 )
 from almoner.jobs.reports.estimates import approx_amount_quantiles, approx_people_reached
+from almoner.jobs.reports.ledger import correction_ledger
+from almoner.jobs.reports.outcomes import aid_between_visits
 from almoner.jobs.reports.spending import (
     aid_by_locality_year,
     monthly_spending_trend,
@@ -16,10 +18,12 @@ from almoner.jobs.reports.spending import (
 )
 
 __all__ = [
+    "aid_between_visits",
     "aid_by_locality_year",
     "approx_amount_quantiles",
     "approx_people_reached",
     "assistance_spells",
+    "correction_ledger",
     "monthly_spending_trend",
     "recipient_profile_cube",
     "rolling_coverage",
