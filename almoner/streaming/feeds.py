@@ -1,11 +1,15 @@
 """Reading a stream, and applying each of its increments to a mart exactly once."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from almoner.errors import SchemaError
+from almoner.files import parquet_schema
 from almoner.plans.audit import Position, Run, audited, read_position
 from almoner.plans.extract import Extent
 from almoner.plans.retry import Backoff
@@ -13,15 +17,30 @@ from almoner.schema import Table
 from almoner.scratch import scratch_scope
 from almoner.sources import Store, Transaction
 
+# Each row of a feed carries its file's path and the names of the columns that are null in it.
+ORIGIN = "_origin"
+
 
 def read_feed(
     spark: SparkSession, folder: str, table: Table, files_per_increment: int | None = None
 ) -> DataFrame:
-    """A stream of the Parquet files that arrive in or under `folder`, with the declared schema."""
+    """A stream of the Parquet files that arrive in or under `folder`, with the declared schema.
+
+    Spark reads a column that a file lacks as nulls, which would retract sound facts. So each row
+    also has its `ORIGIN`, by which a `Sink` refuses such a file.
+    """
     reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", "true")
     if files_per_increment:
         reader = reader.option("maxFilesPerTrigger", files_per_increment)
-    return reader.parquet(folder)
+    nulls = ", ".join(f"if({name} IS NULL, '{name}', NULL)" for name in table.columns)
+    origin = f"struct(_metadata.file_path AS path, concat_ws(' ', {nulls}) AS nulls) AS {ORIGIN}"
+    return reader.parquet(folder).selectExpr("*", origin)
+
+
+def declared(feed: DataFrame, table: Table) -> DataFrame:
+    """The columns of the feed that the table declares, and its `ORIGIN` if it has one."""
+    origin = {field.name: field.dataType for field in feed.schema if field.name == ORIGIN}
+    return replace(table, types={**table.types, **origin}).conform(feed)
 
 
 @dataclass(frozen=True)
@@ -64,7 +83,8 @@ class Sink:
                 if not position.succeeded:
                     run = Run(job, batch_id, position.attempts + 1, waited)
                     with audited(self.mart, run) as transaction:
-                        apply(Increment(rows, Extent(rows), run, transaction, position))
+                        checked = _from_sound_files(rows)
+                        apply(Increment(checked, Extent(checked), run, transaction, position))
 
         def on_increment(rows: DataFrame, number: int) -> None:
             stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
@@ -73,3 +93,26 @@ class Sink:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = feed.writeStream.foreachBatch(on_increment).trigger(**trigger)
         return writer.option("checkpointLocation", self.progress).start()
+
+
+def _from_sound_files(rows: DataFrame) -> DataFrame:
+    """The rows without their `ORIGIN`; `SchemaError` if one of their files lacks a column.
+
+    Only a file in which some column is null throughout needs its schema looked at. A column of
+    another type stops the scan itself.
+    """
+    if ORIGIN not in rows.columns:
+        return rows
+    always_null = """reduce(nulls, split(nulls[0], ' '),
+                            (so_far, more) -> array_intersect(so_far, split(more, ' ')))"""
+    suspects = (
+        rows.groupBy(f"{ORIGIN}.path")
+        .agg(F.expr(f"collect_set({ORIGIN}.nulls) AS nulls"))
+        .selectExpr("path", f"array_remove({always_null}, '') AS columns")
+        .where("size(columns) > 0")
+    )
+    for path, columns in suspects.toLocalIterator():
+        stored = {name.lower() for name in parquet_schema(rows.sparkSession, unquote(path)).names}
+        if missing := [name for name in columns if name not in stored]:
+            raise SchemaError(f"{path} lacks the declared columns {', '.join(missing)}")
+    return rows.drop(ORIGIN)

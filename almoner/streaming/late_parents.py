@@ -3,8 +3,10 @@
 Outcomes are decided by the times in the rows, never by the order in which the rows are delivered.
 """
 
+from collections.abc import Callable
 from dataclasses import replace
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -12,13 +14,13 @@ from pyspark.sql.streaming import StreamingQuery
 from almoner.concurrency import run_together
 from almoner.operators.joins import lookup
 from almoner.operators.skew import HotKeys
-from almoner.operators.versions import without_copies
+from almoner.operators.versions import first_per_key
 from almoner.plans.audit import Run, audited
 from almoner.plans.extract import RECORDS
 from almoner.schema import Table
-from almoner.scratch import materialize
+from almoner.scratch import materialize_and_measure
 from almoner.sources import Store
-from almoner.streaming.feeds import Increment, Sink
+from almoner.streaming.feeds import Increment, Sink, declared
 from almoner.tables import BENEFICIARIES, LONG, TEXT, TIME
 
 PATIENCE = timedelta(days=14)
@@ -37,46 +39,79 @@ _AS_EXPIRED = ("*", "'not_registered_in_time' AS reason")
 
 
 def hold_for_parents(
-    records: DataFrame, registry_changes: DataFrame, sink: Sink, patience: timedelta = PATIENCE
+    records: DataFrame,
+    registry_changes: DataFrame,
+    sink: Sink,
+    patience: timedelta = PATIENCE,
+    registry_complete_until: Callable[[], datetime | None] = lambda: None,
 ) -> StreamingQuery:
     """Sort the records that precede their beneficiary's first revision into three tables.
 
     They are `RELEASED` if it follows within `patience`, `EXPIRED` if it follows later, and
-    `WAITING` while it has not been seen. Call `expire_waiting` to give up on those.
+    `WAITING` while it has not been seen.
+
+    Each increment asks `registry_complete_until` for a time up to which this stream has already
+    been handed all registrations, and expires the records whose patience had run out by then.
+    Without such a time, call `expire_waiting` to give up on them.
     """
-    registrations = BENEFICIARIES.only("updated_at").conform(registry_changes)
-    registrations = registrations.where("revision = 1 AND updated_at IS NOT NULL")
-    registrations = registrations.selectExpr("beneficiary_id", "updated_at AS registered_at")
+    first = "if(revision = 1, updated_at, NULL) AS registered_at"
+    registrations = declared(registry_changes, BENEFICIARIES.only("updated_at"))
     deadline = f"arrived_at + INTERVAL {patience.total_seconds():f} SECONDS AS deadline"
-    claims = RECORDS.conform(records).where("beneficiary_id IS NOT NULL").selectExpr("*", deadline)
-    feed = claims.unionByName(registrations, allowMissingColumns=True)
-    return sink.start(feed, "stream late parents", lambda increment: _sort(increment, sink.mart))
+    claims = declared(records, RECORDS).selectExpr("*", deadline)
+    feed = claims.unionByName(registrations.selectExpr("*", first), allowMissingColumns=True)
+
+    def apply(increment: Increment) -> None:
+        _sort(increment, sink.mart, registry_complete_until())
+
+    return sink.start(feed, "stream late parents", apply)
 
 
-def _sort(increment: Increment, mart: Store) -> None:
-    new_parents = REGISTERED.conform(increment.rows.where("aid_id IS NULL"))
-    stored_parents = mart.read(REGISTERED)
-    arrivals = WAITING.conform(increment.rows.where("aid_id IS NOT NULL"))
+def _sort(increment: Increment, mart: Store, complete_until: datetime | None) -> None:
+    """Judge the records of the increment's beneficiaries, and write only what that changes."""
+    overdue = f"deadline <= TIMESTAMP_NTZ '{complete_until}'" if complete_until else "false"
+    mentioned = increment.rows.select("beneficiary_id")
+    stored_parents, waiting = (
+        increment.extent.narrow(mart.read_for(table, mentioned), "beneficiary_id")
+        for table in (REGISTERED, WAITING)
+    )
+    if complete_until:
+        waiting = waiting.unionByName(mart.read(WAITING).where(overdue))
+    new_parents = REGISTERED.conform(increment.rows.where("registered_at IS NOT NULL")).distinct()
+    arrivals = WAITING.conform(increment.rows.dropna(subset=["aid_id", "beneficiary_id"]))
+    known = arrivals.selectExpr("*", "false AS waited").unionByName(
+        waiting.selectExpr("*", "true AS waited")
+    )
     records = lookup(
-        without_copies(arrivals.union(mart.read(WAITING)), WAITING.key),
-        new_parents.union(stored_parents).distinct(),
+        first_per_key(known, WAITING.key, "waited DESC"),
+        new_parents.unionByName(stored_parents).distinct(),
         "beneficiary_id",
         spread_by="aid_id",
         hot=HotKeys(arrivals, "beneficiary_id"),
     )
-    held = materialize(records.where("registered_at IS NULL OR registered_at > arrived_at"))
-    decided = held.where("registered_at IS NOT NULL")
-    expired = held.where("registered_at > deadline").selectExpr(*_AS_EXPIRED)
-    unseen_parents = new_parents.distinct().join(stored_parents, "beneficiary_id", "anti")
-    transaction = increment.transaction
-    run_together(
-        held.sparkSession,
-        lambda: transaction.write(REGISTERED, unseen_parents),
-        lambda: transaction.overwrite(WAITING, held.where("registered_at IS NULL")),
-        lambda: transaction.write(RELEASED, held.where("registered_at <= deadline"), decided),
-        lambda: transaction.write(EXPIRED, expired, decided),
+    state = f"""CASE WHEN registered_at <= arrived_at THEN if(waited, 'passed', NULL)
+                     WHEN registered_at <= deadline THEN 'released'
+                     WHEN registered_at IS NOT NULL OR {overdue} THEN 'expired'
+                     WHEN NOT waited THEN 'waiting' END"""
+    changed, found = materialize_and_measure(
+        records.selectExpr(*_AS_EXPIRED, f"{state} AS state").where("state IS NOT NULL"),
+        done_waiting="count_if(waited)",
+        **{name: f"count_if(state = '{name}')" for name in ("released", "expired", "waiting")},
     )
 
+    write = increment.transaction.write
+    unseen_parents = new_parents.join(stored_parents, "beneficiary_id", "anti")
+    writes = [partial(write, REGISTERED, unseen_parents)]
+    if found["waiting"] or found["done_waiting"]:
+        done = changed.where("waited") if found["done_waiting"] else None
+        writes.append(partial(write, WAITING, changed.where("state = 'waiting'"), done))
+    for name, table in (("released", RELEASED), ("expired", EXPIRED)):
+        if found[name]:
+            # A record that is delivered again has had its outcome already.
+            settled = increment.extent.stored_in(mart, table.only())
+            rows = changed.where(f"state = '{name}'").join(settled, list(table.key), "anti")
+            writes.append(partial(write, table, rows))
+    run_together(changed.sparkSession, *writes)
+
 
 def expire_waiting(mart: Store, registry_complete_until: datetime | None = None) -> None:
     """Send to curation the waiting records whose registration can no longer come in time.

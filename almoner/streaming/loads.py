@@ -7,12 +7,18 @@ from almoner.operators.cleaning import stamp
 from almoner.plans.extract import RECORDS, with_exact_money
 from almoner.plans.load import Loader
 from almoner.plans.policy import DEFAULT_POLICY, Policy
-from almoner.plans.registry import PERSON_ATTRIBUTES, REGISTRATIONS, Registry, current_people
+from almoner.plans.registry import (
+    PERSON_ATTRIBUTES,
+    REGISTRATIONS,
+    Registry,
+    applied_fixes,
+    current_people,
+)
 from almoner.plans.star import Dimension
 from almoner.plans.transform import transform
 from almoner.schema import Table
 from almoner.sources import Store
-from almoner.streaming.feeds import Increment, Sink
+from almoner.streaming.feeds import Increment, Sink, declared
 from almoner.tables import INDEX, INT, PEOPLE
 
 # Every registered person. The revision is stored so that a late, older one can be told apart.
@@ -41,14 +47,14 @@ def load_mart(
     def apply(increment: Increment) -> None:
         source.refresh()
         extracted, extent = with_exact_money(increment.rows), increment.extent
-        registry = Registry(source, policy, extent)
+        registry = Registry(source, policy, extent, applied_fixes(sink.mart))
         transformed = stamp(transform(extracted, registry), increment.run.batch_id)
         loader = Loader(
             sink.mart, increment.transaction, increment.position, registry, reapply=False
         )
         increment.run.note(**loader.load(transformed, extent).figures)
 
-    return sink.start(RECORDS.conform(records), "stream load", apply)
+    return sink.start(declared(records, RECORDS), "stream load", apply)
 
 
 def maintain_people(
@@ -60,4 +66,4 @@ def maintain_people(
         people = stamp(current_people(increment.rows, policy), increment.run.batch_id)
         REGISTERED_PEOPLE.upsert(sink.mart, increment.transaction, people)
 
-    return sink.start(REGISTRATIONS.conform(changes), "stream people", apply)
+    return sink.start(declared(changes, REGISTRATIONS), "stream people", apply)

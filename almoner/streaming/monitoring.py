@@ -13,12 +13,12 @@ from almoner.operators.cleaning import stamp
 from almoner.operators.versions import without_copies
 from almoner.plans.extract import RECORDS, with_exact_money
 from almoner.plans.policy import DEFAULT_POLICY, Policy
-from almoner.plans.registry import Registry
+from almoner.plans.registry import Registry, applied_fixes
 from almoner.plans.transform import curated_of, route
 from almoner.schema import Table
 from almoner.scratch import materialize
 from almoner.sources import Store
-from almoner.streaming.feeds import Increment, Sink
+from almoner.streaming.feeds import Increment, Sink, declared
 from almoner.tables import CURATION, DATE, LONG, TOTAL
 
 CURATION_FEED = replace(CURATION, name="curation_feed", key=RECORDS.key)
@@ -45,12 +45,13 @@ def feed_curation(
     def apply(increment: Increment) -> None:
         source.refresh()
         extracted = with_exact_money(increment.rows)
-        routed = route(extracted, Registry(source, policy, increment.extent), per=["revision"])
+        registry = Registry(source, policy, increment.extent, applied_fixes(sink.mart))
+        routed = route(extracted, registry, per=["revision"])
         curated = curated_of(stamp(routed, increment.run.batch_id))
         unseen = _unseen(curated, increment, sink.mart, CURATION_FEED)
         increment.transaction.write(CURATION_FEED, unseen)
 
-    return sink.start(RECORDS.conform(records), "stream curation", apply)
+    return sink.start(declared(records, RECORDS), "stream curation", apply)
 
 
 def keep_control_totals(records: DataFrame, sink: Sink, late_hours: int = 24) -> StreamingQuery:
@@ -81,7 +82,7 @@ def keep_control_totals(records: DataFrame, sink: Sink, late_hours: int = 24) ->
         )
 
     needed = RECORDS.only("amount", "updated_at", "arrived_at")
-    return sink.start(needed.conform(records), "stream totals", apply)
+    return sink.start(declared(records, needed), "stream totals", apply)
 
 
 def _unseen(revisions: DataFrame, increment: Increment, mart: Store, seen: Table) -> DataFrame:

@@ -2,9 +2,11 @@
 
 from datetime import datetime, timedelta
 from decimal import Decimal
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from almoner import streaming
 from almoner.sources import open_store
@@ -136,3 +138,32 @@ def test_records_wait_across_a_stop_until_they_are_released_or_expire(rig):
     streaming.expire_waiting(rig.mart)
     assert rows_of(rig.mart.read(EXPIRED), "aid_id") == [(3,), (4,), (5,)]
     assert rig.mart.read(WAITING).isEmpty()
+
+
+def test_a_file_without_a_column_fails_and_retracts_nothing(rig):
+    rig.deliver(record(1), record(2))
+    rig.deliver(record(2, 2, amount=None))
+    rig.run(streaming.load_mart, rig.records, rig.source)
+    malformed = AID_RECORDS.arrow([record(1, 2)]).drop_columns("amount")
+    pq.write_table(malformed, rig.folder / AID_RECORDS.name / "from town hall.parquet")
+    with pytest.raises(StreamingQueryException, match="lacks the declared columns amount"):
+        rig.run(streaming.load_mart, rig.records, rig.source)
+    assert rows_of(rig.mart.read(FACTS), "aid_id", "revision") == [(1, 1)]
+    assert rows_of(rig.mart.read(AUDIT), "status") == [("FAILED",), ("SUCCESS",), ("SUCCESS",)]
+
+
+def test_waiting_records_are_left_alone_until_the_registry_is_complete_past_their_deadline(rig):
+    def run(complete_until: datetime) -> None:
+        stream = partial(streaming.hold_for_parents, registry_complete_until=lambda: complete_until)
+        rig.run(stream, rig.records, rig.registry)
+
+    rig.deliver(record(1, beneficiary_id=7), record(2, changed=10, beneficiary_id=8))
+    run(day(1))
+    files = rig.mart.read(WAITING).inputFiles()
+    rig.deliver(person(5, updated_at=day(14)))
+    run(day(14))
+    assert rig.mart.read(WAITING).inputFiles() == files
+    rig.deliver(person(6, updated_at=day(15)))
+    run(day(15))
+    assert rows_of(rig.mart.read(EXPIRED), "aid_id") == [(1,)]
+    assert rows_of(rig.mart.read(WAITING), "aid_id") == [(2,)]
