@@ -1,13 +1,15 @@
 """Recognising the people on the towns' rolls, which carry no beneficiary id, in the registry.
 
-Entries and registrations meet on match keys, which are combinations of fields. The holders of one
-key all agree with an entry on those fields, so one of them stands for the rest, and one who agrees
-on more comes up under a longer key. Each entry thus has one candidate per key at most, however many
-people share a name or a placeholder document. Candidates are then weighed field by field in the
-manner of Fellegi and Sunter (1969), with agreement on a rare value counting for more.
+Entries and registrations meet on keys. A key starts as one field's value, or as a part of it that
+survives a typo, and all of its holders are scored. A key with too many holders is split by the
+values and parts of each further field, again and again, so a common name pairs nobody off.
+
+Candidates are weighed field by field in the manner of Fellegi and Sunter (1969), with agreement on
+a rare value counting for more. Different people who fit an entry then share its probability.
 """
 
 import math
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +20,7 @@ from almoner.functions.parsing import parse_date
 from almoner.functions.text import NO_DATA_MARKERS, clean, document_key, words
 from almoner.operators.joins import lookup
 from almoner.operators.skew import HotKeys
-from almoner.operators.versions import first_per_key, without_copies
+from almoner.operators.versions import without_copies
 from almoner.plans.registry import current_beneficiaries
 from almoner.scratch import materialize, materialize_and_measure
 from almoner.sources import open_store
@@ -30,37 +32,51 @@ class Comparison(NamedTuple):
 
     # How many different people are expected to share a value that the registry holds just once.
     chance_holders: float
+    # An array of pieces of the value, one of which any single slip leaves as it is.
+    parts: str
     alike: str
-    if_alike: float
+    if_alike: float | str
     if_different: float
     if_unknown: str = "0"
 
 
-_SIMILAR_NAME = """
-    levenshtein(array_join(name_words, ''), array_join(other.name_words, ''), 3) >= 0
-    OR size(array_intersect(name_words, other.name_words))
-       >= greatest(2, least(size(name_words), size(other.name_words)))"""
-_SIMILAR_DATE = "levenshtein(string(born), string(other.born), 1) >= 0"
+def _similar_names(one: str, other: str) -> str:
+    return f"""levenshtein(array_join({one}, ''), array_join({other}, ''), 3) >= 0
+        OR size(array_intersect({one}, {other})) >= greatest(2, least(size({one}), size({other})))"""
+
+
 _SAME_YEAR = "CASE birth_year = other.birth_year WHEN true THEN 5 WHEN false THEN -4 ELSE 0 END"
 
 FIELDS = {
-    "document": Comparison(0.05, "levenshtein(document, other.document, 2) >= 0", 1, -6),
-    "name": Comparison(0.25, _SIMILAR_NAME, 10, -6),
-    "born": Comparison(1, _SIMILAR_DATE, 1, -5, _SAME_YEAR),
+    "document": Comparison(
+        0.05,
+        "array(concat(left(document, 4), '-'), concat('-', right(document, 3)))",
+        "levenshtein(document, other.document, 2) >= 0",
+        if_alike="if(levenshtein(document, other.document, 1) >= 0, 8, 1)",
+        if_different=-6,
+    ),
+    "name": Comparison(0.25, "name_words", _similar_names("name_words", "other.name_words"), 10, -6),
+    "born": Comparison(
+        1,
+        "array(string(birth_year), right(string(born), 5))",
+        "levenshtein(string(born), string(other.born), 1) >= 0",
+        if_alike=1,
+        if_different=-5,
+        if_unknown=_SAME_YEAR,
+    ),
     # People move house, so another place says little against a match.
-    "place": Comparison(1, "levenshtein(place, other.place, 2) >= 0", 3, -2),
+    "place": Comparison(1, "array()", "levenshtein(place, other.place, 2) >= 0", 3, -2),
 }
-MATCH_KEYS = (
-    *((field,) for field in FIELDS),
-    ("document", "name"),
-    ("document", "born"),
-    ("name", "born"),
-    ("name", "place"),
-    ("born", "place"),
-    ("name", "born", "place"),
-)
-# Each word of a name also forms a key with each of these fields, which finds misspelt names.
-WORD_KEY_FIELDS = ("born", "place")
+# Two registrations are rivals, and not one person twice, if they contradict each other.
+_NAMES_FIT = f"""other.name IS NULL OR best.name IS NULL
+                 OR {_similar_names("other.name_words", "best.name_words")}"""
+_IS_RIVAL = f"""CASE
+    WHEN other.merged_into = best.beneficiary_id OR best.merged_into = other.beneficiary_id THEN false
+    WHEN other.document <> best.document THEN true
+    WHEN other.document = best.document THEN ({_NAMES_FIT} OR other.born = best.born) IS NOT TRUE
+    ELSE NOT ({_NAMES_FIT}) OR (other.born <> best.born) IS TRUE END"""
+# A key with more holders than this is split.
+CROWD = 8
 # How often a field is written the same in two records of one person.
 AGREEMENT_RATE = 0.8
 LINK_FROM, REVIEW_FROM = 0.9, 0.3
@@ -70,7 +86,8 @@ def link_town_rolls(spark: SparkSession, source: str) -> DataFrame:
     """One row per entry: the likeliest beneficiary, the probability, and the fields that agree.
 
     The ``decision`` is ``linked``, ``review`` for a curator to look at, or ``new`` with no
-    beneficiary. Among equal registrations, one that was not merged away is preferred.
+    beneficiary. An entry that fits different people equally well goes to review. No decision depends
+    on an id. Among equal registrations, one that was not merged away is preferred.
     """
     store = open_store(spark, source)
     rolls = store.read(TOWN_ROLLS.only("document_no", "full_name", "born", "place"))
@@ -79,43 +96,73 @@ def link_town_rolls(spark: SparkSession, source: str) -> DataFrame:
     ).selectExpr("*", "string(birth_date) AS born")
     return _link(
         _profiles(without_copies(rolls, TOWN_ROLLS.key)),
-        _profiles(people, F.expr("merged_into IS NOT NULL AS merged")),
+        _profiles(people, F.col("merged_into")),
     )
 
 
-def _link(entries: DataFrame, people: DataFrame) -> DataFrame:
+def _link(entries: DataFrame, registrations: DataFrame) -> DataFrame:
+    described = entries.columns[1:]
+    chosen = "min(struct(merged_into IS NOT NULL AS merged, beneficiary_id, merged_into)) AS chosen"
+    # Registrations that read the same are one candidate, known by what they say and not by an id.
+    people = (
+        registrations.groupBy(*described)
+        .agg(F.expr(chosen), F.expr("count(*) AS registrations"))
+        .select(F.xxhash64(F.to_json(F.struct(*described))).alias("profile"), "*", "chosen.*")
+        .drop("chosen")
+    )
     entries, (people, found) = run_together(
         entries.sparkSession,
         lambda: materialize(entries),
-        lambda: materialize_and_measure(people, people="greatest(count(*), 1)"),
+        lambda: materialize_and_measure(people, people="coalesce(sum(registrations), 1)"),
     )
-    proposals = materialize(_propose(entries, people))
-    pairs = entries.join(proposals, "entry_id", "left")
-    pairs = pairs.selectExpr("*", "explode_outer(candidates) AS beneficiary_id").drop("candidates")
-    others = people.selectExpr("beneficiary_id", "struct(*) AS other")
-    hot = HotKeys(proposals, F.explode("candidates"))
-    pairs = lookup(pairs, others, "beneficiary_id", spread_by="entry_id", hot=hot)
+    candidates, rarities = _propose(entries, people)
+    pairs = entries.join(rarities, "entry_id", "left").join(candidates, "entry_id")
+    others = people.selectExpr("profile", "struct(*) AS other")
+    pairs = lookup(pairs, others, "profile", spread_by="entry_id", hot=HotKeys(candidates, "profile"))
 
     # Before any evidence, a candidate is just one of all the people in the registry.
     bits = " + ".join(_evidence(field, found["people"]) for field in FIELDS)
     agreed = ", ".join(f"if({field} = other.{field}, '{field}', NULL)" for field in FIELDS)
     weighed = pairs.selectExpr(
         "entry_id",
-        "beneficiary_id",
-        "other.merged",
-        f"{bits} - {math.log2(found['people'])!r}D AS log_odds",
+        "other",
+        "crowd",
+        f"pow(2, {bits} - {math.log2(found['people'])!r}D) AS odds",
         f"array_compact(array({agreed})) AS agreed_on",
     )
-    best = first_per_key(weighed, ["entry_id"], "log_odds DESC, merged, beneficiary_id").selectExpr(
-        "*", "if(beneficiary_id IS NULL, 0, 1 / (1 + pow(2, -log_odds))) AS probability"
+    is_known = f"all_odds / (1 + all_odds) >= {REVIEW_FROM}"
+    return (
+        entries.join(_best_and_rivals(weighed), "entry_id", "left")
+        .withColumn("probability", F.expr("coalesce(best.odds / (1 + all_odds), 0D)"))
+        .selectExpr(
+            "entry_id",
+            f"if({is_known}, best.beneficiary_id, NULL) AS beneficiary_id",
+            f"""CASE WHEN probability >= {LINK_FROM} THEN 'linked'
+                     WHEN {is_known} THEN 'review' ELSE 'new' END AS decision""",
+            "probability",
+            f"if({is_known}, best.agreed_on, array()) AS agreed_on",
+        )
     )
-    return best.selectExpr(
-        "entry_id",
-        f"if(probability >= {REVIEW_FROM}, beneficiary_id, NULL) AS beneficiary_id",
-        f"""CASE WHEN probability >= {LINK_FROM} THEN 'linked'
-                 WHEN probability >= {REVIEW_FROM} THEN 'review' ELSE 'new' END AS decision""",
-        "probability",
-        f"if(probability >= {REVIEW_FROM}, agreed_on, array()) AS agreed_on",
+
+
+def _best_and_rivals(weighed: DataFrame) -> DataFrame:
+    """Each entry's ``best`` candidate, and ``all_odds``: its own and those of its rivals.
+
+    Only a candidate who would be worth a review if alone counts as a rival.
+    """
+    best = """first_value(struct(other.*, odds, crowd, agreed_on))
+              OVER (PARTITION BY entry_id ORDER BY odds DESC, other.merged, other.profile) AS best"""
+    serious = REVIEW_FROM / (1 - REVIEW_FROM)
+    rival = f"""CASE WHEN odds >= {serious} AND other.profile <> best.profile AND {_IS_RIVAL}
+                     THEN coalesce(other.document, string(other.profile)) END AS rival"""
+    own_odds = f"best.odds * if(best.odds >= {serious}, best.crowd, 1)"
+    return (
+        weighed.selectExpr("*", best)
+        .groupBy("entry_id", F.expr(rival))
+        .agg(F.expr("first(best) AS best"), F.expr("max(odds * crowd) AS odds"))
+        .groupBy("entry_id")
+        .agg(F.expr("first(best) AS best"), F.expr("sum(if(rival IS NULL, 0, odds)) AS rival_odds"))
+        .selectExpr("entry_id", "best", f"{own_odds} + rival_odds AS all_odds")
     )
 
 
@@ -137,36 +184,54 @@ def _profiles(rows: DataFrame, *others: Column) -> DataFrame:
     return described.selectExpr("*", "nullif(array_join(sort_array(name_words), ' '), '') AS name")
 
 
-def _propose(entries: DataFrame, people: DataFrame) -> DataFrame:
-    """Each entry's ``candidates``, and the number of people who hold each of its field values."""
-    # Keys are hashed with their place in the list, which tells a field's own key from the others.
-    keys = ", ".join(_key(number, fields) for number, fields in enumerate(MATCH_KEYS))
-    word_keys = ", ".join(_key(-1, ("word", field)) for field in WORD_KEY_FIELDS)
-    by_word = f"flatten(transform(coalesce(name_words, array()), word -> array({word_keys})))"
-    exploded = f"posexplode(concat(array({keys}), {by_word})) AS (key_no, key)"
-
-    holders = (
-        people.selectExpr("beneficiary_id", "merged", exploded)
-        .where("key IS NOT NULL")
-        .groupBy("key")
-        .agg(
-            F.expr("coalesce(min(if(merged, NULL, beneficiary_id)), min(beneficiary_id)) AS first"),
-            F.expr("count(*) AS holders"),
-        )
+def _propose(entries: DataFrame, people: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each entry's candidates, and the number of registrations that hold each of its values.
+
+    Whoever shares more with an entry than a crowded key comes up under a longer one. The rest can't
+    be told apart by their keys, so one of them is scored, and counts for the whole ``crowd``.
+    """
+    tokens = f"concat({', '.join(_tokens(n, field) for n, field in enumerate(FIELDS))}) AS tokens"
+    longer_keys = """inline(transform(tokens, token -> struct(
+        xxhash64(key, token.hash) AS key, token.field AS field, token.is_whole AS is_whole,
+        filter(tokens, later -> later.field > token.field) AS tokens)))"""
+    rows = entries.selectExpr("entry_id AS id", "0L AS registrations", "0L AS key", tokens).union(
+        people.selectExpr("profile", "registrations", "0L", tokens)
     )
-    asked = entries.selectExpr("entry_id", exploded).where("key IS NOT NULL")
-    counts = (f"max(if(key_no = {n}, holders, NULL)) AS {f}_holders" for n, f in enumerate(FIELDS))
-    # Size estimates don't see that exploding multiplies the rows, so a broadcast is ruled out.
+    asking, found = [], []
+    for _ in FIELDS:
+        rows = _meeting(materialize(rows.selectExpr("id", "registrations", longer_keys)))
+        asking.append(rows.where("registrations = 0").withColumnRenamed("id", "entry_id"))
+        offered = rows.where(f"registrations > 0 AND (holders <= {CROWD} OR id = first)")
+        offered = offered.selectExpr("key", "id AS profile", f"if(holders > {CROWD}, holders, 1) crowd")
+        found.append(asking[-1].select("entry_id", "key").join(offered, "key"))
+        rows = rows.where(f"holders > {CROWD}")
+
+    candidates = reduce(DataFrame.union, found).groupBy("entry_id", "profile")
+    counts = (f"max(if(field = {n}, held, NULL)) AS {name}_holders" for n, name in enumerate(FIELDS))
     return (
-        lookup(asked, holders.hint("merge"), "key", "inner", spread_by="entry_id")
-        .groupBy("entry_id")
-        .agg(F.expr("collect_set(first) AS candidates"), *map(F.expr, counts))
+        materialize(candidates.agg(F.expr("min(crowd) AS crowd"))),
+        asking[0].where("is_whole").groupBy("entry_id").agg(*map(F.expr, counts)),
+    )
+
+
+def _meeting(rows: DataFrame) -> DataFrame:
+    """The rows whose key both an entry and a registration have, with the key's ``holders``."""
+    sizes = rows.groupBy("key").agg(
+        F.expr("count_if(registrations > 0) AS holders"),
+        F.expr("sum(registrations) AS held"),
+        F.expr("min(if(registrations > 0, id, NULL)) AS first"),
+        F.expr("bool_or(registrations = 0) AS is_asked"),
     )
+    shared = materialize(sizes.where("is_asked AND holders > 0").drop("is_asked"))
+    return materialize(rows.join(shared, "key"))
 
 
-def _key(number: int, fields: tuple[str, ...]) -> str:
-    known = " AND ".join(f"{field} IS NOT NULL" for field in fields)
-    return f"if({known}, xxhash64({number}, {', '.join(fields)}), NULL)"
+def _tokens(number: int, field: str) -> str:
+    """SQL for the hashes of a field's value and of its parts, as far as they are known."""
+    parts = f"array_distinct(coalesce({FIELDS[field].parts}, array()))"
+    token = f"struct({number} AS field, n = 0 AS is_whole, xxhash64({number}, n = 0, piece) AS hash)"
+    pieces = f"concat(array(string({field})), {parts})"
+    return f"array_compact(transform({pieces}, (piece, n) -> if(piece IS NULL, NULL, {token})))"
 
 
 def _evidence(field: str, people: int) -> str:
