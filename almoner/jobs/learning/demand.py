@@ -29,7 +29,7 @@ def forecast_monthly_demand(spark: SparkSession, mart: str, year: int = 2023) ->
     history, overall = materialize_and_measure(
         history, growth="(sum(recent) + 1) / (sum(grants - recent) + 1)"
     )
-    growth = min(max(overall["growth"] or 1.0, 0.5), 2.0)
+    growth = overall["growth"] or 1.0
     pairs = history.groupBy("place_sk", "aid_type").agg(F.expr("sum(grants) AS grants"))
     # Some grants will go to places that have had none of their type. By Good and Turing's rule,
     # their share is about that of the places that have had exactly one.
@@ -66,9 +66,7 @@ def _monthly_factors(history: DataFrame, overall_growth: float) -> DataFrame:
             f"""(sum(recent) {of_type} + {prior * overall_growth!r}D)
                 / (sum(grants - recent) {of_type} + {prior}) AS growth""",
         )
-        .selectExpr(
-            "*", "grants / mean / pow(least(greatest(growth, 0.5), 2), (month - 6.5) / 12) AS seen"
-        )
+        .selectExpr("*", "grants / mean / pow(growth, (month - 6.5) / 12) AS seen")
         .selectExpr(
             "*",
             f"seen / avg(seen) {of_type} - 1 AS swing",

@@ -1,5 +1,6 @@
 """Learning from the social workers' home visits."""
 
+import logging
 from functools import partial, reduce
 
 from pyspark.ml.clustering import KMeans
@@ -15,6 +16,8 @@ from almoner.scratch import materialize_and_measure
 from almoner.sources import open_store
 from almoner.tables import HOME_VISITS
 
+logger = logging.getLogger(__name__)
+
 # Values outside these ranges are the visitors' codes for "not asked".
 _MEMBERS = "if(members BETWEEN 1 AND 30, members, NULL)"
 _ROOMS = "if(rooms BETWEEN 1 AND 30, rooms, NULL)"
@@ -33,8 +36,11 @@ LIVING_CONDITIONS = (
     "CAST(dwelling.electricity AS INT)",
     _NEED_COUNT,
 )
-# So many of the commonest needs and kinds of floor get a feature of their own.
-TRAIT_FEATURES = 32
+# Every need and kind of floor is hashed to one of so many features.
+TRAIT_FEATURES = 256
+_FEATURES = f"""concat(
+    conditions,
+    transform(sequence(0L, {TRAIT_FEATURES - 1}L), n -> coalesce(traits[n] / visits, 0D)))"""
 
 
 def impute_vulnerability(
@@ -58,7 +64,7 @@ def impute_vulnerability(
         first="min(if(observed IS NULL, NULL, fold))",
         last="max(if(observed IS NULL, NULL, fold))",
     )
-    people = people.withColumn("features", array_to_vector("features"))
+    people = people.withColumn("features", array_to_vector(F.expr(_FEATURES)))
 
     def estimate(fold: int) -> DataFrame:
         held_out = people.where(f"fold = {fold}")
@@ -75,22 +81,33 @@ def impute_vulnerability(
 
 
 def _household_features(visits: DataFrame) -> DataFrame:
-    """Each beneficiary's mean living conditions, a flag for each that is unknown, and traits."""
-    visits = visits.selectExpr("*", f"{_TRAITS} AS traits")
-    counts = visits.select(F.explode("traits").alias("trait")).groupBy("trait").count()
-    common = [row.trait for row in counts.orderBy(F.desc("count"), "trait").take(TRAIT_FEATURES)]
-    features = [
+    """Each beneficiary's mean living conditions, a flag for each that is unknown, and its traits."""
+    conditions = F.array(
         *(F.expr(f"coalesce(avg({value}), 0D)") for value in LIVING_CONDITIONS),
         *(F.expr(f"if(count({value}) = 0, 1D, 0D)") for value in LIVING_CONDITIONS),
-        *(F.avg(F.array_contains("traits", trait).cast("int")) for trait in common),
-    ]
-    return visits.groupBy("beneficiary_id").agg(F.array(*features).alias("features"))
+    )
+    hashed = f"array_distinct(transform({_TRAITS}, t -> pmod(xxhash64(t), {TRAIT_FEATURES})))"
+    traits = (
+        visits.selectExpr("beneficiary_id", f"explode({hashed}) AS feature")
+        .groupBy("beneficiary_id", "feature")
+        .count()
+        .groupBy("beneficiary_id")
+        .agg(F.expr("map_from_entries(collect_list(struct(feature, count))) AS traits"))
+    )
+    return (
+        visits.groupBy("beneficiary_id")
+        .agg(conditions.alias("conditions"), F.expr("count(*) AS visits"))
+        .join(traits, "beneficiary_id", "left")
+    )
 
 
-def segment_households(spark: SparkSession, source: str, segments: int = 5) -> DataFrame:
+def segment_households(
+    spark: SparkSession, source: str, segments: int = 5, max_passes: int = 300
+) -> DataFrame:
     """Cluster the complete visits by size, rooms, income and number of needs, with k-means.
 
-    Each feature is standardised first, so that none outweighs the others by its unit.
+    Each feature is standardised first, so that none outweighs the others by its unit. A warning is
+    logged if the segments have not settled before `max_passes` over the visits are used up.
     """
     visits = open_store(spark, source).read(HOME_VISITS.only("members", "rooms", "income", "needs"))
     points = visits.where("income >= 0").selectExpr(
@@ -115,5 +132,8 @@ def segment_households(spark: SparkSession, source: str, segments: int = 5) -> D
 
     features = F.expr(f"array({', '.join(map(standardised, names))})")
     points = points.withColumn("features", array_to_vector(features))
-    model = KMeans(k=segments, maxIter=50, tol=0.01, seed=1, predictionCol="segment").fit(points)
+    means = KMeans(k=segments, maxIter=max_passes, tol=0.01, seed=1, predictionCol="segment")
+    model = means.fit(points)
+    if model.summary.numIter >= max_passes:
+        logger.warning("the household segments had not settled after %d passes", max_passes)
     return model.transform(points).selectExpr("visit_id", "need_count", "segment")

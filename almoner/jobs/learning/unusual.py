@@ -54,10 +54,9 @@ def score_unusual_records(
 
 def _describe_records(source: Store, policy: Policy) -> DataFrame:
     extracted = extract(source)
-    records = with_standard_codes(current_records(extracted), source, extracted)
-
-    # Only the order of magnitude is judged, so counting rows rather than records will do.
-    received = extracted.groupBy("beneficiary_id").agg(F.expr("count(*) AS grants_received"))
+    current = current_records(extracted)
+    records = with_standard_codes(current, source, extracted)
+    received = current.groupBy("beneficiary_id").agg(F.expr("count(*) AS grants_received"))
     people = current_beneficiaries(source, "birth_date", "raw_score", "merged_into").select(
         "beneficiary_id",
         "birth_date",

@@ -1,6 +1,6 @@
 """Models are judged on data that they did not see, and must cope with odd and missing data."""
 
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 
 import numpy as np
@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from almoner.jobs import identity, learning
+from almoner.jobs.identity import linkage
 from tests.odd_tables import odd_tables
 from tests.support import duckdb_over, person, record, rows_of, small_source, write_tables
 
@@ -131,6 +132,82 @@ def test_a_common_name_or_a_placeholder_document_links_nobody(spark, tmp_path):
     assert links == [(1, None, "new"), (2, 500, "linked"), (3, None, "new")]
 
 
+@pytest.mark.parametrize("sign", [1, -1])
+def test_typos_link_and_equal_rivals_go_to_review_whatever_the_ids(spark, tmp_path, sign):
+    # The people, their documents and the typos are made up. Three hundred share one name.
+    people = [
+        person(sign * n, document_no=str(20_000_000 + 104_729 * n), birth_date=date(1700 + n, 1, 2))
+        for n in range(1, 301)
+    ]
+    twins = {"full_name": "Rosa Quiroga", "birth_date": date(1980, 5, 6)}
+    people += [person(sign * n, document_no=str(n) * 3, **twins) for n in (401, 402)]
+    people += [person(sign * n, full_name="Lino Yapura", document_no="31999555") for n in (501, 502)]
+    entries = [
+        {"entry_id": 1, "full_name": "Paz, Ana", "document_no": "35.709.351", "born": "x/x/1850"},
+        {"entry_id": 2, "full_name": "Rosa Quiroga", "born": "06/05/1980"},
+        {"entry_id": 3, "full_name": "Rosa Quiroga", "document_no": "402402402"},
+        {"entry_id": 4, "full_name": "Lino Yapura", "document_no": "31999555"},
+    ]
+    source = write_tables(tmp_path, beneficiaries=people, town_rolls=entries)
+    links = rows_of(identity.link_town_rolls(spark, source), "entry_id", "decision", "abs(beneficiary_id)")
+    assert [link[1] for link in links] == ["linked", "review", "linked", "linked"]
+    assert (links[0][2], links[2][2]) == (150, 402)
+
+
+def test_a_very_common_name_pairs_nobody_off(spark, tmp_path, monkeypatch):
+    # The people are made up.
+    born = [date(1950, 1, 1) + timedelta(days=11 * n) for n in range(1500)]
+    people = [person(n, birth_date=day) for n, day in enumerate(born)]
+    entries = [{"entry_id": n, "full_name": "Ana Paz", "born": str(day)} for n, day in enumerate(born)]
+    sizes, propose = [], linkage._propose
+
+    def counting(*sides):
+        candidates, rarities = propose(*sides)
+        sizes.append(candidates.count())
+        return candidates, rarities
+
+    monkeypatch.setattr(linkage, "_propose", counting)
+    links = identity.link_town_rolls(spark, write_tables(tmp_path, beneficiaries=people, town_rolls=entries))
+    assert set(rows_of(links, "entry_id = beneficiary_id")) == {(True,)} and sizes[0] < 20 * 1500
+
+
+def test_a_rare_trait_moves_an_estimate(spark, tmp_path):
+    common = [f"need {n}" for n in range(40)]
+    visits = [
+        {"visit_id": n, "beneficiary_id": n, "needs": common + ["shelter"] * (n < 20)}
+        for n in range(60)
+    ]
+    people = [person(n, raw_score=Decimal(180 if n < 20 else 20)) for n in range(60)]
+    source = write_tables(tmp_path, beneficiaries=people, home_visits=visits)
+    errors = rows_of(learning.impute_vulnerability(spark, source), "abs(estimate - observed)")
+    assert max(errors)[0] < 0.05
+
+
+def test_resent_rows_and_old_revisions_change_no_score(spark, tmp_path):
+    records = [record(n, 2, beneficiary_id=n) for n in range(200)]
+    people = [person(n) for n in range(200)]
+
+    def scores(name: str, more: list[dict]) -> list:
+        source = small_source(tmp_path / name, records + more, beneficiaries=people)
+        return rows_of(learning.score_unusual_records(spark, source))
+
+    assert scores("resent", records[-1:] * 3 + [record(199, beneficiary_id=199)]) == scores("once", [])
+
+
+def test_the_forecast_follows_steep_growth(spark, tmp_path):
+    months = [date(2021, n, 1) for n in range(1, 13)] * 10
+    months += [month.replace(year=2022) for month in months] * 9
+    usual = {"revision": 1, "place_sk": 1, "aid_type": "RENT"}
+    facts = [{"aid_id": n, "granted_on": month, **usual} for n, month in enumerate(months)]
+    forecast = learning.forecast_monthly_demand(spark, write_tables(tmp_path, mart_aid=facts))
+    assert rows_of(forecast, "avg(forecast)") == [(pytest.approx(90, rel=0.02),)]
+
+
+def test_segments_that_have_not_settled_are_reported(spark, sample, caplog):
+    learning.segment_households(spark, sample, max_passes=1)
+    assert "had not settled after 1 passes" in caplog.text
+
+
 @pytest.mark.parametrize("copies", [1, 6])
 def test_models_cope_when_all_examples_are_the_same(spark, tmp_path, copies):
     visit = {"members": 2, "rooms": 1, "income": Decimal("0.1")}
