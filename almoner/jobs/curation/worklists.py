@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from almoner.functions.geo import is_position
 from almoner.functions.numbers import exact_total
-from almoner.functions.text import match_key
+from almoner.functions.text import NO_DATA_MARKERS, match_key
 from almoner.operators.joins import lookup, orphans
 from almoner.operators.nearest import nearest_site, nearest_spelling
 from almoner.operators.ordering import rank_descending
@@ -65,9 +65,11 @@ def unmapped_codes(spark: SparkSession, source: str) -> DataFrame:
 def suggest_code_mappings(spark: SparkSession, source: str, max_edits: int = 2) -> DataFrame:
     """New rows for the crosswalk: unmapped spellings that look like typos of a listed variant.
 
-    ``candidates`` counts the variants that are equally close. One of them gives the ``standard``.
+    ``candidates`` counts the variants that are equally close. If they disagree, the ``standard``
+    is left null for a curator. What clerks type for "no data" is no typo, and gets no suggestion.
     """
-    unmapped = materialize(unmapped_codes(spark, source))
+    says_nothing = F.lower("match_key").isin(*NO_DATA_MARKERS)
+    unmapped = materialize(unmapped_codes(spark, source).where(~says_nothing))
     store, suggestions = open_store(spark, source), []
     for code_set in CODED_COLUMNS:
         typed = unmapped.where(f"code_set = '{code_set}'")
@@ -75,7 +77,12 @@ def suggest_code_mappings(spark: SparkSession, source: str, max_edits: int = 2)
         nearest = nearest_spelling(typed, variants, "match_key", "standard", max_edits)
         suggestions.append(typed.join(nearest, "match_key"))
     return reduce(DataFrame.unionByName, suggestions).selectExpr(
-        "code_set", "match_key AS variant", "standard", "distance", "candidates", "records"
+        "code_set",
+        "match_key AS variant",
+        "if(unanimous, standard, NULL) AS standard",
+        "distance",
+        "candidates",
+        "records",
     )
 
 

@@ -54,16 +54,17 @@ def rows_missed_by_cursor(spark: SparkSession, source: str, mart: str | None = N
 def lookback_coverage(spark: SparkSession, source: str) -> DataFrame:
     """How far behind the cursor a load must read again to catch the rows that commit late.
 
-    One row per ``lookback_hours``, doubling from 1: the revisions that need that much, and the
-    share of all dated revisions that it is sure to catch.
+    A revision is late if it became readable over an hour after its change. There is one row per
+    ``lookback_hours``, doubling from 2: the late revisions that need that much, and the share of
+    all late ones that it is sure to catch.
     """
     rows = open_store(spark, source).read(AID_RECORDS.only(CURSOR, "arrived_at"), Span(CURSOR))
     delay = f"arrived_at - {CURSOR}"
-    hours_begun = f"greatest(({delay} - INTERVAL 1 MICROSECOND) div INTERVAL 1 HOUR, 0)"
-    needed = f"if({hours_begun} = 0, 1, shiftleft(1L, length(bin({hours_begun}))))"
+    hours_over = f"({delay} - INTERVAL 1 MICROSECOND) div INTERVAL 1 HOUR"
+    needed = f"shiftleft(1L, length(bin({hours_over})))"
     # The counts make one short array, because a delay can only double some thirty times.
     return (
-        without_copies(rows, AID_RECORDS.key)
+        without_copies(rows.where(f"{hours_over} > 0"), AID_RECORDS.key)
         .groupBy(F.expr(f"{needed} AS lookback_hours"))
         .agg(F.expr("count(*) AS revisions"))
         .selectExpr("sort_array(collect_list(struct(*))) AS steps", "sum(revisions) AS total")

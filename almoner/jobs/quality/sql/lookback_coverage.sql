@@ -1,4 +1,4 @@
--- Each revision under the smallest power of two of hours that covers its delay.
+-- Each revision that is over an hour late, under the smallest power of two of hours that covers it.
 WITH needs AS (
     SELECT min(hours) AS lookback_hours
     FROM revisions JOIN (SELECT CAST(2 ** range AS BIGINT) AS hours FROM range(28))
@@ -7,4 +7,4 @@ WITH needs AS (
 )
 SELECT lookback_hours, count(*) AS revisions,
        sum(count(*)) OVER (ORDER BY lookback_hours) / sum(count(*)) OVER () AS share_caught
-FROM needs GROUP BY lookback_hours
+FROM needs WHERE lookback_hours > 1 GROUP BY lookback_hours

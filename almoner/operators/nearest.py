@@ -14,8 +14,9 @@ def nearest_spelling(
 ) -> DataFrame:
     """For each distinct `text` of `typed`, its closest listed spellings within `max_edits`.
 
-    Returns `text`, the Levenshtein ``distance``, the number of ``candidates`` at that distance and
-    the smallest `listed_id` among them. Null and empty texts match nothing.
+    Returns `text`, the Levenshtein ``distance``, the number of ``candidates`` at that distance,
+    the smallest `listed_id` among them, and whether they are ``unanimous`` on it. Null and empty
+    texts match nothing.
 
     A listed text is cut into ``max_edits + 1`` segments. The edits must leave one of them whole and
     near its place, so joining on segments misses no match (Li et al., "Pass-Join", VLDB 2011).
@@ -35,10 +36,11 @@ def nearest_spelling(
         for shift in range(-part, part + 1)
         if abs(longer - shift) <= max_edits - part
     ]
+    smallest = F.expr(f"min({listed_id}) AS {listed_id}")
     index = (
         listed.where(f"{text} <> ''")
         .groupBy(F.expr(f"{text} AS _listed"))
-        .agg(F.expr(f"min({listed_id}) AS {listed_id}"), F.expr("count(*) AS candidates"))
+        .agg(smallest, F.expr(f"max({listed_id}) AS _greatest"), F.expr("count(*) AS candidates"))
         .selectExpr("*", f"explode(array({', '.join(own)})) AS _segment")
     )
     probes = (
@@ -56,9 +58,10 @@ def nearest_spelling(
     )
     return (
         matches.groupBy(text, "distance")
-        .agg(F.expr(f"min({listed_id}) AS {listed_id}"), F.expr("sum(candidates) AS candidates"))
+        .agg(smallest, F.expr("sum(candidates) AS candidates"), F.expr("max(_greatest) AS _greatest"))
+        .withColumn("unanimous", F.expr(f"{listed_id} = _greatest"))
         .groupBy(text)
-        .agg(F.expr(f"min(struct(distance, {listed_id}, candidates)) AS closest"))
+        .agg(F.expr(f"min(struct(distance, {listed_id}, candidates, unanimous)) AS closest"))
         .select(text, "closest.*")
     )
 

@@ -29,7 +29,8 @@ def test_nearest_spelling(spark, max_edits):
         distances = [(edit_distance(text, name), n) for n, name in listed if name]
         best, first = min(distances)
         if best <= max_edits:
-            wanted.append((text, best, first, sum(distance == best for distance, _ in distances)))
+            tied = sum(distance == best for distance, _ in distances)
+            wanted.append((text, best, first, tied, tied == 1))
 
     found = nearest_spelling(
         frame(spark, "name string", [(None,), *zip(typed)]),
