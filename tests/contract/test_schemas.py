@@ -1,14 +1,17 @@
 """Data of the wrong shape is refused, with a clear error, at each place where it could get in."""
 
 from dataclasses import replace
+from decimal import Decimal
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.types import DecimalType
 
 from almoner import streaming
 from almoner.errors import SchemaError
 from almoner.files import parquet_schema
+from almoner.jobs.loads import load_and_trace_records
 from almoner.jobs.quality import validate_contract
 from almoner.plans import Coordinator
 from almoner.plans.audit import Position
@@ -69,8 +72,9 @@ def test_a_mart_database_of_another_shape_is_refused(spark, source, new_database
     assert mart.read(FACTS).isEmpty() and rows_of(mart.read(AUDIT), "status") == [("FAILED",)]
 
 
-def test_a_databases_money_column_can_be_read_as_exact_text(spark, new_database):
-    source = DatabaseStore(spark, new_database(), options={"customSchema": "amount STRING"})
+@pytest.mark.parametrize("options", [None, {"customSchema": "amount STRING"}])
+def test_a_databases_money_column_can_be_read_as_exact_text(spark, new_database, options):
+    source = open_store(spark, new_database(), options=options)
     with source.connect() as connection:
         columns = "aid_id BIGINT, revision INTEGER, amount DECIMAL(19, 4)"
         connection.execute(f"CREATE TABLE aid_records ({columns})")
@@ -78,6 +82,24 @@ def test_a_databases_money_column_can_be_read_as_exact_text(spark, new_database)
     assert rows_of(source.read(AID_RECORDS.only("amount"))) == [(1, 1, "922337203685477.5807")]
 
 
+def test_decimal_money_in_files_loads_exactly_unless_it_has_too_many_places(spark, source, tmp_path):
+    def store_amounts(kind: DecimalType, *amounts: str) -> None:
+        typed = replace(AID_RECORDS, types={**AID_RECORDS.types, "amount": kind})
+        records = (record(n, amount=Decimal(amount)) for n, amount in enumerate(amounts))
+        pq.write_table(typed.arrow(records), tmp_path / "source" / "aid_records.parquet")
+
+    store_amounts(DecimalType(19, 4), "922337203685477.5807", "0", "-0.0001")
+    traced = load_and_trace_records(spark, str(tmp_path / "source"))
+    assert rows_of(traced, "aid_id", "stored_in", "string(amount)") == [
+        (0, "fact", "922337203685477.5807"),
+        (1, "fact", "0.0000"),
+        (2, "curation", "-0.0001"),
+    ]
+    store_amounts(DecimalType(19, 5), "0.00001")
+    with pytest.raises(SchemaError, match="amount is decimal"):
+        load_and_trace_records(spark, str(tmp_path / "source"))
+
+
 def test_a_stream_of_another_shape_does_not_start(spark, source, tmp_path):
     feed = streaming.read_feed(spark, str(tmp_path), FACTS)
     with pytest.raises(SchemaError, match="aid_label is missing"):

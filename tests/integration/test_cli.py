@@ -21,7 +21,7 @@ def test_a_backfill_then_a_load_then_a_report(spark, tmp_path, capsys):
     assert (first["facts_after"], second["facts_after"], replays) == (1, 2, {"replayed": 0})
 
     main(["compact", mart])
-    assert json.loads(capsys.readouterr().out)["unused_files"] > 0
+    assert len(open_store(spark, mart).read(FACTS).inputFiles()) == 1
     main(["run", "batch_lineage", mart, "--output", str(tmp_path / "report")])
     report = pq.read_table(tmp_path / "report").to_pylist()
     assert {row["batch_id"]: row["facts"] for row in report} == {first["batch_id"]: 1, "nightly": 1}

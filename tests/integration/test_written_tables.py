@@ -1,14 +1,15 @@
 """What the jobs leave in their target, and that doing them twice does no harm."""
 
+from pathlib import Path
+
 import pytest
 
 from almoner.jobs import curation, loads, modelling
-from almoner.jobs.curation.release import RELEASED
 from almoner.jobs.loads import stages
 from almoner.jobs.modelling.upserts import MONTHLY_SUMMARY, correct_facts_and_summary
 from almoner.plans.star import facts_with_natural_keys
 from almoner.sources import open_store
-from almoner.tables import AUDIT, CURATION, FACTS, PEOPLE
+from almoner.tables import AUDIT, CURATION, FACTS, PEOPLE, RELEASED
 from tests.odd_tables import odd_tables
 from tests.support import rows_of, write_tables
 
@@ -65,6 +66,22 @@ def test_merging_again_changes_nothing(spark, source, target, upsert):
     assert rows_of(second.drop("action", "old_sk")) == rows_of(first.drop("action", "old_sk"))
 
 
+def test_the_second_run_of_the_load_stage_writes_nothing(spark, source, target):
+    loads.load_stage(spark, source, target=target)
+    mart = open_store(spark, target)
+    (_, first), (_, second) = rows_of(mart.read(AUDIT), "started_at", "batch_id")
+    for table in (FACTS, PEOPLE):
+        stamps = {stamp for (stamp,) in rows_of(mart.read(table), "batch_id")}
+        assert first in stamps and second not in stamps
+    assert len(list(Path(target).glob("data/mart_aid/*"))) == 1
+
+
+def test_the_waits_between_attempts_start_at_zero_and_grow(spark, source):
+    attempts = rows_of(loads.retry_after_failure(spark, source), "batch_no", "attempt", "wait_seconds")
+    first, second, retry, last_retry = (wait for *_, wait in attempts)
+    assert first == second == 0 < retry < last_retry
+
+
 def test_inserted_members_get_keys_above_all_others(spark, source):
     merged = modelling.upsert_dimension(spark, source)
     new = rows_of(merged.where("action = 'inserted'"), "person_sk")

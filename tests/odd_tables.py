@@ -172,6 +172,10 @@ def odd_tables(seed: int, dates: list[date | None] = DATES) -> dict[str, list[di
         chosen = {"locality_id": some(locality_ids), "decided_on": pick(dates[:3])}
         return {"fix_id": fix_id, "beneficiary_id": some(person_ids), **chosen}
 
+    def deletion(log_id: int, aid_id: int | None) -> dict:
+        action = pick(["DELETE", "DELETE", "RESTORE", "delete"])
+        return {"log_id": log_id, "aid_id": aid_id, "action": action, "logged_at": pick(INSTANTS)}
+
     registry = [beneficiary(*key) for key in revisions(person_ids)]
     codes = [
         ("aid_type", "ALQUILER", "RENT"),
@@ -180,7 +184,7 @@ def odd_tables(seed: int, dates: list[date | None] = DATES) -> dict[str, list[di
         ("channel", "BOLSON", "IN_KIND"),
         ("channel", "alquiler", "NEVER_MATCHED"),
     ]
-    return {
+    tables = {
         "aid_records": delivered([aid_record(*key) for key in revisions(aid_ids)]),
         "beneficiaries": delivered(registry),
         "home_visits": [visit(n) for n in aid_ids],
@@ -196,3 +200,7 @@ def odd_tables(seed: int, dates: list[date | None] = DATES) -> dict[str, list[di
         ],
         "mart_places": [{**locality(pick(locality_ids)), "place_sk": n} for n in range(-1, 10)],
     }
+    for row in tables["home_visits"]:
+        row["visited_on"] = pick(dates)
+    entries = [deletion(n, pick([None, *aid_ids, *range(200, 260)])) for n in range(-5, 200)]
+    return {**tables, "aid_deletions": delivered(entries)}

@@ -17,6 +17,7 @@ from almoner import tables
 
 ALL_TABLES = (
     tables.AID_RECORDS,
+    tables.AID_DELETIONS,
     tables.BENEFICIARIES,
     tables.HOME_VISITS,
     tables.TOWN_ROLLS,
