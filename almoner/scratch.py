@@ -6,7 +6,7 @@ its true size.
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -53,6 +53,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_parquet(rows, _new_location(rows.sparkSession))
 
 
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` what `compute` returns, and remove the tables that it stored on the way."""
+    location = _new_location(spark)
+    with scratch_scope(spark):
+        return write_parquet(compute(), location)
+
+
 def materialize_in_turns(spark: SparkSession, parts: Iterable[DataFrame]) -> DataFrame:
     """Store one or more frames with the same columns as one table, each after the one before."""
     location = _new_location(spark)
