@@ -20,7 +20,7 @@ from xxhash import xxh3_64_intdigest
 
 from almoner.llm.columns import row_key, take_rows, text_or_empty
 from almoner.llm.workers import ship_library, slices
-from almoner.scratch import materialize, materialize_and_measure
+from almoner.scratch import materialize, materialize_and_measure, materialize_result
 from almoner.sizes import shuffle_partitions
 
 TABLE_BYTES = 16 << 20
@@ -91,9 +91,12 @@ def exact_duplicate_groups(docs: DataFrame, *, table_bytes: int = TABLE_BYTES) -
 
 def drop_exact_duplicates(docs: DataFrame, *, table_bytes: int = TABLE_BYTES) -> DataFrame:
     """The rows that `exact_duplicate_groups` keeps, unchanged."""
-    _, labelled = _labelled_records(docs, table_bytes)
-    staying = _groups(labelled).selectExpr("best.row_key", "1 AS copies")
-    return take_rows(docs, row_key("text"), staying)
+
+    def staying() -> DataFrame:
+        _, labelled = _labelled_records(docs, table_bytes)
+        return _groups(labelled).selectExpr("best.row_key", "1 AS copies")
+
+    return take_rows(docs, row_key("text"), materialize_result(docs.sparkSession, staying))
 
 
 def _labelled_records(docs: DataFrame, table_bytes: int) -> tuple[DataFrame, DataFrame]:
@@ -161,7 +164,7 @@ def _merge_copies(batches: Iterator[pa.RecordBatch], room: int) -> Iterator[pa.R
 
 
 def _label_buckets(batches: Iterator[pa.RecordBatch], room: int) -> Iterator[pa.RecordBatch]:
-    """Label each record with the first that has its content. Only the overflow keeps its content."""
+    """Label each record with the first that has its content, which only the overflow keeps."""
     current, table = None, None
     for batch in batches:
         labels = []

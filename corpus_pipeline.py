@@ -4,6 +4,8 @@ Each stage is a function of the session, the documents that the stage before it
 of tables. All but the last return rows of the documents unchanged, extra columns included.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from almoner.llm import queries
@@ -11,7 +13,7 @@ from almoner.llm.exact_dedup import drop_exact_duplicates
 from almoner.llm.language import keep_identified
 from almoner.llm.mixing import cycled_weights, mix_sources
 from almoner.llm.simhash import drop_near_duplicates
-from almoner.scratch import materialize
+from almoner.scratch import materialize_result
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,5 +57,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each reads its input from Parquet in the shared folder."""
     docs = queries.read_table(spark, sf_dir)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_result(spark, partial(stage, spark, docs, sf_dir))
     return docs
