@@ -9,7 +9,7 @@ cells: half of a pair's shared bytes lie in the same half of the fingerprint, so
 every value of every such choice of bytes. Each cell indexes the positions that its key leaves open.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import combinations, islice, repeat
 
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from almoner.llm.columns import row_key, take_rows, text_or_empty
-from almoner.llm.workers import batch_function, chunks, places_within, ship_library
+from almoner.llm.workers import batch_function, places_within, ship_library, slices
 from almoner.operators.graph import connected_components
 from almoner.operators.joins import lookup
 from almoner.scratch import materialize
@@ -28,9 +28,9 @@ from almoner.scratch import materialize
 HASH_SEED = 42
 BYTES = 8
 # A cell with more fingerprints is cut into parts of this size, and every two parts meet in a tile.
-PART_ROWS = 256
+PART_ROWS = 2048
 _SHINGLES_AT_ONCE = 2**16 - 1
-_ROWS_AT_ONCE = 2048
+_MEETINGS_AT_ONCE = 2**20
 
 
 def near_duplicate_groups(
@@ -124,8 +124,7 @@ def _fingerprints(spark: SparkSession, shingle_words: int) -> Column:
         raise ValueError("a shingle has at least one word")
 
     def compute(texts: pa.Array) -> Iterator[pa.Array]:
-        for chunk in chunks(texts):
-            yield pa.array([fingerprint(text, shingle_words) for text in chunk], pa.int64())
+        yield pa.array([fingerprint(text.as_py(), shingle_words) for text in texts], pa.int64())
 
     return batch_function(spark, compute, "long")(text_or_empty().cast("binary"))
 
@@ -146,26 +145,30 @@ def _cell_masks(max_distance: int) -> Column:
 
 def _link_tiles(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
     for rows in _whole_tiles(batches):
-        masks, prints = rows[:, 0].astype("<i8"), rows[:, 3].astype("<i8")
-        a, b, shared = _tally_shared_bytes(_tile_numbers(rows), masks, prints)
-        enough = shared + _key_bytes(max_distance) >= BYTES - max_distance
-        a, b = prints[a[enough]], prints[b[enough]]
-        linked = np.bitwise_count((a ^ b).view(np.uint64)) <= max_distance
-        if edges := _spanning_edges(a[linked].tolist(), b[linked].tolist()):
+        if edges := _spanning_edges(_links(rows, max_distance)):
             yield pa.record_batch([pa.array(end, pa.int64()) for end in zip(*edges)], ["a", "b"])
 
 
+def _links(rows: np.ndarray, max_distance: int) -> Iterator[tuple[int, int]]:
+    """The pairs of fingerprints that share enough bytes, and then prove to be close enough."""
+    masks, prints = rows[:, 0].astype("<i8"), rows[:, 3].astype("<i8")
+    for a, b, shared in _tally_shared_bytes(_tile_numbers(rows), masks, prints):
+        enough = shared + _key_bytes(max_distance) >= BYTES - max_distance
+        ones, others = prints[a[enough]], prints[b[enough]]
+        linked = np.bitwise_count((ones ^ others).view(np.uint64)) <= max_distance
+        yield from zip(ones[linked].tolist(), others[linked].tolist())
+
+
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    """The sorted rows, a few thousand at a time, without cutting through a tile."""
+    """The sorted rows, about a batch at a time, without cutting through a tile."""
     unfinished = np.empty((0, 4), np.int64)
     for batch in batches:
         arrived = np.column_stack([column.to_numpy() for column in batch.columns])
-        for start in range(0, len(arrived), _ROWS_AT_ONCE):
-            rows = np.concatenate([unfinished, arrived[start : start + _ROWS_AT_ONCE]])
-            tiles = _tile_numbers(rows)
-            finished, unfinished = np.split(rows, [np.searchsorted(tiles, tiles[-1])])
-            if len(finished):
-                yield finished
+        rows = np.concatenate([unfinished, arrived])
+        tiles = _tile_numbers(rows)
+        finished, unfinished = np.split(rows, [np.searchsorted(tiles, tiles[-1])])
+        if len(finished):
+            yield finished
     if len(unfinished):
         yield unfinished
 
@@ -176,24 +179,28 @@ def _tile_numbers(rows: np.ndarray) -> np.ndarray:
 
 def _tally_shared_bytes(
     tiles: np.ndarray, masks: np.ndarray, prints: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The pairs of rows that meet in a list of their tile's index, and in how many lists."""
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The pairs of rows that meet in a list of their tile's index, and in how many lists.
+
+    A few rows at a time look up who stands before them in each of their lists.
+    """
     in_key, values = (column.view(np.uint8).reshape(-1, BYTES) for column in (masks, prints))
-    meetings = []
-    for position in range(BYTES):
-        rows = np.flatnonzero(in_key[:, position] == 0)
-        lists = tiles[rows] * 256 + values[rows, position]
-        order = np.argsort(lists, kind="stable")
-        rows, lists = rows[order], lists[order]
-        heads = np.searchsorted(lists, lists)
-        ahead = np.arange(len(rows)) - heads
-        partners = rows[np.repeat(heads, ahead) + places_within(ahead)]
-        meetings.append(partners * len(prints) + np.repeat(rows, ahead))
-    pairs, shared = np.unique(np.concatenate(meetings), return_counts=True)
-    return *np.divmod(pairs, len(prints)), shared
-
-
-def _spanning_edges(ones: list[int], others: list[int]) -> list[tuple[int, int]]:
+    owners, positions = np.nonzero(in_key == 0)
+    lists = (tiles[owners] * BYTES + positions) * 256 + values[owners, positions]
+    order = np.argsort(lists, kind="stable")
+    index = owners[order]
+    heads = np.searchsorted(lists[order], lists).reshape(len(prints), -1)
+    ahead = np.argsort(order).reshape(heads.shape) - heads
+    meetings = ahead.sum(axis=1)
+    for some in slices(meetings, _MEETINGS_AT_ONCE):
+        counts = ahead[some].ravel()
+        earlier = index[np.repeat(heads[some], counts) + places_within(counts)]
+        later = np.repeat(np.arange(some.start, some.stop), meetings[some])
+        pairs, shared = np.unique(earlier * len(prints) + later, return_counts=True)
+        yield *np.divmod(pairs, len(prints)), shared
+
+
+def _spanning_edges(links: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
     """The links that join two groups which the links before them have left apart."""
     parents: dict[int, int] = {}
 
@@ -204,7 +211,7 @@ def _spanning_edges(ones: list[int], others: list[int]) -> list[tuple[int, int]]
         return node
 
     edges = []
-    for a, b in zip(ones, others):
+    for a, b in links:
         if (root_a := root(a)) != (root_b := root(b)):
             parents[root_a] = root_b
             edges.append((min(a, b), max(a, b)))
