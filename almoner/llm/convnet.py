@@ -36,8 +36,8 @@ class NetSettings:
 
 def word_rows(words: Words, buckets: int) -> list[np.ndarray]:
     """Per text, the three embedding rows of each of its words."""
-    whole = words.vocabulary.hashes()
-    hashes = np.column_stack([whole, scramble(whole), scramble(~words.vocabulary.hashes(STEM_LETTERS))])
+    whole, stem = words.vocabulary.hashes(), words.vocabulary.hashes(STEM_LETTERS)
+    hashes = np.column_stack([whole, scramble(whole), scramble(~stem)])
     rows = (hashes % np.uint64(buckets - 1)).astype(np.int32) + 1
     return np.split(rows[words.entries], np.cumsum(words.counts)[:-1])
 

@@ -38,7 +38,7 @@ SMOOTHING = 0.02
 MAX_WORD_EVIDENCE = 6.0
 SWITCH_PENALTY = 9.0
 
-_RESULT = "lang_pred string, score double, spans array<struct<start: long, end: long, lang: string>>"
+_RESULT = "lang_pred string, score double, spans array<struct<start long, end long, lang string>>"
 
 
 @dataclass(frozen=True)

@@ -95,8 +95,9 @@ def split_words(texts: Sequence[str]) -> Words:
     entries = encoded.indices.to_numpy()
     example = np.empty(len(encoded.dictionary), np.int64)
     example[entries] = np.arange(len(entries))
-    spelling = np.repeat(starts[example], lengths[example]) + places_within(lengths[example])
-    vocabulary = Vocabulary(lower_case[points[spelling]], lengths[example], scripts[starts[example]])
+    firsts, sizes = starts[example], lengths[example]
+    spelling = np.repeat(firsts, sizes) + places_within(sizes)
+    vocabulary = Vocabulary(lower_case[points[spelling]], sizes, scripts[firsts])
 
     text_starts = bounds_of(np.array([len(text) + 1 for text in texts])) + 1
     counts = np.diff(np.searchsorted(starts, text_starts))

@@ -1,6 +1,7 @@
 """Running Python over texts in the executors, a bounded number of bytes at a time."""
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterator
 from functools import cache
@@ -34,8 +35,8 @@ def _ship(context: SparkContext) -> None:
         for module in sorted(package.rglob("*.py")):
             modules.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
     folder = temporary_folder(SparkSession.active(), "library")
-    folder.write("almoner-library.zip", archive.getvalue())
-    context.addPyFile(f"{folder.uri}/almoner-library.zip")
+    folder.write(name := f"almoner-{uuid.uuid4().hex}.zip", archive.getvalue())
+    context.addPyFile(f"{folder.uri}/{name}")
 
 
 def batch_function(
@@ -63,10 +64,14 @@ def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         yield slice(start, start := max(stop, start + 1))
 
 
-def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[list]:
-    """The texts, none of which may be null, as lists of about `limit` bytes. No text is cut."""
+def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[list[str]]:
+    """The texts, none of which may be null, as lists of about `limit` bytes.
+
+    No text is cut. Bytes that aren't valid UTF-8 are read as U+FFFD.
+    """
     for part in slices(pc.binary_length(texts).to_numpy(), limit):
-        yield texts[part].to_pylist()
+        encoded = texts[part].cast(pa.large_binary()).to_pylist()
+        yield [text.decode(errors="replace") for text in encoded]
 
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
