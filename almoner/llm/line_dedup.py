@@ -26,11 +26,11 @@ class RunLength:
             raise ValueError("a run has at least one line and one word")
 
     def sizes_from(self, start: Column) -> Column:
-        """In ascending order, the sizes up to `lines` at which a run from `start` is long enough."""
+        """The sizes up to `lines`, ascending, at which a run from `start` is long enough."""
         counts = F.col("word_counts")
 
         def is_long_enough(size: Column) -> Column:
-            total = F.aggregate(F.slice(counts, start + 1, size), F.lit(0), lambda a, b: a + b)
+            total = F.aggregate(_places(start, size), F.lit(0), lambda sum_, at: sum_ + counts[at])
             fits = start + size <= F.size(counts)
             return fits & ((size == self.lines) | (total >= self.words))
 
@@ -55,6 +55,11 @@ def remove_repeated_runs(docs: DataFrame, length: RunLength = RunLength()) -> Da
     return _without(docs, materialize(_repeated_lines(runs)))
 
 
+def _places(start: Column, size: Column) -> Column:
+    """The positions of a run. Slicing the lines instead would copy them all for every run."""
+    return F.sequence(start, start + size - 1)
+
+
 def _outlines(docs: DataFrame) -> DataFrame:
     """Per document, the number, 128-bit hash and word count of each line that has a word."""
 
@@ -84,7 +89,7 @@ def _fingerprints(outlines: DataFrame, length: RunLength) -> DataFrame:
     hashes = F.col("hashes")
 
     def window_minimum(_: Column, start: Column) -> Column:
-        window = F.sequence(start, start + F.get(length.sizes_from(start), 0) - 1)
+        window = _places(start, F.get(length.sizes_from(start), 0))
         placed = F.transform(window, lambda at: F.struct(hashes[at].alias("hash"), at.alias("at")))
         return F.array_min(placed).at
 
@@ -114,7 +119,7 @@ def _extended(seeded: DataFrame, length: RunLength) -> DataFrame:
 
     def rightwards(start: Column) -> Column:
         def run(size: Column) -> Column:
-            lines = F.slice("hashes", start + 1, size)
+            lines = F.transform(_places(start, size), lambda at: F.get("hashes", at))
             joined = F.aggregate(lines, F.lit(b""), lambda a, b: F.concat(a, b))
             return F.struct(
                 F.unhex(F.md5(joined)).alias("run"),

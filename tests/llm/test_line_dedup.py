@@ -55,6 +55,12 @@ def test_a_run_in_every_document_stays_once(spark, as_if_large):
     assert cleaned == {0: texts[0]} | {n: f"own {n}" for n in range(1, 200)}
 
 
+def test_a_document_of_very_many_lines(spark):
+    half = "\n".join(map(str, range(60_000)))
+    cleaned = remove_repeated_runs(numbered(spark, [f"{half}\n{half}"]))
+    assert rows_of(cleaned, "text", "n_removed_lines") == [(half, 60_000)]
+
+
 def test_the_sample_corpus_matches_brute_force(spark, sample_data):
     folder = str(sample_data / "sf0.01")
     texts = dict(rows_of(queries.read_table(spark, folder), "doc_id", "text"))
