@@ -142,8 +142,10 @@ def _coordinator(spark: SparkSession, args: argparse.Namespace, **options) -> Co
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load what changed since the last successful run; the first run loads everything."""
-    options = {"reload": args.reload, "complete": args.complete}
-    coordinator = _coordinator(spark, args, lookback=timedelta(hours=args.lookback_hours), **options)
+    lookback = timedelta(hours=args.lookback_hours)
+    coordinator = _coordinator(
+        spark, args, lookback=lookback, reload=args.reload, complete=args.complete
+    )
     _print_runs(filter(None, [coordinator.run_batch(args.until, args.batch_id)]))
 
 

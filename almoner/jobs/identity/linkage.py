@@ -42,9 +42,11 @@ class Comparison(NamedTuple):
 
 def _similar_names(one: str, other: str) -> str:
     return f"""levenshtein(array_join({one}, ''), array_join({other}, ''), 3) >= 0
-        OR size(array_intersect({one}, {other})) >= greatest(2, least(size({one}), size({other})))"""
+               OR size(array_intersect({one}, {other}))
+                  >= greatest(2, least(size({one}), size({other})))"""
 
 
+_SIMILAR_NAME = _similar_names("name_words", "other.name_words")
 _SAME_YEAR = "CASE birth_year = other.birth_year WHEN true THEN 5 WHEN false THEN -4 ELSE 0 END"
 
 FIELDS = {
@@ -55,7 +57,7 @@ FIELDS = {
         if_alike="if(levenshtein(document, other.document, 1) >= 0, 8, 1)",
         if_different=-6,
     ),
-    "name": Comparison(0.25, "name_words", _similar_names("name_words", "other.name_words"), 10, -6),
+    "name": Comparison(0.25, "name_words", _SIMILAR_NAME, 10, -6),
     "born": Comparison(
         1,
         "array(string(birth_year), right(string(born), 5))",
@@ -71,7 +73,8 @@ FIELDS = {
 _NAMES_FIT = f"""other.name IS NULL OR best.name IS NULL
                  OR {_similar_names("other.name_words", "best.name_words")}"""
 _IS_RIVAL = f"""CASE
-    WHEN other.merged_into = best.beneficiary_id OR best.merged_into = other.beneficiary_id THEN false
+    WHEN other.merged_into = best.beneficiary_id THEN false
+    WHEN best.merged_into = other.beneficiary_id THEN false
     WHEN other.document <> best.document THEN true
     WHEN other.document = best.document THEN ({_NAMES_FIT} OR other.born = best.born) IS NOT TRUE
     ELSE NOT ({_NAMES_FIT}) OR (other.born <> best.born) IS TRUE END"""
@@ -86,8 +89,8 @@ def link_town_rolls(spark: SparkSession, source: str) -> DataFrame:
     """One row per entry: the likeliest beneficiary, the probability, and the fields that agree.
 
     The ``decision`` is ``linked``, ``review`` for a curator to look at, or ``new`` with no
-    beneficiary. An entry that fits different people equally well goes to review. No decision depends
-    on an id. Among equal registrations, one that was not merged away is preferred.
+    beneficiary. An entry that fits different people equally well goes to review. No decision
+    depends on an id. Among equal registrations, one that was not merged away is preferred.
     """
     store = open_store(spark, source)
     rolls = store.read(TOWN_ROLLS.only("document_no", "full_name", "born", "place"))
@@ -118,7 +121,8 @@ def _link(entries: DataFrame, registrations: DataFrame) -> DataFrame:
     candidates, rarities = _propose(entries, people)
     pairs = entries.join(rarities, "entry_id", "left").join(candidates, "entry_id")
     others = people.selectExpr("profile", "struct(*) AS other")
-    pairs = lookup(pairs, others, "profile", spread_by="entry_id", hot=HotKeys(candidates, "profile"))
+    hot = HotKeys(candidates, "profile")
+    pairs = lookup(pairs, others, "profile", spread_by="entry_id", hot=hot)
 
     # Before any evidence, a candidate is just one of all the people in the registry.
     bits = " + ".join(_evidence(field, found["people"]) for field in FIELDS)
@@ -150,8 +154,8 @@ def _best_and_rivals(weighed: DataFrame) -> DataFrame:
 
     Only a candidate who would be worth a review if alone counts as a rival.
     """
-    best = """first_value(struct(other.*, odds, crowd, agreed_on))
-              OVER (PARTITION BY entry_id ORDER BY odds DESC, other.merged, other.profile) AS best"""
+    best = """first_value(struct(other.*, odds, crowd, agreed_on)) OVER (
+                  PARTITION BY entry_id ORDER BY odds DESC, other.merged, other.profile) AS best"""
     serious = REVIEW_FROM / (1 - REVIEW_FROM)
     rival = f"""CASE WHEN odds >= {serious} AND other.profile <> best.profile AND {_IS_RIVAL}
                      THEN coalesce(other.document, string(other.profile)) END AS rival"""
@@ -197,17 +201,17 @@ def _propose(entries: DataFrame, people: DataFrame) -> tuple[DataFrame, DataFram
     rows = entries.selectExpr("entry_id AS id", "0L AS registrations", "0L AS key", tokens).union(
         people.selectExpr("profile", "registrations", "0L", tokens)
     )
-    asking, found = [], []
+    asking, found, crowd = [], [], f"if(holders > {CROWD}, holders, 1) AS crowd"
     for _ in FIELDS:
         rows = _meeting(materialize(rows.selectExpr("id", "registrations", longer_keys)))
         asking.append(rows.where("registrations = 0").withColumnRenamed("id", "entry_id"))
         offered = rows.where(f"registrations > 0 AND (holders <= {CROWD} OR id = first)")
-        offered = offered.selectExpr("key", "id AS profile", f"if(holders > {CROWD}, holders, 1) crowd")
+        offered = offered.selectExpr("key", "id AS profile", crowd)
         found.append(asking[-1].select("entry_id", "key").join(offered, "key"))
         rows = rows.where(f"holders > {CROWD}")
 
     candidates = reduce(DataFrame.union, found).groupBy("entry_id", "profile")
-    counts = (f"max(if(field = {n}, held, NULL)) AS {name}_holders" for n, name in enumerate(FIELDS))
+    counts = (f"max(if(field = {n}, held, NULL)) AS {f}_holders" for n, f in enumerate(FIELDS))
     return (
         materialize(candidates.agg(F.expr("min(crowd) AS crowd"))),
         asking[0].where("is_whole").groupBy("entry_id").agg(*map(F.expr, counts)),
@@ -229,7 +233,8 @@ def _meeting(rows: DataFrame) -> DataFrame:
 def _tokens(number: int, field: str) -> str:
     """SQL for the hashes of a field's value and of its parts, as far as they are known."""
     parts = f"array_distinct(coalesce({FIELDS[field].parts}, array()))"
-    token = f"struct({number} AS field, n = 0 AS is_whole, xxhash64({number}, n = 0, piece) AS hash)"
+    hashed = f"xxhash64({number}, n = 0, piece)"
+    token = f"struct({number} AS field, n = 0 AS is_whole, {hashed} AS hash)"
     pieces = f"concat(array(string({field})), {parts})"
     return f"array_compact(transform({pieces}, (piece, n) -> if(piece IS NULL, NULL, {token})))"
 

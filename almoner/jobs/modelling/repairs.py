@@ -54,9 +54,10 @@ def restate_moves(source: Store, mart: Store, policy: Policy = DEFAULT_POLICY) -
     """`restate_moved_beneficiaries` in place. Facts that a curator's fix has placed stay there."""
     registry, run = Registry(source, policy, fixes=applied_fixes(mart)), Run("restate")
     misplaced = stamp(_misplaced_facts(mart, registry), run.batch_id)
+    counts = {"moves": "count(*)", "leaving": "count_if(action <> 'move')"}
     (moves, found), position = run_together(
         mart.spark,
-        lambda: materialize_and_measure(misplaced, moves="count(*)", leaving="count_if(action <> 'move')"),
+        lambda: materialize_and_measure(misplaced, **counts),
         lambda: read_position(mart),
     )
     staying, leaving = moves.where("action = 'move'"), moves.where("action <> 'move'")
@@ -141,7 +142,7 @@ def collapse_duplicate_members(mart: Store) -> DataFrame:
             key = dimension.surrogate_key
             kept = keys.selectExpr(key, f"kept_sk AS kept_{key}")
             affected = lookup(affected, kept, key, spread_by=table.key[0], hot=HotKeys(facts, key))
-        affected = materialize(affected.where("coalesce(kept_person_sk, kept_place_sk) IS NOT NULL"))
+        affected = materialize(affected.dropna("all", subset=["kept_person_sk", "kept_place_sk"]))
         kept = {key: F.coalesce(f"kept_{key}", key) for key in ("person_sk", "place_sk")}
         return Changes(affected.withColumns(kept), affected)
 

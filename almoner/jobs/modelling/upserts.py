@@ -18,7 +18,7 @@ from almoner.plans.registry import PERSON_ATTRIBUTES, current_beneficiaries
 from almoner.plans.star import PERSON, PLACE, UnknownMember, write_facts
 from almoner.schema import Table
 from almoner.scratch import materialize
-from almoner.sources import Store, Transaction, open_store
+from almoner.sources import Store, open_store
 from almoner.tables import AID_RECORDS, DATE, FACTS, LONG, PEOPLE, PLACES, TOTAL
 
 MONTHLY_SUMMARY = Table(
@@ -146,7 +146,8 @@ def _new_facts(
     members = mart.read(PEOPLE.only("beneficiary_id", "locality_id"))
     members = first_per_key(members, ["beneficiary_id"], "person_sk")
     places = key_map(mart.read(PLACES.only("locality_id")), "locality_id", "place_sk")
-    new = lookup(changes.where("action = 'inserted'"), members, "beneficiary_id", spread_by="aid_id")
+    new = changes.where("action = 'inserted'")
+    new = lookup(new, members, "beneficiary_id", spread_by="aid_id")
     hot = HotKeys(members, "locality_id")
     return lookup(new, places, "locality_id", spread_by="aid_id", hot=hot).selectExpr(
         "aid_id",

@@ -34,8 +34,8 @@ def lookup(
     if where is None:
         return rows.join(table, keys, how).drop(SALT)
     renamed = {name: f"_table_{name}" for name in keys}
-    matches = " AND ".join([*(f"{name} = {other}" for name, other in renamed.items()), f"({where})"])
-    joined = rows.join(table.withColumnsRenamed(renamed), F.expr(matches), how)
+    same_key = " AND ".join(f"{name} = {other}" for name, other in renamed.items())
+    joined = rows.join(table.withColumnsRenamed(renamed), F.expr(f"{same_key} AND ({where})"), how)
     return joined.drop(SALT, *renamed.values())
 
 

@@ -58,7 +58,7 @@ def nearest_spelling(
     )
     return (
         matches.groupBy(text, "distance")
-        .agg(smallest, F.expr("sum(candidates) AS candidates"), F.expr("max(_greatest) AS _greatest"))
+        .agg(smallest, F.expr("sum(candidates) AS candidates"), F.expr("max(_greatest) _greatest"))
         .withColumn("unanimous", F.expr(f"{listed_id} = _greatest"))
         .groupBy(text)
         .agg(F.expr(f"min(struct(distance, {listed_id}, candidates, unanimous)) AS closest"))

@@ -92,5 +92,5 @@ class Extent:
         """The table's rows for the batch's records, among as few others as is cheap."""
         if mart.fetches_rows or mart.is_small(table):
             return mart.read_for(table, self.batch.select("aid_id"))
-        ids = Span.between("aid_id", self._measured["first_id"] or 0, self._measured["last_id"] or 0)
-        return self.narrow(mart.read(table, ids), "aid_id")
+        first, last = (self._measured[end] or 0 for end in ("first_id", "last_id"))
+        return self.narrow(mart.read(table, Span.between("aid_id", first, last)), "aid_id")

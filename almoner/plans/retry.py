@@ -16,6 +16,7 @@ from almoner.errors import SchemaError, TemporaryFailure
 logger = logging.getLogger(__name__)
 Result = TypeVar("Result")
 
+TEMPORARY_ERRORS = (TemporaryFailure, ConnectionError, TimeoutError)
 # SQL states that waiting may cure: lost connections, transactions rolled back other than for a
 # broken constraint, timeouts, PostgreSQL's restarts and lock waits, and Oracle's deadlocks.
 TEMPORARY_STATE = re.compile("08...|40(?!002)...|HYT0[01]|55P03|57P0[123]|61000")
@@ -37,7 +38,7 @@ def is_temporary(error: Exception) -> bool:
     if isinstance(error, SchemaError):
         return False
     causes = list(_causes(error))
-    if any(isinstance(cause, TemporaryFailure | ConnectionError | TimeoutError) for cause in causes):
+    if any(isinstance(cause, TEMPORARY_ERRORS) for cause in causes):
         return True
     if states := [state for state in map(_sql_state, causes) if state]:
         return any(map(TEMPORARY_STATE.fullmatch, states))

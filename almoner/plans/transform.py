@@ -78,7 +78,7 @@ def route(
 def locate(
     rows: DataFrame, registry: Registry, carry: Sequence[str], key: str, hot: HotKeys | None = None
 ) -> DataFrame:
-    """Add all that the `PLACING_RULES` ask about each row's beneficiary, and its `carry` columns."""
+    """Add what the `PLACING_RULES` ask about each row's beneficiary, and its `carry` columns."""
     people = registry.people.selectExpr("beneficiary_id", "locality_id", *carry, "true is_listed")
     rows = lookup(rows, people, "beneficiary_id", spread_by=key, hot=hot)
     crowded = HotKeys(people, "locality_id")

@@ -83,5 +83,5 @@ class Table:
 
     def _exact_money(self, found: StructType) -> list[str]:
         decimals = (column for column in found if isinstance(column.dataType, DecimalType))
-        exact = {column.name.lower() for column in decimals if column.dataType.scale <= MONEY_PLACES}
+        exact = {each.name.lower() for each in decimals if each.dataType.scale <= MONEY_PLACES}
         return [name for name in self.money if name in exact and name in self.types]

@@ -18,7 +18,7 @@ def open_store(
     throttle: Throttle | None = None,
     options: Mapping[str, str] | None = None,
 ) -> Store:
-    """The source or mart in a folder, or at a ``jdbc:`` URL with `options` of Spark's JDBC source."""
+    """The source or mart in a folder, or at a ``jdbc:`` URL with Spark's JDBC `options`."""
     if str(location).startswith("jdbc:"):
         return DatabaseStore(spark, location, throttle, options)
     if options:

@@ -123,7 +123,7 @@ class DatabaseStore(Store):
             rows.coalesce(self.connections).write.jdbc(self._url, name, "append", self._options)
 
     def read_for(self, table: Table, keys: DataFrame) -> DataFrame:
-        """Fetch just the rows of a few keys; or all, where the keys are a good part of the table."""
+        """Fetch just the rows of a few keys; or all, if the keys are a good part of the table."""
         if not self.has(table):
             return self.read(table)
         with self.connect() as connection:

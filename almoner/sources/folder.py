@@ -184,10 +184,11 @@ class FolderStore(Store):
     def _to_entry(self, layout: _Layout) -> dict[str, Any]:
         """The store's own roots are listed relative to it, so that it can be moved."""
         own = f"{self.folder.uri}/"
+        partitions = sorted((root.removeprefix(own), path) for root, path in layout.partitions)
         return {
             "schema": layout.schema.jsonValue(),
             "partitioned_by": layout.partitioned_by,
-            "partitions": sorted((root.removeprefix(own), path) for root, path in layout.partitions),
+            "partitions": partitions,
         }
 
     def _from_entry(self, entry: Mapping[str, Any]) -> _Layout:

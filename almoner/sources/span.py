@@ -32,7 +32,7 @@ class Span:
         return self._condition(self.column, lambda time: f"TIMESTAMP_NTZ '{time}'")
 
     def days_sql(self, day: str) -> str:
-        """A condition on the column `day`, which holds this one's date, that the span's rows meet."""
+        """What the span implies for the column `day`, which holds this one's date."""
         bounds = ((">=", self.after), ("<=", self.until))
         tests = [f"{day} {sign} DATE '{bound.date()}'" for sign, bound in bounds if bound]
         return f"({' AND '.join(tests) or 'true'} OR {day} IS NULL)"

@@ -82,7 +82,7 @@ def test_a_databases_money_column_can_be_read_as_exact_text(spark, new_database,
     assert rows_of(source.read(AID_RECORDS.only("amount"))) == [(1, 1, "922337203685477.5807")]
 
 
-def test_decimal_money_in_files_loads_exactly_unless_it_has_too_many_places(spark, source, tmp_path):
+def test_decimal_money_loads_exactly_unless_it_has_too_many_places(spark, source, tmp_path):
     def store_amounts(kind: DecimalType, *amounts: str) -> None:
         typed = replace(AID_RECORDS, types={**AID_RECORDS.types, "amount": kind})
         records = (record(n, amount=Decimal(amount)) for n, amount in enumerate(amounts))

@@ -141,15 +141,17 @@ def test_typos_link_and_equal_rivals_go_to_review_whatever_the_ids(spark, tmp_pa
     ]
     twins = {"full_name": "Rosa Quiroga", "birth_date": date(1980, 5, 6)}
     people += [person(sign * n, document_no=str(n) * 3, **twins) for n in (401, 402)]
-    people += [person(sign * n, full_name="Lino Yapura", document_no="31999555") for n in (501, 502)]
+    twice = {"full_name": "Lino Yapura", "document_no": "31999555"}
+    people += [person(sign * n, **twice) for n in (501, 502)]
     entries = [
         {"entry_id": 1, "full_name": "Paz, Ana", "document_no": "35.709.351", "born": "x/x/1850"},
         {"entry_id": 2, "full_name": "Rosa Quiroga", "born": "06/05/1980"},
         {"entry_id": 3, "full_name": "Rosa Quiroga", "document_no": "402402402"},
-        {"entry_id": 4, "full_name": "Lino Yapura", "document_no": "31999555"},
+        {"entry_id": 4, **twice},
     ]
     source = write_tables(tmp_path, beneficiaries=people, town_rolls=entries)
-    links = rows_of(identity.link_town_rolls(spark, source), "entry_id", "decision", "abs(beneficiary_id)")
+    links = identity.link_town_rolls(spark, source)
+    links = rows_of(links, "entry_id", "decision", "abs(beneficiary_id)")
     assert [link[1] for link in links] == ["linked", "review", "linked", "linked"]
     assert (links[0][2], links[2][2]) == (150, 402)
 
@@ -158,7 +160,7 @@ def test_a_very_common_name_pairs_nobody_off(spark, tmp_path, monkeypatch):
     # The people are made up.
     born = [date(1950, 1, 1) + timedelta(days=11 * n) for n in range(1500)]
     people = [person(n, birth_date=day) for n, day in enumerate(born)]
-    entries = [{"entry_id": n, "full_name": "Ana Paz", "born": str(day)} for n, day in enumerate(born)]
+    entries = [{"entry_id": n, "full_name": "Ana Paz", "born": str(born[n])} for n in range(1500)]
     sizes, propose = [], linkage._propose
 
     def counting(*sides):
@@ -167,7 +169,8 @@ def test_a_very_common_name_pairs_nobody_off(spark, tmp_path, monkeypatch):
         return candidates, rarities
 
     monkeypatch.setattr(linkage, "_propose", counting)
-    links = identity.link_town_rolls(spark, write_tables(tmp_path, beneficiaries=people, town_rolls=entries))
+    source = write_tables(tmp_path, beneficiaries=people, town_rolls=entries)
+    links = identity.link_town_rolls(spark, source)
     assert set(rows_of(links, "entry_id = beneficiary_id")) == {(True,)} and sizes[0] < 20 * 1500
 
 
@@ -191,7 +194,8 @@ def test_resent_rows_and_old_revisions_change_no_score(spark, tmp_path):
         source = small_source(tmp_path / name, records + more, beneficiaries=people)
         return rows_of(learning.score_unusual_records(spark, source))
 
-    assert scores("resent", records[-1:] * 3 + [record(199, beneficiary_id=199)]) == scores("once", [])
+    copies_and_a_revision = records[-1:] * 3 + [record(199, beneficiary_id=199)]
+    assert scores("resent", copies_and_a_revision) == scores("once", [])
 
 
 def test_the_forecast_follows_steep_growth(spark, tmp_path):

@@ -116,7 +116,8 @@ def test_merged_facts_get_keys_that_join(spark, tmp_path):
     modelling.upsert_fact(spark, source, target=target)
     written = open_store(spark, target).read(FACTS)
     assert rows_of(written, "aid_id", "person_sk", "place_sk") == [(1, 7, 3), (2, -1, -1)]
-    assert set(rows_of(quality.check_mart_consistency(spark, source, target), "violations")) == {(0,)}
+    checks = quality.check_mart_consistency(spark, source, target)
+    assert set(rows_of(checks, "violations")) == {(0,)}
 
 
 def test_only_records_that_are_both_gone_and_last_logged_as_deleted_are_retracted(spark, tmp_path):

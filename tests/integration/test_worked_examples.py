@@ -50,7 +50,8 @@ def test_aid_counts_from_one_visit_up_to_the_day_before_the_next(spark, tmp_path
         fact(5, date(2024, 2, 1), 4000),
     ]
     rows = [dict(zip(columns, visit), beneficiary_id=10) for visit in visits]
-    assert rows_of(reports.aid_between_visits(spark, small_mart(tmp_path, facts, home_visits=rows))) == [
+    source = small_mart(tmp_path, facts, home_visits=rows)
+    assert rows_of(reports.aid_between_visits(spark, source)) == [
         (3, 10, 1, 10, 2, 320, 30, 1, 1),
         (4, 10, 3, 21, 1, 0, None, None, None),
     ]
@@ -58,7 +59,7 @@ def test_aid_counts_from_one_visit_up_to_the_day_before_the_next(spark, tmp_path
 
 def test_a_lookback_is_judged_by_the_late_rows_alone(spark, tmp_path):
     delays = [*[0] * 96, 1, 2, 3, 4, 100]
-    records = [record(n, arrived_at=day(1) + timedelta(hours=late)) for n, late in enumerate(delays)]
+    records = [record(n, arrived_at=day(1) + timedelta(hours=h)) for n, h in enumerate(delays)]
     found = rows_of(quality.lookback_coverage(spark, small_source(tmp_path, records)))
     assert found == [(2, 1, 0.25), (4, 2, 0.75), (128, 1, 1.0)]
 
@@ -68,7 +69,10 @@ def test_no_code_is_suggested_for_no_data_or_against_a_tie(spark, tmp_path):
     codes = [{"code_set": "aid_type", "variant": v, "standard": s} for v, s in variants.items()]
     records = [record(n, aid_label=label) for n, label in enumerate(["s/d", "pane", "pax"])]
     found = curation.suggest_code_mappings(spark, small_source(tmp_path, records, code_map=codes))
-    assert rows_of(found, "variant", "standard", "candidates") == [("PANE", "FOOD", 2), ("PAX", None, 2)]
+    assert rows_of(found, "variant", "standard", "candidates") == [
+        ("PANE", "FOOD", 2),
+        ("PAX", None, 2),
+    ]
 
 
 def test_reconciliation_logs_the_totals_of_both_sides(spark, tmp_path, caplog):

@@ -77,7 +77,8 @@ def test_the_second_run_of_the_load_stage_writes_nothing(spark, source, target):
 
 
 def test_the_waits_between_attempts_start_at_zero_and_grow(spark, source):
-    attempts = rows_of(loads.retry_after_failure(spark, source), "batch_no", "attempt", "wait_seconds")
+    drill = loads.retry_after_failure(spark, source)
+    attempts = rows_of(drill, "batch_no", "attempt", "wait_seconds")
     first, second, retry, last_retry = (wait for *_, wait in attempts)
     assert first == second == 0 < retry < last_retry
 

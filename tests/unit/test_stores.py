@@ -114,7 +114,8 @@ def test_a_window_is_read_from_the_folders_of_its_days_only(spark, tmp_path):
     events.write.partitionBy("seen_on").parquet(str(tmp_path / "events.parquet"))
     # This file is corrupted on purpose, so that reading its day would fail.
     (tmp_path / "events.parquet" / "seen_on=2024-01-03" / "spoilt.parquet").write_text("spoilt")
-    store, by_day = FolderStore(spark, str(tmp_path)), replace(EVENTS, day_folders={"seen_at": "seen_on"})
+    store = FolderStore(spark, str(tmp_path))
+    by_day = replace(EVENTS, day_folders={"seen_at": "seen_on"})
     last_day = Span("seen_at", after=datetime(2024, 1, 7))
     assert rows_of(store.read(by_day, last_day)) == rows[70:]
     assert store.greatest(by_day, last_day) == datetime(2024, 1, 8)
