@@ -27,8 +27,8 @@ CLASHING = (
 
 
 def prose(language: str, words: int, seed: int) -> str:
-    chance = random.Random(f"{language} {seed}")
-    made = ("".join(chance.choices(SYLLABLES[language], k=chance.randint(2, 4))) for _ in range(words))
+    chance, syllables = random.Random(f"{language} {seed}"), SYLLABLES[language]
+    made = ("".join(chance.choices(syllables, k=chance.randint(2, 4))) for _ in range(words))
     return " ".join(made) + "."
 
 
@@ -43,7 +43,7 @@ def numbered(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
 
 def odd_rows() -> list[tuple]:
     """Nulls in every column, blank and very long texts, repeated rows and repeated ids."""
-    usual = [(n, prose("aa" if n % 2 else "bb", 70, n), "aa" if n % 2 else "bb", "web") for n in range(20)]
+    usual = [(n, prose(lang, 70, n), lang, "web") for n, lang in enumerate(["bb", "aa"] * 10)]
     return [
         *usual,
         usual[3],
@@ -55,7 +55,7 @@ def odd_rows() -> list[tuple]:
         (31, "", "aa", ""),
         (32, " \t\n\r\n", None, "web"),
         (33, "12 + 30 = 42", "bb", None),
-        (34, "😀\x00 é ﻿", "aa", "books"),
+        (34, "😀\x00 e\u0301\u2028\ufeff", "aa", "books"),
         (-(2**63), usual[5][1], None, None),
         (2**63 - 1, "\n".join(prose("aa", 40, 100 + n) for n in range(4000)), "aa", "books"),
     ]

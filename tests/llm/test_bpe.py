@@ -17,7 +17,10 @@ from almoner.llm.merge_tree import GONE, MergeRules, merge_many, merge_one
 from tests.llm.corpora import documents, numbered, odd_rows, with_clashing_columns
 from tests.support import frame, rows_of
 
-FRAGMENTS = ["<|endoftext|>", "<|end", "'s", "'LL", " ", "  ", "\n", "\x1c", "\x85", " ", "the", "é", "é", "漢", "😀", "²", "42", "!!", "\x00"]
+FRAGMENTS = [
+    *("<|endoftext|>", "<|end", "'s", "'LL", "the", "é", "e\u0301", "漢", "😀", "²", "42", "!!"),
+    *(" ", "  ", "\n", "\x00", "\x1c", "\x85", "\xa0"),
+]
 
 
 @pytest.fixture(scope="module")
@@ -36,7 +39,8 @@ def library(path):
 
 
 def by_rescanning(symbols: list[int], rules: MergeRules) -> list[int]:
-    while found := [(rules.ranks[p], at) for at, p in enumerate(pairwise(symbols)) if p in rules.ranks]:
+    ranks = rules.ranks
+    while found := [(ranks[p], at) for at, p in enumerate(pairwise(symbols)) if p in ranks]:
         rank, at = min(found)
         symbols = [*symbols[:at], rules.yields[rank], *symbols[at + 2 :]]
     return symbols
@@ -101,7 +105,8 @@ def test_the_sample_corpus_matches_the_tokenizers_library(spark, sample_data, li
 def test_odd_rows(spark, tokenizer):
     rows = odd_rows()
     docs = with_clashing_columns(documents(spark, rows))
-    for result in (round_trip(docs, tokenizer), decode_tokens(encode_texts(docs, tokenizer), tokenizer)):
+    in_two_steps = decode_tokens(encode_texts(docs, tokenizer), tokenizer)
+    for result in (round_trip(docs, tokenizer), in_two_steps):
         found = rows_of(result, "decoded = coalesce(text, '')", "size[1]")
         assert found == [(True, "size")] * len(rows)
     lists = frame(spark, "token_ids array<int>", [(None,), ([None, -1, 64, 99_999],)])

@@ -26,12 +26,12 @@ def test_contents_with_one_hash_stay_apart():
 
 
 def test_a_full_table_takes_nothing_new_but_still_knows_its_own():
-    table = ContentTable(1)
-    assert [table.label(len(c), c, n) for n, c in enumerate([b"long", b"", b"long"])] == [0, None, 0]
+    table, contents = ContentTable(1), [b"long", b"", b"long"]
+    assert [table.label(len(c), c, n) for n, c in enumerate(contents)] == [0, None, 0]
 
 
 def test_the_longest_copy_stays_and_then_the_smallest_id(spark):
-    texts = ["ab", "a b", "a\nb", "a b", "AB", None, "\t\x0b"]
+    texts = ["ab", "a b", "a\nb", "a\u00a0b", "AB", None, "\t\x0b"]
     found = by_id(exact_duplicate_groups(numbered(spark, texts)))
     assert [found[n]["keep_id"] for n in range(7)] == [1, 1, 1, 3, 4, 6, 6]
     assert found[0]["text_sha256"] == sha256(b"ab").hexdigest() and found[0]["group_size"] == 3

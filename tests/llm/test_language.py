@@ -32,11 +32,11 @@ def spans_of(text: str, row: dict) -> list[tuple[str, str]]:
 
 
 def test_words_are_runs_of_one_script_with_their_marks():
-    texts = ["😀 Ab, aB1да", "", "́ét हिन्दी"]
+    texts = ["😀 Ab, aB1да", "", "\u0301e\u0301t हिन्दी"]
     words = split_words(texts)
     lengths = words.vocabulary.lengths[words.entries]
     spelt = [texts[n][at : at + size] for n, at, size in zip(words.owners, words.starts, lengths)]
-    assert spelt == ["Ab", "aB", "да", "ét", "हिन्दी"]
+    assert spelt == ["Ab", "aB", "да", "e\u0301t", "हिन्दी"]
     assert words.entries.tolist() == [0, 0, 1, 2, 3] and words.counts.tolist() == [3, 0, 2]
 
 
@@ -46,8 +46,8 @@ def test_viterbi_finds_the_best_of_all_paths(penalty):
     counts = random.integers(0, 7, 40)
     scores = random.normal(size=(counts.sum(), 3))
     scores[random.random(len(scores)) < 0.2, 1] = -np.inf
-    cuts = np.cumsum(counts)[:-1]
-    for own, labels in zip(np.split(scores, cuts), np.split(viterbi(scores, counts, penalty), cuts)):
+    cuts, found = np.cumsum(counts)[:-1], viterbi(scores, counts, penalty)
+    for own, labels in zip(np.split(scores, cuts), np.split(found, cuts)):
         totals = {
             path: sum(own[at, label] for at, label in enumerate(path))
             - penalty * sum(a != b for a, b in pairwise(path))
@@ -89,7 +89,8 @@ def test_odd_rows(spark):
     model = fit_language_model(docs)
     found = rows_of(identify_languages(docs, model), "doc_id", "lang_pred", "round(score, 2)")
     assert len(found) == len(rows) and found.count((3, "aa", 1)) == 3
-    assert [row for row in found if row[1] == "und"] == [(n, "und", 0) for n in (None, 30, 31, 32, 33)]
+    undetermined = [(doc_id, score) for doc_id, lang, score in found if lang == "und"]
+    assert undetermined == [(doc_id, 0) for doc_id in (None, 30, 31, 32, 33)]
     kept = keep_identified(docs, model)
     assert kept.columns == docs.columns and kept.count() == len(rows) - 5
 

@@ -13,7 +13,8 @@ def brute_force(texts: dict[int, str], length: RunLength) -> dict[int, str]:
     seen, cleaned = set(), {}
     for doc_id, text in sorted(texts.items()):
         lines, gone = text.split("\n"), set()
-        worded = [(n, tuple(words)) for n, line in enumerate(lines) if (words := line.encode().split())]
+        split = (tuple(line.encode().split()) for line in lines)
+        worded = [(number, words) for number, words in enumerate(split) if words]
         for start in range(len(worded)):
             for stop in range(start + 1, min(start + 2 * length.lines, len(worded)) + 1):
                 numbers, run = zip(*worded[start:stop])

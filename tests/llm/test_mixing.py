@@ -47,7 +47,7 @@ def test_the_landing_takes_the_way_nearest_to_the_expected_size():
 
 def test_excess_is_shared_again_until_no_source_is_above_its_limit(spark):
     sizes = {"Z": 10, "a": 100, "b": 130, "é": 400, None: 60}
-    docs = documents(spark, [(n, "w " * size, None, s) for n, (s, size) in enumerate(sizes.items())])
+    docs = documents(spark, [(n, "w " * sizes[name], None, name) for n, name in enumerate(sizes)])
     weights = cycled_weights(docs, (3, 1, 2))
     assert dict(rows_of(weights)) == {"Z": 3, "a": 1, "b": 2, "é": 3, None: 1}
     plan = plan_mix(docs, weights, volume=1.5, max_copies=2)
@@ -66,8 +66,8 @@ def test_a_hot_source_is_balanced_over_many_blocks_however_it_is_partitioned(
     spark, as_if_large, monkeypatch
 ):
     monkeypatch.setattr(mixing, "BLOCK_ROWS", 64)
-    chance = Random(2)
-    rows = [(n, "w " * chance.randrange(200), None, "hot" if n % 3 else "cold") for n in range(3000)]
+    chance, sources = Random(2), ["cold", "hot", "hot"] * 1000
+    rows = [(n, "w " * chance.randrange(200), None, source) for n, source in enumerate(sources)]
     docs = documents(spark, rows)
     weights = frame(spark, "source string, weight double", [("hot", 1.0), ("cold", 1.0)])
     plan = plan_mix(docs, weights, volume=0.9, max_copies=2)

@@ -79,13 +79,14 @@ def test_other_columns_pass_and_no_python_runs(spark, capsys):
     pairs = frame(spark, PAIRS, [(1, 0, [ASK, YES], [ASK, NO])])
     pairs = pairs.select("*", *(F.lit(7).alias(name) for name in names))
     result = format_preferences(pairs, PLAIN, parts_of="pair")
-    assert rows_of(result, "others", "differed_before", "`a.b`", "prompt") == [(7, 7, 7, render([ASK]))]
+    found = rows_of(result, "others", "differed_before", "`a.b`", "prompt")
+    assert found == [(7, 7, 7, render([ASK]))]
     result.explain()
     assert "Python" not in capsys.readouterr().out
 
 
 def test_turns_are_gathered_in_order_and_in_bounded_parts(spark):
-    rows = [(1, 2, *NO), (1, 1, *YES), (1, 1, *YES), (1, 1, *NO), (1, None, *ASK), (None, 0, None, None)]
+    rows = [(1, 2, *NO), (1, 1, *YES), (1, 1, *YES), (1, 1, *NO), (1, None, *ASK), (None, 0)]
     turns = frame(spark, "conv_id long, turn long, role string, text string", rows)
     assert rows_of(gather_turns(turns, 2), "conv_id", "part", "turns.text") == [
         (None, 0, [None]),

@@ -52,7 +52,8 @@ def test_a_document_is_judged_by_what_cleaning_takes(spark):
 
 
 def test_measures_match_the_statement_on_awkward_texts(spark):
-    chance, parts = random.Random(6), ["a", "b", "😀", "a b", "#|", " ", " ", "\n", "\r\n", "\x0b"]
+    chance = random.Random(6)
+    parts = ["a", "b", "😀", "a\u00a0b", "#|", " ", " ", "\n", "\r\n", "\x0b"]
     texts = ["".join(chance.choices(parts, k=size % 90)) for size in range(300)]
     docs = numbered(spark, [None, "a a a", "a a a a", "a b c x a b c", *texts])
     found = by_id(clean_and_judge(docs).select(MEASURES))
@@ -70,10 +71,15 @@ def test_the_sample_corpus_loses_its_junk_and_keeps_its_prose(spark, sample_data
     assert sum(right) >= 0.98 * len(right)
 
 
-def test_a_filter_on_the_verdict_needs_neither_python_nor_a_shuffle(spark, sample_data, capsys):
-    clean_and_judge(queries.read_table(spark, str(sample_data / "sf0.001"))).where("kept").explain()
-    plan = capsys.readouterr().out
-    assert "Python" not in plan and "Exchange" not in plan and plan.count("sort_array") == 1
+def test_a_filter_on_the_verdict_repeats_no_work_and_needs_no_python(spark, sample_data, capsys):
+    def plan_of(rows) -> str:
+        rows.explain()
+        return capsys.readouterr().out
+
+    judged = clean_and_judge(queries.read_table(spark, str(sample_data / "sf0.001")))
+    plan = plan_of(judged.where("kept"))
+    assert "Python" not in plan and "Exchange" not in plan
+    assert plan.count("sort_array") == plan_of(judged).count("sort_array") > 0
 
 
 def test_odd_rows(spark):

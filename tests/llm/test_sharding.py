@@ -47,7 +47,8 @@ def test_the_sample_corpus_is_spread_evenly(spark, sample_data):
     assert_gapless([(row.shard, row.slot) for row in rows])
     assert {row.shard for row in rows} == set(range(40)) and len(rows) == len(texts)
     for row in rows:
-        assert (row.size, row.text_crc32) == (len(texts[row.doc_id]) + 16, zlib.crc32(texts[row.doc_id]))
+        text = texts[row.doc_id]
+        assert (row.size, row.text_crc32) == (len(text) + 16, zlib.crc32(text))
         assert row.grown_shard in (row.shard, 40)
 
 

@@ -1,5 +1,6 @@
 import random
 import re
+from itertools import combinations
 
 import pytest
 from xxhash import xxh64_intdigest
@@ -38,7 +39,7 @@ def distance(a: int, b: int) -> int:
 
 @pytest.mark.parametrize(
     "text",
-    ["", " \n", "One", "one TWO", "a b c d", "É é x\x1cy z\x0bw", prose("bb", 70_000, 0)],
+    ["", " \n", "One", "one TWO", "a b c d", "É é\u00a0x\x1cy z\x0bw", prose("bb", 70_000, 0)],
     ids=len,
 )
 def test_fingerprints_follow_the_definition(text):
@@ -63,7 +64,7 @@ def test_the_sample_corpus_matches_brute_force(spark, sample_data):
     folder = str(sample_data / "sf0.01")
     texts = rows_of(queries.read_table(spark, folder), "doc_id", "text")
     prints = {doc_id: plain_fingerprint(text) for doc_id, text in texts}
-    links = [(a, b) for a in prints for b in prints if a < b and distance(prints[a], prints[b]) <= 3]
+    links = [(a, b) for a, b in combinations(prints, 2) if distance(prints[a], prints[b]) <= 3]
     wanted = [(n, f"{prints[n]:016x}", first) for n, first in groups(prints, links).items()]
     assert rows_of(queries.near_duplicates(spark, folder)) == sorted(wanted)
 

@@ -35,7 +35,8 @@ def model(spark):
 
 
 def test_gradients_are_the_slopes_of_the_loss():
-    settings, random = NetSettings(buckets=50, dimensions=2, filters_per_width=2), np.random.default_rng(9)
+    settings = NetSettings(buckets=50, dimensions=2, filters_per_width=2)
+    random = np.random.default_rng(9)
     net, texts = ConvNet(settings), encoded(["a b c d", "e", "b f a"], settings)
     net.embeddings, net.kernels = random.normal(size=(50, 2)), net.kernels.astype(float)
     marks, windows = np.array([1, 0, 1]), net._strongest_windows(texts)
@@ -46,7 +47,8 @@ def test_gradients_are_the_slopes_of_the_loss():
     def loss() -> float:
         return -np.log(np.abs(1 - marks - sigmoid(net.logits(texts)))).sum()
 
-    for values, slopes, free in ((net.embeddings, by_embedding, 1), (net.kernels, by_kernel, net.taps)):
+    parameters = (net.embeddings, by_embedding, 1), (net.kernels, by_kernel, net.taps)
+    for values, slopes, free in parameters:
         before, nudge = loss(), 1e-7 * random.normal(size=values.shape) * free
         values += nudge
         assert loss() - before == pytest.approx((slopes * nudge).sum(), rel=1e-3)
@@ -72,7 +74,8 @@ def test_a_score_does_not_depend_on_the_texts_beside_it(model):
 def test_one_word_at_the_end_of_a_very_long_text_is_found(spark, model):
     long = prose("bb", 150_000, 1)
     texts = [long, f"{long} FLURZIG!", prose("aa", 30, 999), f"grobnik {prose('aa', 30, 999)}"]
-    found = rows_of(score_toxicity(numbered(spark, texts), model), "doc_id", "predicted", "lang_pred")
+    scored = score_toxicity(numbered(spark, texts), model)
+    found = rows_of(scored, "doc_id", "predicted", "lang_pred")
     assert found == [(0, 0, "bb"), (1, 1, "bb"), (2, 0, "aa"), (3, 1, "aa")]
 
 
@@ -86,7 +89,8 @@ def test_a_threshold_moves_as_far_as_a_languages_examples_justify():
 def test_held_out_documents_of_the_sample_corpus(spark, sample_data):
     folder = str(sample_data / "sf0.1")
     scored = queries.document_toxicity(spark, folder).where("held_out")
-    found = rows_of(scored.join(queries.read_table(spark, folder, "labels"), "doc_id"), "toxic", "predicted", "score")
+    judged = scored.join(queries.read_table(spark, folder, "labels"), "doc_id")
+    found = rows_of(judged, "toxic", "predicted", "score")
     toxic, predicted, scores = map(np.array, zip(*found))
     assert np.array_equal(predicted, scores >= 0.5) and 0 <= scores.min() <= scores.max() <= 1
     assert predicted[toxic == 1].mean() > 0.85 and toxic[predicted == 1].mean() > 0.9
@@ -106,4 +110,5 @@ def test_without_rows_nothing_is_learned_and_nothing_is_toxic(spark):
     docs = numbered(spark, [])
     model = fit_toxicity_model(docs, labels(spark, []), fit_language_model(docs), settings=SMALL)
     assert score_toxicity(docs, model).isEmpty()
-    assert rows_of(score_toxicity(numbered(spark, ["grobnik", None]), model), "score") == [(0,), (0,)]
+    scored = score_toxicity(numbered(spark, ["grobnik", None]), model)
+    assert rows_of(scored, "score") == [(0,), (0,)]
