@@ -1,3 +1,3 @@
 """Almoner loads, checks and analyses a star-schema mart of social-assistance records on Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
