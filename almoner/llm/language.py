@@ -138,11 +138,11 @@ def identify_languages(
     return with_fields(docs, batch_function(docs.sparkSession, compute, _RESULT)(text_or_empty()))
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, *, min_score: float = 0.3) -> DataFrame:
+def keep_identified(docs: DataFrame, model: LanguageModel, *, min_score: float = 0.5) -> DataFrame:
     """The rows, unchanged, that `identify_languages` gives a language with at least `min_score`.
 
-    A text that mixes two or three known languages passes. A model that knows no language can judge
-    nothing, and rejects only the texts without a letter.
+    A mixed text passes if one language makes up that much of it. A model that knows no language can
+    judge nothing, and rejects only the texts without a letter.
     """
     packed = docs.select("text", F.struct("*").alias("row"))
     enough = F.col("score") >= (min_score if model.languages else 0)

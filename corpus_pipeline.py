@@ -17,7 +17,7 @@ from almoner.scratch import materialize_result
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are null, have no letter, or are in none of the corpus's languages.
+    """Drop the documents that are null, have no letter, or aren't mostly in one known language.
 
     The languages are learned from ``lang``, but a document is judged by its text alone.
     """

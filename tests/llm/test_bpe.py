@@ -25,6 +25,8 @@ FRAGMENTS = [
 
 @pytest.fixture(scope="module")
 def path() -> Path:
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("set TOKENIZER_DIR to the folder of the tokenizer files")
     return Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
 
 
