@@ -15,7 +15,7 @@ from typing import Any
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructType
 
 from almoner.errors import ConcurrentWrite, TemporaryFailure
 from almoner.schema import Table
@@ -123,16 +123,18 @@ class DatabaseStore(Store):
             rows.coalesce(self.connections).write.jdbc(self._url, name, "append", self._options)
 
     def read_for(self, table: Table, keys: DataFrame) -> DataFrame:
-        """Fetch just the rows of a few keys; or all, if the keys are a good part of the table."""
+        """Fetch just the rows of a few keys; of many, the range from the first to the last."""
         if not self.has(table):
             return self.read(table)
         with self.connect() as connection:
             [(stored,)] = connection.integers(f"SELECT COUNT(*) FROM {table.name}")
         most = min(MOST_ASKED_KEYS, max(stored // 4, KEYS_PER_PAGE))
         asked = sorted(key for (key,) in keys.dropna().distinct().take(most + 1))
+        [name] = keys.columns
         if len(asked) > most:
-            return self.read(table)
-        column = self.column_names(table)[keys.columns[0]]
+            ends = keys.selectExpr(f"min({name})", f"max({name})").first()
+            return self.read(table, Span.between(name, *ends))
+        column = self.column_names(table)[name]
         lists = (asked[at : at + KEYS_PER_PAGE] for at in range(0, len(asked), KEYS_PER_PAGE))
         pages = [f"{column} IN ({', '.join(f'{key:d}' for key in some)})" for some in lists]
         with self._turn:
@@ -180,6 +182,8 @@ class _DatabaseTransaction(Transaction):
         self._insert(table, names, rows)
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
+        if self._store.has(table):
+            self._add_integer_columns(table)
         names = self._open(table)
         self._statements.append(f"DELETE FROM {table.name}")
         self._insert(table, names, rows)
@@ -219,6 +223,15 @@ class _DatabaseTransaction(Transaction):
                 self._create_index(table.name, table.key)
         return self._store.column_names(table)
 
+    def _add_integer_columns(self, table: Table) -> None:
+        """Let a table gain a new key, such as that of dates. It is null until the commit."""
+        stored = {name.lower() for name in self._store.stored_schema(table).names}
+        with self._store.connect() as connection:
+            for name, kind in table.types.items():
+                if name not in stored and kind == IntegerType():
+                    column = self._store.quote(name)
+                    connection.execute(f"ALTER TABLE {table.name} ADD {column} INTEGER")
+
     def _insert(self, table: Table, names: Mapping[str, str], rows: DataFrame) -> None:
         staged = self._stage(table.conform(rows))
         columns = ", ".join(self._store.quote(name) for name in names)

@@ -192,12 +192,15 @@ class FolderStore(Store):
         }
 
     def _from_entry(self, entry: Mapping[str, Any]) -> _Layout:
-        partitions = frozenset(
-            (root if ":/" in root else f"{self.folder.uri}/{root}", path)
-            for root, path in entry["partitions"]
-        )
-        schema = StructType.fromJson(entry["schema"])
-        return _Layout(schema, tuple(entry["partitioned_by"]), partitions)
+        # Version 0.1 listed plain paths, and no schema for a table that it only shared.
+        listed = entry.get("partitions", [(path, "") for path in entry.get("paths", ())])
+        own = self.folder.uri
+        partitions = [(root if ":/" in root else f"{own}/{root}", path) for root, path in listed]
+        if "schema" in entry:
+            schema = StructType.fromJson(entry["schema"])
+        else:
+            schema = parquet_schema(self.spark, partitions[0][0])
+        return _Layout(schema, tuple(entry.get("partitioned_by", ())), frozenset(partitions))
 
 
 class _FolderTransaction(Transaction):

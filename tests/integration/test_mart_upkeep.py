@@ -105,6 +105,14 @@ def test_a_completed_star_stays_complete(spark, tmp_path):
         assert mart.read(DATED_FACTS).join(mart.read(dimension), *dimension.key).count() == 4
 
 
+def test_a_star_in_a_database_can_be_completed(spark, tmp_path, new_database):
+    source, url = small_source(tmp_path, [record(1), record(2, granted_on=None)]), new_database()
+    main(["load", source, url, "--mart-option", "batchsize=5"])
+    main(["load", source, url, "--complete"])
+    dated = open_store(spark, url).read(DATED_FACTS)
+    assert rows_of(dated, "aid_id", "date_sk") == [(1, 20240101), (2, -1)]
+
+
 def test_merged_facts_get_keys_that_join(spark, tmp_path):
     source = small_source(
         tmp_path / "source",

@@ -158,6 +158,15 @@ def test_a_copy_keeps_undeclared_and_folder_columns_and_spares_the_original(
     assert original.read(ITEMS).count() == 2
 
 
+def test_a_mart_that_lists_plain_paths_can_still_be_read_and_changed(spark, tmp_path):
+    pq.write_table(ITEMS.arrow([{"id": 1}]), tmp_path / "old.parquet")
+    (tmp_path / "_published").mkdir()
+    listing = '{"items": {"paths": ["old.parquet"]}}'
+    (tmp_path / "_published" / "0000000001.json").write_text(listing)
+    store = filled(FolderStore(spark, str(tmp_path)), {2: "new"})
+    assert rows_of(store.read(ITEMS)) == [(1, None), (2, "new")]
+
+
 def test_a_long_log_stays_in_few_files_and_survives_a_move(spark, tmp_path):
     store = FolderStore(spark, str(tmp_path / "here"))
     for number in range(30):
@@ -197,7 +206,7 @@ def test_a_database_hands_over_only_the_rows_that_are_asked_for(spark, new_datab
     asked = frame(spark, "id long", zip([3, 3, None, 17, 39, -(2**63)]))
     assert rows_of(store.read_for(ITEMS, asked), "id") == [(3,), (17,), (39,)]
     assert store.read_for(ITEMS, asked.limit(0)).isEmpty()
-    assert store.read_for(ITEMS, spark.range(30)).count() == 40
+    assert store.read_for(ITEMS, spark.range(0, 30, 2)).count() == 29
 
 
 def test_a_database_is_read_in_bounded_pages_despite_gaps(spark, new_database):
