@@ -2,12 +2,14 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from almoner.concurrency import run_together
 from almoner.errors import SchemaError
 from almoner.files import parquet_schema
 from almoner.plans.audit import Position, Run, audited, read_position
@@ -83,8 +85,10 @@ class Sink:
                 if not position.succeeded:
                     run = Run(job, batch_id, position.attempts + 1, waited)
                     with audited(self.mart, run) as transaction:
-                        checked = _from_sound_files(rows)
-                        apply(Increment(checked, Extent(checked), run, transaction, position))
+                        plain = rows.drop(ORIGIN)
+                        increment = Increment(plain, Extent(plain), run, transaction, position)
+                        check, stage = partial(_check_files, rows), partial(apply, increment)
+                        run_together(rows.sparkSession, check, stage)
 
         def on_increment(rows: DataFrame, number: int) -> None:
             stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
@@ -95,14 +99,14 @@ class Sink:
         return writer.option("checkpointLocation", self.progress).start()
 
 
-def _from_sound_files(rows: DataFrame) -> DataFrame:
-    """The rows without their `ORIGIN`; `SchemaError` if one of their files lacks a column.
+def _check_files(rows: DataFrame) -> None:
+    """Raise `SchemaError` if a file in the rows' `ORIGIN` lacks a column.
 
     Only a file in which some column is null throughout needs its schema looked at. A column of
     another type stops the scan itself.
     """
     if ORIGIN not in rows.columns:
-        return rows
+        return
     always_null = """reduce(nulls, split(nulls[0], ' '),
                             (so_far, more) -> array_intersect(so_far, split(more, ' ')))"""
     suspects = (
@@ -115,4 +119,3 @@ def _from_sound_files(rows: DataFrame) -> DataFrame:
         stored = {name.lower() for name in parquet_schema(rows.sparkSession, unquote(path)).names}
         if missing := [name for name in columns if name not in stored]:
             raise SchemaError(f"{path} lacks the declared columns {', '.join(missing)}")
-    return rows.drop(ORIGIN)
