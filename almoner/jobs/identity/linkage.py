@@ -52,7 +52,8 @@ _SAME_YEAR = "CASE birth_year = other.birth_year WHEN true THEN 5 WHEN false THE
 FIELDS = {
     "document": Comparison(
         0.05,
-        "array(concat(left(document, 4), '-'), concat('-', right(document, 3)))",
+        # The number less any one of its first twenty digits, and whole.
+        "transform(sequence(1, 21), n -> overlay(document, '', n, 1))",
         "levenshtein(document, other.document, 2) >= 0",
         if_alike="if(levenshtein(document, other.document, 1) >= 0, 8, 1)",
         if_different=-6,
