@@ -60,8 +60,10 @@ def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     ends = np.cumsum(sizes, dtype=np.int64)
     start = 0
     while start < len(sizes):
-        stop = int(np.searchsorted(ends, ends[start] - sizes[start] + limit, side="right"))
-        yield slice(start, start := max(stop, start + 1))
+        fitting = np.searchsorted(ends, ends[start] - sizes[start] + limit, side="right")
+        stop = max(int(fitting), start + 1)
+        yield slice(start, stop)
+        start = stop
 
 
 def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[list[str]]:
