@@ -4,8 +4,10 @@ import logging
 from datetime import date, timedelta
 from decimal import Decimal
 
+import pytest
+
 from almoner.jobs import curation, quality, reports
-from tests.support import TOWN, day, record, rows_of, small_source, write_tables
+from tests.support import TOWN, day, person, record, rows_of, small_source, write_tables
 
 
 def fact(aid_id: int, granted_on: date, amount: int | None, person_sk: int = 1) -> dict:
@@ -21,6 +23,78 @@ def small_mart(folder, facts: list[dict], **others) -> str:
     return write_tables(folder, mart_aid=facts, mart_people=people, mart_places=places, **others)
 
 
+@pytest.fixture
+def mart(tmp_path) -> str:
+    """Person 10 is helped in January and December 2023 and January 2024, person 30 once a year."""
+    facts = [
+        {**fact(1, date(2023, 1, 31), 10), "vulnerability": Decimal("0.2")},
+        {**fact(2, date(2023, 1, 1), 30, person_sk=3), "vulnerability": Decimal("0.5")},
+        {**fact(3, date(2023, 12, 1), 60, person_sk=2), "vulnerability": Decimal("0.8")},
+        fact(4, date(2024, 1, 15), 50),
+        fact(5, date(2024, 3, 1), None, person_sk=3),
+    ]
+    town = {"locality_id": TOWN, "locality": "Town", "population": 500}
+    return small_mart(tmp_path, facts, localities=[town])
+
+
+def test_subtotals_count_a_person_with_two_keys_once(spark, mart):
+    totals = reports.star_aggregate(spark, mart).where("depth < 2")
+    assert rows_of(totals, "grant_year", "grants", "people", "total_amount") == [
+        (None, 5, 2, 150),
+        (2023, 3, 2, 100),
+        (2024, 2, 2, 50),
+    ]
+
+
+def test_top_recipients_add_up_a_persons_keys(spark, mart):
+    found = reports.top_recipients(spark, mart)
+    assert rows_of(found, "grant_year", "rank_no", "beneficiary_id", "amount_share") == [
+        (2023, 1, 10, 0.7),
+        (2023, 2, 30, 0.3),
+        (2024, 1, 10, 1.0),
+    ]
+
+
+def test_a_spell_runs_across_the_new_year(spark, mart):
+    spells = reports.assistance_spells(spark, mart).where("beneficiary_id = 10")
+    assert rows_of(spells, "first_month", "month_count", "total_amount") == [
+        (date(2023, 1, 1), 1, 10),
+        (date(2023, 12, 1), 2, 110),
+    ]
+
+
+def test_the_trend_starts_each_year_anew_and_looks_twelve_months_back(spark, mart):
+    trend = reports.monthly_spending_trend(spark, mart)
+    assert [row[1:] for row in rows_of(trend, "grant_month", "year_to_date", "growth")] == [
+        (40, None),
+        (100, None),
+        (50, 0.25),
+        (50, None),
+    ]
+
+
+def test_coverage_forgets_a_person_after_twelve_months(spark, mart):
+    coverage = reports.rolling_coverage(spark, mart)
+    found = rows_of(coverage, "grant_month", "people_month", "people_year", "per_1000")
+    assert [row[1:] for row in found] == [(2, 2, 4), (1, 2, 4), (1, 1, 2), (1, 2, 4)]
+
+
+def test_deciles_go_by_a_persons_worst_score(spark, mart):
+    deciles = reports.targeting_by_decile(spark, mart)
+    assert rows_of(deciles, "decile", "string(max_score)", "amount_share") == [
+        (1, "0.50", 0.3),
+        (6, "0.80", 0.7),
+    ]
+
+
+def test_vulnerability_is_averaged_over_records_and_not_people(spark, tmp_path):
+    people = [person(1, raw_score=Decimal(29)), person(2, raw_score=Decimal(250))]
+    records = [record(1), record(2), record(3), record(4, beneficiary_id=2), record(5, amount="-1")]
+    source = small_source(tmp_path, records, beneficiaries=people)
+    [row] = rows_of(reports.aid_by_locality_year(spark, source))
+    assert row == (TOWN, 2024, "Town", 4, 2, 400, pytest.approx((3 * 0.15 + 1) / 4))
+
+
 def test_the_ledger_posts_only_what_changes(spark, tmp_path):
     amounts = {1: "10", 2: "10.00", 4: "12.5", 5: "?", 6: "0"}
     revisions = [record(1, n, changed=9 - n, amount=amount) for n, amount in amounts.items()]
