@@ -153,7 +153,10 @@ def _repeated_lines(runs: DataFrame) -> DataFrame:
 def _without(docs: DataFrame, repeated_lines: DataFrame) -> DataFrame:
     outputs = ["text", "n_lines", "n_removed_lines", "removed_runs"]
     others = F.struct(*columns_except(docs, outputs)).alias("others")
-    marked = docs.select(row_key("text"), "text", others).join(repeated_lines, "row_key", "left")
+    # The lists grow with the corpus and are far larger than their files suggest, so they are never
+    # broadcast. Hashing them spares sorting the texts.
+    marks = repeated_lines.hint("shuffle_hash")
+    marked = docs.select(row_key("text"), "text", others).join(marks, "row_key", "left")
     marked = marked.withColumns(
         {
             "lines": F.split("text", "\n"),
