@@ -4,12 +4,13 @@ Everything is worked out within the row, in time about linear in the text. Nothi
 """
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from almoner.llm.columns import SPACE, bind, has_word, text_or_empty, with_fields, words
+from almoner.llm.columns import bind, has_word, text_or_empty, with_fields, words
 
 # Lines that consist of one of these labels are links of a page's frame.
 MENU_LABELS = (
@@ -51,9 +52,10 @@ NOTICES = (
     "©",
 )
 
-_UP_TO_LAST_SENTENCE_END = rf"(?s)^.*(?:[。！？]|[.!?…؟।][\p{{Pe}}\p{{Pf}}\p{{Pi}}\"']*+(?![^{SPACE}]))"
+_UP_TO_LAST_SENTENCE_END = r"(?s)^.*(?:[。！？]|[.!?…؟।][\p{Pe}\p{Pf}\p{Pi}\"']*+(?!\S))"
 _PILED_MARKS = r"[!?#*$%&^~=<>@]{2,}"
-_MENU_SEPARATORS = r"[|•·▸►→]| [>»›/] "
+# The last four of these separate only between spaces.
+_MENU_SEPARATORS = r"[|•·▸►→>»›/](?<=[^>»›/]| .(?= ))"
 _SYMBOLS = r"[#*$%&|<>]"
 _REPEAT_WINDOW = 3
 
@@ -104,23 +106,28 @@ def clean_and_judge(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
 
 def broken_rule(line: Column, rules: QualityRules) -> Column:
     """The first of ``navigation``, ``boilerplate`` and ``punctuation`` that fails, else null."""
-
-    def judge(count: Column) -> Column:
-        cuts = F.regexp_count(line, F.lit(_MENU_SEPARATORS))
-        is_menu = (cuts >= 2) & (count - cuts <= rules.max_menu_item_words * (cuts + 1))
-        is_label = line.rlike(rf"(?iu)^\W*+{_any_of(rules.menu_labels)}\W*+$")
-        is_notice = (count <= rules.max_notice_words) & line.rlike(f"(?iu){_any_of(rules.notices)}")
-        finished = F.length(F.regexp_extract(line, _UP_TO_LAST_SENTENCE_END, 0))
-        unfinished = finished < rules.min_sentence_share * F.length(F.rtrim(line))
-        noisy = F.regexp_count(line, F.lit(_PILED_MARKS)) > rules.max_piled_marks * count
-        return (
-            F.when(count == 0, None)
-            .when(is_menu | is_label, "navigation")
-            .when(is_notice, "boilerplate")
-            .when(unfinished | noisy, "punctuation")
-        )
-
-    return bind(F.size(words(line)), judge)
+    # Words are counted only in the few lines where the cheaper half of a condition holds.
+    count = F.size(words(line))
+    is_menu = bind(
+        F.regexp_count(line, F.lit(_MENU_SEPARATORS)),
+        lambda cuts: (cuts >= 2) & (count - cuts <= rules.max_menu_item_words * (cuts + 1)),
+    )
+    is_label = line.rlike(rf"(?iu)^\W*+{_any_of(rules.menu_labels)}\W*+$")
+    is_short = line.rlike(rf"^\s*+(?:\S++\s*+){{0,{rules.max_notice_words}}}+\z")
+    notices = F.lit([notice.lower() for notice in rules.notices])
+    has_notice = bind(F.lower(line), lambda small: F.exists(notices, lambda n: small.contains(n)))
+    finished = F.length(F.regexp_extract(line, _UP_TO_LAST_SENTENCE_END, 0))
+    is_unfinished = finished < rules.min_sentence_share * F.length(F.rtrim(line))
+    is_noisy = bind(
+        F.regexp_count(line, F.lit(_PILED_MARKS)),
+        lambda piles: (piles > 0) & (piles > rules.max_piled_marks * count),
+    )
+    return (
+        F.when(~has_word(line), None)
+        .when(is_menu | is_label, "navigation")
+        .when(is_short & has_notice, "boilerplate")
+        .when(is_unfinished | is_noisy, "punctuation")
+    )
 
 
 def _any_of(phrases: tuple[str, ...]) -> str:
@@ -167,21 +174,38 @@ def _measures(text: Column) -> Column:
 
 
 def _repeated_words(found: Column) -> Column:
-    """How many words lie in a window that occurs again. Sorting puts equal windows side by side."""
+    """How many words lie in a window that occurs again.
 
-    def window(start: Column) -> Column:
-        joined = F.concat_ws(" ", *(found[start + step] for step in range(_REPEAT_WINDOW)))
-        return F.struct(joined.alias("words"), start.alias("start"))
+    Sorting puts equal windows side by side. Sorting their hashes is much quicker, so that is done
+    first, and only the windows whose hash has a twin are then compared word for word.
+    """
 
-    def covered(ordered: Column) -> Column:
-        def has_twin(one: Column, at: Column) -> Column:
-            before, after = F.get(ordered, at - 1), F.get(ordered, at + 1)
-            return (one.words == before.words) | (one.words == after.words)
+    def window(start: Column) -> list[Column]:
+        return [found[start + step] for step in range(_REPEAT_WINDOW)]
+
+    def hashed(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(start)), 32).bitwiseOR(start)
 
-        starts = F.filter(ordered, has_twin).start
-        spans = F.transform(starts, lambda start: F.sequence(start, start + _REPEAT_WINDOW - 1))
-        return F.size(F.array_distinct(F.flatten(spans)))
+    def spelt(entry: Column) -> Column:
+        start = entry.bitwiseAND(2**31 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
 
     last_start = F.size(found) - _REPEAT_WINDOW
-    windows = F.sort_array(F.transform(F.sequence(F.lit(0), last_start), window))
-    return F.when(last_start > 0, bind(windows, covered)).otherwise(0)
+    entries = F.transform(F.sequence(F.lit(0), last_start), hashed)
+    suspects = _with_twins(entries, lambda entry: F.shiftright(entry, 32))
+    starts = _with_twins(F.transform(suspects, spelt), lambda entry: entry.words).start
+    spans = F.transform(starts, lambda start: F.sequence(start, start + _REPEAT_WINDOW - 1))
+    return F.when(last_start > 0, F.size(F.array_distinct(F.flatten(spans)))).otherwise(0)
+
+
+def _with_twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries that share their `key`, by which they must sort first, with another."""
+
+    def beside_a_twin(ordered: Column) -> Column:
+        def has_twin(entry: Column, at: Column) -> Column:
+            before, after = F.get(ordered, at - 1), F.get(ordered, at + 1)
+            return (key(entry) == key(before)) | (key(entry) == key(after))
+
+        return F.filter(ordered, has_twin)
+
+    return bind(F.sort_array(entries), beside_a_twin)
