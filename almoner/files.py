@@ -51,13 +51,12 @@ class Folder:
         draft = f"{name}.draft-{uuid.uuid4().hex}"
         self.write(draft, content)
         try:
-            if not self.uri.startswith("file:"):
-                return self.rename(draft, name)
-            # On a local disk a rename would overwrite the rival's file, which a link never does.
-            os.link(*(f"{self.uri.removeprefix('file:')}/{file}" for file in (draft, name)))
-            return True
-        except FileExistsError:
-            return False
+            if self.uri.startswith("file:"):
+                # On a local disk a rename could overwrite a rival's file, which a link never does.
+                with suppress(OSError):
+                    os.link(*(f"{self.uri.removeprefix('file:')}/{file}" for file in (draft, name)))
+                    return True
+            return self.rename(draft, name)
         finally:
             self._system.delete(self._path(self._root, draft), False)
 
