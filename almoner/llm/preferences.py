@@ -10,8 +10,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almoner.llm.columns import bind, columns_except, with_fields
+from almoner.operators.joins import join_groups
 
 TURNS_PER_PART = 1024
+_OUTPUTS = (
+    "shared_turns",
+    "prompt",
+    "chosen_completion",
+    "chosen_mask",
+    "rejected_completion",
+    "rejected_mask",
+    "usable",
+)
 _TURNS = "array<struct<role: string, text: string>>"
 _SPANS = "array<struct<start: int, end: int>>"
 
@@ -56,17 +66,15 @@ def format_preferences(
     The prompts and completions of a pair's parts, joined in order, are then those of the whole.
     """
     chosen, rejected = (_filled(F.col(side), template) for side in ("chosen", "rejected"))
-    others = F.struct(*columns_except(pairs, ["chosen", "rejected"])).alias("others")
-    sides = pairs.select(others, chosen.alias("chosen"), rejected.alias("rejected"))
+    others = F.struct(*columns_except(pairs, ["chosen", "rejected", *_OUTPUTS])).alias("others")
+    place = [F.col(parts_of).alias("pair"), "part"] if parts_of else []
+    sides = pairs.select(others, *place, chosen.alias("chosen"), rejected.alias("rejected"))
     shared = _common_prefix(F.col("chosen"), F.col("rejected"))
     if parts_of:
-        sides = _with_earlier_difference(sides, parts_of)
+        sides = _with_earlier_difference(sides)
         shared = F.when(F.col("differed_before"), 0).otherwise(shared)
     rendered = bind(shared, lambda count: _rendered(count, template))
-    outputs = sides.select(F.inline(F.array(rendered))).columns
-    kept = [name for name in sides.select("others.*").columns if name.lower() not in outputs]
-    passed_on = (F.col("others")[name].alias(name) for name in kept)
-    return with_fields(sides, rendered).select(*passed_on, *outputs)
+    return with_fields(sides, rendered).select("others.*", *_OUTPUTS)
 
 
 def _filled(turns: Column, template: ChatTemplate) -> Column:
@@ -82,15 +90,20 @@ def _common_prefix(chosen: Column, rejected: Column) -> Column:
     return (F.array_position(F.array_append(agreements, False), False) - 1).cast("int")
 
 
-def _with_earlier_difference(sides: DataFrame, key: str) -> DataFrame:
-    """Mark the parts that follow one in which their pair's sides differ."""
-    # Inside a struct, a null id equals itself.
-    pair = F.struct(F.col("others")[key].alias("id"))
-    sides = sides.withColumns({"pair": pair, "part": F.col("others.part")})
+def _with_earlier_difference(sides: DataFrame) -> DataFrame:
+    """Mark the parts that follow one in which their pair's sides differ.
+
+    The marks are joined on the plain keys of `gather_turns`, so its rows aren't shuffled again.
+    The one pair that such a join misses, that without an id, is looked up by itself.
+    """
     differing = sides.where("chosen <> rejected").groupBy("pair").agg(F.min("part").alias("first"))
-    later = sides.select("pair", "part").distinct().join(differing, "pair").where("part > first")
-    marks = later.selectExpr("pair", "part", "true AS differed_before")
-    return sides.join(marks, ["pair", "part"], "left")
+    parts = sides.select("pair", "part").distinct()
+    # A plain join would push a null filter into this branch, which then couldn't share the shuffle.
+    later = join_groups(parts, differing, ["pair"]).where("part > first")
+    nameless = differing.where("pair IS NULL").select("first").scalar()
+    first = F.when(F.isnull("pair"), nameless).otherwise(F.col("first"))
+    marked = sides.join(later, ["pair", "part"], "left")
+    return marked.withColumn("differed_before", F.col("part") > first)
 
 
 def _rendered(shared: Column, template: ChatTemplate) -> Column:

@@ -81,6 +81,7 @@ def test_other_columns_pass_and_no_python_runs(spark, capsys):
     result = format_preferences(pairs, PLAIN, parts_of="pair")
     found = rows_of(result, "others", "differed_before", "`a.b`", "prompt")
     assert found == [(7, 7, 7, render([ASK]))]
+    assert format_preferences(pairs.select("chosen", "rejected")).first().usable
     result.explain()
     assert "Python" not in capsys.readouterr().out
 
