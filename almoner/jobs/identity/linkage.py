@@ -74,8 +74,7 @@ FIELDS = {
 _NAMES_FIT = f"""other.name IS NULL OR best.name IS NULL
                  OR {_similar_names("other.name_words", "best.name_words")}"""
 _IS_RIVAL = f"""CASE
-    WHEN other.merged_into = best.beneficiary_id THEN false
-    WHEN best.merged_into = other.beneficiary_id THEN false
+    WHEN other.successor = best.profile OR best.successor = other.profile THEN false
     WHEN other.document <> best.document THEN true
     WHEN other.document = best.document THEN ({_NAMES_FIT} OR other.born = best.born) IS NOT TRUE
     ELSE NOT ({_NAMES_FIT}) OR (other.born <> best.born) IS TRUE END"""
@@ -105,15 +104,7 @@ def link_town_rolls(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _link(entries: DataFrame, registrations: DataFrame) -> DataFrame:
-    described = entries.columns[1:]
-    chosen = "min(struct(merged_into IS NOT NULL AS merged, beneficiary_id, merged_into)) AS chosen"
-    # Registrations that read the same are one candidate, known by what they say and not by an id.
-    people = (
-        registrations.groupBy(*described)
-        .agg(F.expr(chosen), F.expr("count(*) AS registrations"))
-        .select(F.xxhash64(F.to_json(F.struct(*described))).alias("profile"), "*", "chosen.*")
-        .drop("chosen")
-    )
+    people = _distinct_people(registrations, entries.columns[1:])
     entries, (people, found) = run_together(
         entries.sparkSession,
         lambda: materialize(entries),
@@ -150,6 +141,27 @@ def _link(entries: DataFrame, registrations: DataFrame) -> DataFrame:
     )
 
 
+def _distinct_people(registrations: DataFrame, fields: list[str]) -> DataFrame:
+    """One candidate for all registrations that read the same.
+
+    It is known by a ``profile`` of what they say, not by an id, and so is the ``successor`` that
+    they were merged into.
+    """
+    profile = F.xxhash64(F.to_json(F.struct(*fields)))
+    profiled = materialize(registrations.withColumn("profile", profile))
+    successors = profiled.selectExpr("beneficiary_id AS merged_into", "profile AS successor")
+    return (
+        lookup(profiled, successors, "merged_into", spread_by="beneficiary_id")
+        .groupBy("profile", *fields)
+        .agg(
+            F.expr("min(struct(merged_into IS NOT NULL AS merged, beneficiary_id)) AS chosen"),
+            F.expr("min(successor) AS successor"),
+            F.expr("count(*) AS registrations"),
+        )
+        .select("profile", *fields, "chosen.*", "successor", "registrations")
+    )
+
+
 def _best_and_rivals(weighed: DataFrame) -> DataFrame:
     """Each entry's ``best`` candidate, and ``all_odds``: its own and those of its rivals.
 
