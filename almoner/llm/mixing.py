@@ -52,7 +52,7 @@ def plan_mix(
         raise ValueError("volume must not be negative, and max_copies must be at least 1")
     size = F.size(words(text_or_empty())).cast("long").alias("size")
     units = docs.select("doc_id", "source", size, row_key("text", "source"), F.expr(_STRATUM))
-    units = materialize(units)
+    units = materialize(_with_repeat_numbers(units))
     targets = _targets(units, weights, volume, max_copies)
     rate = "coalesce(try_divide(target, source_size), 0)"
     undecided = lookup(units, targets, "stratum", spread_by="row_key").selectExpr(
@@ -77,6 +77,22 @@ def mix_sources(
     return take_rows(docs, row_key("text", "source"), plan)
 
 
+def _with_repeat_numbers(units: DataFrame) -> DataFrame:
+    """Number the repeats of a row from 0, so that very many of them don't fill a single block.
+
+    They are counted before the shuffle, and spelt out again a block's worth at a time.
+    """
+    return (
+        units.groupBy(units.columns)
+        .count()
+        .selectExpr("*", f"explode(sequence(0, count - 1, {BLOCK_ROWS})) AS start")
+        .selectExpr(
+            *units.columns,
+            f"explode(sequence(start, least(start + {BLOCK_ROWS}, count) - 1)) AS repeat",
+        )
+    )
+
+
 def _targets(units: DataFrame, weights: DataFrame, volume: float, max_copies: int) -> DataFrame:
     """Raise the words per unit of weight until the sources that aren't full take up the rest."""
     weight_of = weights.groupBy(F.expr(_STRATUM)).agg(F.max("weight").alias("weight"))
@@ -104,8 +120,8 @@ def _draw(undecided: DataFrame, seed: int) -> DataFrame:
     ship_library(undecided.sparkSession)
     decided = []
     while True:
-        dealt = undecided.withColumn("draw", F.xxhash64("row_key", F.lit([seed, len(decided)])))
-        dealt = dealt.withColumn("block", F.pmod("draw", "blocks"))
+        draw = F.xxhash64("row_key", "repeat", F.lit([seed, len(decided)]))
+        dealt = undecided.withColumns({"draw": draw, "block": F.pmod(draw, "blocks")})
         flown, found = materialize_and_measure(
             dealt.groupBy("stratum", "block").applyInArrow(_fly_block, dealt.schema),
             undecided="count_if(chance NOT IN (0, 1))",
