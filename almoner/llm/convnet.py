@@ -1,7 +1,8 @@
 """A convolutional network over hashed words with max pooling (Kim, 2014), in NumPy.
 
-A word's vector is three rows of one embedding table, side by side: two found by hashes of the word,
-so that a collision is no more than a faint likeness, and one by a hash of its stem.
+A word's vector is several rows of one embedding table, side by side: one found by a hash of the
+word, and the others by hashes of its first few letters. An inflection or compound that was never
+seen so resembles its relatives, and a collision is no more than a faint likeness.
 """
 
 from collections.abc import Sequence
@@ -13,7 +14,8 @@ import numpy as np
 from almoner.llm.letters import Words, scramble
 from almoner.llm.workers import bounds_of
 
-STEM_LETTERS = 5
+STEM_LETTERS = (3, 4, 5, 6)
+ROWS_PER_WORD = 1 + len(STEM_LETTERS)
 # Row 0 of the embedding table stays zero, and stands before and after every text.
 PADDING = 0
 _WINDOWS_AT_ONCE = 8192
@@ -35,9 +37,9 @@ class NetSettings:
 
 
 def word_rows(words: Words, buckets: int) -> list[np.ndarray]:
-    """Per text, the three embedding rows of each of its words."""
-    whole, stem = words.vocabulary.hashes(), words.vocabulary.hashes(STEM_LETTERS)
-    hashes = np.column_stack([whole, scramble(whole), scramble(~stem)])
+    """Per text, the embedding rows of each of its words: its own, then those of its stems."""
+    stems = (scramble(words.vocabulary.hashes(size) + np.uint64(size)) for size in STEM_LETTERS)
+    hashes = np.column_stack([words.vocabulary.hashes(), *stems])
     rows = (hashes % np.uint64(buckets - 1)).astype(np.int32) + 1
     return np.split(rows[words.entries], np.cumsum(words.counts)[:-1])
 
@@ -58,7 +60,7 @@ class ConvNet:
         widths = np.repeat(settings.widths, settings.filters_per_width)
         self.reach = int(widths.max())
         self.taps = (np.arange(self.reach) < widths[:, None])[:, :, None, None]
-        shape = (len(widths), self.reach, 3, settings.dimensions)
+        shape = (len(widths), self.reach, ROWS_PER_WORD, settings.dimensions)
         self.embeddings = np.zeros((settings.buckets, settings.dimensions), np.float32)
         self.kernels = (self._random.normal(0, 0.1, shape) * self.taps).astype(np.float32)
         self.biases = np.zeros(len(widths), np.float32)
@@ -113,7 +115,7 @@ class ConvNet:
 
     def _strongest_windows(self, texts: Sequence[np.ndarray]) -> np.ndarray:
         """Per text and filter, the embedding rows of the window that the filter answers most."""
-        gap = np.full((self.reach, 3), PADDING, np.int32)
+        gap = np.full((self.reach, ROWS_PER_WORD), PADDING, np.int32)
         rows = np.concatenate([*(part for text in texts for part in (gap, text)), gap])
         kernels = self.kernels.reshape(len(self.kernels), self.reach, -1)
         responses = np.zeros((len(kernels), len(rows) - self.reach), np.float32)

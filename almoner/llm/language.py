@@ -81,7 +81,7 @@ def fit_language_model(docs: DataFrame, *, rows_per_language: int = 5000) -> Lan
 
     A language with more than `rows_per_language` rows is learned from about that many, chosen by a
     hash of id and text. Texts count whole. Languages whose texts have no letter aren't learned, and
-    without any labelled row the model knows no language.
+    without any labelled row the model knows no language. Over `MAX_LANGUAGES` are a `ValueError`.
     """
     labelled = docs.where(F.col("lang").isNotNull())
     commonest = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")

@@ -65,6 +65,15 @@ def test_wide_filters_learn_a_phrase_whose_words_are_harmless_alone():
     assert np.mean((net.logits(encoded(texts[800:])) > 0) == marks[800:]) > 0.95
 
 
+def test_an_unseen_word_is_known_by_a_short_stem():
+    words = [f"{'wug' if n % 4 == 0 else 'dax'}{prose('bb', 1, n)}" for n in range(300)]
+    texts = [f"{prose('aa', 15, n)} {word}" for n, word in enumerate(words)]
+    net = ConvNet(SMALL)
+    net.fit(encoded(texts), (np.arange(300) % 4 == 0).astype(int))
+    related, unrelated = net.logits(encoded(["kalo wugyos mina", "kalo daxyos mina"]))
+    assert related > 0 > unrelated
+
+
 def test_a_score_does_not_depend_on_the_texts_beside_it(model):
     texts = ["grobnik", "", "kalo mina", "flurzig ett"]
     alone = [model.net.logits(encoded([text]))[0] for text in texts]
