@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 from typing import Any
@@ -282,12 +282,9 @@ class _FolderTransaction(Transaction):
         Corrections mostly concern recent ids, so later batches keep most such ranges as they are.
         """
         folder, folders = self._new_folder(table), [*kept.partitioned_by, KEY_RANGE]
-        ranged = (
-            rows.repartitionByRange(_file_count(rows), *kept.partitioned_by, *table.key)
-            .withColumn(KEY_RANGE, F.expr(f"spark_partition_id() div {FILES_PER_RANGE}"))
-            .sortWithinPartitions(*folders, *table.key)
-        )
-        writer = parquet_writer(ranged).option("maxRecordsPerFile", MOST_FILE_ROWS)
+        ranged = _in_key_ranges(rows, kept.partitioned_by, table.key)
+        ordered = ranged.sortWithinPartitions(*folders, *table.key)
+        writer = parquet_writer(ordered).option("maxRecordsPerFile", MOST_FILE_ROWS)
         writer.parquet(folder.uri, "append", folders)
         self._enter(table, kept, folder)
 
@@ -305,6 +302,19 @@ class _FolderTransaction(Transaction):
         return f"{self._store.folder.uri}/data/{table.name}"
 
 
+def _in_key_ranges(rows: DataFrame, divided_by: Sequence[str], key: Sequence[str]) -> DataFrame:
+    """Deal the rows to the tasks that write them, and add the number of their `KEY_RANGE`.
+
+    What fits one file has no bounds to find: it is range 0, and each folder gets a task at most.
+    """
+    if (files := _file_count(rows)) > 1:
+        number = F.expr(f"spark_partition_id() div {FILES_PER_RANGE}")
+        return rows.repartitionByRange(files, *divided_by, *key).withColumn(KEY_RANGE, number)
+    tasks = shuffle_partitions(rows.sparkSession)
+    dealt = rows.repartition(tasks, *divided_by) if divided_by else rows.coalesce(1)
+    return dealt.withColumn(KEY_RANGE, F.lit(0))
+
+
 def _file_count(rows: DataFrame) -> int:
     """Enough files that none is too large, and to busy all tasks unless they'd be too small."""
     size, tasks = input_bytes(rows), shuffle_partitions(rows.sparkSession)

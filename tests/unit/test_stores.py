@@ -136,6 +136,22 @@ def test_a_partitioned_table_keeps_its_layout_and_its_untouched_files(spark, tmp
     assert rows_of(store.read(ITEMS)) == [(1, None), (2, "b"), (3, None), (4, "b")]
 
 
+@pytest.mark.parametrize("divided_by", [None, "name"])
+@pytest.mark.parametrize("least_bytes", [1, 2**30])
+def test_files_of_every_size_hold_their_keys_in_order(
+    spark, tmp_path, monkeypatch, divided_by, least_bytes
+):
+    monkeypatch.setattr("almoner.sources.folder.LEAST_FILE_BYTES", least_bytes)
+    store, table = FolderStore(spark, str(tmp_path)), replace(ITEMS, divided_by=divided_by)
+    with store.transaction() as transaction:
+        rows = spark.range(500).selectExpr("id * 137 % 500 AS id", "'n' || id % 3 AS name")
+        transaction.write(table, rows)
+    files = list(tmp_path.rglob("*.parquet"))
+    ids = [pq.ParquetFile(file).read()["id"].to_pylist() for file in files]
+    assert {file.parent.name for file in files} == {"key_range=0"}
+    assert all(own == sorted(own) for own in ids) and sum(map(len, ids)) == 500
+
+
 def test_files_are_sized_by_bytes_and_not_by_the_number_of_tasks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("almoner.sources.folder.MOST_FILE_BYTES", 40_000)
     store = FolderStore(spark, str(tmp_path))
