@@ -5,7 +5,7 @@ counts score the word in each of those, and the Viterbi algorithm finds the labe
 words with the best total score, less a penalty for every switch of language.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -37,7 +37,9 @@ SMOOTHING = 0.02
 # How far, in nats, one word can put a candidate behind. A name or a loan word so forces no switch.
 MAX_WORD_EVIDENCE = 6.0
 SWITCH_PENALTY = 9.0
+SEGMENT_WORDS = 512
 
+_NO_LABEL = -1
 _RESULT = "lang_pred string, score double, spans array<struct<start long, end long, lang string>>"
 
 
@@ -151,25 +153,48 @@ def keep_identified(docs: DataFrame, model: LanguageModel, *, min_score: float =
 
 def viterbi(scores: np.ndarray, counts: np.ndarray, penalty: float) -> np.ndarray:
     """The label of each word on its text's best path. The texts have `counts` words each."""
-    longest_first = np.argsort(-counts, kind="stable")
-    firsts = bounds_of(counts)[longest_first]
-    unfinished = np.searchsorted(-counts[longest_first], -np.arange(counts.max(initial=0)))
+
+    def advance(paths: np.ndarray, at: np.ndarray) -> np.ndarray:
+        paths = np.maximum(paths, -penalty) + scores[at]
+        return paths - paths.max(axis=1, keepdims=True)
 
     # Per word, how far the best path that ends in each label is behind the best of all.
-    behind = np.empty_like(scores)
-    paths = np.zeros((len(counts), scores.shape[1]), scores.dtype)
-    for step, texts in enumerate(unfinished):
-        at = firsts[:texts] + step
-        paths = np.maximum(paths[:texts], -penalty) + scores[at]
-        paths -= paths.max(axis=1, keepdims=True)
-        behind[at] = paths
-
-    labels = behind.argmax(axis=1)
-    for step in range(len(unfinished) - 1, 0, -1):
-        at = firsts[: unfinished[step]] + (step - 1)
-        following = labels[at + 1]
-        labels[at] = np.where(behind[at, following] >= -penalty, following, labels[at])
-    return labels
+    behind = _scan(advance, np.zeros(scores.shape[1], scores.dtype), counts)
+    best, may_stay = behind.argmax(axis=1)[::-1], (behind >= -penalty)[::-1]
+
+    def retrace(following: np.ndarray, at: np.ndarray) -> np.ndarray:
+        stays = (following != _NO_LABEL) & may_stay[at[:, None], following]
+        return np.where(stays, following, best[at, None])
+
+    return _scan(retrace, np.array([_NO_LABEL]), counts[::-1])[::-1, 0]
+
+
+def _scan(
+    step: Callable[[np.ndarray, np.ndarray], np.ndarray], start: np.ndarray, counts: np.ndarray
+) -> np.ndarray:
+    """The state after each word, where ``step(states, words)`` takes each text on from `start`.
+
+    Long texts are cut into segments that all advance together, as if each began a text. A segment
+    is redone until it began with what the one before it ended in, so the result is exact. A path
+    soon forgets how it began, and two turns usually do.
+    """
+    segments = -(-counts // SEGMENT_WORDS)
+    offsets = places_within(segments) * SEGMENT_WORDS
+    firsts = np.repeat(bounds_of(counts)[:-1], segments) + offsets
+    lengths = np.minimum(np.repeat(counts, segments) - offsets, SEGMENT_WORDS)
+    states = np.empty((counts.sum(), len(start)), start.dtype)
+    assumed = np.tile(start, (len(firsts), 1))
+    due, inner = np.arange(len(firsts)), np.flatnonzero(offsets)
+    while len(due):
+        due = due[np.argsort(-lengths[due], kind="stable")]
+        state, at = assumed[due], firsts[due] - 1
+        for unfinished in np.searchsorted(-lengths[due], -np.arange(lengths[due[0]])):
+            at = at[:unfinished] + 1
+            states[at] = state = step(state[:unfinished], at)
+        differs = states[firsts[inner] - 1].view(np.uint8) != assumed[inner].view(np.uint8)
+        due = inner[differs.any(axis=1)]
+        assumed[due] = states[firsts[due] - 1]
+    return states
 
 
 def _label_texts(model: LanguageModel, words: Words, penalty: float) -> pa.StructArray:

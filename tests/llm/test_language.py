@@ -56,6 +56,16 @@ def test_viterbi_finds_the_best_of_all_paths(penalty):
         assert totals[tuple(labels)] == pytest.approx(max(totals.values()))
 
 
+@pytest.mark.parametrize("evidence", [0.0, 0.05, 3.0])
+def test_cutting_long_texts_into_segments_changes_no_label(monkeypatch, evidence):
+    counts = np.array([0, 500, 7, 8, 0, 1, 14, 333, 0])
+    scores = np.random.default_rng(5).normal(0, evidence, (counts.sum(), 4)).astype(np.float32)
+    scores[[3, 300, 600], [1, 2, 3]] = 20
+    whole = viterbi(scores, counts, 9.0)
+    monkeypatch.setattr("almoner.llm.language.SEGMENT_WORDS", 7)
+    assert np.array_equal(viterbi(scores, counts, 9.0), whole)
+
+
 def test_mixed_text_is_cut_into_spans_but_one_loan_word_is_not(spark, model):
     parts = {"aa": prose("aa", 10, 90), "cc": prose("cc", 30, 91), "ru": prose("ru", 1, 92)}
     texts = [" ".join(parts.values()), f"{parts['aa']} schürberg {parts['aa']}"]
