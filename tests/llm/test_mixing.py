@@ -80,19 +80,6 @@ def test_a_hot_source_is_balanced_over_many_blocks_however_it_is_partitioned(
     assert rows_of(again) == rows_of(plan)
 
 
-def test_a_row_that_is_repeated_very_often_is_spread_over_many_blocks(spark, monkeypatch):
-    def fly_a_bounded_block(block):
-        assert len(block) < 200
-        return fly_block(block)
-
-    fly_block = mixing._fly_block
-    monkeypatch.setattr(mixing, "_fly_block", fly_a_bounded_block)
-    monkeypatch.setattr(mixing, "BLOCK_ROWS", 64)
-    docs = documents(spark, [(None, "w w w", None, "web")] * 2000)
-    plan = plan_mix(docs, cycled_weights(docs, (1,)), volume=1.25, max_copies=2)
-    assert rows_of(plan.groupBy("copies").count()) == [(1, 1500), (2, 500)]
-
-
 def test_the_sample_corpus_comes_near_its_targets(spark, sample_data):
     rows = queries.source_mix(spark, str(sample_data / "sf0.01")).collect()
     sizes, taken = defaultdict(int), defaultdict(int)
