@@ -10,6 +10,7 @@ a rare value counting for more. Different people who fit an entry then share its
 
 import math
 from functools import reduce
+from itertools import starmap
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,7 +20,7 @@ from almoner.concurrency import run_together
 from almoner.functions.parsing import parse_date
 from almoner.functions.text import NO_DATA_MARKERS, clean, document_key, words
 from almoner.operators.joins import lookup
-from almoner.operators.skew import HotKeys
+from almoner.operators.skew import SALT, HotKeys, add_salt
 from almoner.operators.versions import without_copies
 from almoner.plans.registry import current_beneficiaries
 from almoner.scratch import materialize, materialize_and_measure
@@ -83,6 +84,17 @@ CROWD = 8
 # How often a field is written the same in two records of one person.
 AGREEMENT_RATE = 0.8
 LINK_FROM, REVIEW_FROM = 0.9, 0.3
+# The odds from which a candidate would be worth a review if alone.
+_SERIOUS = REVIEW_FROM / (1 - REVIEW_FROM)
+_NAME = "nullif(array_join(sort_array(name_words), ' '), '') AS name"
+# What is counted of each key. A row without registrations is an entry's.
+_KEY_SIZES = {
+    "holders": "count_if(registrations > 0)",
+    "held": "sum(registrations)",
+    "first": "min(if(registrations > 0, id, NULL))",
+    "is_asked": "bool_or(registrations = 0)",
+}
+_IS_OFFERED = f"registrations > 0 AND (holders <= {CROWD} OR id = first)"
 
 
 def link_town_rolls(spark: SparkSession, source: str) -> DataFrame:
@@ -114,17 +126,21 @@ def _link(entries: DataFrame, registrations: DataFrame) -> DataFrame:
     pairs = entries.join(rarities, "entry_id", "left").join(candidates, "entry_id")
     others = people.selectExpr("profile", "struct(*) AS other")
     hot = HotKeys(candidates, "profile")
-    pairs = lookup(pairs, others, "profile", spread_by="entry_id", hot=hot)
+    pairs = lookup(pairs.drop("name"), others, "profile", spread_by="entry_id", hot=hot)
 
     # Before any evidence, a candidate is just one of all the people in the registry.
     bits = " + ".join(_evidence(field, found["people"]) for field in FIELDS)
     agreed = ", ".join(f"if({field} = other.{field}, '{field}', NULL)" for field in FIELDS)
+    odds = f"pow(2, {bits} - {math.log2(found['people'])!r}D) AS odds"
+    # Most candidates are too weak to be named or to be a rival, so only their odds travel on.
+    matters = f"odds >= {_SERIOUS / 2}"
+    pairs = pairs.selectExpr("*", _NAME).selectExpr("*", odds)
     weighed = pairs.selectExpr(
         "entry_id",
-        "other",
-        "crowd",
-        f"pow(2, {bits} - {math.log2(found['people'])!r}D) AS odds",
-        f"array_compact(array({agreed})) AS agreed_on",
+        "odds",
+        f"if({matters}, other, NULL) AS other",
+        f"if({matters}, crowd, 1) AS crowd",
+        f"if({matters}, array_compact(array({agreed})), NULL) AS agreed_on",
     )
     is_known = f"all_odds / (1 + all_odds) >= {REVIEW_FROM}"
     return (
@@ -169,10 +185,9 @@ def _best_and_rivals(weighed: DataFrame) -> DataFrame:
     """
     best = """first_value(struct(other.*, odds, crowd, agreed_on)) OVER (
                   PARTITION BY entry_id ORDER BY odds DESC, other.merged, other.profile) AS best"""
-    serious = REVIEW_FROM / (1 - REVIEW_FROM)
-    rival = f"""CASE WHEN odds >= {serious} AND other.profile <> best.profile AND {_IS_RIVAL}
+    rival = f"""CASE WHEN odds >= {_SERIOUS} AND other.profile <> best.profile AND {_IS_RIVAL}
                      THEN coalesce(other.document, string(other.profile)) END AS rival"""
-    own_odds = f"best.odds * if(best.odds >= {serious}, best.crowd, 1)"
+    own_odds = f"best.odds * if(best.odds >= {_SERIOUS}, best.crowd, 1)"
     return (
         weighed.selectExpr("*", best)
         .groupBy("entry_id", F.expr(rival))
@@ -198,7 +213,7 @@ def _profiles(rows: DataFrame, *others: Column) -> DataFrame:
         F.nullif(place, F.lit("")).alias("place"),
         *others,
     )
-    return described.selectExpr("*", "nullif(array_join(sort_array(name_words), ' '), '') AS name")
+    return described.selectExpr("*", _NAME)
 
 
 def _propose(entries: DataFrame, people: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -207,49 +222,96 @@ def _propose(entries: DataFrame, people: DataFrame) -> tuple[DataFrame, DataFram
     Whoever shares more with an entry than a crowded key comes up under a longer one. The rest can't
     be told apart by their keys, so one of them is scored, and counts for the whole ``crowd``.
     """
-    tokens = f"concat({', '.join(_tokens(n, field) for n, field in enumerate(FIELDS))}) AS tokens"
-    longer_keys = """inline(transform(tokens, token -> struct(
-        xxhash64(key, token.hash) AS key, token.field AS field, token.is_whole AS is_whole,
-        filter(tokens, later -> later.field > token.field) AS tokens)))"""
-    rows = entries.selectExpr("entry_id AS id", "0L AS registrations", "0L AS key", tokens).union(
-        people.selectExpr("profile", "registrations", "0L", tokens)
-    )
-    asking, found, crowd = [], [], f"if(holders > {CROWD}, holders, 1) AS crowd"
-    for _ in FIELDS:
-        rows = _meeting(materialize(rows.selectExpr("id", "registrations", longer_keys)))
-        asking.append(rows.where("registrations = 0").withColumnRenamed("id", "entry_id"))
-        offered = rows.where(f"registrations > 0 AND (holders <= {CROWD} OR id = first)")
-        offered = offered.selectExpr("key", "id AS profile", crowd)
-        found.append(asking[-1].select("entry_id", "key").join(offered, "key"))
-        rows = rows.where(f"holders > {CROWD}")
-
-    candidates = reduce(DataFrame.union, found).groupBy("entry_id", "profile")
+    tokens = [f"{_tokens(number, field)} AS {field}" for number, field in enumerate(FIELDS)]
+    owners = entries.selectExpr("entry_id AS id", "0L AS registrations", *tokens)
+    owners = materialize(owners.union(people.selectExpr("profile", "registrations", *tokens)))
+    rows, asking, hot = owners.selectExpr("*", "0L AS key", "-1 AS field"), [], [0]
+    for done in range(1, len(FIELDS) + 1):
+        # Only a hot key can grow into another.
+        hot = hot and HotKeys(_longer_keys(rows.where(F.col("key").isin(hot))), "key").values
+        met, found = materialize_and_measure(_meeting(_longer_keys(rows), hot), split="count(key)")
+        asking.append(met.where("registrations = 0").withColumnRenamed("id", "entry_id"))
+        if not found["split"]:
+            break
+        # Keys travel without their owner's tokens, which only the crowded ones fetch again.
+        crowded = met.where("key IS NOT NULL").select("id", "registrations", "key", "field")
+        spent = dict.fromkeys(list(FIELDS)[:done], F.lit(None))
+        rows = crowded.join(owners, ["id", "registrations"]).withColumns(spent)
+
+    offers = reduce(DataFrame.union, asking).repartition("entry_id")
+    candidates = offers.selectExpr("entry_id", "explode(offered) AS profile", "crowd")
     counts = (f"max(if(field = {n}, held, NULL)) AS {f}_holders" for n, f in enumerate(FIELDS))
     return (
-        materialize(candidates.agg(F.expr("min(crowd) AS crowd"))),
-        asking[0].where("is_whole").groupBy("entry_id").agg(*map(F.expr, counts)),
+        materialize(candidates.groupBy("entry_id", "profile").agg(F.expr("min(crowd) AS crowd"))),
+        asking[0].where("held IS NOT NULL").groupBy("entry_id").agg(*map(F.expr, counts)),
     )
 
 
-def _meeting(rows: DataFrame) -> DataFrame:
-    """The rows whose key both an entry and a registration have, with the key's ``holders``."""
-    sizes = rows.groupBy("key").agg(
-        F.expr("count_if(registrations > 0) AS holders"),
-        F.expr("sum(registrations) AS held"),
-        F.expr("min(if(registrations > 0, id, NULL)) AS first"),
-        F.expr("bool_or(registrations = 0) AS is_asked"),
+def _longer_keys(rows: DataFrame) -> DataFrame:
+    """Each row's key joined with each token of each later field."""
+    fields = f"posexplode(array({', '.join(FIELDS)})) AS (later, tokens)"
+    return (
+        rows.selectExpr("id", "registrations", "key", "field", fields)
+        .where("later > field")
+        .selectExpr("*", "posexplode(tokens) AS (piece, token)")
+        .where("token IS NOT NULL")
+        .selectExpr(
+            "id", "registrations", "xxhash64(key, token) key", "later field", "piece = 0 is_whole"
+        )
     )
-    shared = materialize(sizes.where("is_asked AND holders > 0").drop("is_asked"))
-    return materialize(rows.join(shared, "key"))
+
+
+def _meeting(rows: DataFrame, hot: list[int]) -> DataFrame:
+    """What comes of the keys that both an entry and a registration have, in one shuffle.
+
+    An entry's row gets the profiles ``offered`` to it. A row keeps its ``key`` only if that is
+    still to be split, and a registration's row is of no use otherwise. The `hot` keys are counted
+    beforehand, so that their rows can be spread over all tasks.
+    """
+    if hot:
+        counted = _count_hot_keys(rows.where(F.col("key").isin(hot)))
+        rows, _ = add_salt(rows, counted, "key", hot, spread_by="id")
+        rows = rows.repartition("key", SALT).join(F.broadcast(counted), "key", "left")
+
+    def per_key(name: str, aggregate: str) -> str:
+        if hot:
+            return f"coalesce(hot.{name}, {aggregate} OVER (PARTITION BY key, {SALT})) AS {name}"
+        return f"{aggregate} OVER (PARTITION BY key) AS {name}"
+
+    is_split = f"holders > {CROWD} AND field < {len(FIELDS) - 1}"
+    return (
+        rows.selectExpr("*", *starmap(per_key, _KEY_SIZES.items()))
+        .where("is_asked AND holders > 0")
+        .selectExpr("*", per_key("offered", f"collect_list(if({_IS_OFFERED}, id, NULL))"))
+        .where(f"registrations = 0 OR {is_split}")
+        .selectExpr(
+            "id",
+            "registrations",
+            "field",
+            f"if({is_split}, key, NULL) AS key",
+            "if(registrations = 0, offered, NULL) AS offered",
+            f"if(registrations = 0 AND holders > {CROWD}, holders, 1) AS crowd",
+            "if(registrations = 0 AND is_whole, held, NULL) AS held",
+        )
+    )
+
+
+def _count_hot_keys(rows: DataFrame) -> DataFrame:
+    """One row for each of a few keys, with its `_KEY_SIZES` and offered profiles as ``hot``."""
+    sizes = (F.expr(f"{aggregate} AS {name}") for name, aggregate in _KEY_SIZES.items())
+    counted = F.broadcast(materialize(rows.groupBy("key").agg(*sizes)))
+    offered = rows.join(counted, "key").where(_IS_OFFERED)
+    offered = offered.groupBy("key").agg(F.expr("collect_list(id) AS offered"))
+    hot = f"struct({', '.join(_KEY_SIZES)}, offered) AS hot"
+    return materialize(offered.join(counted, "key").selectExpr("key", hot))
 
 
 def _tokens(number: int, field: str) -> str:
-    """SQL for the hashes of a field's value and of its parts, as far as they are known."""
+    """SQL for the hashes of a field's value and then of its parts; null for an unknown one."""
     parts = f"array_distinct(coalesce({FIELDS[field].parts}, array()))"
     hashed = f"xxhash64({number}, n = 0, piece)"
-    token = f"struct({number} AS field, n = 0 AS is_whole, {hashed} AS hash)"
     pieces = f"concat(array(string({field})), {parts})"
-    return f"array_compact(transform({pieces}, (piece, n) -> if(piece IS NULL, NULL, {token})))"
+    return f"transform({pieces}, (piece, n) -> if(piece IS NULL, NULL, {hashed}))"
 
 
 def _evidence(field: str, people: int) -> str:
