@@ -91,7 +91,7 @@ def transform_stage(
     records, store = open_store(spark, source), open_target(spark, target)
     registry, run = Registry(records, policy), Run("transform")
     with audited(store, run) as transaction:
-        transformed = stamp(transform(extract(records), registry), run.batch_id)
+        transformed = stamp(transform(extract(records), registry, by_id=False), run.batch_id)
         transformed, totals = materialize_and_measure(transformed, **control_totals())
         run.note(**totals)
         run_together(

@@ -41,7 +41,7 @@ def conform_dimension(spark: SparkSession, source: str) -> DataFrame:
 def conform_fact(spark: SparkSession, source: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The accepted records as facts per month, beneficiary and aid type."""
     store = open_store(spark, source)
-    accepted = transform(extract(store), Registry(store, policy)).where(ACCEPTED)
+    accepted = transform(extract(store), Registry(store, policy), by_id=False).where(ACCEPTED)
     month = F.expr("trunc(granted_on, 'month') AS grant_month")
     return accepted.groupBy(month, "beneficiary_id", "aid_type", "locality_id").agg(
         F.expr("count(*) AS grants"), exact_total("exact_amount").alias("total_amount")

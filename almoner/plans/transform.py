@@ -14,6 +14,7 @@ from almoner.operators.versions import first_per_key
 from almoner.plans.extract import EXTRACTED
 from almoner.plans.registry import PERSON_ATTRIBUTES, PLACE_ATTRIBUTES, Registry
 from almoner.schema import Table
+from almoner.sizes import fits_broadcast
 from almoner.tables import CURATION, INDEX, PEOPLE, TEXT
 
 # A record's outcome is the first of these rules that it breaks, or else "accepted". The province
@@ -63,18 +64,35 @@ def current_records(extracted: DataFrame, per: Sequence[str] = ()) -> DataFrame:
 
 
 def route(
-    extracted: DataFrame, registry: Registry, carry: Sequence[str] = (), per: Sequence[str] = ()
+    extracted: DataFrame,
+    registry: Registry,
+    carry: Sequence[str] = (),
+    per: Sequence[str] = (),
+    by_id: bool = False,
 ) -> DataFrame:
     """The `current_records`, each with its ``outcome``; none is lost or doubled.
 
     They also gain their beneficiary's locality and `carry` columns, and that locality's names.
+    With `by_id`, whole records are shuffled just once and stay partitioned by ``aid_id``, ready to
+    be joined on it: only their keys travel to a large registry and back.
     """
-    hot = HotKeys(extracted, "beneficiary_id")
-    records = locate(current_records(extracted, per), registry, carry, "aid_id", hot)
+    hot, key = HotKeys(extracted, "beneficiary_id"), ["aid_id", *per]
+    records = current_records(extracted, per)
+    if by_id and not fits_broadcast(registry.people) and _are_filled(extracted, key):
+        asked = [name for name in ("revision", "beneficiary_id") if name not in key]
+        found = locate(extracted.select(*key, *asked), registry, carry, "aid_id, revision", hot)
+        records = records.join(first_per_key(found, key, "revision DESC").drop(*asked), key, "left")
+    else:
+        records = locate(records, registry, carry, "aid_id", hot)
     outcome = first_broken_rule(ROUTING_RULES, otherwise="accepted")
     return records.withColumn("outcome", outcome).drop("is_listed")
 
 
+def _are_filled(rows: DataFrame, key: Sequence[str]) -> bool:
+    """Whether a join on `key` finds every row again."""
+    return not rows.where(" OR ".join(f"{name} IS NULL" for name in key)).count()
+
+
 def locate(
     rows: DataFrame, registry: Registry, carry: Sequence[str], key: str, hot: HotKeys | None = None
 ) -> DataFrame:
@@ -85,10 +103,13 @@ def locate(
     return lookup(rows, registry.localities, "locality_id", spread_by=key, hot=crowded)
 
 
-def transform(extracted: DataFrame, registry: Registry, per: Sequence[str] = ()) -> DataFrame:
+def transform(
+    extracted: DataFrame, registry: Registry, per: Sequence[str] = (), by_id: bool = True
+) -> DataFrame:
     """Route the records, and add all that the loader needs to make facts and members of them."""
     EXTRACTED.check(extracted.schema)
-    routed = route(extracted, registry, ("full_name", "sex", "birth_date", "vulnerability"), per)
+    carried = "full_name", "sex", "birth_date", "vulnerability"
+    routed = route(extracted, registry, carried, per, by_id)
     typed = homologate(
         routed,
         "aid_label",

@@ -1,12 +1,17 @@
 """Large jobs shuffle and store no more than they need. The people and records are made up."""
 
+import re
 from datetime import date
 
 import pytest
 
 from almoner import files
 from almoner.jobs import identity
-from tests.support import person, rows_of, write_tables
+from almoner.plans.extract import extract
+from almoner.plans.registry import Registry
+from almoner.plans.transform import transform
+from almoner.sources import open_store
+from tests.support import person, record, rows_of, small_source, write_tables
 
 
 @pytest.fixture
@@ -33,3 +38,25 @@ def test_linkage_keys_travel_without_their_tokens(spark, tmp_path, as_if_large,
     links = identity.link_town_rolls(spark, source)
     assert rows_of(links, "beneficiary_id", "decision") == [(3, "linked")] * 12
     assert stored_columns and not any({"key", "tokens"} <= names for names in stored_columns)
+
+
+@pytest.fixture
+def source(spark, tmp_path):
+    records = [
+        record(1, beneficiary_id=3),
+        *[record(1, 2, changed=2)] * 2,
+        record(2, aid_label=None),
+        record(3, beneficiary_id=None, aid_label=" Alquiler"),
+        record(4, changed=2, aid_label="other"),
+    ]
+    return open_store(spark, small_source(tmp_path / "source", records))
+
+
+def test_only_keys_travel_to_a_large_registry(source, as_if_large, capsys):
+    records = transform(extract(source), Registry(source))
+    records.explain("formatted")
+    by_person = r"Exchange\nInput (.*)\nArguments: hashpartitioning\(beneficiary_id"
+    shuffled = " ".join(re.findall(by_person, capsys.readouterr().out))
+    assert "aid_id" in shuffled and "amount" not in shuffled
+    outcomes = [(1, "accepted"), (2, "accepted"), (3, "orphan_beneficiary"), (4, "accepted")]
+    assert rows_of(records, "aid_id", "outcome") == outcomes
