@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almoner.functions.text import match_key
-from almoner.operators.cleaning import homologate
+from almoner.operators.cleaning import UNKNOWN, homologate
 from almoner.operators.joins import lookup
 from almoner.operators.rules import first_broken_rule
 from almoner.operators.skew import HotKeys
@@ -14,6 +14,7 @@ from almoner.operators.versions import first_per_key
 from almoner.plans.extract import EXTRACTED
 from almoner.plans.registry import PERSON_ATTRIBUTES, PLACE_ATTRIBUTES, Registry
 from almoner.schema import Table
+from almoner.scratch import materialize
 from almoner.sizes import fits_broadcast
 from almoner.tables import CURATION, INDEX, PEOPLE, TEXT
 
@@ -110,14 +111,7 @@ def transform(
     EXTRACTED.check(extracted.schema)
     carried = "full_name", "sex", "birth_date", "vulnerability"
     routed = route(extracted, registry, carried, per, by_id)
-    typed = homologate(
-        routed,
-        "aid_label",
-        registry.aid_types,
-        "aid_type",
-        spread_by="aid_id",
-        hot=HotKeys(extracted, match_key("aid_label")),
-    )
+    typed = _with_aid_type(routed, extracted, registry)
     TRANSFORMED.check(typed.schema)
     columns = (
         f"if({CURATED}, {name}, NULL) AS {name}" if name in _FOR_CURATORS else name
@@ -126,6 +120,18 @@ def transform(
     return typed.selectExpr(*columns, *per)
 
 
+def _with_aid_type(records: DataFrame, extracted: DataFrame, registry: Registry) -> DataFrame:
+    """Add the standard type. In a large batch, each spelling is standardised once for all."""
+    codes = registry.aid_types
+    if fits_broadcast(extracted):
+        hot = HotKeys(extracted, match_key("aid_label"))
+        return homologate(records, "aid_label", codes, "aid_type", spread_by="aid_id", hot=hot)
+    labels, hot = extracted.select("aid_label").distinct(), HotKeys(extracted, "aid_label")
+    types = materialize(homologate(labels, "aid_label", codes, "aid_type", spread_by="aid_label"))
+    typed = lookup(records, types, "aid_label", spread_by="aid_id", hot=hot)
+    return typed.fillna({"aid_type": UNKNOWN})
+
+
 def facts_of(records: DataFrame) -> DataFrame:
     """The accepted ones of transformed, stamped records as facts, still with natural keys."""
     return records.where(ACCEPTED).selectExpr(

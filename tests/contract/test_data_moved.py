@@ -60,3 +60,11 @@ def test_only_keys_travel_to_a_large_registry(source, as_if_large, capsys):
     assert "aid_id" in shuffled and "amount" not in shuffled
     outcomes = [(1, "accepted"), (2, "accepted"), (3, "orphan_beneficiary"), (4, "accepted")]
     assert rows_of(records, "aid_id", "outcome") == outcomes
+
+
+def test_a_large_batch_standardises_spellings_and_not_records(source, as_if_large, capsys):
+    records = transform(extract(source), Registry(source))
+    records.explain("formatted")
+    assert "translate(" not in capsys.readouterr().out
+    types = [(1, "RENT"), (2, "UNKNOWN"), (3, "RENT"), (4, "UNKNOWN")]
+    assert rows_of(records, "aid_id", "aid_type") == types
