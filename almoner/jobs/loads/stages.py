@@ -13,7 +13,7 @@ from almoner.operators.cleaning import stamp
 from almoner.operators.versions import without_copies
 from almoner.plans.audit import Run, audited, read_cursor, read_position
 from almoner.plans.extract import EXTRACTED, Extent, extract, next_window
-from almoner.plans.load import Loader
+from almoner.plans.load import LOADABLE, Loader
 from almoner.plans.policy import DEFAULT_POLICY, Policy
 from almoner.plans.registry import PERSON_ATTRIBUTES, PLACE_ATTRIBUTES, Registry, applied_fixes
 from almoner.plans.transform import (
@@ -163,7 +163,7 @@ def load_stage(
     """
     records, copy = open_store(spark, source), copy_of_mart(spark, mart or source, target)
     registry, reports = Registry(records, policy, fixes=applied_fixes(copy)), []
-    extent = Extent.stored(transform(extract(records), registry).where(ACCEPTED))
+    extent = Extent.stored(LOADABLE.conform(transform(extract(records), registry).where(ACCEPTED)))
     for run_no in (1, 2):
         run = Run("load stage")
         with audited(copy, run) as transaction:

@@ -7,10 +7,12 @@ import pytest
 
 from almoner import files
 from almoner.jobs import identity
+from almoner.plans import Coordinator
 from almoner.plans.extract import extract
 from almoner.plans.registry import Registry
 from almoner.plans.transform import transform
 from almoner.sources import open_store
+from almoner.tables import PEOPLE
 from tests.support import person, record, rows_of, small_source, write_tables
 
 
@@ -68,3 +70,10 @@ def test_a_large_batch_standardises_spellings_and_not_records(source, as_if_larg
     assert "translate(" not in capsys.readouterr().out
     types = [(1, "RENT"), (2, "UNKNOWN"), (3, "RENT"), (4, "UNKNOWN")]
     assert rows_of(records, "aid_id", "aid_type") == types
+
+
+def test_names_are_not_stored_with_each_record(spark, source, tmp_path, stored_columns):
+    mart = open_store(spark, tmp_path / "mart")
+    Coordinator(source, mart).run_batch()
+    assert rows_of(mart.read(PEOPLE), "beneficiary_id", "full_name") == [(1, "Ana Paz")]
+    assert stored_columns and not any({"aid_id", "full_name"} <= names for names in stored_columns)
