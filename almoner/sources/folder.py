@@ -25,7 +25,7 @@ from pyspark.sql.types import IntegralType, StructType
 from almoner.errors import ConcurrentWrite
 from almoner.files import Folder, TemporaryFolder, parquet_schema, parquet_writer
 from almoner.schema import Table
-from almoner.sizes import input_bytes, shuffle_partitions
+from almoner.sizes import fits_broadcast, input_bytes, shuffle_partitions
 from almoner.sources.span import Span
 from almoner.sources.splits import read_in_pages
 from almoner.sources.store import Store, Throttle, Transaction
@@ -42,6 +42,8 @@ SMALL_TABLE_BYTES = 4 * 2**20
 MOST_SMALL_WRITES = 24
 # Spark takes an input of unknown size to be larger than this.
 _UNKNOWN_BYTES = 2**62
+# True in a row that only names a key to take out, false in a stored row, and null in a new one.
+_REMOVES = "_removes"
 
 
 @dataclass(frozen=True)
@@ -223,7 +225,13 @@ class _FolderTransaction(Transaction):
             outdated = _Layout(stored.schema) if keys is None else stored.holding(keys)
         staying = outdated.rows(rows.sparkSession)
         if keys is not None and outdated.partitions:
-            staying = staying.join(keys, keys.columns, "anti")
+            if stored.partitioned_by or fits_broadcast(keys):
+                staying = staying.join(keys, keys.columns, "anti")
+            else:
+                # The keys meet their rows in the ranges to be written, which spares a shuffle.
+                removals = keys.dropna().withColumn(_REMOVES, F.lit(True))
+                staying = staying.withColumn(_REMOVES, F.lit(False))
+                staying = staying.unionByName(removals, allowMissingColumns=True)
         kept = replace(stored, partitions=stored.partitions - outdated.partitions)
         self._add(table, kept, rows.unionByName(staying, allowMissingColumns=True))
 
@@ -283,6 +291,8 @@ class _FolderTransaction(Transaction):
         """
         folder, folders = self._new_folder(table), [*kept.partitioned_by, KEY_RANGE]
         ranged = _in_key_ranges(rows, kept.partitioned_by, table.key)
+        if _REMOVES in ranged.columns:
+            ranged = _without_removed(ranged, table.key)
         ordered = ranged.sortWithinPartitions(*folders, *table.key)
         writer = parquet_writer(ordered).option("maxRecordsPerFile", MOST_FILE_ROWS)
         writer.parquet(folder.uri, "append", folders)
@@ -315,6 +325,13 @@ def _in_key_ranges(rows: DataFrame, divided_by: Sequence[str], key: Sequence[str
     return dealt.withColumn(KEY_RANGE, F.lit(0))
 
 
+def _without_removed(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The new rows, and the stored ones whose key no row `_REMOVES`."""
+    is_named = f"max({_REMOVES}) OVER (PARTITION BY {', '.join(key)})"
+    marked = rows.withColumn(_REMOVES, F.expr(f"{_REMOVES} IS NOT NULL AND {is_named}"))
+    return marked.where(f"NOT {_REMOVES}").drop(_REMOVES)
+
+
 def _file_count(rows: DataFrame) -> int:
     """Enough files that none is too large, and to busy all tasks unless they'd be too small."""
     size, tasks = input_bytes(rows), shuffle_partitions(rows.sparkSession)

@@ -13,7 +13,7 @@ from almoner.plans.registry import Registry
 from almoner.plans.transform import transform
 from almoner.sources import open_store
 from almoner.tables import PEOPLE
-from tests.support import person, record, rows_of, small_source, write_tables
+from tests.support import frame, person, record, rows_of, small_source, write_tables
 
 
 @pytest.fixture
@@ -77,3 +77,22 @@ def test_names_are_not_stored_with_each_record(spark, source, tmp_path, stored_c
     Coordinator(source, mart).run_batch()
     assert rows_of(mart.read(PEOPLE), "beneficiary_id", "full_name") == [(1, "Ana Paz")]
     assert stored_columns and not any({"aid_id", "full_name"} <= names for names in stored_columns)
+
+
+def test_an_upsert_shuffles_the_staying_rows_once(
+    spark, tmp_path, as_if_large, monkeypatch, capsys
+):
+    def explained(rows):
+        rows.explain()
+        return files.parquet_writer(rows)
+
+    mart, table = open_store(spark, tmp_path), PEOPLE.only("full_name")
+    columns, keys = "person_sk long, full_name string", [(2,), (2,), (3,), (9,), (None,)]
+    with mart.transaction() as transaction:
+        transaction.write(table, frame(spark, columns, [(None, "n"), (1, "a"), (2, "b"), (3, "c")]))
+    monkeypatch.setattr("almoner.sources.folder.parquet_writer", explained)
+    with mart.transaction() as transaction:
+        replacing = frame(spark, "person_sk long", keys)
+        transaction.write(table, frame(spark, columns, [(2, "B"), (4, "d")]), replacing)
+    assert capsys.readouterr().out.count("Exchange") == 1
+    assert rows_of(mart.read(table)) == [(None, "n"), (1, "a"), (2, "B"), (4, "d")]
