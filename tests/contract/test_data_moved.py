@@ -8,7 +8,7 @@ import pytest
 from almoner import files
 from almoner.jobs import identity
 from almoner.plans import Coordinator
-from almoner.plans.extract import extract
+from almoner.plans.extract import Extent, extract
 from almoner.plans.registry import Registry
 from almoner.plans.transform import transform
 from almoner.sources import open_store
@@ -96,3 +96,9 @@ def test_an_upsert_shuffles_the_staying_rows_once(
         transaction.write(table, frame(spark, columns, [(2, "B"), (4, "d")]), replacing)
     assert capsys.readouterr().out.count("Exchange") == 1
     assert rows_of(mart.read(table)) == [(None, "n"), (1, "a"), (2, "B"), (4, "d")]
+
+
+def test_the_copy_of_a_batch_is_stored_densely(source):
+    extent = Extent.stored(extract(source))
+    assert rows_of(extent.batch) == rows_of(extract(source))
+    assert {path.split(".")[-2] for path in extent.batch.inputFiles()} == {"zstd"}
