@@ -7,13 +7,14 @@ import pytest
 
 from almoner import files
 from almoner.jobs import identity
+from almoner.operators.merge import differences
 from almoner.plans import Coordinator
 from almoner.plans.extract import Extent, extract
 from almoner.plans.registry import Registry
 from almoner.plans.transform import transform
 from almoner.sources import open_store
-from almoner.tables import PEOPLE
-from tests.support import frame, person, record, rows_of, small_source, write_tables
+from almoner.tables import FACTS, PEOPLE
+from tests.support import day, frame, person, record, rows_of, small_source, write_tables
 
 
 @pytest.fixture
@@ -102,3 +103,17 @@ def test_the_copy_of_a_batch_is_stored_densely(source):
     extent = Extent.stored(extract(source))
     assert rows_of(extent.batch) == rows_of(extract(source))
     assert {path.split(".")[-2] for path in extent.batch.inputFiles()} == {"zstd"}
+
+
+def test_only_reread_records_are_compared_with_their_facts(spark, source, tmp_path, monkeypatch):
+    def noting(stored, rows, judged, *arguments, **options):
+        if "person_sk" in stored.columns:
+            compared.extend(rows_of(judged, "aid_id"))
+        return differences(stored, rows, judged, *arguments, **options)
+
+    mart, compared = open_store(spark, tmp_path / "mart"), []
+    Coordinator(source, mart).run_batch(day(1), "first")
+    monkeypatch.setattr("almoner.plans.load.differences", noting)
+    Coordinator(source, mart, reload=True).run_batch(batch_id="second")
+    stamps = rows_of(mart.read(FACTS), "aid_id", "batch_id")
+    assert compared == [(2,)] and stamps == [(1, "second"), (2, "first"), (4, "second")]
