@@ -8,6 +8,7 @@ seen so resembles its relatives, and a collision is no more than a faint likenes
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
+from math import ceil
 
 import numpy as np
 
@@ -36,12 +37,32 @@ class NetSettings:
     seed: int = 0
 
 
-def word_rows(words: Words, buckets: int) -> list[np.ndarray]:
-    """Per text, the embedding rows of each of its words: its own, then those of its stems."""
+def vocabulary_rows(words: Words, buckets: int) -> np.ndarray:
+    """The embedding rows of each distinct word: its own, then those of its stems."""
     stems = (scramble(words.vocabulary.hashes(size) + np.uint64(size)) for size in STEM_LETTERS)
     hashes = np.column_stack([words.vocabulary.hashes(), *stems])
-    rows = (hashes % np.uint64(buckets - 1)).astype(np.int32) + 1
-    return np.split(rows[words.entries], np.cumsum(words.counts)[:-1])
+    return (hashes % np.uint64(buckets - 1)).astype(np.int32) + 1
+
+
+def word_rows(words: Words, buckets: int) -> list[np.ndarray]:
+    """Per text, the `vocabulary_rows` of each of its words."""
+    return np.split(vocabulary_rows(words, buckets)[words.entries], np.cumsum(words.counts)[:-1])
+
+
+def count_holders(texts: Sequence[np.ndarray], labels: np.ndarray, buckets: int) -> np.ndarray:
+    """Per embedding row and label, how many texts hold the row. All of them hold the padding."""
+    holders = np.zeros((buckets, 2), np.int64)
+    for text, label in zip(texts, labels):
+        # A row that the text repeats is still raised only once.
+        holders[:, int(label)][text] += 1
+        holders[PADDING, int(label)] += 1
+    return holders
+
+
+def filled_rows(table: np.ndarray) -> np.ndarray:
+    """The numbers of the rows that are not all zero."""
+    rows = np.flatnonzero(table != 0) // table[0].size
+    return rows[np.diff(rows, prepend=-1) > 0].astype(np.int32)
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -56,35 +77,59 @@ class ConvNet:
 
     def __init__(self, settings: NetSettings):
         self.settings = settings
-        self._random = np.random.default_rng(settings.seed)
+        random = np.random.default_rng(settings.seed)
         widths = np.repeat(settings.widths, settings.filters_per_width)
         self.reach = int(widths.max())
         self.taps = (np.arange(self.reach) < widths[:, None])[:, :, None, None]
         shape = (len(widths), self.reach, ROWS_PER_WORD, settings.dimensions)
         self.embeddings = np.zeros((settings.buckets, settings.dimensions), np.float32)
-        self.kernels = (self._random.normal(0, 0.1, shape) * self.taps).astype(np.float32)
+        self.kernels = (random.normal(0, 0.1, shape) * self.taps).astype(np.float32)
         self.biases = np.zeros(len(widths), np.float32)
         self.weights = np.full(len(widths), 1 / len(widths), np.float32)
         self.intercept = np.zeros(1, np.float32)
 
+    def __getstate__(self) -> dict:
+        """Only the embedding rows in use are sent to the executors."""
+        used = filled_rows(self.embeddings)
+        return {**vars(self), "embeddings": (used, self.embeddings[used])}
+
+    def __setstate__(self, state: dict) -> None:
+        vars(self).update(state)
+        used, vectors = state["embeddings"]
+        self.embeddings = np.zeros((self.settings.buckets, vectors.shape[1]), vectors.dtype)
+        self.embeddings[used] = vectors
+
+    @property
+    def parameters(self) -> list[np.ndarray]:
+        return [self.embeddings, self.kernels, self.biases, self.weights, self.intercept]
+
     def logits(self, texts: Sequence[np.ndarray]) -> np.ndarray:
         """The log odds of each text, given as its `word_rows`."""
         return self._forward(self._strongest_windows(texts))[1].astype(np.float64)
 
     def fit(self, texts: Sequence[np.ndarray], labels: np.ndarray) -> None:
-        """Minimise the log loss: by Adam, but by plain steps for the sparsely used embeddings."""
+        """Train from the start on texts that are all at hand."""
+        self.start_from_evidence(count_holders(texts, labels, self.settings.buckets))
+        for epoch in range(self.settings.epochs):
+            self.train_epoch(texts, labels, epoch)
+
+    def train_epoch(self, texts: Sequence[np.ndarray], labels: np.ndarray, epoch: int) -> None:
+        """Lower every text's log loss: by Adam, but by plain steps for the sparse embeddings."""
         if not len(texts):
             return
-        self._start_from_evidence(texts, labels)
-        settings, dense = self.settings, [self.kernels, self.biases, self.weights, self.intercept]
+        settings, dense = self.settings, self.parameters[1:]
         means, squares = ([np.zeros_like(values) for values in dense] for _ in range(2))
-        steps = max(settings.epochs * len(texts) // settings.batch_texts, settings.min_steps)
-        order = np.resize(self._random.permutation(len(texts)), (steps, settings.batch_texts))
+        steps = ceil(max(len(texts) / settings.batch_texts, settings.min_steps / settings.epochs))
+        shuffled = np.random.default_rng([settings.seed, epoch]).permutation(len(texts))
+        order = np.resize(shuffled, (steps, settings.batch_texts))
         for step, batch in enumerate(map(np.unique, order), 1):
             windows = self._strongest_windows([texts[number] for number in batch])
             by_row, *slopes = self.gradients(windows, labels[batch])
-            decay = 1 - step / (steps + 1)
-            np.subtract.at(self.embeddings, windows, decay * settings.embedding_rate * by_row)
+            decay = 1 - (epoch * steps + step) / (settings.epochs * steps + 1)
+            # NumPy scatters into a flat array several times faster than into rows.
+            cells = windows.reshape(-1, 1) * settings.dimensions + np.arange(settings.dimensions)
+            moves = decay * settings.embedding_rate * by_row
+            np.subtract.at(self.embeddings.reshape(-1), cells.ravel(), moves.ravel())
             self.embeddings[PADDING] = 0
             for values, slope, mean, square in zip(dense, slopes, means, squares):
                 mean += 0.1 * (slope - mean)
@@ -102,14 +147,14 @@ class ConvNet:
         by_filter = errors[:, None] * self.weights * (pooled > 0)
         return [
             by_filter[:, :, None, None, None] * self.kernels,
-            np.einsum("tf,tfwrd->fwrd", by_filter, self.embeddings[windows]) * self.taps,
+            np.einsum("tf,tfwrd->fwrd", by_filter, self.embeddings.take(windows, 0)) * self.taps,
             by_filter.sum(axis=0),
             errors @ pooled,
             errors.sum(keepdims=True),
         ]
 
     def _forward(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        responses = np.einsum("tfwrd,fwrd->tf", self.embeddings[windows], self.kernels)
+        responses = np.einsum("tfwrd,fwrd->tf", self.embeddings.take(windows, 0), self.kernels)
         pooled = np.maximum(responses + self.biases, 0)
         return pooled, (pooled * self.weights).sum(axis=1) + self.intercept
 
@@ -119,27 +164,25 @@ class ConvNet:
         rows = np.concatenate([*(part for text in texts for part in (gap, text)), gap])
         kernels = self.kernels.reshape(len(self.kernels), self.reach, -1)
         responses = np.zeros((len(kernels), len(rows) - self.reach), np.float32)
+        first_reaching = self.taps.argmax(axis=0).ravel().tolist()
         for start in range(0, responses.shape[1], _WINDOWS_AT_ONCE):
             block = responses[:, start : start + _WINDOWS_AT_ONCE]
             needed = rows[start : start + block.shape[1] + self.reach]
             vectors = self.embeddings.take(needed, axis=0).reshape(len(needed), -1)
-            for tap in range(self.reach):
-                block += kernels[:, tap] @ vectors[tap : tap + block.shape[1]].T
+            for tap, first in enumerate(first_reaching):
+                block[first:] += kernels[first:, tap] @ vectors[tap : tap + block.shape[1]].T
         bounds = bounds_of(np.array([self.reach + len(text) for text in texts]))
         best = [start + responses[:, start:stop].argmax(axis=1) for start, stop in pairwise(bounds)]
         return rows[np.array(best)[:, :, None] + np.arange(self.reach)]
 
-    def _start_from_evidence(self, texts: Sequence[np.ndarray], labels: np.ndarray) -> None:
+    def start_from_evidence(self, holders: np.ndarray) -> None:
         """Let the first dimension start as how much a row's presence raises a text's odds.
 
         From a random start, pooling would seldom pass a gradient to the one telling word among
         thousands. One positive text is discounted, so that a row earns nothing from its only one.
         """
-        holders = np.zeros((2, len(self.embeddings)), np.float32)
-        for text, label in zip(texts, labels):
-            holders[int(label), np.unique(text)] += 1
-        share = (labels.sum() + 1) / (len(labels) + 2)
-        positive, negative = np.maximum(holders[1] - 1, 0), holders[0]
+        share = (holders[PADDING, 1] + 1) / (holders[PADDING].sum() + 2)
+        positive, negative = np.maximum(holders[:, 1] - 1, 0), holders[:, 0]
         prior = 1 / share
         ratio = (positive / share + prior) / (negative / (1 - share) + prior)
         self.embeddings[:, 0] = np.maximum(np.log(ratio), 0)

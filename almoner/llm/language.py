@@ -78,12 +78,13 @@ class LanguageModel:
         return np.where(words.counts > 0, best, len(self.languages))
 
 
-def fit_language_model(docs: DataFrame, *, rows_per_language: int = 5000) -> LanguageModel:
+def fit_language_model(docs: DataFrame, *, rows_per_language: int | None = 5000) -> LanguageModel:
     """Learn from the ``text`` of the rows that have a ``lang``.
 
     A language with more than `rows_per_language` rows is learned from about that many, chosen by a
-    hash of id and text. Texts count whole. Languages whose texts have no letter aren't learned, and
-    without any labelled row the model knows no language. Over `MAX_LANGUAGES` are a `ValueError`.
+    hash of id and text; with None, from all. Texts count whole. Languages whose texts have no
+    letter aren't learned, and without any labelled row the model knows no language. Over
+    `MAX_LANGUAGES` are a `ValueError`.
     """
     labelled = docs.where(F.col("lang").isNotNull())
     commonest = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
@@ -94,10 +95,11 @@ def fit_language_model(docs: DataFrame, *, rows_per_language: int = 5000) -> Lan
     if rows:
         number = (F.array_position(F.lit(list(rows)), F.col("lang")) - 1).cast("int")
         draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(list(rows.values()))[number])
+        if rows_per_language is not None:
+            labelled = labelled.where(draw < rows_per_language)
         ship_library(docs.sparkSession)
         found = (
-            labelled.where(draw < rows_per_language)
-            .select(number.alias("language"), text_or_empty().alias("text"))
+            labelled.select(number.alias("language"), text_or_empty().alias("text"))
             .mapInArrow(_count_features, "feature long, language int, count double")
             .groupBy("feature", "language")
             .agg(F.sum("count").alias("count"))

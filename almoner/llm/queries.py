@@ -113,7 +113,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's toxicity, by a model that has not seen the held-out fifth."""
     docs = read_table(spark, folder)
     labels = read_table(spark, folder, "labels").where(~is_held_out())
-    model = fit_toxicity_model(docs, labels, learn_languages(docs))
+    languages = fit_language_model(docs.where(~is_held_out()), rows_per_language=None)
+    model = fit_toxicity_model(docs, labels, languages)
     return score_toxicity(docs, model).select(
         "doc_id", is_held_out().alias("held_out"), "score", "predicted", "lang_pred"
     )

@@ -1,30 +1,38 @@
 """Toxicity scores from a convolutional network, with a threshold for each language.
 
-The network's log odds run differently in languages with few examples. So part of the training
-sample is kept from it and used to set a threshold per language, and scores are shifted to put that
-threshold at 0.5. The language is the one detected in the text, never a column's.
+The network is trained on Spark by parameter averaging (McDonald, Hall and Mann, 2010): in each
+epoch every shard of the examples trains a copy, and the mean of the copies starts the next epoch.
+
+Its log odds run differently in languages with few examples. So each example is also scored by a
+network that has not seen it, which sets a threshold per language, and scores are shifted to put
+that threshold at 0.5. The language is the one detected in the text, never a column's.
 """
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from almoner.llm.columns import text_or_empty, with_fields
-from almoner.llm.convnet import ConvNet, NetSettings, sigmoid, word_rows
+from almoner.llm.convnet import PADDING, ConvNet, NetSettings, count_holders, sigmoid, word_rows
+from almoner.llm.examples import Shard, store_examples, sum_over_shards
 from almoner.llm.language import LanguageModel
 from almoner.llm.letters import split_words
-from almoner.llm.workers import batch_function, chunks, slices
-from almoner.scratch import materialize
+from almoner.llm.workers import batch_function, chunks
+from almoner.scratch import scratch_scope
 
 CALIBRATION_FOLDS = 3
 # How many errors a language must save for its threshold to move by one unit of log odds.
 STIFFNESS = 1.0
 
-_FETCHED_BYTES = 4 << 20
+# Log odds are counted in bins far finer than the thresholds tried, and reaching far beyond them.
+_BINS = np.linspace(-32, 32, 2**14 + 1)
+# Changes are summed as multiples of this, so that the order in which tasks end changes no weight.
+_UNIT = 2.0**-22
 _RESULT = "score double, predicted int, lang_pred string, logit double"
 
 
@@ -42,40 +50,23 @@ def fit_toxicity_model(
     labels: DataFrame,
     languages: LanguageModel,
     *,
-    max_rows: int = 12_000,
-    max_bytes: int = 48 << 20,
+    shard_bytes: int = 16 << 20,
     settings: NetSettings = NetSettings(),
 ) -> ToxicityModel:
-    """Train on the documents for which `labels` has a ``toxic`` of 0 or 1.
+    """Train on all documents for which `labels` has a ``toxic`` of 0 or 1.
 
-    The network is fitted in this process, on a sample that is chosen by a hash of the id and holds
-    at most `max_rows` whole texts of `max_bytes` in all, none over a sixteenth of that. Null labels
-    and ids are ignored. An id or a text that is labelled more than once counts once, as toxic if
-    any of its labels says so. Without a toxic example, no text is found toxic.
+    Every such text counts whole, in the network and in the thresholds. A task trains on about
+    `shard_bytes` of text at a time, and only sums of the model's size reach this process. Null
+    labels and ids are ignored. An id or a text that is labelled more than once counts once, as
+    toxic if any of its labels says so. Without a toxic example, no text is found toxic.
     """
-    texts, spoken, toxic = [], np.empty(0, np.int64), np.empty(0, np.int64)
-    for part in _training_sample(docs, labels, max_rows, max_bytes):
-        toxic = np.concatenate([toxic, part["toxic"].to_numpy()])
-        for chunk in chunks(part["text"], languages.chunk_bytes):
-            words = split_words(chunk)
-            texts += word_rows(words, settings.buckets)
-            spoken = np.concatenate([spoken, languages.whole_text_labels(words)])
-
-    def trained_on(chosen: np.ndarray) -> ConvNet:
-        net = ConvNet(settings)
-        net.fit([texts[number] for number in np.flatnonzero(chosen)], toxic[chosen])
-        return net
-
-    folds = np.arange(len(texts)) % CALIBRATION_FOLDS
-    unseen = np.zeros(len(texts))
-    for fold in np.unique(folds):
-        unseen[folds == fold] = trained_on(folds != fold).logits(texts[fold::CALIBRATION_FOLDS])
-    overall = best_threshold(unseen, toxic, 0.0) if toxic.any() else np.inf
-    thresholds = [
-        best_threshold(unseen[spoken == label], toxic[spoken == label], overall)
-        for label in range(len(languages.labels))
-    ]
-    return ToxicityModel(trained_on(folds >= 0), languages, np.array(thresholds))
+    with scratch_scope(docs.sparkSession):
+        examples = store_examples(docs, labels, languages, settings.buckets, shard_bytes)
+        nets, sizes = _starting_nets(examples, settings)
+        for epoch in range(settings.epochs):
+            _train_epoch(examples, nets, sizes, epoch)
+        thresholds = _thresholds(examples, nets[:-1], len(languages.labels))
+    return ToxicityModel(nets[-1], languages, thresholds)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -103,41 +94,90 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return with_fields(docs, batch_function(docs.sparkSession, compute, _RESULT)(text_or_empty()))
 
 
-def best_threshold(logits: np.ndarray, toxic: np.ndarray, default: float) -> float:
+def best_threshold(
+    logits: np.ndarray, toxic: np.ndarray, default: float, counts: np.ndarray | int = 1
+) -> float:
     """The threshold with the fewest errors, held towards `default` as far as examples are few.
 
     An error counts gradually with its distance, which centres the threshold in an empty gap.
+    Each logit stands for `counts` examples.
     """
     if not toxic.any():
         return default
     shifts = np.linspace(-6, 6, 241)
     wrongness = np.where(toxic, -1, 1) * (logits - default - shifts[:, None])
-    costs = sigmoid(2 * wrongness).sum(axis=1) + STIFFNESS * np.abs(shifts)
+    costs = (counts * sigmoid(2 * wrongness)).sum(axis=1) + STIFFNESS * np.abs(shifts)
     return float(default + shifts[costs.argmin()])
 
 
-def _training_sample(
-    docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int
-) -> Iterator[pa.Table]:
-    """The sampled texts and labels in a shuffled order, fetched a few megabytes at a time."""
-    chosen = (
-        labels.where("doc_id IS NOT NULL AND CAST(toxic AS INT) IN (0, 1)")
-        .groupBy("doc_id")
-        .agg(F.expr("max(CAST(toxic AS INT)) AS toxic"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_rows)
-    )
-    texts = docs.select("doc_id", text_or_empty().alias("text"))
-    sample = materialize(
-        texts.join(F.broadcast(chosen), "doc_id")
-        .groupBy("text")
-        .agg(F.max("toxic").alias("toxic"))
-        .withColumns({"draw": F.xxhash64("text"), "size": F.octet_length("text")})
-        # One huge text must not use up the sample.
-        .where(F.col("size") <= max_bytes // 16)
-    )
-    listed = sample.select("draw", "size").orderBy("draw").limit(max_rows).toArrow()
-    draws, sizes = listed["draw"].to_pylist(), listed["size"].to_numpy()
-    for part in slices(sizes[np.cumsum(sizes) <= max_bytes], _FETCHED_BYTES):
-        drawn = F.col("draw").between(draws[part.start], draws[part.stop - 1])
-        yield sample.where(drawn).toArrow().sort_by("draw")
+def _folds(shard: Shard) -> np.ndarray:
+    return np.arange(len(shard.texts)) % CALIBRATION_FOLDS
+
+
+def _share(examples: DataFrame, nets: list[ConvNet]) -> Broadcast:
+    """Send the networks packed one by one, so that a task unpacks only the one that it needs."""
+    return examples.sparkSession.sparkContext.broadcast([pickle.dumps(net) for net in nets])
+
+
+def _starting_nets(examples: DataFrame, settings: NetSettings) -> tuple[list[ConvNet], list[int]]:
+    """A network without each fold and a last one with all, and the number of examples of each."""
+
+    def count(shard: Shard) -> Iterator[tuple[list[int], np.ndarray]]:
+        for fold in range(CALIBRATION_FOLDS):
+            part = shard.where(_folds(shard) == fold)
+            yield [fold], count_holders(part.texts, part.toxic, settings.buckets)
+
+    left_out = np.zeros((CALIBRATION_FOLDS + 1, settings.buckets, 2), np.int64)
+    for (fold,), rows, counts in sum_over_shards(examples, count):
+        left_out[fold, rows] = counts
+    nets, holders = [ConvNet(settings) for _ in left_out], left_out.sum(axis=0)
+    for net, unseen in zip(nets, left_out):
+        net.start_from_evidence(holders - unseen)
+    return nets, (holders[PADDING] - left_out[:, PADDING]).sum(axis=1).tolist()
+
+
+def _train_epoch(examples: DataFrame, nets: list[ConvNet], sizes: list[int], epoch: int) -> None:
+    """Move each network by the mean of the shards' changes, weighted by their examples."""
+    shared = _share(examples, nets)
+
+    def changes(shard: Shard) -> Iterator[tuple[list[int], np.ndarray]]:
+        for fold, packed in enumerate(shared.value):
+            start, net = pickle.loads(packed), pickle.loads(packed)
+            part = shard.where(_folds(shard) != fold)
+            net.train_epoch(part.texts, part.toxic, epoch)
+            for number, (change, before) in enumerate(zip(net.parameters, start.parameters)):
+                change -= before
+                change *= len(part.texts) / max(sizes[fold], 1) / _UNIT
+                yield [fold, number], np.rint(change, out=change)
+
+    for (fold, number), rows, units in sum_over_shards(examples, changes):
+        values = nets[fold].parameters[number]
+        values[rows] += units.reshape(-1, *values.shape[1:]) * _UNIT
+    shared.destroy()
+
+
+def _thresholds(examples: DataFrame, nets: list[ConvNet], languages: int) -> np.ndarray:
+    """Each language's threshold, from every example's log odds by the network without its fold."""
+    shared = _share(examples, nets)
+
+    def histograms(shard: Shard) -> Iterator[tuple[list[int], np.ndarray]]:
+        unseen = np.zeros(len(shard.texts))
+        for fold, net in enumerate(map(pickle.loads, shared.value)):
+            numbers, size = np.flatnonzero(_folds(shard) == fold), net.settings.batch_texts
+            for batch in (numbers[at : at + size] for at in range(0, len(numbers), size)):
+                unseen[batch] = net.logits([shard.texts[number] for number in batch])
+        bins = np.searchsorted((_BINS[:-1] + _BINS[1:]) / 2, unseen)
+        for label in np.unique(shard.spoken).tolist():
+            cells = (2 * bins + shard.toxic)[shard.spoken == label]
+            yield [label], np.bincount(cells, minlength=2 * len(_BINS)).reshape(-1, 2)
+
+    def best(histogram: np.ndarray, default: float) -> float:
+        bins, toxic = np.nonzero(histogram)
+        return best_threshold(_BINS[bins], toxic, default, histogram[bins, toxic])
+
+    found = np.zeros((languages, len(_BINS), 2), np.int64)
+    for (label,), bins, counts in sum_over_shards(examples, histograms):
+        found[label, bins] = counts
+    shared.destroy()
+    overall = best(found.sum(axis=0), 0.0) if found[:, :, 1].any() else np.inf
+    return np.array([best(histogram, overall) for histogram in found])

@@ -1,3 +1,5 @@
+from itertools import product
+
 import numpy as np
 import pytest
 
@@ -121,3 +123,26 @@ def test_without_rows_nothing_is_learned_and_nothing_is_toxic(spark):
     assert score_toxicity(docs, model).isEmpty()
     scored = score_toxicity(numbered(spark, ["grobnik", None]), model)
     assert rows_of(scored, "score") == [(0,), (0,)]
+
+
+def test_every_labelled_text_teaches_the_model(spark, model):
+    # Each made-up word stands in just three texts, so a text that is left out is missed.
+    words = ["".join(letters) for letters in product("bcdfghjklmnpqrstvwxzae", repeat=3)]
+    texts = [f"{word}{mark}" for word in words for mark in ".!?"]
+    marks = labels(spark, [(n, int(n // 3 % 4 == 0)) for n in range(len(texts))])
+    counted = NetSettings(epochs=0)
+    net = fit_toxicity_model(numbered(spark, texts), marks, model.languages, settings=counted).net
+    insults = np.concatenate(encoded(words[::4], counted))
+    assert (net.embeddings[insults, 0] > 0).any(axis=1).all()
+
+
+def test_many_shards_learn_one_model_whatever_the_partitions(spark, model):
+    texts = [f"{prose('aa', 20, n)} {INSULTS['aa'] * (n % 5 == 0)}" for n in range(400)]
+    docs, marks = numbered(spark, texts), labels(spark, [(n, int(n % 5 == 0)) for n in range(300)])
+    one, other = (
+        fit_toxicity_model(rows, marks, model.languages, shard_bytes=16_000, settings=SMALL)
+        for rows in (docs, docs.repartition(3))
+    )
+    assert all(map(np.array_equal, one.net.parameters, other.net.parameters))
+    found = rows_of(score_toxicity(docs, one), "doc_id", "predicted")
+    assert found == [(n, int(n % 5 == 0)) for n in range(400)]
