@@ -5,6 +5,7 @@ word, and the others by hashes of its first few letters. An inflection or compou
 seen so resembles its relatives, and a collision is no more than a faint likeness.
 """
 
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -19,7 +20,9 @@ STEM_LETTERS = (3, 4, 5, 6)
 ROWS_PER_WORD = 1 + len(STEM_LETTERS)
 # Row 0 of the embedding table stays zero, and stands before and after every text.
 PADDING = 0
-_WINDOWS_AT_ONCE = 8192
+_WORDS_AT_ONCE = 1024
+# The strongest window is sought first among strips of so many, then within the best strip.
+_STRIP_WINDOWS = 16
 
 
 @dataclass(frozen=True)
@@ -37,16 +40,63 @@ class NetSettings:
     seed: int = 0
 
 
+@dataclass(frozen=True)
+class Texts(Sequence):
+    """Texts as entries of a vocabulary. Each is spelt out as embedding rows when it is read."""
+
+    rows: np.ndarray
+    entries: list[np.ndarray]
+
+    @classmethod
+    def of(cls, texts: Sequence[np.ndarray]) -> "Texts":
+        """Texts that are already spelt out get an entry for every word."""
+        if isinstance(texts, cls):
+            return texts
+        bounds = bounds_of(np.array([len(text) for text in texts]))
+        return cls(np.concatenate(texts), [np.arange(*ends) for ends in pairwise(bounds)])
+
+    def __len__(self) -> int:
+        return len(self.entries)
+
+    def __getitem__(self, number: int) -> np.ndarray:
+        return self.rows.take(self.entries[number], axis=0)
+
+    def take(self, numbers: np.ndarray) -> "Texts":
+        return Texts(self.rows, [self.entries[number] for number in numbers.tolist()])
+
+    def joined(self, gaps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The rows of the entries in use, and all texts end to end as numbers of those rows.
+
+        `gaps` says how many words of padding stand before each text, and after the last.
+        """
+        gap = np.full(gaps.max(), len(self.rows))
+        parts = zip((gap[:size] for size in gaps.tolist()), [*self.entries, gap[:0]])
+        entries = np.concatenate([part for pair in parts for part in pair])
+        numbers = np.empty(len(self.rows) + 1, np.int32)
+        places = np.arange(len(entries), dtype=np.int32)
+        # Of the places that hold one entry, just one is left standing. This needs no sort.
+        numbers[entries] = places
+        used = entries.compress(numbers.take(entries) == places)
+        numbers[used] = places[: len(used)]
+        rows = np.full((len(used), ROWS_PER_WORD), PADDING, np.int32)
+        if len(self.rows):
+            self.rows.take(used, axis=0, out=rows, mode="clip")
+            rows[numbers[-1]] = PADDING
+        return rows, numbers.take(entries)
+
+
 def vocabulary_rows(words: Words, buckets: int) -> np.ndarray:
     """The embedding rows of each distinct word: its own, then those of its stems."""
-    stems = (scramble(words.vocabulary.hashes(size) + np.uint64(size)) for size in STEM_LETTERS)
-    hashes = np.column_stack([words.vocabulary.hashes(), *stems])
+    whole, *beginnings = words.vocabulary.hashes((sys.maxsize, *STEM_LETTERS))
+    stems = (scramble(stem + np.uint64(size)) for stem, size in zip(beginnings, STEM_LETTERS))
+    hashes = np.column_stack([whole, *stems])
     return (hashes % np.uint64(buckets - 1)).astype(np.int32) + 1
 
 
-def word_rows(words: Words, buckets: int) -> list[np.ndarray]:
+def word_rows(words: Words, buckets: int) -> Texts:
     """Per text, the `vocabulary_rows` of each of its words."""
-    return np.split(vocabulary_rows(words, buckets)[words.entries], np.cumsum(words.counts)[:-1])
+    entries = np.split(words.entries, np.cumsum(words.counts)[:-1])
+    return Texts(vocabulary_rows(words, buckets), entries)
 
 
 def count_holders(texts: Sequence[np.ndarray], labels: np.ndarray, buckets: int) -> np.ndarray:
@@ -98,6 +148,10 @@ class ConvNet:
         used, vectors = state["embeddings"]
         self.embeddings = np.zeros((self.settings.buckets, vectors.shape[1]), vectors.dtype)
         self.embeddings[used] = vectors
+        # Unpickled arrays have a copy of their dtype, with which `ufunc.at` is many times slower.
+        self.embeddings, self.kernels, self.biases, self.weights, self.intercept = (
+            values.view(values.dtype.type) for values in self.parameters
+        )
 
     @property
     def parameters(self) -> list[np.ndarray]:
@@ -117,13 +171,13 @@ class ConvNet:
         """Lower every text's log loss: by Adam, but by plain steps for the sparse embeddings."""
         if not len(texts):
             return
-        settings, dense = self.settings, self.parameters[1:]
+        texts, settings, dense = Texts.of(texts), self.settings, self.parameters[1:]
         means, squares = ([np.zeros_like(values) for values in dense] for _ in range(2))
         steps = ceil(max(len(texts) / settings.batch_texts, settings.min_steps / settings.epochs))
         shuffled = np.random.default_rng([settings.seed, epoch]).permutation(len(texts))
         order = np.resize(shuffled, (steps, settings.batch_texts))
         for step, batch in enumerate(map(np.unique, order), 1):
-            windows = self._strongest_windows([texts[number] for number in batch])
+            windows = self._strongest_windows(texts.take(batch))
             by_row, *slopes = self.gradients(windows, labels[batch])
             decay = 1 - (epoch * steps + step) / (settings.epochs * steps + 1)
             # NumPy scatters into a flat array several times faster than into rows.
@@ -160,20 +214,35 @@ class ConvNet:
 
     def _strongest_windows(self, texts: Sequence[np.ndarray]) -> np.ndarray:
         """Per text and filter, the embedding rows of the window that the filter answers most."""
-        gap = np.full((self.reach, ROWS_PER_WORD), PADDING, np.int32)
-        rows = np.concatenate([*(part for text in texts for part in (gap, text)), gap])
-        kernels = self.kernels.reshape(len(self.kernels), self.reach, -1)
-        responses = np.zeros((len(kernels), len(rows) - self.reach), np.float32)
-        first_reaching = self.taps.argmax(axis=0).ravel().tolist()
-        for start in range(0, responses.shape[1], _WINDOWS_AT_ONCE):
-            block = responses[:, start : start + _WINDOWS_AT_ONCE]
-            needed = rows[start : start + block.shape[1] + self.reach]
-            vectors = self.embeddings.take(needed, axis=0).reshape(len(needed), -1)
-            for tap, first in enumerate(first_reaching):
-                block[first:] += kernels[first:, tap] @ vectors[tap : tap + block.shape[1]].T
-        bounds = bounds_of(np.array([self.reach + len(text) for text in texts]))
-        best = [start + responses[:, start:stop].argmax(axis=1) for start, stop in pairwise(bounds)]
-        return rows[np.array(best)[:, :, None] + np.arange(self.reach)]
+        texts = Texts.of(texts)
+        lengths = np.array([len(entries) for entries in texts.entries])
+        strips = -(-(lengths + self.reach) // _STRIP_WINDOWS)
+        # Filling up the strips only repeats the window of padding with which every text begins.
+        rows, words = texts.joined(np.append(strips * _STRIP_WINDOWS - lengths, self.reach))
+        bounds, best = bounds_of(strips), []
+        places = np.arange(_STRIP_WINDOWS + self.reach - 1)[:, None]
+        by_place = words.take(places + _STRIP_WINDOWS * np.arange(bounds[-1])).astype(np.intp)
+        for taps in self._word_responses(rows):
+            responses = taps[0].take(by_place[:_STRIP_WINDOWS], axis=0)
+            for tap, by_word in enumerate(taps[1:], 1):
+                responses += by_word.take(by_place[tap : tap + _STRIP_WINDOWS], axis=0)
+            best.append(_first_maxima(responses, bounds))
+        return rows.take(words.take(np.hstack(best)[:, :, None] + np.arange(self.reach)), axis=0)
+
+    def _word_responses(self, rows: np.ndarray) -> list[np.ndarray]:
+        """Per width, tap, word and filter, what the word adds to a window that has it at that tap.
+
+        A word is so looked up and multiplied once, however often the texts use it.
+        """
+        widths, filters = self.settings.widths, self.settings.filters_per_width
+        groups = zip(widths, self.kernels.reshape(len(widths), filters, self.reach, -1))
+        taps = np.array([group[:, tap].T for width, group in groups for tap in range(width)])
+        responses = np.empty((len(taps), len(rows), filters), np.float32)
+        for start in range(0, len(rows), _WORDS_AT_ONCE):
+            block = slice(start, start + _WORDS_AT_ONCE)
+            vectors = self.embeddings.take(rows[block], axis=0)
+            np.matmul(vectors.reshape(len(vectors), -1), taps, out=responses[:, block])
+        return np.split(responses, np.cumsum(widths)[:-1])
 
     def start_from_evidence(self, holders: np.ndarray) -> None:
         """Let the first dimension start as how much a row's presence raises a text's odds.
@@ -188,3 +257,17 @@ class ConvNet:
         self.embeddings[:, 0] = np.maximum(np.log(ratio), 0)
         self.kernels[:, 0, :, 0] += 0.4
         self.intercept[:] = np.log(share / (1 - share))
+
+
+def _first_maxima(responses: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Per text and filter, the number of the first window with the greatest response.
+
+    `responses` goes by place in the strip, strip and filter. Texts begin at the strips in `bounds`.
+    """
+    places, strips, filters = responses.shape
+    peaks = np.ascontiguousarray(responses.max(axis=0).T)
+    greatest = np.maximum.reduceat(peaks, bounds[:-1], axis=1)
+    unbeaten = np.flatnonzero(~(peaks < greatest.repeat(np.diff(bounds), axis=1)))
+    best = unbeaten[unbeaten.searchsorted(bounds[:-1, None] + strips * np.arange(filters))] % strips
+    within = responses.reshape(places, -1).take(best * filters + np.arange(filters), axis=1)
+    return best * places + within.argmax(axis=0)

@@ -1,7 +1,6 @@
 """Labelled texts, encoded once and stored in shards of bounded size, for the passes of training."""
 
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -10,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almoner.llm.columns import text_or_empty
-from almoner.llm.convnet import ROWS_PER_WORD, filled_rows, vocabulary_rows
+from almoner.llm.convnet import ROWS_PER_WORD, Texts, filled_rows, vocabulary_rows
 from almoner.llm.language import LanguageModel
 from almoner.llm.letters import split_words
 from almoner.llm.workers import chunks, ship_library
@@ -23,24 +22,10 @@ FILTER_BITS = 2**24
 BAND_ROWS = 2**15
 
 _ARRAYS = ("rows", "entries", "lengths", "toxic", "spoken")
-_WORD = np.dtype((np.void, 4 * ROWS_PER_WORD))
+_WORD = pa.binary(4 * ROWS_PER_WORD)
 _BAND = "name array<long>, start long, rows binary, values binary"
 
 
-@dataclass(frozen=True)
-class Texts(Sequence):
-    """Texts as entries of a vocabulary. Each is spelt out as embedding rows when it is read."""
-
-    rows: np.ndarray
-    entries: list[np.ndarray]
-
-    def __len__(self) -> int:
-        return len(self.entries)
-
-    def __getitem__(self, number: int) -> np.ndarray:
-        return self.rows.take(self.entries[number], axis=0)
-
-
 class Shard(NamedTuple):
     """Texts, with the label and the detected language of each."""
 
@@ -49,8 +34,8 @@ class Shard(NamedTuple):
     spoken: np.ndarray
 
     def where(self, chosen: np.ndarray) -> "Shard":
-        entries = [self.texts.entries[number] for number in np.flatnonzero(chosen)]
-        return Shard(Texts(self.texts.rows, entries), self.toxic[chosen], self.spoken[chosen])
+        numbers = np.flatnonzero(chosen)
+        return Shard(self.texts.take(numbers), self.toxic[numbers], self.spoken[numbers])
 
 
 def store_examples(
@@ -83,9 +68,9 @@ def store_examples(
             parts.append((rows, known + words.entries.astype(np.int32), words.counts, spoken))
             known += len(rows)
         rows, entries, lengths, spoken = map(np.concatenate, zip(*parts))
-        rows, places = np.unique(rows.ravel().view(_WORD), return_inverse=True)
-        entries = places.astype(np.int32)[entries]
-        arrays = rows.view(np.int32), entries, lengths, shard["toxic"].to_numpy(), spoken
+        parts.clear()
+        rows, places = _distinct_words(rows)
+        arrays = rows, places[entries], lengths, shard["toxic"].to_numpy(), spoken
         return pa.table([[_pack(array)] for array in arrays], list(_ARRAYS))
 
     ship_library(docs.sparkSession)
@@ -137,6 +122,16 @@ def _possibly_labelled(texts: DataFrame, marks: DataFrame) -> DataFrame:
     return passing.where(f"(bits & {bit}) <> 0").select(*texts.columns)
 
 
+def _distinct_words(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The words' embedding rows without repeats, and each word's place among them."""
+    words = pa.Array.from_buffers(_WORD, len(rows), [None, pa.py_buffer(rows.ravel())])
+    encoded = words.dictionary_encode()
+    places = encoded.indices.to_numpy()
+    example = np.empty(len(encoded.dictionary), np.int64)
+    example[places] = np.arange(len(places))
+    return rows.take(example, axis=0), places
+
+
 def _decode(stored: Sequence[pa.Scalar]) -> Shard:
     rows, entries, lengths, toxic, spoken = (_unpack(array.as_buffer()) for array in stored)
     texts = Texts(rows.reshape(-1, ROWS_PER_WORD), np.split(entries, np.cumsum(lengths)[:-1]))

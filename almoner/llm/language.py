@@ -74,7 +74,7 @@ class LanguageModel:
     def whole_text_labels(self, words: Words) -> np.ndarray:
         """Each text's best single label, which is cheaper than its spans."""
         scores = np.maximum(self.word_scores(words.vocabulary), -2 * MAX_WORD_EVIDENCE)
-        best = _sum_by_text(scores[words.entries], words.counts).argmax(axis=1)
+        best = _sum_by_text(scores.take(words.entries, axis=0), words.counts).argmax(axis=1)
         return np.where(words.counts > 0, best, len(self.languages))
 
 
@@ -236,11 +236,13 @@ def _sum_by_text(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 def _grams(vocabulary: Vocabulary) -> Iterator[np.ndarray]:
     """For each n, the hashed n-gram that ends at each letter, and at a mark after each word."""
-    letters = np.insert(vocabulary.letters, np.cumsum(vocabulary.lengths), 0).astype(np.uint64)
-    places = places_within(vocabulary.lengths + 1)
-    hashes = np.zeros_like(letters)
-    for back in range(LONGEST_GRAM):
-        hashes = scramble(hashes ^ np.roll(letters, back) * (places >= back))
+    letters = np.insert(vocabulary.letters, np.cumsum(vocabulary.lengths), 0)
+    in_word, hashes = letters[:-1] != 0, np.uint64(0)
+    for _ in range(LONGEST_GRAM):
+        hashes = scramble(hashes ^ letters)
+        # Each letter moves on by one place, as far as the mark after its word.
+        letters[1:] = letters[:-1] * in_word
+        letters[:1] = 0
         yield (hashes >> (64 - FEATURE_BITS)).view(np.int64)
 
 

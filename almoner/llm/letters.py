@@ -8,6 +8,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from almoner.llm.workers import bounds_of, places_within
 
@@ -53,12 +54,16 @@ class Vocabulary:
     lengths: np.ndarray
     scripts: np.ndarray
 
-    def hashes(self, first: int = sys.maxsize) -> np.ndarray:
-        """A 64-bit hash of each word, or of its `first` letters, that is the same everywhere."""
-        places = places_within(self.lengths)
-        terms = scramble((places << 21 | self.letters).view(np.uint64))
-        terms[places >= first] = 0
-        return np.add.reduceat(terms, bounds_of(self.lengths)[:-1])
+    def hashes(self, first: int | Sequence[int] = sys.maxsize) -> np.ndarray:
+        """A 64-bit hash of each word, or of its `first` letters, that is the same everywhere.
+
+        Several values of `first` give a row of hashes each, from one pass over the letters.
+        """
+        terms = scramble((places_within(self.lengths) << 21 | self.letters).view(np.uint64))
+        sums = np.zeros(len(terms) + 1, np.uint64)
+        np.cumsum(terms, out=sums[1:])
+        starts = bounds_of(self.lengths)[:-1]
+        return sums[starts + np.minimum.outer(first, self.lengths)] - sums[starts]
 
 
 @dataclass(frozen=True)
@@ -83,21 +88,17 @@ def split_words(texts: Sequence[str]) -> Words:
     """Find the longest runs of letters of one script, with the marks that follow them."""
     script_of, lower_case = _character_tables()
     points = np.frombuffer(" ".join(["", *texts, ""]).encode("utf-32-le"), "<u4")
-    scripts = script_of[points]
+    scripts = script_of.take(points)
     if (is_mark := scripts == MARK).any():
         scripts = scripts[np.maximum.accumulate(np.where(is_mark, 0, np.arange(len(points))))]
     changes = np.flatnonzero(scripts[1:] != scripts[:-1]) + 1
     is_word = scripts[changes[:-1]] != NO_LETTER
-    starts, lengths = changes[:-1][is_word], np.diff(changes)[is_word]
+    starts = changes[np.flatnonzero(is_word)]
 
-    every_word = Vocabulary(lower_case[points[scripts != NO_LETTER]], lengths, scripts[starts])
-    encoded = pa.array(every_word.hashes()).dictionary_encode()
-    entries = encoded.indices.to_numpy()
-    example = np.empty(len(encoded.dictionary), np.int64)
-    example[entries] = np.arange(len(entries))
-    firsts, sizes = starts[example], lengths[example]
-    spelling = np.repeat(firsts, sizes) + places_within(sizes)
-    vocabulary = Vocabulary(lower_case[points[spelling]], sizes, scripts[firsts])
+    letters, lengths, entries = _distinct_runs(lower_case.take(points), changes, is_word)
+    example = np.empty(len(lengths), np.int64)
+    example[entries] = starts
+    vocabulary = Vocabulary(letters, lengths, scripts[example])
 
     text_starts = bounds_of(np.array([len(text) + 1 for text in texts])) + 1
     counts = np.diff(np.searchsorted(starts, text_starts))
@@ -113,9 +114,24 @@ def scramble(values: np.ndarray) -> np.ndarray:
     return values ^ values >> 31
 
 
+def _distinct_runs(
+    values: np.ndarray, bounds: np.ndarray, chosen: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct ones of the `chosen` runs end to end, their lengths, and which each run is."""
+    if not chosen.any():
+        return values[:0], np.empty(0, np.int64), np.empty(0, np.int32)
+    narrow = values.astype(np.min_scalar_type(values.max()), copy=False)
+    buffers = np.packbits(chosen, bitorder="little"), bounds * narrow.itemsize, narrow
+    runs = pa.Array.from_buffers(pa.large_binary(), len(chosen), list(map(pa.py_buffer, buffers)))
+    encoded = runs.dictionary_encode()
+    lengths = pc.binary_length(encoded.dictionary).to_numpy() // narrow.itemsize
+    distinct = np.frombuffer(encoded.dictionary.buffers()[2], narrow.dtype, lengths.sum())
+    return distinct.astype(values.dtype), lengths, encoded.indices.drop_null().to_numpy()
+
+
 @cache
 def _character_tables() -> tuple[np.ndarray, np.ndarray]:
-    """The script and the lower case of every code point."""
+    """The script of every code point, and the lower case of every letter and mark."""
     characters = [chr(point) for point in range(_LETTER_LIMIT)]
     kinds = np.array([unicodedata.category(character)[0] for character in characters])
     scripts = np.zeros(sys.maxunicode + 1, np.uint8)
@@ -128,4 +144,5 @@ def _character_tables() -> tuple[np.ndarray, np.ndarray]:
     known[kinds == "M"] = MARK
     lower_case = np.arange(sys.maxunicode + 1, dtype=np.uint32)
     lower_case[:_LETTER_LIMIT] = [ord(character.lower()[0]) for character in characters]
+    lower_case[scripts == NO_LETTER] = 0
     return scripts, lower_case

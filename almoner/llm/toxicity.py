@@ -140,15 +140,19 @@ def _train_epoch(examples: DataFrame, nets: list[ConvNet], sizes: list[int], epo
     """Move each network by the mean of the shards' changes, weighted by their examples."""
     shared = _share(examples, nets)
 
+    def fold_changes(part: Shard, fold: int) -> Iterator[tuple[list[int], np.ndarray]]:
+        net = pickle.loads(shared.value[fold])
+        net.train_epoch(part.texts, part.toxic, epoch)
+        start = pickle.loads(shared.value[fold])
+        for number, (change, before) in enumerate(zip(net.parameters, start.parameters)):
+            change -= before
+            change *= len(part.texts) / max(sizes[fold], 1) / _UNIT
+            yield [fold, number], np.rint(change, out=change)
+
     def changes(shard: Shard) -> Iterator[tuple[list[int], np.ndarray]]:
-        for fold, packed in enumerate(shared.value):
-            start, net = pickle.loads(packed), pickle.loads(packed)
-            part = shard.where(_folds(shard) != fold)
-            net.train_epoch(part.texts, part.toxic, epoch)
-            for number, (change, before) in enumerate(zip(net.parameters, start.parameters)):
-                change -= before
-                change *= len(part.texts) / max(sizes[fold], 1) / _UNIT
-                yield [fold, number], np.rint(change, out=change)
+        # One fold's networks are freed before the next fold's are unpacked.
+        for fold in range(len(sizes)):
+            yield from fold_changes(shard.where(_folds(shard) != fold), fold)
 
     for (fold, number), rows, units in sum_over_shards(examples, changes):
         values = nets[fold].parameters[number]
@@ -165,7 +169,7 @@ def _thresholds(examples: DataFrame, nets: list[ConvNet], languages: int) -> np.
         for fold, net in enumerate(map(pickle.loads, shared.value)):
             numbers, size = np.flatnonzero(_folds(shard) == fold), net.settings.batch_texts
             for batch in (numbers[at : at + size] for at in range(0, len(numbers), size)):
-                unseen[batch] = net.logits([shard.texts[number] for number in batch])
+                unseen[batch] = net.logits(shard.texts.take(batch))
         bins = np.searchsorted((_BINS[:-1] + _BINS[1:]) / 2, unseen)
         for label in np.unique(shard.spoken).tolist():
             cells = (2 * bins + shard.toxic)[shard.spoken == label]

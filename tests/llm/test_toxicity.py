@@ -1,3 +1,4 @@
+import pickle
 from itertools import product
 
 import numpy as np
@@ -82,6 +83,56 @@ def test_a_score_does_not_depend_on_the_texts_beside_it(model):
     assert model.net.logits(encoded(texts)) == pytest.approx(alone, abs=1e-5)
 
 
+def test_a_word_is_looked_up_once_however_often_it_is_used():
+    fetched = []
+
+    class Counting(np.ndarray):
+        def take(self, rows, axis):
+            fetched.append(rows.size)
+            return np.asarray(self).take(rows, axis)
+
+    net = ConvNet(SMALL)
+    net.embeddings = net.embeddings.view(Counting)
+
+    def lookups(repeats: int) -> int:
+        fetched.clear()
+        net.logits(encoded(["kalo mina " * repeats, "mina ett " * repeats]))
+        return sum(fetched)
+
+    assert lookups(5000) == lookups(1) > 0
+
+
+def test_an_unpickled_network_has_the_dtype_that_numpy_scatters_quickly():
+    net = pickle.loads(pickle.dumps(ConvNet(SMALL)))
+    by_row, *_ = net.gradients(net._strongest_windows(encoded(["kalo mina"])), np.array([1]))
+    assert all(values.dtype is np.dtype(np.float32) for values in (*net.parameters, by_row))
+
+
+@pytest.mark.parametrize("widths", [(1, 2, 3), (1,), (20, 2)])
+def test_each_filter_finds_the_first_strongest_of_all_windows(widths):
+    settings = NetSettings(buckets=500, widths=widths, filters_per_width=3)
+    net, random = ConvNet(settings), np.random.default_rng(4)
+    # Small whole numbers add up exactly, and often tie.
+    net.embeddings[1:] = random.integers(-1, 2, net.embeddings[1:].shape)
+    net.kernels[:] = random.integers(-1, 2, net.kernels.shape) * net.taps
+    texts = encoded([prose("aa", size, size) for size in (*range(35), 4000, 0)], settings)
+    expected = []
+    for text in texts:
+        padded = np.pad(text, ((net.reach, net.reach), (0, 0)))
+        windows = np.array([padded[at : at + net.reach] for at in range(net.reach + len(text))])
+        responses = np.einsum("nwrd,fwrd->nf", net.embeddings[windows], net.kernels)
+        expected.append(windows[responses.argmax(axis=0)])
+    assert np.array_equal(net._strongest_windows(texts), expected)
+    assert np.array_equal(net._strongest_windows(list(texts)), expected)
+
+
+@pytest.mark.parametrize("beside", ["", "Ñu", "Жук", "\U00020000"])
+def test_a_words_rows_do_not_depend_on_the_scripts_beside_it(beside):
+    rows = encoded([beside, "KALO, kalomina… kalo"])[1]
+    assert np.array_equal(rows, np.concatenate(encoded(["kalo", "kalomina", "kalo"])))
+    assert (rows[0] == rows[1]).tolist() == [False, True, True, False, False]
+
+
 def test_one_word_at_the_end_of_a_very_long_text_is_found(spark, model):
     long = prose("bb", 150_000, 1)
     texts = [long, f"{long} FLURZIG!", prose("aa", 30, 999), f"grobnik {prose('aa', 30, 999)}"]
